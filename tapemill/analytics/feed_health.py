@@ -49,12 +49,12 @@ def subscription_coverage(
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The runs of offsets that are missing between the records of each partition."""
     series = Series.of(records.drop("payload"), ["partition_id"], ["record_offset"])
-    steps = series.previous(before="record_offset", before_time="appended_at").rows
-    return steps.where("record_offset > before + 1").selectExpr(
+    steps = series.previous(previous_offset="record_offset", before_time="appended_at").rows
+    return steps.where("record_offset > previous_offset + 1").selectExpr(
         "partition_id",
-        "before + 1 AS first_missing",
+        "previous_offset + 1 AS first_missing",
         "record_offset - 1 AS last_missing",
-        "record_offset - before - 1 AS missing_count",
+        "record_offset - previous_offset - 1 AS missing_count",
         "before_time",
         "appended_at AS after_time",
     )

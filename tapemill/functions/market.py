@@ -1,5 +1,7 @@
 """What counts as a usable price or bar, how trades are ordered and how symbols are read."""
 
+from collections.abc import Iterable
+
 from tapemill.functions import double
 
 # The price from which the dashboard shows a symbol in red.
@@ -19,12 +21,12 @@ CANDLE_DIRECTION = "CASE WHEN close >= open THEN 'up' WHEN close < open THEN 'do
 
 def finite(*columns: str) -> str:
     """No column is null, infinite or NaN, which Spark ranks above infinity."""
-    return " AND ".join(f"{c} > double('-inf') AND {c} < double('inf')" for c in columns)
+    return _all_of(f"{c} > double('-inf') AND {c} < double('inf')" for c in columns)
 
 
 def positive(*columns: str) -> str:
     """Every column is finite and above zero."""
-    return " AND ".join(f"{c} > 0 AND {c} < double('inf')" for c in columns)
+    return _all_of(f"{c} > 0 AND {c} < double('inf')" for c in columns)
 
 
 def if_finite(column: str) -> str:
@@ -41,5 +43,9 @@ def band(price: str, threshold: float = BAND_THRESHOLD) -> str:
     return f"CASE WHEN {price} >= {limit} THEN 'red' WHEN {price} < {limit} THEN 'green' END"
 
 
-WITHIN_RANGE = "open BETWEEN low AND high AND close BETWEEN low AND high"
-PLAUSIBLE_BAR = f"{positive('open', 'high', 'low', 'close')} AND {WITHIN_RANGE}"
+def _all_of(conditions: Iterable[str]) -> str:
+    return f"({' AND '.join(conditions)})"
+
+
+WITHIN_RANGE = "(open BETWEEN low AND high AND close BETWEEN low AND high)"
+PLAUSIBLE_BAR = _all_of([positive("open", "high", "low", "close"), WITHIN_RANGE])

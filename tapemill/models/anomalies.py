@@ -57,7 +57,7 @@ def score_minutes(ticks: DataFrame, alert_score: float = ALERT_SCORE) -> Anomali
         "symbol",
         "timestamp",
         "tick_count",
-        "mean_size",
+        "average_size",
         "move_bps",
         "score",
         f"score > {double(alert_score)} AS anomalous",
@@ -71,17 +71,18 @@ def _minute_features(ticks: DataFrame) -> DataFrame:
 
     A step after a pause is scaled to one minute by the square root of the time it took.
     """
-    steps = tick_series(ticks, positive("price")).previous(before="price", since="event_time").rows
-    pause = f"greatest({micros_between('since', 'event_time')} / {micros(MINUTE)}, 1)"
-    step = f"abs(ln(price) - ln(before)) / sqrt({pause})"
+    series = tick_series(ticks, positive("price"))
+    steps = series.previous(previous_price="price", previous_time="event_time").rows
+    pause = f"greatest({micros_between('previous_time', 'event_time')} / {micros(MINUTE)}, 1)"
+    step = f"abs(ln(price) - ln(previous_price)) / sqrt({pause})"
     minutes = steps.groupBy("symbol", *named(timestamp=slot_start("event_time", MINUTE))).agg(
         *named(
             tick_count="count(*)",
-            mean_size=f"avg({if_positive('volume')})",
+            average_size=f"avg({if_positive('volume')})",
             move_bps=f"10000 * greatest(ln(max(price)) - ln(min(price)), max({step}))",
         )
     )
-    return derive(minutes, rate="ln(tick_count)", size="ln(mean_size)", move="log1p(move_bps)")
+    return derive(minutes, rate="ln(tick_count)", size="ln(average_size)", move="log1p(move_bps)")
 
 
 def _profiles(minutes: DataFrame) -> DataFrame:

@@ -1,78 +1,81 @@
 """Where to cut the series that are too long for one task.
 
-A sample only places the cuts. Every row is kept, and no result depends on where they fall.
+A sample of bounded size only places the cuts. Every row is kept, and no result depends on where
+the cuts fall.
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.functions import derive, named
-from tapemill.session import cached
+from tapemill.functions import derive
 
-SLICE_ROWS_SETTING = "spark.tapemill.sliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICES = 2**15
+# A series is cut if it holds more than one core's share of all rows, within these bounds.
+TASK_ROWS_SETTING = "spark.tapemill.taskRows"
+MIN_TASK_ROWS = 25_000
+MAX_TASK_ROWS = 20_000_000
+
+# Slices are hashed to tasks, so several small ones per task balance better than one large one.
 SLICES_PER_TASK = 4
+MAX_SLICES = 2**15
 SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """At most `MAX_SLICES` points that cut each long series into slices of about equal size.
+    """Points that cut each long series into slices of similar size, about `MAX_SLICES` at most.
 
-    A series is the rows that share `keys`, ascending in `order`. A point may fall between any
-    two different rows, so even a single busy millisecond is spread over several slices.
+    A series is the rows that share `keys`, ascending in `order`. A point may fall between any two
+    different rows, so even a single busy millisecond is spread over several slices.
+
+    task_rows: roughly the length of the longest series that is left whole.
+    heavy_copies: some row is repeated so often that its copies alone fill a slice.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_rows: int
+    task_rows: int
     points: tuple[dict, ...] = ()
     heavy_copies: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "Cuts":
-        """Size the slices by the session's parallelism, or by `spark.tapemill.sliceRows`."""
-        spark = rows.sparkSession
-        tasks = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
-        chosen = spark.conf.get(SLICE_ROWS_SETTING, None)
-        least_rows = int(chosen or MIN_SLICE_ROWS)
-        most_slices = MAX_SLICES if chosen else min(MAX_SLICES, SLICES_PER_TASK * tasks)
-        rate = min(1.0, SAMPLES_PER_SLICE / least_rows)
-
-        points = rows.select(*keys, *order).sample(rate, seed=0)
-        with cached(points.select(*named(point=_point(rows, keys, order)))) as sample:
-            size = sample.count()
-            stride = max(round(rate * least_rows), size // most_slices + 1)
-            spans = _long_spans(sample, stride) if size > stride else []
+        """Count `rows` and, unless they are few, sample their keys and order."""
+        total = rows.count()
+        task_rows = _task_rows(rows.sparkSession, total)
+        spans = _long_spans(rows, keys, order, task_rows) if total > task_rows else []
         return cls(
             tuple(keys),
             tuple(order),
-            slice_rows=round(stride / rate),
+            task_rows,
             points=tuple(end for _, end in spans),
             heavy_copies=any(start == end for start, end in spans),
         )
 
     @property
     def is_cut(self) -> str:
-        """SQL for whether a row belongs to a series with a cut."""
-        hashes = ", ".join(f"{value}L" for value in sorted({p["series"] for p in self.points}))
-        return f"{_series_hash(self.keys)} IN ({hashes})" if hashes else "false"
+        """SQL for whether a row belongs to a series that has cuts."""
+        hashes = sorted({point["series"] for point in self.points})
+        if not hashes:
+            return "false"
+        return f"{_series_hash(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `slice`: 0 in a series without cuts, and positive and ascending in the others."""
+        """Add `slice`: 0 in a series without cuts, and positive and ascending in the others.
+
+        Rows find their slice by binary search. Each level of the search is one lookup in an array
+        literal, so it needs no join and stays in generated code.
+        """
         if not self.points:
             return derive(rows, slice="0L")
-        rows = derive(rows, point=_point(rows, self.keys, self.order), slice="0")
+        point = f"struct({', '.join(_coordinates(rows, self.keys, self.order))})"
+        rows = derive(rows, point=point, slice="0")
         level_type = f"ARRAY<{rows.schema['point'].dataType.simpleString()}>"
-        # A binary search with one projection per level, which stays in generated code.
         for height in reversed(range(len(self.points).bit_length())):
             level = json.dumps(self.points[2**height - 1 :: 2 ** (height + 1)])
             rows = rows.withColumn("cut", F.get(F.from_json(F.lit(level), level_type), "slice"))
@@ -82,24 +85,34 @@ class Cuts:
         return derive(rows.drop("point", "cut"), slice=number)
 
 
+def _task_rows(spark: SparkSession, total: int) -> int:
+    share = total // spark.sparkContext.defaultParallelism
+    default = min(max(share, MIN_TASK_ROWS), MAX_TASK_ROWS)
+    wanted = int(spark.conf.get(TASK_ROWS_SETTING, str(default)))
+    return max(wanted, SLICES_PER_TASK * (total // MAX_SLICES + 1))
+
+
+def _long_spans(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int
+) -> list[tuple[dict, dict]]:
+    """The two ends of every slice-sized stretch of the series that are longer than `task_rows`."""
+    slice_rows = task_rows // SLICES_PER_TASK
+    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    points = rows.selectExpr(*_coordinates(rows, keys, order))
+    sample = points.sample(stride / slice_rows, seed=0).toArrow()
+    ascending = [(name, "ascending") for name in sample.column_names]
+    marks = sample.sort_by(ascending, null_placement="at_start")[::stride].to_pylist()
+    spans = [(start, end) for start, end in pairwise(marks) if start["series"] == end["series"]]
+    per_series = Counter(start["series"] for start, _ in spans)
+    return [(start, end) for start, end in spans if per_series[end["series"]] >= SLICES_PER_TASK]
+
+
 def _series_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
-def _point(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
-    """A row's place as a struct that passes through JSON unchanged."""
+def _coordinates(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    """A row's series and its place in it, in types that pass through JSON unchanged."""
     types = dict(rows.dtypes)
     places = [f"unix_micros({c}) AS {c}" if types[c] == "timestamp" else c for c in order]
-    return f"struct({', '.join([f'{_series_hash(keys)} AS series', *places])})"
-
-
-def _long_spans(sample: DataFrame, stride: int) -> list[list[dict]]:
-    """The ends of each run of `stride` sorted sample points that lies within one series."""
-    spans = f"""
-        filter(
-            transform(
-                sequence({stride}, size(points) - 1, {stride}),
-                at -> array(points[at - {stride}], points[at])),
-            span -> span[0].series = span[1].series)"""
-    ordered = sample.agg(*named(points="sort_array(collect_list(point))"))
-    return json.loads(ordered.selectExpr(f"to_json({spans})").first()[0])
+    return [f"{_series_hash(keys)} AS series", *places]

@@ -45,7 +45,7 @@ def scan(series: Series, recurrence: Recurrence, block_rows: int = BLOCK_ROWS) -
     """Run `recurrence` along every series. The result has its keys, `slice` and `returns`."""
     keys, order = series.slice_keys, series.cuts.order
     rows, chained = series.rows, bool(series.cuts.points)
-    if 2 * series.cuts.slice_rows > block_rows:
+    if 2 * series.cuts.task_rows > block_rows:
         block = f"(row_number() {series.over()} - 1) div {block_rows}"
         rows, chained = derive(rows, slice=f"shiftleft(slice + 1, 32) + {block}"), True
     rows = rows.select(*dict.fromkeys([*keys, *order, *recurrence.reads]))

@@ -127,7 +127,7 @@ class Series:
     def _edge_copies(self, reach: int, toward: str, away: str) -> DataFrame:
         """The rows near one edge of each slice, relabelled for every slice within their reach."""
         inward = _over(self.slice_keys, [f"{c} {away}" for c in self.cuts.order])
-        ranked = derive(self.sliced.where("slice > 0"), depth=f"dense_rank() {inward}")
+        ranked = derive(self.sliced.where(self.cuts.is_cut), depth=f"dense_rank() {inward}")
         edges = self._without_copies(ranked.where(f"depth <= {reach}").drop("depth"))
         onward = _over(
             self.cuts.keys,
@@ -146,7 +146,7 @@ class Series:
             f"earlier_{name}": f"{measure.over_window.format(value=name)} {over}"
             for name, measure in measures.items()
         }
-        slices = self.rows.where("slice > 0").groupBy(self.slice_keys).agg(*named(**totals))
+        slices = self.rows.where(self.cuts.is_cut).groupBy(self.slice_keys).agg(*named(**totals))
         return slices.select(*self.slice_keys, *named(**earlier))
 
 

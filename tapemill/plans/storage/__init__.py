@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapemill import maintenance
 from tapemill.analytics.audits import bar_origins
+from tapemill.schemas import TICK_COLUMNS
 from tapemill.session import materialize
 from tapemill.sources.database import Database, session_database
 from tapemill.sources.inputs import Inputs
@@ -20,6 +21,7 @@ def init_market_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the dated tick and bar tables, and list what each date holds."""
     warehouse = Warehouse.scratch(spark, data_dir)
     inputs = warehouse.inputs
+    maintenance.create_tables(warehouse)
     maintenance.load_history(warehouse, inputs.read("tick_data"), inputs.read("ohlcv_data"))
     return maintenance.inventory(warehouse)
 
@@ -43,14 +45,14 @@ def stored_range_scan(
     spark: SparkSession, data_dir: str, start: datetime = VISIBLE_FROM, end: datetime = VISIBLE_TO
 ) -> DataFrame:
     """The ticks of a time range, read from the dated table without touching other dates."""
-    return _with_ticks(spark, data_dir).ticks.between(start, end)
+    return _with_ticks(spark, data_dir).ticks.between(start, end).select(*TICK_COLUMNS)
 
 
 def tick_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick table rewritten without the copies that replayed batches appended."""
     warehouse = _with_ticks(spark, data_dir)
     maintenance.remove_replays(warehouse)
-    return warehouse.ticks.read()
+    return warehouse.ticks.read().select(*TICK_COLUMNS, "copies")
 
 
 def tick_retention(

@@ -1,5 +1,9 @@
 """Declared schemas of the input datasets and the stored tables. Nothing is inferred."""
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 MEASURES = ("open", "high", "low", "close", "volume")
 MEASURE_COLUMNS = ", ".join(f"{measure} DOUBLE" for measure in MEASURES)
 BAR_KEY = ("timestamp", "symbol")
@@ -10,6 +14,11 @@ BAR = f"timestamp TIMESTAMP, symbol STRING, {MEASURE_COLUMNS}"
 FRAME = "frame_id BIGINT, received_at TIMESTAMP, frame_text STRING"
 RECORD = "partition_id BIGINT, record_offset BIGINT, appended_at TIMESTAMP, payload BINARY"
 
+# The tick table also tells where a live trade stood on the topic and, once replays have been
+# removed, how often a trade had been stored. Elsewhere these columns are null.
+TICK_COLUMNS = ("seq", "symbol", "price", "event_time", "volume")
+STORED_TICK = f"{TICK}, partition_id BIGINT, record_offset BIGINT, trade_index INT, copies BIGINT"
+
 # A trade on the wire: symbol, price, Unix milliseconds, volume and condition codes.
 ENVELOPE = (
     "STRUCT<type: STRING, "
@@ -17,6 +26,9 @@ ENVELOPE = (
 )
 TRADE = "trade_index INT, symbol STRING, price DOUBLE, event_time TIMESTAMP, volume DOUBLE"
 
+# The two datasets that a warehouse keeps as live tables, and the times that date their rows.
+TABLE_TIMES = {"tick_data": "event_time", "ohlcv_data": "timestamp"}
+
 DATASETS = {
     "tick_data": TICK,
     "ohlcv_data": BAR,
@@ -29,3 +41,9 @@ DATASETS = {
         "range_from TIMESTAMP, range_to TIMESTAMP"
     ),
 }
+
+
+@cache
+def column_types(schema: str) -> dict[str, str]:
+    """A schema's columns with their types, spelled as in `DataFrame.dtypes`."""
+    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}

@@ -4,108 +4,75 @@ Executors fill a staging table in parallel. One transaction then moves its rows
 records the batch in a ledger, so a batch is applied wholly or not at all, and never twice.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tapemill.functions import named
-from tapemill.functions.market import finite, if_finite
 from tapemill.schemas import BAR, BAR_KEY, TICK
 from tapemill.session import is_single_process
 from tapemill.settings import DatabaseSettings
+from tapemill.sources.dialects import Derby, dialect_of
+from tapemill.sources.jdbc import Transaction, connect, transaction
 from tapemill.sources.table import Batch
 
-
-class _Storage(NamedTuple):
-    """How one Spark type is stored: (name, SQL type, value) per column, and how it is read back."""
-
-    columns: tuple[tuple[str, str, str], ...]
-    restored: str = "{0}"
-
-
-def _plain(sql_type: str) -> _Storage:
-    return _Storage((("{0}", sql_type, "{0}"),))
-
-
-_POSTGRESQL = {
-    "bigint": _plain("BIGINT"),
-    "double": _plain("DOUBLE PRECISION"),
-    "string": _plain("TEXT"),
-    "timestamp": _plain("TIMESTAMPTZ"),
-}
-
-# Derby ignores trailing blanks when it compares, has no time zones and refuses NaN and infinity.
-# So texts get an end mark, times are Unix microseconds, and odd numbers go into a text column.
-_DERBY = {
-    "bigint": _plain("BIGINT"),
-    "double": _Storage(
-        (
-            ("{0}", "DOUBLE", if_finite("{0}")),
-            ("{0}_text", "VARCHAR(9)", f"if({finite('{0}')}, '', coalesce(string({{0}}), ''))"),
-        ),
-        "coalesce({0}, double(nullif({0}_text, '')))",
-    ),
-    "string": _Storage(
-        (("{0}", "VARCHAR(32672)", "coalesce(concat({0}, '|'), '')"),),
-        "if({0} = '', NULL, left({0}, length({0}) - 1))",
-    ),
-    "timestamp": _Storage((("{0}", "BIGINT", "unix_micros({0})"),), "timestamp_micros({0})"),
-}
-
-_DIALECTS = {
-    "postgresql": ("org.postgresql.Driver", _POSTGRESQL),
-    "derby": ("org.apache.derby.jdbc.EmbeddedDriver", _DERBY),
-}
+log = logging.getLogger(__name__)
 
 
 class _Relation(NamedTuple):
+    """A table with its required columns, its unique key and the column that splits a read."""
+
     name: str
     schema: str
-    time: str
+    required: tuple[str, ...]
+    key: tuple[str, ...]
     read_by: str
-    key: tuple[str, ...] = ()
 
 
-_TICKS = _Relation("tick_data", TICK, time="event_time", read_by="seq")
-_BARS = _Relation("ohlcv_data", BAR, time="timestamp", read_by="timestamp", key=BAR_KEY)
+_TICKS = _Relation("tick_data", TICK, required=("event_time",), key=(), read_by="seq")
+_BARS = _Relation("ohlcv_data", BAR, required=BAR_KEY, key=BAR_KEY, read_by="timestamp")
+
 _LEDGER = "applied_batches"
+_LEDGER_COLUMNS = (
+    "target VARCHAR(64), writer VARCHAR(256), batch_number BIGINT, "
+    "PRIMARY KEY (target, writer, batch_number)"
+)
+_STAGING_ATTEMPTS = 3
 
 
 class Database:
     """`tick_data` and `ohlcv_data` in PostgreSQL or in an embedded Derby database."""
 
     def __init__(self, spark: SparkSession, settings: DatabaseSettings):
-        dialect = settings.url.removeprefix("jdbc:").partition(":")[0]
-        if dialect not in _DIALECTS:
-            raise ValueError(f"the database must be one of {sorted(_DIALECTS)}, not {dialect!r}")
-        driver, self._storage = _DIALECTS[dialect]
-        login = {"driver": driver, "user": settings.user, "password": settings.password}
-        self._login = {name: value for name, value in login.items() if value is not None}
         self._spark = spark
         self._settings = settings
+        self._dialect = dialect_of(settings.url)
+        credentials = {"user": settings.user, "password": settings.password}
+        self._login = {name: value for name, value in credentials.items() if value is not None}
+        self._login["driver"] = self._dialect.jdbc_class
 
     def create_tables(self) -> None:
         """Create whichever tables are missing. Times are required, and bar keys are unique."""
-        definitions = {
-            _LEDGER: "target VARCHAR(64), writer VARCHAR(256), batch_number BIGINT, "
-            "PRIMARY KEY (target, writer, batch_number)",
-            _TICKS.name: self._definition(_TICKS, constrained=True),
-            _BARS.name: self._definition(_BARS, constrained=True),
-        }
-        with self._transaction() as connection:
+        definitions = {_LEDGER: _LEDGER_COLUMNS}
+        for table in (_TICKS, _BARS):
+            definitions[table.name] = self._definition(table.schema, table.required, table.key)
+        with self._transaction() as sql:
             for name, definition in definitions.items():
-                if not _table_exists(connection, name):
-                    _execute(connection, f"CREATE TABLE {name} ({definition})")
+                if not sql.has_table(name):
+                    sql.execute(f"CREATE TABLE {name} ({definition})")
 
     def append_ticks(self, ticks: DataFrame, batch: Batch) -> int:
         """Append all rows, equal ones too. Returns their number, or 0 for a repeated batch."""
         return self._load(_TICKS, ticks, batch)
 
+    def insert_bars(self, bars: DataFrame, batch: Batch) -> int:
+        """Like `upsert_bars`, but faster, and a key that is stored already is an error."""
+        return self._load(_BARS._replace(key=()), bars, batch)
+
     def upsert_bars(self, bars: DataFrame, batch: Batch) -> int:
         """Insert or replace bars by key. Returns their number, or 0 for a repeated batch."""
         return self._load(_BARS, bars, batch)
@@ -116,36 +83,58 @@ class Database:
     def read_bars(self) -> DataFrame:
         return self._read(_BARS)
 
-    def _load(self, relation: _Relation, rows: DataFrame, batch: Batch) -> int:
-        entry = (relation.name, batch.writer, batch.number)
-        seen = f"SELECT count(*) FROM {_LEDGER} WHERE target = ? AND writer = ? AND batch_number = ?"
-        expected = rows.count()
-        with self._transaction() as connection:
-            if not expected or _first_row(connection, seen, *entry) != ["0"]:
+    def _load(self, table: _Relation, rows: DataFrame, batch: Batch) -> int:
+        entry = (table.name, batch.writer, batch.number)
+        with self._transaction() as sql:
+            if sql.count(f"{_LEDGER} WHERE target = ? AND writer = ? AND batch_number = ?", *entry):
                 return 0
-        columns = self._columns(relation)
-        names = ", ".join(f'"{name}"' for name, _, _ in columns)
-        stored = rows.select(*named(**{name: value for name, _, value in columns}))
-        with self._staging_table(relation) as staging:
-            writer = stored.write.options(numPartitions=self._settings.connections, batchsize=10_000)
-            writer.jdbc(self._settings.url, staging, "append", self._login)
-            with self._transaction() as connection:
-                _execute(connection, f"INSERT INTO {_LEDGER} VALUES (?, ?, ?)", *entry)
-                if relation.key:
-                    same = " AND ".join(f's."{c}" = {relation.name}."{c}"' for c in relation.key)
-                    replaced = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
-                    _execute(connection, f"DELETE FROM {relation.name} WHERE {replaced}")
-                move = f"INSERT INTO {relation.name} ({names}) SELECT {names} FROM {staging}"
-                # A task that is lost just after its commit runs again and stages its rows twice.
-                if (moved := _execute(connection, move)) != expected:
-                    raise RuntimeError(f"staged {moved} rows of {expected}; run the batch again")
+        if expected := rows.count():
+            with self._staged(table, rows, expected) as staging, self._transaction() as sql:
+                sql.execute(f"INSERT INTO {_LEDGER} VALUES (?, ?, ?)", *entry)
+                sql.execute(self._move_statement(table, staging))
         return expected
 
-    def _read(self, relation: _Relation) -> DataFrame:
-        column = f'"{relation.read_by}"'
-        with self._transaction() as connection:
-            bounds = f"SELECT min({column}), max({column}) FROM {relation.name}"
-            least, greatest = _first_row(connection, bounds)
+    @contextmanager
+    def _staged(self, table: _Relation, rows: DataFrame, expected: int) -> Iterator[str]:
+        """The name of a new table that holds exactly `rows` for the length of the block.
+
+        A task that is lost just after its commit runs again and stages its rows twice. The count
+        shows that, and the rows are staged afresh.
+        """
+        writer = self._dialect.store(rows, table.schema).write.mode("append")
+        writer = writer.options(numPartitions=self._settings.connections, batchsize=10_000)
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"staging_{uuid.uuid4().hex}"
+            with self._transaction() as sql:
+                sql.execute(f"CREATE TABLE {staging} ({self._definition(table.schema)})")
+            try:
+                writer.jdbc(self._settings.url, staging, properties=self._login)
+                with self._transaction() as sql:
+                    staged = sql.count(staging)
+                if staged == expected:
+                    yield staging
+                    return
+                log.warning("staged %d rows for %s instead of %d", staged, table.name, expected)
+            finally:
+                with self._transaction() as sql:
+                    sql.execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"could not stage exactly {expected} rows for {table.name}")
+
+    def _move_statement(self, table: _Relation, staging: str) -> str:
+        names = [column.name for column in self._dialect.columns(table.schema)]
+        if not table.key:
+            return f"INSERT INTO {table.name} ({_listed(names)}) SELECT * FROM {staging}"
+        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in table.key)
+        measures = ", ".join(f'"{name}" = s."{name}"' for name in names if name not in table.key)
+        return f"""
+            MERGE INTO {table.name} t USING {staging} s ON {same_key}
+            WHEN MATCHED THEN UPDATE SET {measures}
+            WHEN NOT MATCHED THEN INSERT ({_listed(names)}) VALUES ({_listed(names, "s.")})"""
+
+    def _read(self, table: _Relation) -> DataFrame:
+        column = f'"{table.read_by}"'
+        with self._transaction() as sql:
+            least, greatest = sql.first_row(f"SELECT min({column}), max({column}) FROM {table.name}")
         reader = self._spark.read.option("fetchsize", 10_000)
         if least is not None:
             reader = reader.options(
@@ -154,53 +143,22 @@ class Database:
                 upperBound=greatest,
                 numPartitions=self._settings.connections,
             )
-        restored = {name: storage.restored.format(name) for name, storage in self._fields(relation)}
-        stored = reader.jdbc(self._settings.url, relation.name, properties=self._login)
-        return stored.select(*named(**restored))
-
-    def _fields(self, relation: _Relation) -> list[tuple[str, _Storage]]:
-        fields = StructType.fromDDL(relation.schema)
-        return [(field.name, self._storage[field.dataType.simpleString()]) for field in fields]
-
-    def _columns(self, relation: _Relation) -> list[tuple[str, str, str]]:
-        return [
-            (name.format(field), sql_type, value.format(field))
-            for field, storage in self._fields(relation)
-            for name, sql_type, value in storage.columns
-        ]
+        stored = reader.jdbc(self._settings.url, table.name, properties=self._login)
+        return self._dialect.restore(stored, table.schema)
 
-    def _definition(self, relation: _Relation, constrained: bool) -> str:
+    def _definition(
+        self, schema: str, required: tuple[str, ...] = (), key: tuple[str, ...] = ()
+    ) -> str:
         parts = [
-            f'"{name}" {sql_type}' + (" NOT NULL" if constrained and name == relation.time else "")
-            for name, sql_type, _ in self._columns(relation)
+            f'"{column.name}" {column.sql_type}{" NOT NULL" if column.name in required else ""}'
+            for column in self._dialect.columns(schema)
         ]
-        if constrained and relation.key:
-            parts.append("UNIQUE ({})".format(", ".join(f'"{name}"' for name in relation.key)))
+        if key:
+            parts.append(f"UNIQUE ({_listed(key)})")
         return ", ".join(parts)
 
-    @contextmanager
-    def _staging_table(self, relation: _Relation) -> Iterator[str]:
-        name = f"staging_{uuid.uuid4().hex}"
-        with self._transaction() as connection:
-            definition = self._definition(relation, constrained=False)
-            _execute(connection, f"CREATE TABLE {name} ({definition})")
-        try:
-            yield name
-        finally:
-            with self._transaction() as connection:
-                _execute(connection, f"DROP TABLE {name}")
-
-    @contextmanager
-    def _transaction(self) -> Iterator:
-        """A JDBC connection for statements only; rows never pass through it."""
-        with closing(_connect(self._spark, self._settings.url, self._login)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                yield connection
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
+    def _transaction(self) -> AbstractContextManager[Transaction]:
+        return transaction(self._spark, self._settings.url, self._login)
 
 
 @contextmanager
@@ -217,46 +175,14 @@ def session_database(spark: SparkSession) -> Iterator[DatabaseSettings]:
         return
     if not is_single_process(spark):
         raise ValueError("set spark.tapemill.database.url to a database that executors can reach")
-    url, login = f"jdbc:derby:memory:{uuid.uuid4().hex}", {"driver": _DIALECTS["derby"][0]}
-    _connect(spark, f"{url};create=true", login).close()
+    url, login = f"jdbc:derby:memory:{uuid.uuid4().hex}", {"driver": Derby.jdbc_class}
+    connect(spark, f"{url};create=true", login).close()
     try:
         yield DatabaseSettings(url)
     finally:
         with suppress(Py4JJavaError):  # Derby reports a successful drop as an exception.
-            _connect(spark, f"{url};drop=true", login)
-
-
-def _connect(spark: SparkSession, url: str, login: dict[str, str]):
-    """Connect through Spark's class loader, which also knows the drivers given with --jars."""
-    java = spark._jvm.java
-    properties = java.util.Properties()
-    properties.update(login)
-    loader = java.lang.Thread.currentThread().getContextClassLoader()
-    return loader.loadClass(login["driver"]).newInstance().connect(url, properties)
-
-
-@contextmanager
-def _statement(connection, sql: str, values: tuple) -> Iterator:
-    with closing(connection.prepareStatement(sql)) as statement:
-        for position, value in enumerate(values, start=1):
-            statement.setObject(position, value)
-        yield statement
-
-
-def _execute(connection, sql: str, *values) -> int:
-    with _statement(connection, sql, values) as statement:
-        return statement.executeLargeUpdate()
-
-
-def _first_row(connection, sql: str, *values) -> list[str | None]:
-    with _statement(connection, sql, values) as statement:
-        found = statement.executeQuery()
-        found.next()
-        return [found.getString(n + 1) for n in range(found.getMetaData().getColumnCount())]
+            connect(spark, f"{url};drop=true", login)
 
 
-def _table_exists(connection, name: str) -> bool:
-    catalog = connection.getMetaData()
-    spelled = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-    with closing(catalog.getTables(None, connection.getSchema(), spelled, None)) as found:
-        return found.next()
+def _listed(names: list[str] | tuple[str, ...], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{name}"' for name in names)

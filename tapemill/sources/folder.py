@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop file system. Names are relative to it, and nothing is ever deleted."""
+    """A folder on a Hadoop file system. Names are relative to it, and nothing is ever deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -14,6 +14,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, as a `file:` path."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

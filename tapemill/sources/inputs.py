@@ -4,19 +4,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.schemas import DATASETS
+from tapemill.schemas import DATASETS, TABLE_TIMES
 from tapemill.sources.folder import Folder
+from tapemill.sources.table import DatedTable
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each dataset as `NAME.parquet`, a file or a folder of files."""
+    """A folder that holds each dataset as `NAME.parquet`, a file or a folder of files.
+
+    A warehouse folder serves as well: its live tick and bar tables are then the datasets.
+    """
 
     spark: SparkSession
     path: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(DATASETS[name]).parquet(f"{self.path}/{name}.parquet")
+        folder = Folder(self.spark, self.path)
+        if name in TABLE_TIMES and folder.exists(f"{name}/manifests"):
+            return DatedTable(self.spark, folder / name, DATASETS[name], TABLE_TIMES[name]).read()
+        return self.spark.read.schema(DATASETS[name]).parquet(folder / f"{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """The dataset's present files and, if it is a folder, those that land in it later."""

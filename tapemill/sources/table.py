@@ -1,11 +1,11 @@
 """Partitioned Parquet tables whose changes apply wholly or not at all.
 
 Overwriting Parquet partitions in place loses rows if the job stops halfway. So each change writes
-new files with an ordinary `partitionBy` and then publishes a numbered list of the folders that
-make up the table:
+a new folder with an ordinary `partitionBy`, and then renames into place a small manifest that
+lists the folders now in use:
 
     <table>/data/<load>/date=2025-06-09/part-*.parquet
-    <table>/versions/<number>.json
+    <table>/manifests/<number>.json
 
 Nothing is deleted here; `Table.unused_folders` tells what may be cleared away.
 """
@@ -13,23 +13,24 @@ Nothing is deleted here; `Table.unused_folders` tells what may be cleared away.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tapemill.functions import derive, named
 from tapemill.functions.times import as_utc, instant, utc_date
+from tapemill.schemas import column_types
 from tapemill.session import cached, configured
 from tapemill.sources.folder import Folder
 
 # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Takes the stored rows of some partitions and the changes to them, and gives their new rows.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """Names a unit of work, so that a sink can ignore it when it comes a second time."""
@@ -42,48 +43,62 @@ class Layout(NamedTuple):
     """The folder name and SQL value that partition a table, and the row order in compact files."""
 
     name: str = "part"
-    value: str = "0"
+    value: str = "'all'"
     sorted_by: tuple[str, ...] = ()
 
 
+UNPARTITIONED = Layout()
+
+
 class ConcurrentChange(RuntimeError):
     """Another writer changed the partitions that were being rewritten. Run the change again."""
 
 
-@dataclass
-class _Version:
-    number: int
-    columns: dict[str, str]
+@dataclass(frozen=True)
+class _Manifest:
+    """The loads of each partition, the last batch of each writer, and the jobs' own notes."""
+
+    number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 
 
+def replacing(keys: Sequence[str]) -> Combine:
+    """Changes replace the stored rows that have the same keys."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+    return combine
+
+
 class Table:
-    """A table with a declared schema. Rows that bring further columns widen it."""
+    """A table with a declared schema. Columns that written rows lack are read as null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout = UNPARTITIONED):
         self.spark = spark
+        self.schema = schema
         self.layout = layout
         self._folder = Folder(spark, path)
-        self._version = _Version(0, _columns(schema))
+        self._manifest = _Manifest()
 
-    def create(self, also: str = "") -> None:
-        """Create the empty table unless it exists, and add any of the columns `also` it lacks."""
-        extra = _columns(also) if also else {}
-        while (current := self._current()).number == 0 or extra.keys() - current.columns.keys():
-            columns = current.columns | extra
-            self._publish(replace(current, number=current.number + 1, columns=columns))
+    def create(self) -> None:
+        """Create the empty table unless it exists."""
+        if self._current().number == 0:
+            self._publish(_Manifest(number=1))
 
     def partitions(self) -> list[str]:
         return sorted(self._current().loads)
 
     def partition_counts(self, rows: DataFrame) -> dict[str, int]:
         """How many of `rows` fall into each partition."""
-        return dict(rows.groupBy(F.expr(f"string({self.layout.value})")).count().collect())
+        counts = rows.groupBy(F.expr(self.layout.value)).count().collect()
+        return {str(partition): count for partition, count in counts}
 
     def holds(self, batch: Batch | None) -> bool:
-        return bool(batch) and self._current().batches.get(batch.writer, -1) >= batch.number
+        """Whether the batch, or a later one of its writer, has been applied."""
+        return batch is not None and self._current().batches.get(batch.writer, -1) >= batch.number
 
     def note(self, name: str) -> int | None:
         """A number that `append` or `rewrite` stored in the same step as their rows."""
@@ -91,15 +106,16 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now. Given `partitions`, no other folder is even listed."""
-        version = self._current()
-        return self._read(version, version.loads if partitions is None else partitions)
+        manifest = self._current()
+        return self._read(manifest, manifest.loads if partitions is None else partitions)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: int | None) -> None:
         """Add rows without a shuffle."""
         if not self.holds(batch):
-            self._change(self._current(), (), rows, batch, notes)
+            self._commit(self._write(self._labelled(rows)), batch, notes)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace all rows."""
         self.rewrite(self.partitions(), lambda _: rows, batch)
 
     def rewrite(
@@ -113,21 +129,38 @@ class Table:
         if self.holds(batch):
             return
         base, name = self._current(), self.layout.name
-        rows = derive(transform(self._read(base, partitions)), **{name: self.layout.value})
+        rows = self._labelled(transform(self._read(base, partitions)))
         # Rebalancing merges small partitions and splits large ones over many tasks.
         compact = rows.hint("rebalance", name).sortWithinPartitions(name, *self.layout.sorted_by)
-        self._change(base, partitions, compact, batch, notes)
+        replaced = {partition: base.loads.get(partition, []) for partition in partitions}
+        self._commit(self._write(compact), batch, notes, replaced)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> int:
-        """Rewrite the partitions that `changes` fall into as `combine(stored, changes)`.
+    def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
+        """Rewrite only the partitions that `changes` fall into, as `combine(stored, changes)`."""
+        if self.partitions():
+            self._merge_counting(changes, combine, batch)
+        else:  # The first load may be a whole backlog, which should not be cached.
+            self.rewrite([], lambda nothing: combine(nothing, changes), batch)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> int:
+        """Insert rows with new keys and replace the others whole. Keys are unique and not null.
 
-        Returns the number of changes applied. Without any, nothing is written.
+        Returns the number of rows applied. Without any, nothing is written.
         """
+        return self._merge_counting(rows, replacing(keys), batch)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced, dropped or abandoned data, safe to remove while no job runs."""
+        in_use = self._current().loads
+        return [
+            self._folder / f"data/{load}/{name}"
+            for load in sorted(self._folder.children("data"))
+            for partition, name in self._partitions_of(load).items()
+            if load not in in_use.get(partition, ())
+        ]
+
+    def _merge_counting(self, changes: DataFrame, combine: Combine, batch: Batch | None) -> int:
+        # Counting comes first even for a repeated batch: a stateful stream must be read to its end.
         with cached(changes):
             counts = self.partition_counts(changes)
             if not counts or self.holds(batch):
@@ -135,113 +168,98 @@ class Table:
             self.rewrite(list(counts), lambda stored: combine(stored, changes), batch)
         return sum(counts.values())
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> int:
-        """Insert rows with new keys and replace the others whole. Keys are unique and not null."""
-
-        def supersede(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-        return self.merge(rows, supersede, batch)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped or abandoned data, safe to remove while no job runs."""
-        version = self._current()
-        return [
-            self._path(load, partition)
-            for load in sorted(self._folder.children("data"))
-            for partition in self._written(load)
-            if load not in version.loads.get(partition, ())
+    def _read(self, manifest: _Manifest, partitions: Iterable[str]) -> DataFrame:
+        paths = [
+            self._folder / f"data/{load}/{self.layout.name}={partition}"
+            for partition in dict.fromkeys(partitions)
+            for load in manifest.loads.get(partition, ())
         ]
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)
 
-    def _read(self, version: _Version, partitions: Iterable[str]) -> DataFrame:
-        paths = [self._path(load, p) for p in partitions for load in version.loads.get(p, ())]
-        if not paths:
-            nulls = {name: f"cast(NULL AS {kind})" for name, kind in version.columns.items()}
-            return self.spark.range(0).select(*named(**nulls)).limit(0)
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their partition column, after a check against the declared schema."""
+        if undeclared := set(rows.dtypes) - set(column_types(self.schema).items()):
+            raise TypeError(f"{self._folder.path} has no columns {sorted(undeclared)}")
+        return rows.selectExpr("*", f"{self.layout.value} AS {self.layout.name}")
 
-    def _change(
+    def _write(self, rows: DataFrame) -> str:
+        load = uuid.uuid4().hex
+        with configured(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.partitionBy(self.layout.name).parquet(self._folder / f"data/{load}")
+        return load
+
+    def _commit(
         self,
-        base: _Version,
-        replaced: Sequence[str],
-        rows: DataFrame,
+        load: str,
         batch: Batch | None,
         notes: dict[str, int | None],
+        replaced: dict[str, list[str]] | None = None,
     ) -> None:
-        load = uuid.uuid4().hex
-        columns = self._write(rows, base.columns, load)
-        written = self._written(load)
-        while not self.holds(batch):
+        """Put a written load to use instead of the `replaced` loads of some partitions."""
+        replaced, written = replaced or {}, self._partitions_of(load)
+        while (written or replaced or notes) and not self.holds(batch):
             current = self._current()
-            if any(current.loads.get(p) != base.loads.get(p) for p in replaced):
+            if any(current.loads.get(p, []) != loads for p, loads in replaced.items()):
                 raise ConcurrentChange(self._folder.path)
-            loads = {p: current.loads[p] for p in current.loads.keys() - set(replaced)}
-            version = _Version(
+            kept = {p: loads for p, loads in current.loads.items() if p not in replaced}
+            manifest = _Manifest(
                 number=current.number + 1,
-                columns=current.columns | columns,
-                loads=loads | {p: [*loads.get(p, ()), load] for p in written},
-                batches=current.batches | dict([batch] if batch else []),
+                loads=kept | {p: [*kept.get(p, ()), load] for p in written},
+                batches=current.batches | ({batch.writer: batch.number} if batch else {}),
                 notes=current.notes | notes,
             )
-            if self._publish(version):
+            if self._publish(manifest):
                 return
 
-    def _write(self, rows: DataFrame, known: dict[str, str], load: str) -> dict[str, str]:
-        name = self.layout.name
-        columns = {column: kind for column, kind in rows.dtypes if column != name}
-        if clashes := [column for column, kind in columns.items() if known.get(column, kind) != kind]:
-            raise TypeError(f"{self._folder.path} stores other types in {clashes}")
-        if name not in rows.columns:
-            rows = derive(rows, **{name: self.layout.value})
-        with configured(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.partitionBy(name).parquet(self._folder / f"data/{load}")
-        return columns
-
-    def _publish(self, version: _Version) -> bool:
-        draft, target = f"versions/{uuid.uuid4().hex}.draft", f"versions/{version.number}.json"
-        self._folder.write_text(draft, json.dumps(asdict(version)))
+    def _publish(self, manifest: _Manifest) -> bool:
+        """False if another writer has taken the manifest's number first."""
+        draft, target = f"manifests/{uuid.uuid4().hex}.draft", f"manifests/{manifest.number}.json"
+        self._folder.write_text(draft, json.dumps(asdict(manifest)))
         if self._folder.move(draft, target):
-            self._version = version
+            self._manifest = manifest
             return True
         if not self._folder.exists(target):
             raise OSError(f"could not publish {self._folder / target}")
         return False
 
-    def _current(self) -> _Version:
-        """The newest version, found by probing ahead in growing steps instead of listing all."""
-        number, step = self._version.number, 1
+    def _current(self) -> _Manifest:
+        """The newest manifest, found by probing ahead in growing steps instead of listing all."""
+        number, step = self._manifest.number, 1
         while step:
-            if self._folder.exists(f"versions/{number + step}.json"):
+            if self._folder.exists(f"manifests/{number + step}.json"):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if number != self._version.number:
-            self._version = _Version(**json.loads(self._folder.read_text(f"versions/{number}.json")))
-        return self._version
-
-    def _written(self, load: str) -> list[str]:
-        prefix = f"{self.layout.name}="
-        children = self._folder.children(f"data/{load}")
-        return sorted(name.removeprefix(prefix) for name in children if name.startswith(prefix))
+        if number != self._manifest.number:
+            text = self._folder.read_text(f"manifests/{number}.json")
+            self._manifest = _Manifest(**json.loads(text))
+        return self._manifest
 
-    def _path(self, load: str, partition: str) -> str:
-        return self._folder / f"data/{load}/{self.layout.name}={partition}"
+    def _partitions_of(self, load: str) -> dict[str, str]:
+        """The partitions that a load wrote, each with the name of its folder."""
+        children = sorted(self._folder.children(f"data/{load}"))
+        return {name.partition("=")[2]: name for name in children if "=" in name}
 
 
 class DatedTable(Table):
     """A table partitioned by the UTC date of a time column that is never null."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
-        by_symbol = ("symbol",) if "symbol" in _columns(schema) else ()
+        by_symbol = ("symbol",) if "symbol" in column_types(schema) else ()
         super().__init__(spark, path, schema, Layout("date", utc_date(time), (*by_symbol, time)))
         self.time = time
 
-    def between(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows from `start` to `end`, both included, from the dates they touch only."""
-        first, last = (as_utc(moment).date().isoformat() for moment in (start, end))
-        touched = [date for date in self.partitions() if first <= date <= last]
-        return self.read(touched).where(f"{self.time} BETWEEN {instant(start)} AND {instant(end)}")
+    def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The rows from `start` to `end`, both included, read from the dates they touch only."""
+        dates, bounds = self.partitions(), ["true"]
+        if start is not None:
+            dates = [date for date in dates if date >= as_utc(start).date().isoformat()]
+            bounds.append(f"{self.time} >= {instant(start)}")
+        if end is not None:
+            dates = [date for date in dates if date <= as_utc(end).date().isoformat()]
+            bounds.append(f"{self.time} <= {instant(end)}")
+        return self.read(dates).where(" AND ".join(bounds))
 
 
 class SymbolTable(Table):
@@ -257,8 +275,3 @@ class SymbolTable(Table):
     def of_symbol(self, symbol: str) -> DataFrame:
         wanted = self.spark.range(1).select(F.lit(symbol).alias("symbol"))
         return self.read(self.partition_counts(wanted)).where(F.col("symbol") == symbol)
-
-
-@cache
-def _columns(schema: str) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}

@@ -116,9 +116,11 @@ def start_band_alerts(
             known = state.read()
             fresh = attach(arrived, known, ["symbol"], "left")
             fresh = fresh.where("last_seq IS NULL OR seq > last_seq")
-            steps = Series.of(fresh, ["symbol"], ["seq"]).distinct().previous(before="price").rows
+            series = Series.of(fresh, ["symbol"], ["seq"]).distinct()
             steps = derive(
-                steps, previous_price="coalesce(before, last_price)", band=band("price", threshold)
+                series.previous(previous_price="price").rows,
+                previous_price="coalesce(previous_price, last_price)",
+                band=band("price", threshold),
             )
             crossings = steps.where(f"band != {band('previous_price', threshold)}")
             alerts.append(crossings.select(*arrived.columns, "previous_price", "band"), batch)
@@ -138,18 +140,25 @@ def limit_moves_table(warehouse: Warehouse) -> Table:
 
 
 def start_limit_moves(
-    warehouse: Warehouse, records: DataFrame, bars: DataFrame, up: float = 1.05, down: float = 0.95
+    warehouse: Warehouse,
+    records: DataFrame,
+    bars: DataFrame | None = None,
+    up: float = 1.05,
+    down: float = 0.95,
 ) -> list[StreamingQuery]:
-    """Report trades at or beyond `up` or `down` times their symbol's last close in `bars`.
+    """Report trades that are far from their symbol's last stored close.
 
-    The closes are stored at the first start and stay fixed across restarts.
+    A trade is reported from `up` times that close upwards and from `down` times it downwards. The
+    closes are taken from `bars` (default: the bar table) at the first start, and then stay fixed.
     """
     table = limit_moves_table(warehouse)
     closes = warehouse.table("state/reference_closes", "symbol STRING, reference_close DOUBLE")
-    by_symbol = bars.where(positive("close")).groupBy("symbol")
-    closes.append(by_symbol.agg(*named(reference_close="max_by(close, timestamp)")), Batch("start", 0))
-    ratio = "price / reference_close"
-    side = f"CASE WHEN {ratio} >= {double(up)} THEN 'up' WHEN {ratio} <= {double(down)} THEN 'down' END"
+    priced = (warehouse.bars.read() if bars is None else bars).where(positive("close"))
+    latest = priced.groupBy("symbol").agg(*named(reference_close="max_by(close, timestamp)"))
+    closes.append(latest, Batch("start", 0))
+    side = f"""
+        CASE WHEN price / reference_close >= {double(up)} THEN 'up'
+             WHEN price / reference_close <= {double(down)} THEN 'down' END"""
     keys = ["symbol", "trade_date", "side", "reference_close"]
     measures = {
         "first_time": "min(first_time)",

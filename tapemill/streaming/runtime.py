@@ -7,9 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.session import configured
+from tapemill.sources.folder import Folder
 from tapemill.sources.table import Batch
 from tapemill.warehouse import Warehouse
 
+# A job has one stateful operator at most. Saying so makes Spark judge lateness by each batch's own
+# watermark instead of the one before it, so no empty batch is needed to bring that up to date.
+_STATEFUL = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# On a mounted folder, Spark's default way to rename a checkpoint file starts a dozen processes.
+_ON_MOUNTED_FOLDER = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def start(
     warehouse: Warehouse,
@@ -24,23 +40,21 @@ def start(
     batch that it holds. An error in `write` stops the job before its checkpoint moves on.
     """
     spark, settings = warehouse.spark, warehouse.settings
+    checkpoint = warehouse.path(f"checkpoints/{job}")
 
     def write_batch(rows: DataFrame, number: int) -> None:
         write(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    state = {
-        "spark.sql.shuffle.partitions": str(
-            settings.state_partitions or spark.sparkContext.defaultParallelism
-        ),
-        # With one stateful operator, lateness is judged by the batch's own watermark rather than
-        # that of the batch before, so results do not depend on whether an empty batch came between.
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    }
-    with configured(stream.sparkSession, state if stateful else {}):
+    options = dict(_ON_MOUNTED_FOLDER) if Folder(spark, checkpoint).is_mounted else {}
+    if stateful:
+        partitions = settings.state_partitions or spark.sparkContext.defaultParallelism
+        options |= _STATEFUL | {"spark.sql.shuffle.partitions": str(partitions)}
+    with configured(stream.sparkSession, options):
         return (
-            stream.writeStream.foreachBatch(write_batch)
+            stream.writeStream.queryName(f"{job} in {settings.warehouse}")
+            .foreachBatch(write_batch)
             .outputMode("update" if stateful else "append")
-            .option("checkpointLocation", warehouse.path(f"checkpoints/{job}"))
+            .option("checkpointLocation", checkpoint)
             .trigger(processingTime=f"{settings.trigger_seconds} seconds")
             .start()
         )
@@ -61,3 +75,10 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
     with running(queries):
         for query in queries:
             query.processAllAvailable()
+
+
+def supervise(queries: Sequence[StreamingQuery]) -> None:
+    """Keep the queries running until one ends; then stop the others and raise its error, if any."""
+    with running(queries):
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass

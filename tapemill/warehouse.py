@@ -5,12 +5,12 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from tapemill.functions.avro import WireFormat
-from tapemill.schemas import BAR, FRAME, RECORD, TICK
+from tapemill.schemas import BAR, FRAME, RECORD, STORED_TICK
 from tapemill.session import scratch_folder
 from tapemill.settings import Settings
 from tapemill.sources.database import Database
 from tapemill.sources.inputs import Inputs
-from tapemill.sources.table import DatedTable, Layout, Table
+from tapemill.sources.table import UNPARTITIONED, DatedTable, Layout, Table
 from tapemill.sources.topic import FolderTopic, KafkaTopic
 
 # The note of the tick table that holds the first arrival position not yet given out.
@@ -18,6 +18,8 @@ NEXT_SEQ = "next_seq"
 
 
 class Warehouse:
+    """What the jobs of one deployment share. Opening it reads and writes nothing yet."""
+
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.settings = settings
@@ -30,12 +32,16 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.settings.warehouse}/{name}"
 
-    def table(self, name: str, schema: str, layout: Layout = Layout()) -> Table:
+    def table(self, name: str, schema: str, layout: Layout = UNPARTITIONED) -> Table:
         return Table(self.spark, self.path(name), schema, layout)
 
     def dated_table(self, name: str, schema: str, time: str) -> DatedTable:
         return DatedTable(self.spark, self.path(name), schema, time)
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders of any table that may be cleared away; its schema plays no part."""
+        return self.table(name, schema="").unused_folders()
+
     def frame_quarantine(self, job: str) -> DatedTable:
         """The frames that a job rejected."""
         return self.dated_table(f"quarantine/{job}", f"{FRAME}, outcome STRING", "received_at")
@@ -46,7 +52,7 @@ class Warehouse:
 
     @cached_property
     def ticks(self) -> DatedTable:
-        return self.dated_table("tick_data", TICK, "event_time")
+        return self.dated_table("tick_data", STORED_TICK, "event_time")
 
     @cached_property
     def bars(self) -> DatedTable:
