@@ -1,0 +1,61 @@
+"""Results over decoded messages, as SQL on the trades that the plain readers find in them."""
+
+TIMED_TRADES = "(FROM topic_trades WHERE event_time IS NOT NULL)"
+ARRIVAL = "appended_at, partition_id, record_offset, trade_index"
+TICK_COLUMNS = "partition_id, record_offset, trade_index, symbol, price, event_time, volume"
+
+
+def in_daily_batches(trades: str) -> str:
+    """The trades with the watermark of their day's batch, and whether they come too late for it."""
+    return f"""(
+        WITH timed AS (FROM {trades} WHERE event_time IS NOT NULL)
+        SELECT *, date_trunc('minute', event_time) AS timestamp,
+               (SELECT max(event_time) - INTERVAL 1 MINUTE FROM timed AS earlier
+                WHERE earlier.appended_at::DATE < timed.appended_at::DATE) AS watermark_time,
+               coalesce(timestamp + INTERVAL 2 MINUTE <= (
+                   SELECT max(event_time) FROM timed AS earlier
+                   WHERE earlier.appended_at::DATE < timed.appended_at::DATE), false) AS is_late
+        FROM timed)"""
+
+
+APPENDED_TICKS = f"SELECT {TICK_COLUMNS} FROM {TIMED_TRADES}"
+
+LATE_TRADES = f"""
+    SELECT {TICK_COLUMNS}, watermark_time FROM {in_daily_batches("topic_trades")} WHERE is_late"""
+
+UPSERTED_BARS = f"""
+    WITH live AS (
+        SELECT timestamp, symbol, first(price ORDER BY {ARRIVAL}) AS open, max(price) AS high,
+               min(price) AS low, last(price ORDER BY {ARRIVAL}) AS close, sum(volume) AS volume
+        FROM {in_daily_batches("topic_trades")}
+        WHERE NOT is_late
+        GROUP BY ALL)
+    FROM live UNION ALL BY NAME FROM ohlcv_data ANTI JOIN live USING (timestamp, symbol)"""
+
+ACCOUNTED_TRADES = f"""
+    SELECT symbol, event_time::DATE AS trade_date, count(*) AS tick_count,
+           sum(volume) AS tick_volume, count(DISTINCT timestamp) FILTER (NOT is_late) AS bar_count,
+           sum(volume) FILTER (NOT is_late) AS bar_volume,
+           max(price) FILTER (NOT is_late) AS high, min(price) FILTER (NOT is_late) AS low
+    FROM {in_daily_batches("frame_trades")}
+    GROUP BY ALL"""
+
+QUOTE_BOARD = f"""
+    SELECT symbol, max(event_time) AS event_time,
+           last(price ORDER BY event_time, {ARRIVAL}) AS price,
+           max(price) AS high, min(price) AS low, count(*) AS trade_count
+    FROM {TIMED_TRADES}
+    GROUP BY symbol"""
+
+LIMIT_MOVES = f"""
+    WITH closes AS (
+        SELECT symbol, last(close ORDER BY timestamp) AS reference_close
+        FROM ohlcv_data WHERE isfinite(close) AND close > 0 GROUP BY symbol)
+    SELECT symbol, event_time::DATE AS trade_date,
+           if(price > reference_close, 'up', 'down') AS side, reference_close,
+           min(event_time) AS first_time,
+           arg_max(price, abs(price - reference_close)) AS extreme_price, count(*) AS trade_count
+    FROM {TIMED_TRADES} JOIN closes USING (symbol)
+    WHERE isfinite(price) AND price > 0
+        AND (price / reference_close >= 1.05 OR price / reference_close <= 0.95)
+    GROUP BY ALL"""
