@@ -30,7 +30,7 @@ def turnover_bars(ticks: DataFrame, bar_value: int = 50_000) -> DataFrame:
 def range_bars(ticks: DataFrame, ratio: float = 1.005, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """A bar closes with the tick that takes its high to `ratio` times its low."""
     series = tick_series(ticks, positive("price")).derive(volume=if_positive("volume", "0"))
-    pieces = scan(series, _RangeBars(ratio), block_rows)
+    pieces = scan(series.sliced(), _RangeBars(ratio), block_rows)
     bars = pieces.groupBy("symbol", "bar_number").agg(
         *named(start_time="min(start_time)", end_time="max(end_time)", **bar_prices("slice")),
         *named(volume="sum(volume)", tick_count="sum(tick_count)"),
@@ -71,7 +71,8 @@ class _RangeBars(Recurrence):
         tail_low = np.append(np.minimum.accumulate(price[::-1])[::-1], np.inf)
         tail_high = np.append(np.maximum.accumulate(price[::-1])[::-1], -np.inf)
         after, final = closes[records + 1], last[records + 1]
-        return np.concatenate([low[records], high[records], after, tail_low[final], tail_high[final]])
+        outcomes = [low[records], high[records], after, tail_low[final], tail_high[final]]
+        return np.concatenate(outcomes)
 
     def advance(self, state: np.ndarray | None, summary: np.ndarray) -> np.ndarray:
         closed, low, high = (0, np.inf, -np.inf) if state is None else state

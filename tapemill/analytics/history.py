@@ -94,7 +94,7 @@ def similar_stretches(
     spread = f"sqrt({dot(steps, steps)} - pow({' + '.join(steps)}, 2) / {length})"
     weights = [double(weight) for weight in pattern[1:]]
     scored = stretches.rows.where("start_time IS NOT NULL").select(
-        *series.slice_keys,
+        *stretches.keys,
         "start_time",
         "timestamp",
         *named(similarity=f"try_divide({dot(weights, steps)}, {spread})"),

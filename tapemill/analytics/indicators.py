@@ -50,7 +50,7 @@ def bollinger_bands(bars: DataFrame, length: int = 20, deviations: float = 2) ->
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Two exponential averages of the close, their difference, and the average of that."""
     weights = (2 / (span + 1) for span in (fast, slow, signal))
-    return scan(bar_series(bars, positive("close")), _Macd(*weights)).drop("slice")
+    return scan(bar_series(bars, positive("close")).sliced(), _Macd(*weights)).drop("slice")
 
 
 def rsi_and_true_range(bars: DataFrame, length: int = 14) -> DataFrame:

@@ -21,6 +21,7 @@ from tapemill.operators.bars import PRICED_TICK
 from tapemill.operators.joins import last_tick_at
 from tapemill.operators.ranges import trailing_range
 from tapemill.operators.series import running_last, running_sum, tick_series
+from tapemill.session import materialize
 
 
 def rolling_volatility(ticks: DataFrame, lookback: timedelta = MINUTE) -> DataFrame:
@@ -38,7 +39,9 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
     """At every trade, its symbol's volume and volume-weighted average price so far that day."""
     dated = derive(ticks, trade_date=utc_date("event_time"))
     series = tick_series(dated, positive("price", "volume"), ["symbol", "trade_date"])
-    totals = series.running(running_volume=running_sum("volume"), value=running_sum("price * volume"))
+    totals = series.running(
+        running_volume=running_sum("volume"), value=running_sum("price * volume")
+    )
     return totals.rows.selectExpr(
         "seq", "symbol", "event_time", "running_volume", "value / running_volume AS vwap"
     )
@@ -94,6 +97,7 @@ def markouts(
     """How far the price has moved, in basis points, at each horizon after each large trade."""
     priced = ticks.where(f"symbol IS NOT NULL AND {positive('price')}")
     large = priced.where(f"{finite('volume')} AND price * volume >= {double(min_value)}")
+    large = materialize(large.select("seq", "symbol", "price", "event_time").distinct())
     horizons = ", ".join(str(int(horizon)) for horizon in horizons_seconds)
     probes = derive(large, horizon_seconds=f"explode(array({horizons}))").selectExpr(
         "seq",

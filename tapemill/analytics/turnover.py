@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions import derive, named
-from tapemill.functions.market import HAS_VENUE, INSTRUMENT, TRADE_TIME_ORDER, VENUE, positive
-from tapemill.functions.times import MINUTE, slot_start, utc_date
+from tapemill.functions.market import HAS_VENUE, INSTRUMENT, VENUE, positive
+from tapemill.functions.times import MINUTE, utc_date
 from tapemill.operators.joins import attach
+from tapemill.operators.slots import Slots
 from tapemill.session import materialize
 
 
 def cross_venue_spreads(ticks: DataFrame) -> DataFrame:
     """Per instrument and minute, the cheapest and the dearest of the venues' last prices."""
-    quoted = ticks.where(f"{HAS_VENUE} AND {positive('price')}")
+    minutes = Slots(MINUTE)
     closes = (
-        derive(quoted, place=TRADE_TIME_ORDER)
-        .groupBy("symbol", *named(timestamp=slot_start("event_time", MINUTE)))
-        .agg(*named(price="max_by(price, place)"))
+        minutes.assign(ticks.where(f"{HAS_VENUE} AND {positive('price')}"))
+        .groupBy("symbol", "timestamp")
+        .agg(*named(price=minutes.prices()["close"]))
     )
     spreads = (
         derive(closes, venue=VENUE, instrument=INSTRUMENT)

@@ -4,6 +4,8 @@
 They take column names and numbers only; text that comes from users is always bound as a literal.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,8 @@ def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
 def double(value: float) -> str:
     """A number as a DOUBLE literal; a bare `1.05` would be a DECIMAL."""
     return f"double('{float(value)!r}')"
+
+
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array that reaches the JVM in one piece, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")

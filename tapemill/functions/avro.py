@@ -1,172 +1,54 @@
-"""Envelopes to and from bare Avro datums, under the schema of a schema file.
-
-Spark's own Avro functions need the optional spark-avro package and do not say why a datum is
-broken, so the default is an Arrow-batched helper for the few Avro types that an envelope uses.
-"""
+"""Columns of envelopes to and from bare Avro datums, under the schema of a schema file."""
 
 import json
-import struct
-from collections.abc import Callable
 from pathlib import Path
-from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro, to_avro
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tapemill.functions.datums import read_datums, write_datums
+
 ENVELOPE_SCHEMA_FILE = str(Path(__file__).parent.parent / "envelope.avsc")
 
 
 class WireFormat:
-    """Column functions that encode and decode the messages of the trade topic."""
+    """Encodes and decodes the topic's messages in Arrow batches, and says why one is broken."""
 
     def __init__(self, schema_file: str = ENVELOPE_SCHEMA_FILE):
-        self._codec = _codec(json.loads(Path(schema_file).read_text(encoding="utf-8")))
+        self.schema_text = Path(schema_file).read_text(encoding="utf-8")
 
     def encode(self, envelope: Column | str) -> Column:
         """The datum of each envelope. Fields are matched with the schema by name."""
-        write = self._codec.write
+        schema = json.loads(self.schema_text)
 
         @F.arrow_udf("binary")
         def encode_avro(envelopes: pa.Array) -> pa.Array:
-            return pa.array([write(value) for value in envelopes.to_pylist()], pa.binary())
+            return write_datums(schema, envelopes)
 
         return encode_avro(envelope)
 
     def decode(self, payload: Column | str) -> Column:
         """A struct with either the `envelope` that a payload starts with or an `error`."""
-        read = self._codec.read
-        outcome = pa.struct({"envelope": self._codec.type, "error": pa.string()})
-
-        def attempt(data: bytes | None) -> tuple:
-            if not data:
-                return None, "no payload"
-            try:
-                return read(data, 0)[0], None
-            except (IndexError, struct.error):
-                return None, "cut off"
-            except UnicodeDecodeError:
-                return None, "invalid UTF-8"
-            except ValueError as error:
-                return None, str(error)
-
-        @F.arrow_udf(from_arrow_type(outcome))
+        schema = json.loads(self.schema_text)
+
+        @F.arrow_udf(from_arrow_type(read_datums(schema, []).type))
         def decode_avro(payloads: pa.Array) -> pa.Array:
-            return pa.array([attempt(data) for data in payloads.to_pylist()], outcome)
+            return read_datums(schema, payloads.to_numpy(zero_copy_only=False))
 
         # Marked so that the optimizer does not copy the call into the filters that follow it.
         return decode_avro.asNondeterministic()(payload)
 
 
-class _Codec(NamedTuple):
-    type: pa.DataType
-    read: Callable[[bytes, int], tuple[Any, int]]
-    write: Callable[[Any], bytes]
-
-
-def _codec(schema: str | list | dict) -> _Codec:
-    match schema:
-        case "long":
-            return _Codec(pa.int64(), _read_long, _write_long)
-        case "double":
-            return _Codec(pa.float64(), _read_double, lambda value: struct.pack("<d", value))
-        case "string":
-            return _Codec(pa.string(), _read_string, _write_string)
-        case ["null", present]:
-            return _optional(_codec(present))
-        case {"type": "array", "items": items}:
-            return _array(_codec(items))
-        case {"type": "record", "fields": fields}:
-            return _record({field["name"]: _codec(field["type"]) for field in fields})
-    raise ValueError(f"the wire schema uses an unsupported type: {schema}")
-
-
-def _read_long(data: bytes, at: int) -> tuple[int, int]:
-    value = shift = 0
-    while (byte := data[at]) > 0x7F and shift < 63:
-        value |= (byte & 0x7F) << shift
-        shift += 7
-        at += 1
-    value |= byte << shift
-    if value >> 64:
-        raise ValueError("integer beyond 64 bits")
-    return (value >> 1) ^ -(value & 1), at + 1
-
-
-def _write_long(value: int) -> bytes:
-    value = (value << 1) ^ (value >> 63)
-    data = bytearray()
-    while value > 0x7F:
-        data.append(value & 0x7F | 0x80)
-        value >>= 7
-    data.append(value)
-    return bytes(data)
-
-
-def _read_double(data: bytes, at: int) -> tuple[float, int]:
-    return struct.unpack_from("<d", data, at)[0], at + 8
-
-
-def _read_string(data: bytes, at: int) -> tuple[str, int]:
-    size, at = _read_long(data, at)
-    if size < 0:
-        raise ValueError("negative string length")
-    if (end := at + size) > len(data):
-        raise IndexError(end)
-    return data[at:end].decode(), end
-
-
-def _write_string(value: str) -> bytes:
-    data = value.encode()
-    return _write_long(len(data)) + data
-
-
-def _optional(present: _Codec) -> _Codec:
-    def read(data: bytes, at: int) -> tuple[Any, int]:
-        branch, at = _read_long(data, at)
-        if branch not in (0, 1):
-            raise ValueError("unknown union branch")
-        return present.read(data, at) if branch else (None, at)
-
-    def write(value: Any) -> bytes:
-        return b"\x00" if value is None else b"\x02" + present.write(value)
-
-    return _Codec(present.type, read, write)
-
-
-def _array(item: _Codec) -> _Codec:
-    def read(data: bytes, at: int) -> tuple[list, int]:
-        values = []
-        while True:
-            count, at = _read_long(data, at)
-            if count == 0:
-                return values, at
-            if count < 0:  # A negative count is followed by the block's size in bytes.
-                _, at = _read_long(data, at)
-            for _ in range(abs(count)):
-                value, at = item.read(data, at)
-                values.append(value)
-
-    def write(values: list) -> bytes:
-        if not values:
-            return b"\x00"
-        return b"".join([_write_long(len(values)), *map(item.write, values), b"\x00"])
-
-    return _Codec(pa.list_(item.type), read, write)
-
-
-def _record(fields: dict[str, _Codec]) -> _Codec:
-    readers = [field.read for field in fields.values()]
-
-    def read(data: bytes, at: int) -> tuple[tuple, int]:
-        values = []
-        for read_field in readers:
-            value, at = read_field(data, at)
-            values.append(value)
-        return tuple(values), at
-
-    def write(value: dict) -> bytes:
-        return b"".join([field.write(value[name]) for name, field in fields.items()])
-
-    return _Codec(pa.struct({name: field.type for name, field in fields.items()}), read, write)
+class SparkAvroWireFormat(WireFormat):
+    """Stays in the JVM, but needs the spark-avro package and gives no reason for an error."""
+
+    def encode(self, envelope: Column | str) -> Column:
+        return to_avro(envelope, self.schema_text)
+
+    def decode(self, payload: Column | str) -> Column:
+        envelope = from_avro(payload, self.schema_text, {"mode": "PERMISSIVE"})
+        error = F.when(envelope["type"].isNull(), "undecodable")
+        return F.struct(envelope.alias("envelope"), error.alias("error"))

@@ -7,10 +7,6 @@ from tapemill.functions import double
 # The price from which the dashboard shows a symbol in red.
 BAND_THRESHOLD = 80.0
 
-# (event_time, seq) as one exact number. Unlike a struct it has a fixed width, which keeps
-# `min_by` and `max_by` in a hash aggregation and spares the sort.
-TRADE_TIME_ORDER = f"(cast(unix_micros(event_time) AS DECIMAL(18, 0)) * {2**64} + seq)"
-
 # Symbols read VENUE:INSTRUMENT and are split at the first colon.
 HAS_VENUE = "contains(symbol, ':')"
 VENUE = "substring_index(symbol, ':', 1)"
@@ -43,9 +39,18 @@ def band(price: str, threshold: float = BAND_THRESHOLD) -> str:
     return f"CASE WHEN {price} >= {limit} THEN 'red' WHEN {price} < {limit} THEN 'green' END"
 
 
+def trade_rank(microseconds: str, seq: str) -> str:
+    """A time and a seq as one exact number.
+
+    Unlike a struct it has a fixed width, which keeps `min_by` and `max_by` in a hash aggregation.
+    """
+    return f"(cast({microseconds} AS DECIMAL(18, 0)) * {2**64} + {seq})"
+
+
 def _all_of(conditions: Iterable[str]) -> str:
     return f"({' AND '.join(conditions)})"
 
 
+TRADE_TIME_ORDER = trade_rank("unix_micros(event_time)", "seq")
 WITHIN_RANGE = "(open BETWEEN low AND high AND close BETWEEN low AND high)"
 PLAUSIBLE_BAR = _all_of([positive("open", "high", "low", "close"), WITHIN_RANGE])

@@ -14,7 +14,7 @@ from tapemill.functions import derive, named
 from tapemill.operators.bars import bar_returns
 from tapemill.operators.joins import attach
 from tapemill.operators.recurrence import Recurrence, scan, smooth
-from tapemill.operators.series import Series
+from tapemill.operators.series import Series, Slices
 from tapemill.session import materialize
 
 MAX_PERSISTENCE = 0.999
@@ -25,7 +25,7 @@ _ZOOM = 5
 
 def fit_garch(bars: DataFrame, min_moves: int = 50, refinements: int = 1) -> DataFrame:
     """alpha, beta, the loss and the next bar's volatility of each symbol that moves enough."""
-    series = Series.of(bar_returns(bars), ["symbol"], ["timestamp"])
+    series = Series.of(bar_returns(bars), ["symbol"], ["timestamp"]).sliced()
     symbols = series.rows.groupBy("symbol").agg(
         *named(bar_count="count(*)", variance="avg(bar_return * bar_return)"),
         *named(moves="count_if(bar_return != 0)"),
@@ -34,7 +34,7 @@ def fit_garch(bars: DataFrame, min_moves: int = 50, refinements: int = 1) -> Dat
     for zoom in range(refinements + 1):
         centres = materialize(best)
         grid = _LossGrid(_FIRST_STEP / _ZOOM**zoom, reach=_ZOOM if zoom else round(1 / _FIRST_STEP))
-        centred = Series(attach(series.rows, centres, ["symbol"]), series.cuts)
+        centred = Slices(attach(series.rows, centres, ["symbol"]), series.cuts)
         points = (
             scan(centred.derive(shock="bar_return * bar_return / variance"), grid)
             .groupBy("symbol", "alpha", "beta")

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tapemill.functions import derive, named
-from tapemill.functions.market import TRADE_TIME_ORDER, finite, if_finite, positive
+from tapemill.functions.market import finite, if_finite, positive
 from tapemill.functions.times import (
     HOUR,
     MINUTE,
@@ -17,13 +17,12 @@ from tapemill.functions.times import (
     utc_date,
 )
 from tapemill.operators.series import Series, running_sum
+from tapemill.operators.slots import Slots
 from tapemill.schemas import BAR_KEY, MEASURES
 
 PRICED_TICK = f"symbol IS NOT NULL AND {finite('price')}"
 HAS_BAR_KEY = "timestamp IS NOT NULL AND symbol IS NOT NULL"
 
-_TICK_ORDERS = {"trade_time": TRADE_TIME_ORDER, "arrival": "seq"}
-
 
 def tick_prices(order: str) -> dict[str, str]:
     """Aggregates for the open, high, low and close of ticks ranked by `order`."""
@@ -50,27 +49,31 @@ def build_bars(ticks: DataFrame, width: timedelta = MINUTE, order: str = "trade_
 
     `order` says which ticks open and close a bar: 'trade_time' or 'arrival'.
     """
-    if order not in _TICK_ORDERS:
-        raise ValueError(f"order must be one of {sorted(_TICK_ORDERS)}, not {order!r}")
+    slots = Slots(width)
+    prices = {"trade_time": slots.prices(), "arrival": tick_prices("seq")}
+    if order not in prices:
+        raise ValueError(f"order must be one of {sorted(prices)}, not {order!r}")
     return (
-        derive(ticks.where(PRICED_TICK), place=_TICK_ORDERS[order])
-        .groupBy(*named(timestamp=slot_start("event_time", width)), "symbol")
-        .agg(*named(**tick_prices("place"), volume="sum(volume)", tick_count="count(*)"))
+        slots.assign(ticks.where(PRICED_TICK))
+        .groupBy(*BAR_KEY)
+        .agg(*named(**prices[order], volume="sum(volume)", tick_count="count(*)"))
     )
 
 
 def archive_bars(ticks: DataFrame) -> DataFrame:
     """Hourly bars that count every tick, including those without a symbol or a usable price.
 
-    `first_place` and `last_place` rank the opening and closing tick, so that bars made from
+    `first_rank` and `last_rank` place the opening and closing tick, so that bars made from
     different ticks of one hour can be combined.
     """
-    priced = derive(
-        ticks, price=if_finite("price"), place=f"if({finite('price')}, {TRADE_TIME_ORDER}, NULL)"
-    )
-    return priced.groupBy("symbol", *named(hour_start=slot_start("event_time", HOUR))).agg(
-        *named(tick_count="count(*)", **tick_prices("place"), volume="sum(volume)"),
-        *named(first_place="min(place)", last_place="max(place)"),
+    hours = Slots(HOUR)
+    return (
+        hours.assign(derive(ticks, price=if_finite("price")))
+        .groupBy("symbol", *named(hour_start="timestamp"))
+        .agg(
+            *named(tick_count="count(*)", **hours.prices(), volume="sum(volume)"),
+            *named(**hours.end_ranks()),
+        )
     )
 
 
@@ -124,12 +127,16 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 
 def revision_history(updates: DataFrame) -> DataFrame:
     """One row per version of a bar, with the range of update ids in which it was current."""
-    series = Series.of(updates.where(HAS_BAR_KEY), BAR_KEY, ["update_id"])
+    series = Series.of(updates, BAR_KEY, ["update_id"], HAS_BAR_KEY)
     bar = f"struct({', '.join(MEASURES)})"
-    versions = series.previous(previous_bar=bar).where(f"NOT previous_bar <=> {bar}")
-    history = versions.rolling(after=1, valid_to_id=f"lead(update_id) {series.over()}").running(
-        version_number=running_sum("1L")
+    compared = series.rolling(
+        before=1,
+        after=1,
+        changed=f"NOT lag({bar}) {series.over()} <=> {bar}",
+        next_id=f"lead(update_id) {series.over()}",
     )
-    return history.rows.selectExpr(
-        *BAR_KEY, "version_number", *MEASURES, "update_id AS valid_from_id", "valid_to_id"
+    versioned = compared.running(version_number=running_sum("int(changed)")).rows
+    return versioned.groupBy(*BAR_KEY, "version_number").agg(
+        *named(**{measure: f"min_by({measure}, update_id)" for measure in MEASURES}),
+        *named(valid_from_id="min(update_id)", valid_to_id="max_by(next_id, update_id)"),
     )

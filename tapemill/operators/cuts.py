@@ -4,16 +4,15 @@ A sample of bounded size only places the cuts. Every row is kept, and no result
 the cuts fall.
 """
 
-import json
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.functions import derive
+from tapemill.functions import array_literal, derive
 
 # A series is cut if it holds more than one core's share of all rows, within these bounds.
 TASK_ROWS_SETTING = "spark.tapemill.taskRows"
@@ -22,67 +21,117 @@ MAX_TASK_ROWS = 20_000_000
 
 # Slices are hashed to tasks, so several small ones per task balance better than one large one.
 SLICES_PER_TASK = 4
+
+# Together these bound the sample at about a million narrow rows, whatever the size of the data.
 MAX_SLICES = 2**15
 SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Points that cut each long series into slices of similar size, about `MAX_SLICES` at most.
+    """Points that cut each long series into slices of similar size.
 
     A series is the rows that share `keys`, ascending in `order`. A point may fall between any two
     different rows, so even a single busy millisecond is spread over several slices.
 
     task_rows: roughly the length of the longest series that is left whole.
+    marks: the distinct sampled rows of the long series, in order.
+    points: the positions among `marks` at which a new slice starts.
     heavy_copies: some row is repeated so often that its copies alone fill a slice.
+    lendable: SQL for the rows that the windows of other slices may need.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     task_rows: int
-    points: tuple[dict, ...] = ()
+    marks: pa.Table | None = None
+    points: tuple[int, ...] = ()
     heavy_copies: bool = False
+    lendable: str = "true"
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "Cuts":
-        """Count `rows` and, unless they are few, sample their keys and order."""
-        total = rows.count()
+    def measure(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        usable: str = "true",
+        lendable: str = "true",
+    ) -> "Cuts":
+        """Count `rows` and, unless they are few, sample the keys and order of the usable ones."""
+        keys, order, total = tuple(keys), tuple(order), rows.count()
         task_rows = _task_rows(rows.sparkSession, total)
-        spans = _long_spans(rows, keys, order, task_rows) if total > task_rows else []
-        return cls(
-            tuple(keys),
-            tuple(order),
-            task_rows,
-            points=tuple(end for _, end in spans),
-            heavy_copies=any(start == end for start, end in spans),
-        )
+        if total <= task_rows:
+            return cls(keys, order, task_rows)
+        slice_rows = task_rows // SLICES_PER_TASK
+        stride = min(SAMPLES_PER_SLICE, slice_rows)
+        sample = rows.sample(stride / slice_rows, seed=0).where(usable)
+        sample = sample.selectExpr(*_coordinates(rows, keys, order), f"{lendable} AS lendable")
+        marks = _long_series(sample.toArrow(), longer_than=stride * SLICES_PER_TASK)
+        copies = marks["count_all"].to_numpy()
+        points = np.flatnonzero(np.diff(np.cumsum(copies) // stride, prepend=0))
+        heavy_copies = bool((copies >= stride).any())
+        return cls(keys, order, task_rows, marks, tuple(points), heavy_copies, lendable)
 
     @property
     def is_cut(self) -> str:
         """SQL for whether a row belongs to a series that has cuts."""
-        hashes = sorted({point["series"] for point in self.points})
-        if not hashes:
+        if not self.points:
             return "false"
-        return f"{_series_hash(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
+        hashes = ", ".join(f"{value}L" for value in self.marks["series"].unique().to_pylist())
+        return f"{_series_hash(self.keys)} IN ({hashes})"
 
-    def assign(self, rows: DataFrame) -> DataFrame:
+    def assign(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
         """Add `slice`: 0 in a series without cuts, and positive and ascending in the others.
 
-        Rows find their slice by binary search. Each level of the search is one lookup in an array
-        literal, so it needs no join and stays in generated code.
+        Each slice also gets copies, marked `borrowed`, of at least the `before` lendable rows that
+        precede it and the `after` that follow it. Marks are real rows, so a margin that spans that
+        many marks is sure to be wide enough, and no pass over the data is needed to find it.
         """
         if not self.points:
-            return derive(rows, slice="0L")
+            return derive(rows, slice="0L", borrowed="false")
+        points = np.array(self.points)
+        margin_starts, margin_ends = self._moved(points, -before), self._moved(points, after)
+        bounds = np.unique([margin_starts, points, margin_ends])
+        bounds = bounds[(bounds >= 0) & (bounds < self.marks.num_rows)]
+
+        def slice_by(starts: np.ndarray) -> Column:
+            numbers = 1 + np.searchsorted(starts, [-1, *bounds], side="right")
+            number = F.get(array_literal(numbers.tolist(), "BIGINT"), "stretch")
+            return F.when(F.isnull("point"), 0).otherwise(number)
+
+        slices = {"own": points, "earliest": margin_ends, "latest": margin_starts}
+        located = self._locate(rows, bounds).withColumns(
+            {f"{name}_slice": slice_by(starts) for name, starts in slices.items()}
+        )
+        reached = f"if({self.lendable}, sequence(earliest_slice, latest_slice), array(own_slice))"
+        return derive(located, slice=f"explode({reached})").selectExpr(
+            *rows.columns, "slice", "slice != own_slice AS borrowed"
+        )
+
+    def _moved(self, points: np.ndarray, steps: int) -> np.ndarray:
+        """Each point moved past `steps` lendable marks, or out of range if there are too few."""
+        if steps == 0:
+            return points
+        lendable = np.flatnonzero(self.marks["lendable"].to_numpy())
+        stops = np.concatenate([[-1], lendable, [self.marks.num_rows]])
+        return stops.take(np.searchsorted(stops, points) + steps, mode="clip")
+
+    def _locate(self, rows: DataFrame, bounds: np.ndarray) -> DataFrame:
+        """Add `stretch`: how many of the marks at `bounds` are not after the row's `point`.
+
+        Each level of the binary search is one lookup in an array literal, so it needs no join and
+        stays in generated code.
+        """
         point = f"struct({', '.join(_coordinates(rows, self.keys, self.order))})"
-        rows = derive(rows, point=point, slice="0")
-        level_type = f"ARRAY<{rows.schema['point'].dataType.simpleString()}>"
-        for height in reversed(range(len(self.points).bit_length())):
-            level = json.dumps(self.points[2**height - 1 :: 2 ** (height + 1)])
-            rows = rows.withColumn("cut", F.get(F.from_json(F.lit(level), level_type), "slice"))
-            rows = derive(rows, slice="shiftleft(slice, 1) | if(cut <= point, 1, 0)")
-        # Exploding the one number keeps the optimizer from inlining the search into filters.
-        number = f"explode(array(if({self.is_cut}, slice + 1L, 0L)))"
-        return derive(rows.drop("point", "cut"), slice=number)
+        rows = derive(rows, point=f"if({self.is_cut}, {point}, NULL)", stretch="0")
+        point_type = rows.schema["point"].dataType.simpleString()
+        marks = self.marks.select(["series", *self.order]).take(bounds).to_pylist()
+        for height in reversed(range(len(marks).bit_length())):
+            level = array_literal(marks[2**height - 1 :: 2 ** (height + 1)], point_type)
+            passed = F.when(F.get(level, "stretch") <= F.col("point"), 1).otherwise(0)
+            rows = rows.withColumn("stretch", F.shiftleft("stretch", 1) + passed)
+        return rows
 
 
 def _task_rows(spark: SparkSession, total: int) -> int:
@@ -92,19 +141,13 @@ def _task_rows(spark: SparkSession, total: int) -> int:
     return max(wanted, SLICES_PER_TASK * (total // MAX_SLICES + 1))
 
 
-def _long_spans(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int
-) -> list[tuple[dict, dict]]:
-    """The two ends of every slice-sized stretch of the series that are longer than `task_rows`."""
-    slice_rows = task_rows // SLICES_PER_TASK
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    points = rows.selectExpr(*_coordinates(rows, keys, order))
-    sample = points.sample(stride / slice_rows, seed=0).toArrow()
+def _long_series(sample: pa.Table, longer_than: int) -> pa.Table:
+    """The distinct rows, sorted and counted, of the series with that many rows in the sample."""
+    _, series, lengths = np.unique(sample["series"], return_inverse=True, return_counts=True)
+    long = sample.filter(lengths[series] > longer_than)
+    distinct = long.group_by(sample.column_names).aggregate([([], "count_all")])
     ascending = [(name, "ascending") for name in sample.column_names]
-    marks = sample.sort_by(ascending, null_placement="at_start")[::stride].to_pylist()
-    spans = [(start, end) for start, end in pairwise(marks) if start["series"] == end["series"]]
-    per_series = Counter(start["series"] for start, _ in spans)
-    return [(start, end) for start, end in spans if per_series[end["series"]] >= SLICES_PER_TASK]
+    return distinct.sort_by(ascending, null_placement="at_start")
 
 
 def _series_hash(keys: Sequence[str]) -> str:

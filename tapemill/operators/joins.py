@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions import named
 from tapemill.operators.cuts import Cuts
-from tapemill.operators.series import Series, running_last
+from tapemill.operators.series import Series
 
 BROADCAST_BYTES_SETTING = "spark.tapemill.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
@@ -30,8 +30,8 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
 def last_tick_at(probes: DataFrame, ticks: DataFrame, time: str, probe_id: str) -> DataFrame:
     """Add `tick`, the symbol's last tick at or before each probe's `time`, however old.
 
-    `tick` is a struct of event_time, seq and price, or null. Probes that are equal in symbol,
-    `time` and `probe_id` count once.
+    `tick` is a struct of event_time, seq and price, or null. `probe_id` tells apart the probes of
+    one symbol and time.
     """
     return _as_of(probes, ticks, time, probe_id, forward=False)
 
@@ -61,9 +61,12 @@ def _as_of(
     )
     merged = tick_side.unionByName(probe_side, allowMissingColumns=True)
     tick = f"struct(timestamp_micros({sign}moment) AS event_time, {flip}tie AS seq, price)"
-    series = Series.of(merged, ["symbol"], ["moment", "turn", "tie"]).distinct()
-    carried = series.running(tick=running_last(f"if(turn = 0, {tick}, NULL)"))
-    return carried.rows.where("turn != 0").select("symbol", "probe.*", "tick")
+    series = Series.of(merged, ["symbol"], ["moment", "turn", "tie"], lendable="turn = 0")
+    if series.cuts.heavy_copies:
+        series = series.distinct()
+    latest = f"last(if(turn = 0, {tick}, NULL), true) {series.over_history()}"
+    carried = series.rolling(before=1, tick=latest).rows
+    return carried.where("turn != 0").select("symbol", "probe.*", "tick")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -17,7 +17,10 @@ from tapemill.functions.times import (
     round_down,
     slot_number,
 )
-from tapemill.operators.bars import bar_prices, tick_prices
+from tapemill.operators.bars import PRICED_TICK, bar_prices, build_bars
+from tapemill.operators.joins import attach
+from tapemill.operators.slots import Slots
+from tapemill.session import materialize
 
 # Widths of the summary cells; each divides the next.
 _CELL_WIDTHS = [micros(width) for width in (MICROSECOND, SECOND, MINUTE, HOUR, DAY)]
@@ -38,69 +41,92 @@ def trailing_range(instants: DataFrame, lookback: timedelta) -> DataFrame:
         place=f"2 * pmod(unix_micros(event_time), {micros(lookback)}) + int(own)",
     )
 
-    def over_window(aggregate: str, column: str) -> tuple[str, str]:
-        over = "OVER (PARTITION BY symbol, slot ORDER BY place {} ROWS UNBOUNDED PRECEDING)"
-        head = f"{aggregate}(if(own, {column}, NULL)) {over.format('ASC')}"
-        tail = f"{aggregate}(if(own, NULL, {column})) {over.format('DESC')}"
-        return head, tail
+    over = "OVER (PARTITION BY slot, symbol ORDER BY place {} ROWS UNBOUNDED PRECEDING)"
 
-    highest = "greatest({}, {})".format(*over_window("max", "high"))
-    lowest = "least({}, {})".format(*over_window("min", "low"))
-    count = "{} + coalesce({}, 0)".format(*over_window("sum", "tick_count"))
-    measured = derive(placed, window_ticks=count, volatility=f"{highest} - {lowest}")
+    def head(aggregate: str, column: str) -> str:
+        return f"{aggregate}(if(own, {column}, NULL)) {over.format('ASC')}"
+
+    def tail(aggregate: str, column: str) -> str:
+        return f"{aggregate}(if(own, NULL, {column})) {over.format('DESC')}"
+
+    measured = derive(
+        placed,
+        window_ticks=f"{head('sum', 'tick_count')} + coalesce({tail('sum', 'tick_count')}, 0)",
+        volatility=f"""
+            greatest({head("max", "high")}, {tail("max", "high")})
+            - least({head("min", "low")}, {tail("min", "low")})""",
+    )
     return measured.where("own").drop("own", "slot", "place")
 
 
 def summarize_ranges(ranges: DataFrame, ticks: DataFrame, range_id: str) -> DataFrame:
     """Tick count, open, high, low, close and volume for each row of `ranges`.
 
-    A range covers one symbol from range_from to range_to, both included; null is no bound. Ticks
-    are summarised once per instant, second, minute, hour and day, and each range is tiled with
-    the widest cells that fit, so its cost does not grow with the number of ticks in it.
+    A range covers one symbol's finite prices from range_from to range_to, both included; null is
+    no bound. Ticks are summarised in cells of an instant, a second, a minute, an hour and a day,
+    and each range is tiled with the widest cells that fit, so its cost does not grow with the
+    number of ticks in it.
     """
+    spans = ranges.select(
+        range_id,
+        "symbol",
+        *named(
+            first=f"coalesce(unix_micros(range_from), {-_NO_BOUND})",
+            stop=f"coalesce(unix_micros(range_to) + 1, {_NO_BOUND})",
+        ),
+    )
+    parents = " ".join(
+        f"WHEN {width} THEN {round_down('start', span)}" for width, span in pairwise(_CELL_WIDTHS)
+    )
+    cells = derive(
+        _wide_cells(ticks).unionByName(_narrow_cells(ticks, spans)),
+        parent=f"CASE width {parents} ELSE 0 END",
+    )
     fits = F.expr("""
-        piece.symbol = cell.symbol AND piece.width = cell.width AND piece.parent = cell.parent
+        piece.parent = cell.parent AND piece.width = cell.width AND piece.symbol = cell.symbol
         AND cell.start >= piece.first AND cell.start + cell.width <= piece.stop""")
-    pieces = _pieces(ranges, range_id).alias("piece")
-    tiles = pieces.join(_cells(ticks).alias("cell"), fits, "left")
+    tiles = _pieces(spans).alias("piece").join(cells.alias("cell"), fits, "left")
     return tiles.groupBy(range_id).agg(
         *named(tick_count="coalesce(sum(tick_count), 0)"),
         *named(**bar_prices("start"), volume="sum(volume)"),
     )
 
 
-def _cells(ticks: DataFrame) -> DataFrame:
-    """Summaries at every width. `parent` is the start of the enclosing wider cell; 0 for days."""
-    finest, *wider = _CELL_WIDTHS
-    instants = ticks.groupBy("symbol", *named(moment="unix_micros(event_time)")).agg(
-        *named(**tick_prices("seq"), volume="sum(volume)", tick_count="count(*)")
+def _wide_cells(ticks: DataFrame) -> DataFrame:
+    """Summaries of all minutes, hours and days."""
+    widths = ", ".join(f"{micros(width)}L" for width in (MINUTE, HOUR, DAY))
+    return (
+        derive(build_bars(ticks), width=f"explode(array({widths}))")
+        .groupBy("symbol", "width", *named(start=round_down("unix_micros(timestamp)", "width")))
+        .agg(*named(**bar_prices("timestamp"), volume="sum(volume)", tick_count="sum(tick_count)"))
     )
-    rolled = (
-        derive(instants, width=f"explode(array({', '.join(f'{width}L' for width in wider)}))")
-        .groupBy("symbol", "width", *named(start=round_down("moment", "width")))
-        .agg(*named(**bar_prices("moment"), volume="sum(volume)", tick_count="sum(tick_count)"))
-    )
-    cells = rolled.unionByName(derive(instants, width=f"{finest}L", start="moment").drop("moment"))
-    parents = " ".join(
-        f"WHEN {width} THEN {round_down('start', span)}" for width, span in pairwise(_CELL_WIDTHS)
-    )
-    return derive(cells, parent=f"CASE width {parents} ELSE 0 END")
 
 
-def _pieces(ranges: DataFrame, range_id: str) -> DataFrame:
-    """For each width, the at most two parent cells that a range [first, stop) covers in part."""
-    bounded = ranges.select(
-        range_id,
-        "symbol",
-        *named(
-            first=f"coalesce(unix_micros(range_from), {-_NO_BOUND})",
-            stop=f"coalesce(unix_micros(range_to) + 1, {_NO_BOUND})",
-        ),
+def _narrow_cells(ticks: DataFrame, spans: DataFrame) -> DataFrame:
+    """The seconds of each minute, and the instants of each second, in which some span ends."""
+    second = f"int(pmod(moment, {micros(MINUTE)}) div {micros(SECOND)})"
+    minute = round_down("moment", micros(MINUTE))
+    split_minutes = materialize(
+        derive(spans, moment="explode(array(first, stop))")
+        .groupBy("symbol", *named(minute=minute))
+        .agg(*named(split_seconds=f"bit_or(shiftleft(1L, {second}))"))
     )
-    widths = ", ".join(
-        f"struct({width}L AS width, {span}L AS span)" for width, span in pairwise(_CELL_WIDTHS + [0])
+    timed = derive(ticks.where(PRICED_TICK), moment="unix_micros(event_time)")
+    near_ends = attach(derive(timed, minute=minute), split_minutes, ["symbol", "minute"])
+    seconds, whole = Slots(SECOND), f"{micros(SECOND)}L"
+    widths = f"if(bit_get(split_seconds, {second}) = 1, array({whole}, 1L), array({whole}))"
+    return (
+        derive(seconds.assign(near_ends), width=f"explode({widths})")
+        .groupBy("symbol", "width", *named(start=round_down("moment", "width")))
+        .agg(*named(**seconds.prices(), volume="sum(volume)", tick_count="count(*)"))
     )
+
+
+def _pieces(spans: DataFrame) -> DataFrame:
+    """For each width, the at most two parent cells that a span [first, stop) covers in part."""
+    nestings = pairwise([*_CELL_WIDTHS, 0])
+    widths = ", ".join(f"struct({width}L AS width, {span}L AS span)" for width, span in nestings)
     ends = f"array_distinct(array({round_down('first', 'span')}, {round_down('stop', 'span')}))"
-    pieces = bounded.selectExpr("*", f"inline(array({widths}))")
+    pieces = spans.selectExpr("*", f"inline(array({widths}))")
     pieces = derive(pieces, parent=f"explode(if(span = 0, array(0L), {ends}))")
     return pieces.where("span = 0 OR (parent < stop AND (parent < first OR parent + span > stop))")

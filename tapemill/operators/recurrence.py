@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapemill.functions import derive
-from tapemill.operators.series import Series
+from tapemill.operators.series import Slices
 
 # The most rows that a task holds in NumPy arrays; longer slices are divided further.
 BLOCK_ROWS = 2**20
@@ -41,12 +41,13 @@ class Recurrence(ABC):
         """The columns of `returns` for a block that starts from `state`."""
 
 
-def scan(series: Series, recurrence: Recurrence, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def scan(slices: Slices, recurrence: Recurrence, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Run `recurrence` along every series. The result has its keys, `slice` and `returns`."""
-    keys, order = series.slice_keys, series.cuts.order
-    rows, chained = series.rows, bool(series.cuts.points)
-    if 2 * series.cuts.task_rows > block_rows:
-        block = f"(row_number() {series.over()} - 1) div {block_rows}"
+    keys, order = [*slices.cuts.keys, "slice"], slices.cuts.order
+    rows, chained = slices.rows, bool(slices.cuts.points)
+    if 2 * slices.cuts.task_rows > block_rows:
+        over = f"OVER (PARTITION BY {', '.join(slices.keys)} ORDER BY {', '.join(order)})"
+        block = f"(row_number() {over} - 1) div {block_rows}"
         rows, chained = derive(rows, slice=f"shiftleft(slice + 1, 32) + {block}"), True
     rows = rows.select(*dict.fromkeys([*keys, *order, *recurrence.reads]))
 

@@ -2,7 +2,8 @@
 
 A plain window over `symbol` sends a symbol's whole history through one task. Here long series
 are cut into slices, each slice is a window partition of its own, and what a slice needs from its
-neighbours (a few rows or a running total) is handed to it. Results equal those of a plain window.
+neighbours (a margin of rows or a running total) is handed to it. Results equal those of a plain
+window.
 """
 
 from collections.abc import Sequence
@@ -23,12 +24,12 @@ class Running(NamedTuple):
     over_window: str
     over_slice: str
     combined: str
+    counts_copies: bool = False
 
 
 def running_sum(value: str) -> Running:
-    return Running(
-        value, "sum({value})", "sum({value})", "coalesce({earlier} + {own}, {earlier}, {own})"
-    )
+    combined = "coalesce({earlier} + {own}, {earlier}, {own})"
+    return Running(value, "sum({value})", "sum({value})", combined, counts_copies=True)
 
 
 def running_max(value: str) -> Running:
@@ -42,100 +43,46 @@ def running_last(value: str) -> Running:
 
 
 @dataclass(frozen=True)
-class Series:
-    """Rows grouped by non-null keys, ordered within each group and labelled with a `slice`."""
+class Slices:
+    """Rows labelled with their `slice`. Windows added to them share one shuffle and one sort."""
 
-    sliced: DataFrame
+    labelled: DataFrame
     cuts: Cuts
     has_copies: bool = False
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Measure and slice `rows`. They are read more than once, so should be cheap to read."""
-        cuts = Cuts.measure(rows, keys, order)
-        return cls(cuts.assign(rows), cuts)
-
     @property
     def rows(self) -> DataFrame:
-        return self._without_copies(self.sliced)
+        if not self.has_copies:
+            return self.labelled
+        over = _over(self.keys, self.cuts.order)
+        repeats = " AND ".join(f"lag({column}) {over} <=> {column}" for column in self.cuts.order)
+        return derive(self.labelled, is_copy=repeats).where("NOT is_copy").drop("is_copy")
 
     @property
-    def slice_keys(self) -> list[str]:
-        return [*self.cuts.keys, "slice"]
-
-    def over(self, start: int | None = None, end: int = 0) -> str:
-        """The OVER clause for `rolling`, with an optional frame of row offsets."""
-        frame = "" if start is None else f"ROWS BETWEEN {_offset(start)} AND {_offset(end)}"
-        return _over(self.slice_keys, self.cuts.order, frame)
+    def keys(self) -> list[str]:
+        return ["slice", *self.cuts.keys]
 
-    def where(self, condition: str) -> "Series":
-        return replace(self, sliced=self.sliced.where(condition))
-
-    def derive(self, **formulas: str) -> "Series":
-        return replace(self, sliced=derive(self.sliced, **formulas))
-
-    def distinct(self) -> "Series":
-        """Count rows that are equal in keys and order once.
-
-        Copies are normally dropped in the sort that the next window needs anyway. When one row
-        has a slice's worth of copies, they are aggregated away before the shuffle instead.
-        """
-        if self.cuts.heavy_copies:
-            unique = self.sliced.dropDuplicates([*self.slice_keys, *self.cuts.order])
-            return Series(unique, self.cuts)
-        return replace(self, has_copies=True)
+    def where(self, condition: str) -> "Slices":
+        return replace(self, labelled=self.labelled.where(condition))
 
-    def rolling(self, before: int = 0, after: int = 0, **formulas: str) -> "Series":
-        """Add window formulas that look at most `before` rows back and `after` rows ahead."""
-        if not self.cuts.points:
-            return Series(derive(self.rows, **formulas), self.cuts)
-        padded = derive(self.sliced, borrowed="false")
-        if before:
-            padded = padded.unionByName(self._edge_copies(before, toward="ASC", away="DESC"))
-        if after:
-            padded = padded.unionByName(self._edge_copies(after, toward="DESC", away="ASC"))
-        rows = derive(self._without_copies(padded), **formulas)
-        return Series(rows.where("NOT borrowed").drop("borrowed"), self.cuts)
-
-    def previous(self, **columns: str) -> "Series":
-        """Add, under each keyword, the given column of the row before."""
-        lags = {name: f"lag({column}) {self.over()}" for name, column in columns.items()}
-        return self.rolling(before=1, **lags)
+    def derive(self, **formulas: str) -> "Slices":
+        return replace(self, labelled=derive(self.labelled, **formulas))
 
-    def running(self, inclusive: bool = True, **measures: Running) -> "Series":
+    def running(self, inclusive: bool = True, **measures: Running) -> "Slices":
         """Add aggregates over all earlier rows of the series and, if inclusive, the row itself."""
         frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {_offset(0 if inclusive else -1)}"
-        over = _over(self.slice_keys, self.cuts.order, frame)
+        over = _over(self.keys, self.cuts.order, frame)
         own = {n: f"{m.over_window.format(value=m.value)} {over}" for n, m in measures.items()}
         rows = derive(self.rows, **own)
         if self.cuts.points:
             # One row per slice of a cut series, of which there are at most two per cut.
-            carried = rows.join(F.broadcast(self._earlier(measures)), self.slice_keys, "left")
+            carried = rows.join(F.broadcast(self._earlier(measures)), self.keys, "left")
             whole = {
                 name: measure.combined.format(earlier=f"earlier_{name}", own=name)
                 for name, measure in measures.items()
             }
             rows = derive(carried, **whole).select(rows.columns)
-        return Series(rows, self.cuts)
-
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
-        if not self.has_copies:
-            return rows
-        repeats = " AND ".join(f"lag({c}) {self.over()} <=> {c}" for c in self.cuts.order)
-        return derive(rows, is_copy=repeats).where("NOT is_copy").drop("is_copy")
-
-    def _edge_copies(self, reach: int, toward: str, away: str) -> DataFrame:
-        """The rows near one edge of each slice, relabelled for every slice within their reach."""
-        inward = _over(self.slice_keys, [f"{c} {away}" for c in self.cuts.order])
-        ranked = derive(self.sliced.where(self.cuts.is_cut), depth=f"dense_rank() {inward}")
-        edges = self._without_copies(ranked.where(f"depth <= {reach}").drop("depth"))
-        onward = _over(
-            self.cuts.keys,
-            [f"{c} {toward}" for c in self.cuts.order],
-            f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING",
-        )
-        reached = derive(edges, reached=f"array_remove(collect_set(slice) {onward}, slice)")
-        return derive(reached, slice="explode(reached)", borrowed="true").drop("reached")
+        return Slices(rows, self.cuts)
 
     def _earlier(self, measures: dict[str, Running]) -> DataFrame:
         """Each measure over all the slices before each slice."""
@@ -146,19 +93,85 @@ class Series:
             f"earlier_{name}": f"{measure.over_window.format(value=name)} {over}"
             for name, measure in measures.items()
         }
-        slices = self.rows.where(self.cuts.is_cut).groupBy(self.slice_keys).agg(*named(**totals))
-        return slices.select(*self.slice_keys, *named(**earlier))
+        rows = self.rows if any(m.counts_copies for m in measures.values()) else self.labelled
+        slices = rows.where(self.cuts.is_cut).groupBy(self.keys).agg(*named(**totals))
+        return slices.select(*self.keys, *named(**earlier))
+
+
+@dataclass(frozen=True)
+class Series:
+    """Rows that are grouped by keys and ordered within each group, with their measured cuts."""
+
+    source: DataFrame
+    cuts: Cuts
+    has_copies: bool = False
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        usable: str = "true",
+        lendable: str = "true",
+    ) -> "Series":
+        """The `usable` ones of `rows`, which are read several times and must stay the same.
+
+        If windows look only at some of the rows around them, `lendable` says at which.
+        """
+        return cls(rows.where(usable), Cuts.measure(rows, keys, order, usable, lendable))
+
+    def over(self, start: int | None = None, end: int = 0) -> str:
+        """The OVER clause for `rolling`, with an optional frame of row offsets."""
+        frame = "" if start is None else f"ROWS BETWEEN {_offset(start)} AND {_offset(end)}"
+        return _over(["slice", *self.cuts.keys], self.cuts.order, frame)
+
+    def over_history(self) -> str:
+        """The OVER clause for all the rows that a slice holds or borrows, up to the current one."""
+        return _over(["slice", *self.cuts.keys], self.cuts.order, "ROWS UNBOUNDED PRECEDING")
+
+    def derive(self, **formulas: str) -> "Series":
+        return replace(self, source=derive(self.source, **formulas))
+
+    def distinct(self) -> "Series":
+        """Count rows that are equal in keys and order once.
+
+        Copies are normally dropped in the sort that the next window needs anyway. When one row
+        has a slice's worth of copies, they are aggregated away before the shuffle instead.
+        """
+        if self.cuts.heavy_copies:
+            identity = [*self.cuts.keys, *self.cuts.order]
+            return replace(self, source=self.source.dropDuplicates(identity))
+        return replace(self, has_copies=True)
+
+    def sliced(self) -> Slices:
+        return Slices(self.cuts.assign(self.source).drop("borrowed"), self.cuts, self.has_copies)
+
+    def rolling(self, before: int = 0, after: int = 0, **formulas: str) -> Slices:
+        """Add window formulas that look at most `before` rows back and `after` rows ahead."""
+        padded = Slices(self.cuts.assign(self.source, before, after), self.cuts, self.has_copies)
+        own = derive(padded.rows, **formulas).where("NOT borrowed").drop("borrowed")
+        return Slices(own, self.cuts)
+
+    def previous(self, **columns: str) -> Slices:
+        """Add, under each keyword, the given column of the row before."""
+        lags = {name: f"lag({column}) {self.over()}" for name, column in columns.items()}
+        return self.rolling(before=1, **lags)
+
+    def running(self, inclusive: bool = True, **measures: Running) -> Slices:
+        """See `Slices.running`. The keys must not be null."""
+        return self.sliced().running(inclusive, **measures)
 
 
 def tick_series(ticks: DataFrame, usable: str, keys: Sequence[str] = ("symbol",)) -> Series:
     """Each symbol's usable trades in trade-time order, with replayed copies counted once."""
-    series = Series.of(ticks, keys, ["event_time", "seq"])
-    return series.where(f"symbol IS NOT NULL AND {usable}").distinct()
+    named_and_usable = f"symbol IS NOT NULL AND {usable}"
+    return Series.of(ticks, keys, ["event_time", "seq"], named_and_usable).distinct()
 
 
 def bar_series(bars: DataFrame, usable: str, keys: Sequence[str] = ("symbol",)) -> Series:
     """Each symbol's usable bars in time order."""
-    return Series.of(bars, keys, ["timestamp"]).where(usable)
+    return Series.of(bars, keys, ["timestamp"], usable)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

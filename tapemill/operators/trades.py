@@ -8,8 +8,9 @@ from tapemill.functions.avro import WireFormat
 RECORD_POSITION = ("partition_id", "record_offset")
 TRADE_COLUMNS = ("trade_index", "symbol", "price", "event_time", "volume")
 
-# The order in which the trades of a topic arrived.
-ARRIVAL = "appended_at, partition_id, record_offset, trade_index"
+# The order in which the records of a topic, and the trades in them, arrived.
+RECORD_ORDER = ("appended_at", *RECORD_POSITION)
+ARRIVAL = ", ".join([*RECORD_ORDER, "trade_index"])
 
 # The last millisecond of the year 9999.
 _LATEST_TIME = 253_402_300_799_999

@@ -26,7 +26,7 @@ def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the whole topic as JSON lines, reporting corrupt records without stopping."""
     warehouse = Warehouse.scratch(spark, data_dir)
     folder = warehouse.path("topic_dump")
-    write_dump(warehouse.inputs.read("topic_records"), folder, warehouse.wire)
+    write_dump(warehouse.inputs.messages("topic_records"), folder, warehouse.wire)
     return read_dump(spark, folder).drop("error")
 
 
@@ -41,7 +41,7 @@ def stream_ohlcv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, a day per batch, into a copy of the stored bars, and return that table."""
     warehouse = Warehouse.scratch(spark, data_dir)
     warehouse.bars.append(warehouse.inputs.read("ohlcv_data"))
-    replay = Replay.by_day(warehouse.inputs.read("topic_records"), "appended_at")
+    replay = Replay.by_day(warehouse.inputs.messages("topic_records"), "appended_at")
     with running(ingest.start_bar_upsert(warehouse, replay.stream())) as queries:
         replay.play(queries)
     return warehouse.bars.read()
@@ -59,7 +59,7 @@ def feed_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say why each feed frame is accepted, skipped or rejected, and quarantine the rejected."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    verdicts = materialize(check_frames(warehouse.inputs.read("feed_frames")).drop("envelope"))
+    verdicts = materialize(check_frames(warehouse.inputs.messages("feed_frames")).drop("envelope"))
     warehouse.frame_quarantine("validation").append(rejected_frames(verdicts))
     return verdicts.select("frame_id", "outcome", "trade_count", "bad_trades")
 
@@ -67,5 +67,5 @@ def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a tick table straight from landed frames, and return that table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    maintenance.backfill_ticks(warehouse, warehouse.inputs.read("feed_frames"))
+    maintenance.backfill_ticks(warehouse, warehouse.inputs.messages("feed_frames"))
     return maintenance.backfill_table(warehouse).read()

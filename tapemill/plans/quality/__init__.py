@@ -12,7 +12,7 @@ from tapemill.sources.inputs import Inputs
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feed really sends."""
-    return feed_health.schema_drift(Inputs(spark, data_dir).read("feed_frames"))
+    return feed_health.schema_drift(Inputs(spark, data_dir).messages("feed_frames"))
 
 
 def subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long trades take to reach the topic, per partition and hour."""
-    decoded = decode_records(Inputs(spark, data_dir).read("topic_records"))
+    decoded = decode_records(Inputs(spark, data_dir).messages("topic_records"))
     return feed_health.ingest_latency(record_trades(decoded))
 
 
@@ -45,7 +45,7 @@ def watermark_delay_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_code_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's trades by condition code, which only the topic carries."""
-    decoded = decode_records(Inputs(spark, data_dir).read("topic_records"))
+    decoded = decode_records(Inputs(spark, data_dir).messages("topic_records"))
     return feed_health.condition_codes(decoded)
 
 

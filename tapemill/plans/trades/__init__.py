@@ -64,7 +64,7 @@ def approx_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that dominate each day's topic traffic, found in bounded memory."""
-    return sketches.heavy_symbols(decode_records(Inputs(spark, data_dir).read("topic_records")))
+    return sketches.heavy_symbols(decode_records(Inputs(spark, data_dir).messages("topic_records")))
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:

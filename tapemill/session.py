@@ -7,6 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MIN_TASK_BYTES = 2**19
+_SPLIT_BYTES = 2**24
+
+# A cache that lives for a few actions is not worth compressing, and its tasks may be merged.
+_SHORT_LIVED_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -37,6 +46,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Share out a modest input over the cores ahead of costly work per row, in `order` if given.
+
+    A few compressed files make a few tasks, however long their rows take. Large inputs have
+    splits enough, and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(size // _MIN_TASK_BYTES, cores)
+    if tasks < 2 or size > cores * _SPLIT_BYTES:
+        return rows
+    if order:
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return rows.repartition(tasks)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. Their lineage stays, so lost blocks are recomputed."""
@@ -44,7 +69,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     try:
-        yield rows.persist()
+        with configured(rows.sparkSession, _SHORT_LIVED_CACHE):
+            yield rows.persist()
     finally:
         rows.unpersist()
 

@@ -32,6 +32,7 @@ class Settings:
     frame_lines: folder in which a feed client lands frames as text; replaces the frame dataset.
     symbols: publish only the trades of these symbols; all if left out.
     wire_schema: the Avro schema file of the topic's messages.
+    spark_avro: encode and decode with the spark-avro package, which must then be loaded.
     strict: stop at an undecodable record instead of quarantining it.
     bar_order: whether live bars open and close by 'arrival' or by 'trade_time'.
     watermark_seconds: how long a live bar waits for late trades.
@@ -47,6 +48,7 @@ class Settings:
     frame_lines: str | None = None
     symbols: list[str] | None = None
     wire_schema: str = ENVELOPE_SCHEMA_FILE
+    spark_avro: bool = False
     strict: bool = False
     bar_order: str = "arrival"
     watermark_seconds: int = 60

@@ -7,6 +7,9 @@ from tapemill.functions import named
 from tapemill.functions.avro import WireFormat
 from tapemill.operators.trades import decode_records
 
+# The envelope ends each line, so it can be cut out as text without being parsed.
+_LAST_KEY = ',"envelope":'
+
 
 def write_dump(records: DataFrame, folder: str, wire: WireFormat | None = None) -> None:
     """Write into a new folder: envelopes under `status=decoded`, errors under `status=broken`."""
@@ -14,12 +17,14 @@ def write_dump(records: DataFrame, folder: str, wire: WireFormat | None = None)
     envelope = F.regexp_replace(
         F.to_json("envelope", {"ignoreNullFields": "false"}), '("[pv]":)"(NaN|-?Infinity)"', "$1$2"
     )
-    opening = "rtrim('}', to_json(struct(partition_id, record_offset, error)))"
+    summary = """
+        to_json(struct(partition_id, record_offset, error, envelope.type AS message_type,
+                       array_size(envelope.data) AS trade_count))"""
     decoded = decode_records(records, wire).withColumn("text", envelope)
     lines = decoded.select(
         *named(
             status="if(error IS NULL, 'decoded', 'broken')",
-            line=f"""concat({opening}, ',"envelope":', coalesce(text, 'null'), '}}')""",
+            line=f"concat(rtrim('}}', {summary}), '{_LAST_KEY}', coalesce(text, 'null'), '}}')",
         )
     )
     lines.write.partitionBy("status").text(folder)
@@ -28,19 +33,21 @@ def write_dump(records: DataFrame, folder: str, wire: WireFormat | None = None)
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """One row per dumped record, with its envelope's JSON text or its error."""
     fields = (
-        "partition_id BIGINT, record_offset BIGINT, error STRING, "
-        "envelope STRUCT<type: STRING, data: ARRAY<STRUCT<t: BIGINT>>>"
+        "partition_id BIGINT, record_offset BIGINT, error STRING, message_type STRING, "
+        "trade_count BIGINT"
     )
-    lines = spark.read.text(folder).withColumn("record", F.from_json("value", fields))
-    envelope = """regexp_extract(value, '(?s),"envelope":(.*)[}]')"""
-    return lines.select(
-        "record.partition_id",
-        "record.record_offset",
+    halves = spark.read.text(folder).select(
         *named(
-            decoded="record.error IS NULL",
-            message_type="record.envelope.type",
-            trade_count="bigint(array_size(record.envelope.data))",
-            envelope_json=f"if(record.error IS NULL, {envelope}, NULL)",
-            error="record.error",
-        ),
+            summary=f"from_json(substring_index(value, '{_LAST_KEY}', 1) || '}}', '{fields}')",
+            rest=f"substring_index(value, '{_LAST_KEY}', -1)",
+        )
+    )
+    return halves.selectExpr(
+        "summary.partition_id",
+        "summary.record_offset",
+        "summary.error IS NULL AS decoded",
+        "summary.message_type",
+        "summary.trade_count",
+        "if(summary.error IS NULL, left(rest, length(rest) - 1), NULL) AS envelope_json",
+        "summary.error",
     )

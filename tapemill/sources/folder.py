@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._at(name))
 
+    def modified(self, name: str) -> datetime:
+        millis = self._files.getFileStatus(self._at(name)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
     def children(self, name: str = "") -> list[str]:
         statuses = self._files.listStatus(self._at(name)) if self.exists(name) else []
         return [status.getPath().getName() for status in statuses]

@@ -5,9 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.schemas import DATASETS, TABLE_TIMES
+from tapemill.session import spread
 from tapemill.sources.folder import Folder
 from tapemill.sources.table import DatedTable
 
+# A backlog is worked off in micro-batches of about this size for every core.
+_BATCH_BYTES_PER_CORE = 2**29
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -25,12 +29,18 @@ class Inputs:
             return DatedTable(self.spark, folder / name, DATASETS[name], TABLE_TIMES[name]).read()
         return self.spark.read.schema(DATASETS[name]).parquet(folder / f"{name}.parquet")
 
+    def messages(self, name: str) -> DataFrame:
+        """Frames or records that are about to be decoded, which takes all cores."""
+        return spread(self.read(name))
+
     def stream(self, name: str) -> DataFrame:
         """The dataset's present files and, if it is a folder, those that land in it later."""
         folder, entry = Folder(self.spark, self.path), f"{name}.parquet"
         # A file stream takes a folder or a pattern, but not the path of a single file.
         pattern = f"{{{entry}}}" if folder.is_file(entry) else entry
-        return self.spark.readStream.schema(DATASETS[name]).parquet(folder / pattern)
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.schema(DATASETS[name]).parquet(folder / pattern)
 
 
 def stream_frame_lines(spark: SparkSession, path: str) -> DataFrame:

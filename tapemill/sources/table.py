@@ -12,15 +12,16 @@ Nothing is deleted here; `Table.unused_folders` tells what may be cleared away.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.functions.times import as_utc, instant, utc_date
+from tapemill.functions.times import DAY, as_utc, instant, utc_date
 from tapemill.schemas import column_types
 from tapemill.session import cached, configured
 from tapemill.sources.folder import Folder
@@ -28,6 +29,9 @@ from tapemill.sources.folder import Folder
 # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# How many tasks may share a partition that is too small for Spark to split it.
+_WRITERS_PER_PARTITION = 4
+
 # Takes the stored rows of some partitions and the changes to them, and gives their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -40,7 +44,7 @@ class Batch(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """The folder name and SQL value that partition a table, and the row order in compact files."""
+    """The folder name and SQL value that partition a table, and the order of rows in its files."""
 
     name: str = "part"
     value: str = "'all'"
@@ -91,10 +95,10 @@ class Table:
     def partitions(self) -> list[str]:
         return sorted(self._current().loads)
 
-    def partition_counts(self, rows: DataFrame) -> dict[str, int]:
+    def partition_counts(self, rows: DataFrame) -> Counter:
         """How many of `rows` fall into each partition."""
         counts = rows.groupBy(F.expr(self.layout.value)).count().collect()
-        return {str(partition): count for partition, count in counts}
+        return Counter({str(partition): count for partition, count in counts})
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch, or a later one of its writer, has been applied."""
@@ -128,10 +132,8 @@ class Table:
         """Replace some partitions with a transform of their rows, in compact, sorted files."""
         if self.holds(batch):
             return
-        base, name = self._current(), self.layout.name
-        rows = self._labelled(transform(self._read(base, partitions)))
-        # Rebalancing merges small partitions and splits large ones over many tasks.
-        compact = rows.hint("rebalance", name).sortWithinPartitions(name, *self.layout.sorted_by)
+        base = self._current()
+        compact = self._compacted(self._labelled(transform(self._read(base, partitions))))
         replaced = {partition: base.loads.get(partition, []) for partition in partitions}
         self._commit(self._write(compact), batch, notes, replaced)
 
@@ -142,31 +144,38 @@ class Table:
         else:  # The first load may be a whole backlog, which should not be cached.
             self.rewrite([], lambda nothing: combine(nothing, changes), batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> int:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> Counter:
         """Insert rows with new keys and replace the others whole. Keys are unique and not null.
 
-        Returns the number of rows applied. Without any, nothing is written.
+        Returns the number of rows in each partition. Without any, nothing is written.
         """
         return self._merge_counting(rows, replacing(keys), batch)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped or abandoned data, safe to remove while no job runs."""
-        in_use = self._current().loads
+    def unused_folders(self, grace: timedelta = DAY) -> list[str]:
+        """Folders of replaced, dropped or abandoned data that have been out of use for `grace`.
+
+        They are safe to remove while jobs run, as long as no read or write lasts that long.
+        """
+        since, in_use = datetime.now(UTC) - grace, set()
+        for number in range(self._current().number, 0, -1):
+            loads = self._numbered(number).loads
+            in_use |= {(load, partition) for partition in loads for load in loads[partition]}
+            if self._folder.modified(f"manifests/{number}.json") <= since:
+                break
         return [
             self._folder / f"data/{load}/{name}"
             for load in sorted(self._folder.children("data"))
+            if self._folder.modified(f"data/{load}") <= since
             for partition, name in self._partitions_of(load).items()
-            if load not in in_use.get(partition, ())
+            if (load, partition) not in in_use
         ]
 
-    def _merge_counting(self, changes: DataFrame, combine: Combine, batch: Batch | None) -> int:
-        # Counting comes first even for a repeated batch: a stateful stream must be read to its end.
+    def _merge_counting(self, changes: DataFrame, combine: Combine, batch: Batch | None) -> Counter:
+        # Even a repeated batch is counted, since a stateful stream must be read to its end.
         with cached(changes):
-            counts = self.partition_counts(changes)
-            if not counts or self.holds(batch):
-                return 0
-            self.rewrite(list(counts), lambda stored: combine(stored, changes), batch)
-        return sum(counts.values())
+            if counts := self.partition_counts(changes):
+                self.rewrite(list(counts), lambda stored: combine(stored, changes), batch)
+        return counts
 
     def _read(self, manifest: _Manifest, partitions: Iterable[str]) -> DataFrame:
         paths = [
@@ -183,6 +192,13 @@ class Table:
             raise TypeError(f"{self._folder.path} has no columns {sorted(undeclared)}")
         return rows.selectExpr("*", f"{self.layout.value} AS {self.layout.name}")
 
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing merges small partitions into one task and splits large ones over many."""
+        name, sorted_by = self.layout.name, self.layout.sorted_by
+        writer = F.pmod(F.xxhash64(name, *sorted_by[:1]), _WRITERS_PER_PARTITION)
+        balanced = rows.withColumn("writer", writer).hint("rebalance", name, "writer")
+        return balanced.drop("writer").sortWithinPartitions(name, *sorted_by)
+
     def _write(self, rows: DataFrame) -> str:
         load = uuid.uuid4().hex
         with configured(rows.sparkSession, _WRITE_SETTINGS):
@@ -232,10 +248,12 @@ class Table:
             else:
                 step //= 2
         if number != self._manifest.number:
-            text = self._folder.read_text(f"manifests/{number}.json")
-            self._manifest = _Manifest(**json.loads(text))
+            self._manifest = self._numbered(number)
         return self._manifest
 
+    def _numbered(self, number: int) -> _Manifest:
+        return _Manifest(**json.loads(self._folder.read_text(f"manifests/{number}.json")))
+
     def _partitions_of(self, load: str) -> dict[str, str]:
         """The partitions that a load wrote, each with the name of its folder."""
         children = sorted(self._folder.children(f"data/{load}"))

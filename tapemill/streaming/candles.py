@@ -26,13 +26,12 @@ def start_hourly_rollup(warehouse: Warehouse, updates: DataFrame) -> list[Stream
     A revision can lower a high or void a bar, so hours are recomputed rather than adjusted.
     """
     minutes, hours = warehouse.bars, hourly_table(warehouse)
-    hours.append(_candles(minutes.read()), Batch("start", 0))
+    hours.overwrite(_candles(minutes.read()), Batch("start", 0))
     hour_start = slot_start("timestamp", HOUR)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         with cached(latest_versions(arrived)) as revised:
-            minutes.upsert(revised, BAR_KEY, batch)
-            dates = list(minutes.partition_counts(revised))
+            dates = list(minutes.upsert(revised, BAR_KEY, batch))
             touched = revised.select("symbol", *named(hour_start=hour_start)).distinct()
             current = derive(minutes.read(dates), hour_start=hour_start)
             rebuilt = _candles(current.join(touched, _HOUR_KEY, "left_semi"))

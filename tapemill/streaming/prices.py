@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.functions import derive, double, named
 from tapemill.functions.market import BAND_THRESHOLD, band, positive
-from tapemill.functions.times import MINUTE, SECOND, micros, slot_start, utc_date
+from tapemill.functions.times import MINUTE, SECOND, shift, slot_start, utc_date
 from tapemill.operators.bars import PRICED_TICK
 from tapemill.operators.joins import attach
 from tapemill.operators.series import Series
 from tapemill.operators.trades import ARRIVAL, record_trades
-from tapemill.session import cached
+from tapemill.session import spread
 from tapemill.sources.table import Batch, DatedTable, Layout, Table
-from tapemill.streaming.ingest import decoded_stream
+from tapemill.streaming.ingest import decode
 from tapemill.streaming.runtime import start
 from tapemill.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ def start_quote_board(warehouse: Warehouse, records: DataFrame) -> list[Streamin
     """Keep one row per symbol with its latest trade, which a late trade never sets back."""
     board = quote_board(warehouse)
     quotes = (
-        record_trades(decoded_stream(warehouse, records))
+        record_trades(decode(warehouse, records))
         .groupBy("symbol")
         .agg(
             *named(
@@ -84,8 +84,8 @@ def start_sliding_volatility(
         steps = arrived.groupBy("symbol", *named(step_start=slot_start("event_time", step))).agg(
             *named(tick_count="count(*)", low="min(price)", high="max(price)")
         )
-        spread = derive(steps, back=f"explode(sequence(0L, {micros(width - step)}, {micros(step)}))")
-        windows = derive(spread, window_start="timestamp_micros(unix_micros(step_start) - back)")
+        starts = ", ".join(shift("step_start", -back * step) for back in range(width // step))
+        windows = derive(steps, window_start=f"explode(array({starts}))")
         table.merge(windows, fold, batch)
 
     return [start(warehouse, "sliding_volatility", ticks.where(PRICED_TICK), write)]
@@ -108,24 +108,20 @@ def start_band_alerts(
     sliced instead, and only every symbol's last tick is kept for the next one.
     """
     alerts = band_alerts_table(warehouse)
-    state = warehouse.table("state/bands", "symbol STRING, last_seq BIGINT, last_price DOUBLE")
-    fold = _folding(["symbol"], last_seq="max(last_seq)", last_price="max_by(last_price, last_seq)")
+    last_ticks = warehouse.table("state/last_ticks", "symbol STRING, seq BIGINT, price DOUBLE")
+    fold = _folding(["symbol"], seq="max(seq)", price="max_by(price, seq)")
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived):
-            known = state.read()
-            fresh = attach(arrived, known, ["symbol"], "left")
-            fresh = fresh.where("last_seq IS NULL OR seq > last_seq")
-            series = Series.of(fresh, ["symbol"], ["seq"]).distinct()
-            steps = derive(
-                series.previous(previous_price="price").rows,
-                previous_price="coalesce(previous_price, last_price)",
-                band=band("price", threshold),
-            )
-            crossings = steps.where(f"band != {band('previous_price', threshold)}")
-            alerts.append(crossings.select(*arrived.columns, "previous_price", "band"), batch)
-            latest = arrived.selectExpr("symbol", "seq AS last_seq", "price AS last_price")
-            state.overwrite(fold(known, latest), batch)
+        known = last_ticks.read()
+        if (last_seq := known.selectExpr("max(seq)").first()[0]) is not None:
+            arrived = arrived.where(f"seq > {last_seq}")  # Anything older is a replayed copy.
+        # A known tick leads its symbol's series, so it raises nothing itself.
+        continued = arrived.unionByName(known, allowMissingColumns=True)
+        series = Series.of(continued, ["symbol"], ["seq"]).distinct()
+        steps = derive(series.previous(previous_price="price").rows, band=band("price", threshold))
+        crossings = steps.where(f"band != {band('previous_price', threshold)}")
+        alerts.append(crossings.drop("slice"), batch)
+        last_ticks.overwrite(fold(known, arrived), batch)
 
     priced = ticks.where(PRICED_TICK).select("seq", "symbol", "event_time", "price")
     return [start(warehouse, "band_alerts", priced, write)]
@@ -166,7 +162,8 @@ def start_limit_moves(
         "trade_count": "sum(trade_count)",
     }
 
-    def write(trades: DataFrame, batch: Batch) -> None:
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        trades = record_trades(decode(warehouse, spread(arrived))).where(positive("price"))
         moves = derive(
             attach(trades, closes.read(), ["symbol"]),
             trade_date=utc_date("event_time"),
@@ -178,8 +175,7 @@ def start_limit_moves(
         summary = moves.where("side IS NOT NULL").groupBy(keys).agg(*named(**measures))
         table.merge(summary, _folding(keys, **measures), batch)
 
-    trades = record_trades(decoded_stream(warehouse, records)).where(positive("price"))
-    return [start(warehouse, "limit_moves", trades, write)]
+    return [start(warehouse, "limit_moves", records, write)]
 
 
 def _folding(keys: Sequence[str], **measures: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

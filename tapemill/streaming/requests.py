@@ -12,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapemill.functions import derive, named
 from tapemill.functions.times import DAY, MINUTE, micros_between, shift, utc_date
 from tapemill.operators.joins import next_tick_after
-from tapemill.session import cached
-from tapemill.sources.table import Batch, DatedTable
+from tapemill.sources.table import Batch, DatedTable, replacing
 from tapemill.streaming.runtime import start
 from tapemill.warehouse import Warehouse
 
@@ -55,37 +54,36 @@ def start_request_matching(
     seen_ticks = warehouse.dated_table("state/request_ticks", schema, "event_time")
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived):
-            new_requests = arrived.where("request_id IS NOT NULL").select(_REQUEST)
-            new_ticks = arrived.where("request_id IS NULL").select(_TICK)
-            waiting = _stored_during(matches, new_ticks, shift("event_time", -patience), "event_time")
-            answers = waiting.where("tick_seq IS NOT NULL").select(
-                "tick_seq", "symbol", "tick_time", "price"
-            )
-            old_ticks = _stored_during(
-                seen_ticks, new_requests, "requested_at", shift("requested_at", patience)
-            )
-            matched = match_requests(
-                new_requests.unionByName(waiting.select(_REQUEST)),
-                new_ticks.unionByName(old_ticks).unionByName(answers.toDF(*_TICK)),
-                patience,
-            )
-            matches.upsert(matched, ["request_id"], batch)
-            seen_ticks.append(new_ticks, batch)
+        new_requests = arrived.where("request_id IS NOT NULL").select(_REQUEST)
+        new_ticks = arrived.where("request_id IS NULL").select(_TICK)
+        waiting = _stored_during(matches, new_ticks, shift("event_time", -patience), "event_time")
+        answers = waiting.where("tick_seq IS NOT NULL").select(
+            "tick_seq", "symbol", "tick_time", "price"
+        )
+        old_ticks = _stored_during(
+            seen_ticks, new_requests, "requested_at", shift("requested_at", patience)
+        )
+        matched = match_requests(
+            new_requests.unionByName(waiting.select(_REQUEST)),
+            new_ticks.unionByName(old_ticks).unionByName(answers.toDF(*_TICK)),
+            patience,
+        )
+        matches.merge(matched, replacing(["request_id"]), batch)
+        seen_ticks.append(new_ticks, batch)
 
     priced = ticks.where("symbol IS NOT NULL AND price IS NOT NULL").select(_TICK)
     both = requests.select(_REQUEST).unionByName(priced, allowMissingColumns=True)
     return [start(warehouse, "request_matching", both, write)]
 
 
-def _stored_during(table: DatedTable, spans: DataFrame, start_time: str, end_time: str) -> DataFrame:
+def _stored_during(table: DatedTable, spans: DataFrame, start: str, end: str) -> DataFrame:
     """The stored rows that could fall into one of the spans, none of which is over a day long."""
     stored = set(table.partitions())
     if not stored:
         return table.read([])
-    dated = derive(spans, date=f"explode(array({utc_date(start_time)}, {utc_date(end_time)}))")
+    dated = derive(spans, date=f"explode(array({utc_date(start)}, {utc_date(end)}))")
     reach = dated.groupBy(*named(date="string(date)")).agg(
-        *named(start=f"min(unix_micros({start_time}))", end=f"max(unix_micros({end_time}))")
+        *named(start=f"min(unix_micros({start}))", end=f"max(unix_micros({end}))")
     )
     days = [day for day in reach.collect() if day.date in stored]
     first, last = min((d.start for d in days), default=0), max((d.end for d in days), default=0)

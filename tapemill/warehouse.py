@@ -1,10 +1,11 @@
 """One deployment's inputs, topic, tables and database, opened from its settings."""
 
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from tapemill.functions.avro import WireFormat
+from tapemill.functions.avro import SparkAvroWireFormat, WireFormat
 from tapemill.schemas import BAR, FRAME, RECORD, STORED_TICK
 from tapemill.session import scratch_folder
 from tapemill.settings import Settings
@@ -38,9 +39,9 @@ class Warehouse:
     def dated_table(self, name: str, schema: str, time: str) -> DatedTable:
         return DatedTable(self.spark, self.path(name), schema, time)
 
-    def unused_folders(self, name: str) -> list[str]:
+    def unused_folders(self, name: str, grace: timedelta) -> list[str]:
         """The folders of any table that may be cleared away; its schema plays no part."""
-        return self.table(name, schema="").unused_folders()
+        return self.table(name, schema="").unused_folders(grace)
 
     def frame_quarantine(self, job: str) -> DatedTable:
         """The frames that a job rejected."""
@@ -66,7 +67,8 @@ class Warehouse:
 
     @cached_property
     def wire(self) -> WireFormat:
-        return WireFormat(self.settings.wire_schema)
+        wire_format = SparkAvroWireFormat if self.settings.spark_avro else WireFormat
+        return wire_format(self.settings.wire_schema)
 
     @cached_property
     def topic(self) -> FolderTopic | KafkaTopic:
