@@ -1,7 +1,9 @@
 """Ready-made runs over a folder of input datasets, each a function of (spark, data_dir).
 
 Runs that keep tables or checkpoints put them into a fresh warehouse under `spark.checkpoint.dir`.
-Beside a run, `NAME.sql` states its result in plain DuckDB SQL; the tests compare the two.
+Beside a run, `NAME.sql` states its result in plain DuckDB SQL; the tests compare the two. The SQL
+reads the datasets by name, and the trades inside their messages as `topic_trades` and
+`frame_trades`.
 """
 
 import inspect

@@ -3,9 +3,12 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapemill import maintenance
 from tapemill.analytics.audits import bar_origins
+from tapemill.functions import derive
+from tapemill.functions.times import utc_date
 from tapemill.schemas import TICK_COLUMNS
 from tapemill.session import materialize
 from tapemill.sources.database import Database, session_database
@@ -36,9 +39,12 @@ def bar_changelog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after a backfill from the stored ticks, with the origin of each bar."""
     warehouse = _with_bars(spark, data_dir)
-    before, ticks = warehouse.bars.read(), warehouse.inputs.read("tick_data")
-    maintenance.repair_bars(warehouse, ticks)
-    return bar_origins(warehouse.bars.read(), before, ticks)
+    bars, ticks = warehouse.bars, warehouse.inputs.read("tick_data")
+    before = bars.read()
+    repaired = maintenance.repair_bars(warehouse, ticks)
+    untouched = derive(bars.read(set(bars.partitions()) - set(repaired)), origin="'kept'")
+    before = before.where(F.expr(f"string({utc_date('timestamp')})").isin(repaired))
+    return bar_origins(bars.read(repaired), before, ticks).unionByName(untouched)
 
 
 def stored_range_scan(
@@ -70,9 +76,8 @@ def database_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     with session_database(spark) as settings:
         database = Database(spark, settings)
         database.create_tables()
-        maintenance.sync_database(
-            database, inputs.read("tick_data"), inputs.read("ohlcv_data"), inputs.read("bar_updates")
-        )
+        datasets = map(inputs.read, ("tick_data", "ohlcv_data", "bar_updates"))
+        maintenance.sync_database(database, *datasets)
         return materialize(maintenance.database_summary(database))
 
 

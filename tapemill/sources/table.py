@@ -29,9 +29,6 @@ from tapemill.sources.folder import Folder
 # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-# How many tasks may share a partition that is too small for Spark to split it.
-_WRITERS_PER_PARTITION = 4
-
 # Takes the stored rows of some partitions and the changes to them, and gives their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -44,11 +41,15 @@ class Batch(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """The folder name and SQL value that partition a table, and the order of rows in its files."""
+    """The folder name and SQL value that partition a table, and how a partition is compacted.
+
+    `writers` tasks may share a partition even while it is too small for Spark to split it.
+    """
 
     name: str = "part"
     value: str = "'all'"
     sorted_by: tuple[str, ...] = ()
+    writers: int = 1
 
 
 UNPARTITIONED = Layout()
@@ -194,8 +195,8 @@ class Table:
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         """Rebalancing merges small partitions into one task and splits large ones over many."""
-        name, sorted_by = self.layout.name, self.layout.sorted_by
-        writer = F.pmod(F.xxhash64(name, *sorted_by[:1]), _WRITERS_PER_PARTITION)
+        name, _, sorted_by, writers = self.layout
+        writer = F.pmod(F.xxhash64(name, *sorted_by), writers)
         balanced = rows.withColumn("writer", writer).hint("rebalance", name, "writer")
         return balanced.drop("writer").sortWithinPartitions(name, *sorted_by)
 
@@ -265,7 +266,8 @@ class DatedTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
         by_symbol = ("symbol",) if "symbol" in column_types(schema) else ()
-        super().__init__(spark, path, schema, Layout("date", utc_date(time), (*by_symbol, time)))
+        layout = Layout("date", utc_date(time), sorted_by=(*by_symbol, time), writers=4)
+        super().__init__(spark, path, schema, layout)
         self.time = time
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

@@ -40,8 +40,8 @@ class Datasets:
         assert expected.num_rows > 0, "these datasets do not exercise the query"
         assert_same_table(actual.toArrow(), expected, **tolerance)
 
-    def assert_result_of(self, actual: DataFrame, plan: Plan) -> None:
-        self.assert_gives(actual, plain_sql(plan))
+    def assert_result_of(self, actual: DataFrame, plan: Plan, **tolerance: float) -> None:
+        self.assert_gives(actual, plain_sql(plan), **tolerance)
 
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:

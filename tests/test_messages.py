@@ -3,8 +3,8 @@
 import json
 from collections import Counter, defaultdict
 
-from tapemill.plans import ingest, live, quality, trades
-from tests.support import expected, wire
+from tapemill.plans import ingest, quality, trades
+from tests.support import wire
 from tests.support.compare import assert_rows, records
 
 FRAMES = "SELECT frame_id, frame_text FROM feed_frames"
@@ -22,17 +22,6 @@ def test_feed_to_topic(data):
     assert_rows(data.run(ingest.feed_to_topic), messages)
 
 
-def test_feed_to_ticks(data):
-    ticks = """
-        SELECT record_offset AS frame_id, trade_index, symbol, price, event_time, volume
-        FROM frame_trades WHERE event_time IS NOT NULL"""
-    data.assert_gives(data.run(ingest.feed_to_ticks), ticks, rtol=0, atol=0)
-
-
-def test_feed_to_tables(data):
-    data.assert_gives(data.run(ingest.feed_to_tables), expected.ACCOUNTED_TRADES)
-
-
 def test_feed_schema_drift(data):
     sightings = defaultdict(list)
     for frame_id, time, text in data.rows("SELECT frame_id, received_at, frame_text FROM feed_frames"):
@@ -66,52 +55,6 @@ def test_topic_dump(data):
         assert json.dumps(dumped) == json.dumps(envelopes[row["partition_id"], row["record_offset"]])
 
 
-def test_stream_tick_append(data):
-    data.assert_gives(data.run(ingest.stream_tick_append), expected.APPENDED_TICKS, rtol=0, atol=0)
-
-
-def test_stream_ohlcv_upsert(data):
-    data.assert_gives(data.run(ingest.stream_ohlcv_upsert), expected.UPSERTED_BARS)
-
-
-def test_stream_late_trades(data):
-    data.assert_gives(data.run(live.stream_late_trades), expected.LATE_TRADES)
-
-
-def test_stream_last_price(data):
-    data.assert_gives(data.run(live.stream_last_price), expected.QUOTE_BOARD)
-
-
-def test_stream_limit_moves(data):
-    data.assert_gives(data.run(live.stream_limit_moves), expected.LIMIT_MOVES)
-
-
-def test_ingest_latency(data):
-    latencies = f"""
-        WITH hours AS (
-            SELECT partition_id, date_trunc('hour', appended_at) AS hour_start,
-                   list_sort(list(epoch_us(appended_at) // 1000 - epoch_ms(event_time))) AS ms
-            FROM {expected.TIMED_TRADES} GROUP BY ALL)
-        SELECT partition_id, hour_start, len(ms) AS trade_count,
-               ms[(50 * len(ms) + 99) // 100] AS p50_ms, ms[(99 * len(ms) + 99) // 100] AS p99_ms,
-               ms[-1] AS max_ms, len([x FOR x IN ms IF x > 60000]) AS late_count,
-               len([x FOR x IN ms IF x < 0]) AS ahead_count
-        FROM hours"""
-    data.assert_gives(data.run(quality.ingest_latency), latencies)
-
-
-def test_condition_code_stats(data):
-    stats = """
-        WITH coded AS (
-            SELECT symbol, volume, count(*) OVER (PARTITION BY symbol) AS all_trades,
-                   unnest(if(len(codes) > 0, list_distinct(codes), [NULL])) AS code
-            FROM topic_trades)
-        SELECT symbol, code, count(*) AS trade_count, sum(volume) AS volume,
-               count(*) / max(all_trades) AS trade_share
-        FROM coded GROUP BY ALL"""
-    data.assert_gives(data.run(quality.condition_code_stats), stats)
-
-
 def test_approx_heavy_symbols(data):
     exact = Counter(data.rows("SELECT appended_at::DATE, symbol FROM topic_trades"))
     days = Counter(date for date, _ in exact.elements())
