@@ -35,7 +35,7 @@ def top_movers(bars: DataFrame, count: int = 10) -> DataFrame:
 
 
 def market_breadth(bars: DataFrame) -> DataFrame:
-    """Per minute, advancing and declining symbols and an equal-weighted index that starts at 100."""
+    """Per minute, advancing and declining symbols and an equal-weighted index based at 100."""
     steps = bar_series(bars, positive("close")).previous(previous="close").rows
     minutes = (
         steps.where("previous IS NOT NULL")
@@ -60,15 +60,21 @@ def betas(bars: DataFrame, benchmark: str, min_minutes: int = 20) -> DataFrame:
     returns = bar_returns(bars)
     market = returns.where(F.col("symbol") == benchmark).selectExpr("timestamp", "bar_return AS x")
     paired = derive(attach(returns, materialize(market), ["timestamp"]), y="bar_return")
-    spread = "if(min({0}) < max({0}), var_pop({0}), NULL)".format
-    fits = paired.groupBy("symbol").agg(
+    # A constant return has no variance, whatever rounding leaves of it.
+    moments = paired.groupBy("symbol").agg(
         *named(
             shared_minutes="count(*)",
-            beta=f"try_divide(covar_pop(x, y), {spread('x')})",
-            r_squared=f"try_divide(pow(covar_pop(x, y), 2), {spread('x')} * {spread('y')})",
+            covariance="covar_pop(x, y)",
+            x_variance="if(min(x) < max(x), var_pop(x), NULL)",
+            y_variance="if(min(y) < max(y), var_pop(y), NULL)",
         )
     )
-    return fits.where(f"shared_minutes >= {int(min_minutes)}")
+    return moments.where(f"shared_minutes >= {int(min_minutes)}").selectExpr(
+        "symbol",
+        "shared_minutes",
+        "try_divide(covariance, x_variance) AS beta",
+        "try_divide(pow(covariance, 2), x_variance * y_variance) AS r_squared",
+    )
 
 
 def return_correlations(bars: DataFrame, min_minutes: int = 20) -> DataFrame:
@@ -90,7 +96,9 @@ def return_correlations(bars: DataFrame, min_minutes: int = 20) -> DataFrame:
     )
 
 
-def correlation_clusters(bars: DataFrame, threshold: float = 0.5, min_minutes: int = 20) -> DataFrame:
+def correlation_clusters(
+    bars: DataFrame, threshold: float = 0.5, min_minutes: int = 20
+) -> DataFrame:
     """Groups of symbols linked, directly or through chains, by correlations from `threshold` up."""
     strong = return_correlations(bars, min_minutes).where(f"correlation >= {double(threshold)}")
     links = materialize(
@@ -99,9 +107,9 @@ def correlation_clusters(bars: DataFrame, threshold: float = 0.5, min_minutes: i
     degrees = links.groupBy("node").agg(*named(link_count="count(*)"))
     members = materialize(connected_components(links).join(degrees, "node"))
     clusters = members.groupBy("component").agg(*named(first="min(node)", size="count(*)"))
-    linked = attach(members, materialize(clusters), ["component"]).withColumnRenamed("node", "symbol")
+    linked = attach(members, materialize(clusters), ["component"])
     symbols = _venue_returns(bars).select("symbol").distinct()
-    return symbols.join(linked, "symbol", "left").selectExpr(
+    return symbols.join(linked.withColumnRenamed("node", "symbol"), "symbol", "left").selectExpr(
         "symbol",
         "coalesce(first, symbol) AS cluster_symbol",
         "coalesce(size, 1) AS cluster_size",
@@ -116,7 +124,9 @@ def factor_loadings(bars: DataFrame, min_moves: int = 20) -> DataFrame:
     for side in "ab":
         length = lengths.selectExpr(f"symbol_{side}", f"sqrt(sum_aa) AS length_{side}")
         sums = attach(sums, length, [f"symbol_{side}"])
-    cosines = sums.selectExpr("venue", "symbol_a", "symbol_b", "sum_ab / length_a / length_b AS weight")
+    cosines = sums.selectExpr(
+        "venue", "symbol_a", "symbol_b", "sum_ab / length_a / length_b AS weight"
+    )
     return leading_eigenvectors(materialize(cosines)).selectExpr(
         "venue", "symbol", "loading", "eigenvalue / symbols AS explained_share"
     )

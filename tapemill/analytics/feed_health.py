@@ -115,8 +115,9 @@ def watermark_losses(
 
 def condition_codes(decoded: DataFrame) -> DataFrame:
     """Each symbol's trades and volume per condition code; trades without one have a null code."""
-    trades = decoded.selectExpr("inline(envelope.data)")
-    coded = trades.selectExpr("s AS symbol", "v", "posexplode_outer(array_distinct(c)) AS (n, code)")
+    coded = decoded.selectExpr("inline(envelope.data)").selectExpr(
+        "s AS symbol", "v", "posexplode_outer(array_distinct(c)) AS (n, code)"
+    )
     counts = materialize(
         coded.groupBy("symbol", "code").agg(
             *named(trade_count="count(*)", volume="sum(v)", firsts="count_if(coalesce(n, 0) = 0)")

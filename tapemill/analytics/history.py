@@ -35,16 +35,17 @@ def max_drawdowns(bars: DataFrame) -> DataFrame:
             recovery_time="min(timestamp) FILTER (WHERE close >= last_peak.close)",
         )
     )
-    worst = spells.groupBy("symbol").agg(*named(worst="min(struct(trough, peak_time, recovery_time))"))
-    if_fallen = "if(worst.trough.change < 0, worst.{}, NULL)".format
-    return worst.select(
+    worst = (
+        spells.groupBy("symbol")
+        .agg(*named(spell="min(struct(trough, peak_time, recovery_time))"))
+        .selectExpr("symbol", "if(spell.trough.change < 0, spell, NULL) AS fall")
+    )
+    return worst.selectExpr(
         "symbol",
-        *named(
-            max_drawdown="abs(worst.trough.change)",
-            peak_time=if_fallen("peak_time"),
-            trough_time=if_fallen("trough.timestamp"),
-            recovery_time=if_fallen("recovery_time"),
-        ),
+        "coalesce(-fall.trough.change, 0) AS max_drawdown",
+        "fall.peak_time",
+        "fall.trough.timestamp AS trough_time",
+        "fall.recovery_time",
     )
 
 
@@ -87,7 +88,9 @@ def similar_stretches(
     series = bar_series(others if pattern.any() else others.limit(0), "true")
 
     # Closes are taken relative to the stretch's last, which keeps the sums small and precise.
-    steps = {f"step_{n}": f"(lag(close, {n}) {series.over()} - close) / close" for n in range(1, length)}
+    steps = {
+        f"step_{n}": f"(lag(close, {n}) {series.over()} - close) / close" for n in range(1, length)
+    }
     stretches = series.rolling(
         before=length - 1, start_time=f"lag(timestamp, {length - 1}) {series.over()}", **steps
     )
@@ -119,7 +122,7 @@ def similar_stretches(
 
 
 def _latest_shape(closes: DataFrame, length: int) -> np.ndarray:
-    """The last `length` closes, newest first, centred and of length 1; zeros if they have no shape."""
+    """The last `length` closes, newest first, as a centred unit vector; zeros if they are flat."""
     latest = np.array([row.close for row in closes.orderBy(F.desc("timestamp")).take(length)])
     if len(latest) < length or latest.min() == latest.max():
         return np.zeros(length)

@@ -88,7 +88,9 @@ def relative_volume(bars: DataFrame, days: int = 5) -> DataFrame:
               ORDER BY {slot_number("hour_start", DAY)}
               RANGE BETWEEN {int(days)} PRECEDING AND 1 PRECEDING)"""
     compared = derive(
-        hours, baseline_days=f"count(*) {earlier_days}", baseline_volume=f"avg(volume) {earlier_days}"
+        hours,
+        baseline_days=f"count(*) {earlier_days}",
+        baseline_volume=f"avg(volume) {earlier_days}",
     )
     return derive(compared, volume_ratio="try_divide(volume, baseline_volume)")
 
@@ -103,7 +105,8 @@ class _Macd(Recurrence):
 
     reads = ("close",)
     returns = (
-        "timestamp TIMESTAMP, ema_fast DOUBLE, ema_slow DOUBLE, macd_line DOUBLE, signal_line DOUBLE"
+        "timestamp TIMESTAMP, ema_fast DOUBLE, ema_slow DOUBLE, "
+        "macd_line DOUBLE, signal_line DOUBLE"
     )
 
     def summarize(self, block: pa.Table) -> np.ndarray:

@@ -48,7 +48,7 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
 
 
 def hourly_twap(ticks: DataFrame) -> DataFrame:
-    """The time-weighted average price of each hour with ticks. A price holds until the next tick."""
+    """The time-weighted average price of each hour with ticks. A price holds until the next."""
     series = tick_series(ticks, positive("price"))
     steps = series.rolling(
         before=1,

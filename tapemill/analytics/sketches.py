@@ -41,12 +41,12 @@ def price_levels(sketches: DataFrame) -> DataFrame:
 def heavy_symbols(decoded: DataFrame, share: float = 0.02, slack: float = 0.005) -> DataFrame:
     """The symbols with `share` of a day's trades on the topic; none is `slack` or more below it."""
     # A frequent-items sketch of m counters errs by at most 3.5 / m of all items: under slack / 2.
-    counters = round(8 / slack)
     most = int(1 / (share - slack)) + 1
-    days = (
-        decoded.selectExpr(f"{utc_date('appended_at')} AS topic_date", "explode(envelope.data.s) AS s")
+    counters = max(round(8 / slack), most)
+    return (
+        derive(decoded, topic_date=utc_date("appended_at"), symbol="explode(envelope.data.s)")
         .groupBy("topic_date")
-        .agg(*named(day_trades="count(*)", leaders=f"approx_top_k(s, {most}, {max(counters, most)})"))
+        .agg(*named(day_trades="count(*)", leaders=f"approx_top_k(symbol, {most}, {counters})"))
+        .selectExpr("topic_date", "inline(leaders) AS (symbol, estimated_trades)", "day_trades")
+        .where(f"estimated_trades >= {double(share - slack / 2)} * day_trades")
     )
-    leaders = days.selectExpr("topic_date", "inline(leaders) AS (symbol, estimated_trades)", "day_trades")
-    return leaders.where(f"estimated_trades >= {double(share - slack / 2)} * day_trades")

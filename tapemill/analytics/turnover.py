@@ -53,7 +53,11 @@ def turnover_report(ticks: DataFrame) -> DataFrame:
             *named(symbol_count="count(DISTINCT member)", turnover="sum(value)"),
         )
     )
-    path = "concat_ws('/', {0}, if({0} < 3, trade_date, NULL), if({0} < 2, venue, NULL))".format
+
+    def path(level: str) -> str:
+        parts = f"{level}, if({level} < 3, trade_date, NULL), if({level} < 2, venue, NULL)"
+        return f"concat_ws('/', {parts})"
+
     parents = totals.where("level > 0").select(*named(parent=path("level"), whole="turnover"))
     return attach(derive(totals, parent=path("level + 1")), parents, ["parent"], "left").selectExpr(
         "elt(level + 1, 'symbol', 'venue', 'date', 'total') AS grain",
@@ -81,9 +85,11 @@ def volume_profile(ticks: DataFrame, bins: int = 20) -> DataFrame:
             *named(tick_count="count(*)", volume="sum(volume)"),
         )
     )
-    return derive(profile, volume_share="volume / sum(volume) OVER (PARTITION BY symbol, trade_date)")
+    day_volume = "sum(volume) OVER (PARTITION BY symbol, trade_date)"  # Of `bins` rows at most.
+    return derive(profile, volume_share=f"volume / {day_volume}")
 
 
 def _dated_trades(ticks: DataFrame) -> DataFrame:
     trades = ticks.where(f"symbol IS NOT NULL AND {positive('price', 'volume')}")
-    return trades.select("seq", "symbol", "price", "volume", *named(trade_date=utc_date("event_time")))
+    dated = derive(trades, trade_date=utc_date("event_time"))
+    return dated.select("seq", "symbol", "price", "volume", "trade_date")

@@ -2,8 +2,8 @@
 
 A minute is described by its number of trades, their mean size and its price movement, each on a
 logarithmic scale. A symbol's normal mix is the mean and covariance of those features, and a
-minute's score is its Mahalanobis distance from it. So an odd combination stands out, such as a large
-move on few trades, and not only a single extreme.
+minute's score is its Mahalanobis distance from it. So an odd combination stands out, such as a
+large move on few trades, and not only a single extreme.
 """
 
 from typing import NamedTuple

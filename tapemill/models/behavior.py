@@ -23,7 +23,7 @@ _SEEDINGS = (2, 8, 32)
 
 
 class DayClusters(NamedTuple):
-    """The labelled days, and each cluster's centre in the features' own units with their scaling."""
+    """The labelled days, and each cluster's centre in unscaled units beside the scaling."""
 
     days: DataFrame
     centres: DataFrame
@@ -59,8 +59,8 @@ def cluster_trading_days(bars: DataFrame, kinds: int = 4, seed: int = 1) -> DayC
 def _fit(points: DataFrame, kinds: int, seed: int) -> KMeansModel:
     """Fit again with a more thorough seeding if a cluster stays empty though points differ."""
     for steps in _SEEDINGS:
-        trainer = KMeans(k=kinds, initSteps=steps, maxIter=200, seed=seed, predictionCol="cluster_id")
-        model = trainer.fit(points)
+        trainer = KMeans(k=kinds, initSteps=steps, maxIter=200, seed=seed)
+        model = trainer.setPredictionCol("cluster_id").fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == kinds or model.summary.trainingCost == 0:
             break

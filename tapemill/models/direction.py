@@ -11,6 +11,7 @@ from tapemill.functions import double, named
 from tapemill.functions.market import PLAUSIBLE_BAR
 from tapemill.functions.times import MINUTE, shift
 
+SCORE = "symbol STRING, timestamp TIMESTAMP, next_up BOOLEAN, up_probability DOUBLE"
 REPORT = "scored_rows BIGINT, log_loss DOUBLE, base_rate_log_loss DOUBLE"
 
 
@@ -54,12 +55,15 @@ class DirectionModel:
 
     def evaluate(self, scored: DataFrame) -> DataFrame:
         """The log loss of the scored rows, beside that of always predicting the base rate."""
-        loss = "avg(-ln(if(next_up, {0}, 1 - {0})))".format
         return scored.agg(
-            *named(scored_rows="count(*)", log_loss=loss("up_probability")),
-            *named(base_rate_log_loss=loss(double(self.base_rate))),
+            *named(scored_rows="count(*)", log_loss=_log_loss("up_probability")),
+            *named(base_rate_log_loss=_log_loss(double(self.base_rate))),
         )
 
 
+def _log_loss(up_probability: str) -> str:
+    return f"avg(-ln(if(next_up, {up_probability}, 1 - {up_probability})))"
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array("body", "close_place")))

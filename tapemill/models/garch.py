@@ -35,12 +35,13 @@ def fit_garch(bars: DataFrame, min_moves: int = 50, refinements: int = 1) -> Dat
         centres = materialize(best)
         grid = _LossGrid(_FIRST_STEP / _ZOOM**zoom, reach=_ZOOM if zoom else round(1 / _FIRST_STEP))
         centred = Slices(attach(series.rows, centres, ["symbol"]), series.cuts)
-        points = (
+        least = (
             scan(centred.derive(shock="bar_return * bar_return / variance"), grid)
             .groupBy("symbol", "alpha", "beta")
             .agg(*named(total="sum(loss)", next_ratio="max_by(next_ratio, slice)"))
+            .groupBy("symbol")
+            .agg(*named(point="min(struct(total, alpha, beta, next_ratio))"))
         )
-        least = points.groupBy("symbol").agg(*named(point="min(struct(total, alpha, beta, next_ratio))"))
         best = least.select("symbol", "point.*").join(
             centres.select("symbol", "bar_count", "variance"), "symbol"
         )

@@ -44,8 +44,12 @@ def fit_range_models(bars: DataFrame, test_from: datetime, min_examples: int = 3
             *named(**{f"next_{p}": f"max_by(next_{p}, timestamp)" for p in _PREDICTORS}),
         )
     )
-    side = "first(struct(*)) FILTER (WHERE {})".format
-    sides = statistics.groupBy("symbol").agg(*named(train=side("NOT is_test"), test=side("is_test")))
+    sides = statistics.groupBy("symbol").agg(
+        *named(
+            train="first(struct(*)) FILTER (WHERE NOT is_test)",
+            test="first(struct(*)) FILTER (WHERE is_test)",
+        )
+    )
 
     matrix, with_target, means = _statistics_of("train")
     variances = [matrix[n][n] for n in range(3)]

@@ -30,7 +30,7 @@ _CLIP = 8.0
 _VARIANCE_FLOOR = 0.02
 
 # The starting point, whose transitions also act as a prior of this many bars in each state.
-_START = {"calm": "0.5D * variance", "turbulent": "2 * variance", "onset": "0.02D", "relief": "0.02D"}
+_START = {"calm": "variance / 2", "turbulent": "2 * variance", "onset": "0.02D", "relief": "0.02D"}
 _PRIOR_BARS = 100
 
 _SEQUENCE_BARS = 1440
@@ -70,7 +70,7 @@ def learn_regimes(bars: DataFrame, iterations: int = 6) -> Regimes:
 
 
 def _sequences(bars: DataFrame) -> DataFrame:
-    """One row per symbol and day, of 1,440 bars at most, with its times and scaled squared returns."""
+    """One row per symbol and day, of 1,440 bars at most, with times and scaled squared returns."""
     dated = derive(bars, date=utc_date("timestamp"))
     steps = bar_series(dated, positive("close"), ["symbol", "date"]).previous(
         previous_close="close", previous_time="timestamp"
@@ -87,7 +87,7 @@ def _sequences(bars: DataFrame) -> DataFrame:
             *named(log_sum="sum(ln(move))", moved="count_if(move > 0)"),
         )
     )
-    # The typical move is the geometric mean of those that are not zero, which outliers hardly shift.
+    # The typical move is the geometric mean of the non-zero ones, which outliers hardly shift.
     typical = "coalesce(exp(try_divide(sum(log_sum), sum(moved))), 0)"
     units = materialize(packed.groupBy("symbol").agg(*named(unit=typical)))
     scaled = f"transform(bars.move, move -> if(move = 0, 0, pow(least(move / unit, {_CLIP}), 2)))"
@@ -101,7 +101,9 @@ def _improve(sequences: DataFrame, parameters: DataFrame) -> DataFrame:
     """One step of expectation-maximisation. The turbulent variance stays twice the calm or more."""
     schema = ", ".join(["symbol STRING", *(f"{name} DOUBLE" for name in ("unit", *_COUNTS))])
     days = attach(sequences.select("symbol", "squares"), parameters, ["symbol"])
-    variance = f"greatest(try_divide(sum({{0}}_squares), sum({{0}}_bars)), {_VARIANCE_FLOOR}D)".format
+
+    def variance(state: str) -> str:
+        return f"greatest(try_divide(sum({state}_squares), sum({state}_bars)), {_VARIANCE_FLOOR}D)"
 
     def rate(switch: str, state: str) -> str:
         prior = f"{_PRIOR_BARS} * {_START[switch]}"
@@ -171,7 +173,8 @@ def _forward_backward(days: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
     onsets = np.zeros(days.num_rows)
     for bar in reversed(range(1, len(present))):
-        surprise, calm_surprise = chance[bar] / predicted[bar], (1 - chance[bar]) / (1 - predicted[bar])
+        surprise = chance[bar] / predicted[bar]
+        calm_surprise = (1 - chance[bar]) / (1 - predicted[bar])
         onsets += present[bar] * (1 - chance[bar - 1]) * onset * surprise
         chance[bar - 1] *= (1 - relief) * surprise + relief * calm_surprise
     return squares, present, np.clip(chance, 0, 1) * present, onsets

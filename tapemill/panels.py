@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tapemill.analytics.dashboard import candles, panel_summary
-from tapemill.schemas import BAR
+from tapemill.schemas import BAR, column_types
 from tapemill.sources.table import SymbolTable
 from tapemill.warehouse import Warehouse
 
@@ -17,6 +17,8 @@ _SUMMARY = (
 
 
 class Panels:
+    """The stored summary and the price, volume and candle series of one warehouse."""
+
     def __init__(self, warehouse: Warehouse):
         def series(name: str, schema: str, time: str) -> SymbolTable:
             path, buckets = warehouse.path(f"dashboard/{name}"), warehouse.settings.symbol_buckets
@@ -28,7 +30,7 @@ class Panels:
 
     def refresh(self, ticks: DataFrame, bars: DataFrame, now: datetime | None = None) -> None:
         """Replace the series and then the summary, as of `now` (default: the clock)."""
-        self._ticks.overwrite(ticks.where("symbol IS NOT NULL").select(self._ticks.read([]).columns))
+        self._ticks.overwrite(ticks.where("symbol IS NOT NULL").select(*column_types(_TICK_SERIES)))
         self._candles.overwrite(candles(bars))
         self._summary.overwrite(panel_summary(ticks, bars, now))
 

@@ -1,7 +1,8 @@
 WITH bars AS (
     SELECT * FROM ohlcv_data WHERE isfinite(close) AND timestamp = date_trunc('minute', timestamp)
 ), grid AS (
-    SELECT symbol, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 1 MINUTE)) AS slot
+    SELECT symbol,
+           unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 1 MINUTE)) AS slot
     FROM bars
     GROUP BY symbol, timestamp::DATE
 ), carried AS (

@@ -63,8 +63,8 @@ def request_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One candle per dashboard request, over its symbol's ticks in its visible range."""
-    inputs = Inputs(spark, data_dir)
-    return dashboard.visible_range_summaries(inputs.read("panel_requests"), inputs.read("tick_data"))
+    read = Inputs(spark, data_dir).read
+    return dashboard.visible_range_summaries(read("panel_requests"), read("tick_data"))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:

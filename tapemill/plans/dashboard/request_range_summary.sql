@@ -1,5 +1,6 @@
 WITH ticks AS (
-    SELECT *, row_number() OVER (ORDER BY event_time, seq) AS place FROM tick_data WHERE isfinite(price)
+    SELECT *, row_number() OVER (ORDER BY event_time, seq) AS place
+    FROM tick_data WHERE isfinite(price)
 )
 SELECT request_id, count(place) AS tick_count,
        arg_min(price, place) AS open, max(price) AS high, min(price) AS low,

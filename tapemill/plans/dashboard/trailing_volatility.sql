@@ -4,5 +4,6 @@ WITH ranges AS (
     WHERE event_time > '2025-06-12 15:59:00+00'
     GROUP BY symbol
 )
-SELECT *, row_number() OVER (ORDER BY volatility DESC NULLS FIRST, symbol NULLS LAST) AS sort_position
+SELECT *,
+       row_number() OVER (ORDER BY volatility DESC NULLS FIRST, symbol NULLS LAST) AS sort_position
 FROM ranges

@@ -1,5 +1,6 @@
 WITH bars AS (
-    SELECT symbol, timestamp, close, max(close) OVER (PARTITION BY symbol ORDER BY timestamp) AS peak
+    SELECT symbol, timestamp, close,
+           max(close) OVER (PARTITION BY symbol ORDER BY timestamp) AS peak
     FROM ohlcv_data
     WHERE isfinite(close) AND close > 0
 ), troughs AS (
@@ -10,6 +11,7 @@ WITH bars AS (
 SELECT symbol, max_drawdown,
        min(timestamp) FILTER (max_drawdown > 0 AND close = top) AS peak_time,
        min(trough) FILTER (max_drawdown > 0) AS trough_time,
-       min(timestamp) FILTER (max_drawdown > 0 AND timestamp > trough AND close >= top) AS recovery_time
+       min(timestamp) FILTER (max_drawdown > 0 AND timestamp > trough AND close >= top)
+           AS recovery_time
 FROM troughs JOIN bars USING (symbol)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH bars AS (
-    SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol, timestamp::DATE ORDER BY timestamp)) AS step
+    SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol, timestamp::DATE ORDER BY timestamp))
+        AS step
     FROM ohlcv_data
     WHERE low > 0 AND isfinite(high) AND open BETWEEN low AND high AND close BETWEEN low AND high
 )

@@ -7,7 +7,8 @@ WITH stretches AS (
     QUALIFY len(closes) = 30
 ), paired AS (
     SELECT symbol, start_time, end_time, unnest(closes) AS own,
-           unnest((SELECT arg_max(closes, end_time) FROM stretches WHERE symbol = 'VELMARA:ZORUSD')) AS wanted
+           unnest((SELECT arg_max(closes, end_time) FROM stretches
+                 WHERE symbol = 'VELMARA:ZORUSD')) AS wanted
     FROM stretches
     WHERE symbol != 'VELMARA:ZORUSD'
 ), scored AS (

@@ -4,7 +4,8 @@ WITH paused AS (
     FROM tick_data
     WHERE symbol IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY symbol ORDER BY event_time) AS spell FROM paused
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY symbol ORDER BY event_time) AS spell
+    FROM paused
 )
 SELECT symbol, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS tick_count,
        sum(volume) AS volume

@@ -5,6 +5,7 @@ WITH moves AS (
 )
 SELECT symbol, count(*) AS shared_minutes, if(min(x) < max(x), regr_slope(y, x), NULL) AS beta,
        if(min(x) < max(x) AND min(y) < max(y), pow(corr(y, x), 2), NULL) AS r_squared
-FROM moves JOIN (SELECT timestamp, y AS x FROM moves WHERE symbol = 'VELMARA:ZORUSD') USING (timestamp)
+FROM moves JOIN (SELECT timestamp, y AS x FROM moves
+      WHERE symbol = 'VELMARA:ZORUSD') USING (timestamp)
 GROUP BY symbol
 HAVING count(*) >= 20

@@ -23,9 +23,10 @@ def next_bar_direction_model(
     """Train and save a model of whether the next candle is up, and score the later bars."""
     warehouse = Warehouse.scratch(spark, data_dir)
     examples = materialize(direction.examples(warehouse.inputs.read("ohlcv_data")))
-    model = direction.DirectionModel.fit(examples.where(f"timestamp < {instant(test_from - MINUTE)}"))
+    training = examples.where(f"timestamp < {instant(test_from - MINUTE)}")
+    model = direction.DirectionModel.fit(training)
     if model is None:
-        return examples.selectExpr("symbol", "timestamp", "next_up", "0D AS up_probability").limit(0)
+        return spark.createDataFrame([], direction.SCORE)
     model.regression.save(warehouse.path("models/direction"))
     scored = model.score(examples.where(f"timestamp >= {instant(test_from)}"))
     report = warehouse.table("models/direction_report", direction.REPORT)
@@ -40,7 +41,8 @@ def range_forecast_model(
     """Fit and store one forecast of the next bar's range per symbol, and test it on later bars."""
     warehouse = Warehouse.scratch(spark, data_dir)
     models = warehouse.table("models/range_forecast", range_forecast.MODEL)
-    models.overwrite(range_forecast.fit_range_models(warehouse.inputs.read("ohlcv_data"), test_from))
+    bars = warehouse.inputs.read("ohlcv_data")
+    models.overwrite(range_forecast.fit_range_models(bars, test_from))
     return models.read().select(
         "symbol", "train_count", "test_count", "test_rmse", "naive_rmse", "next_range"
     )
@@ -60,7 +62,7 @@ def symbol_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every bar calm or turbulent by its symbol's hidden Markov model, and store the models."""
+    """Label every bar calm or turbulent by a hidden Markov model per symbol, and store those."""
     warehouse = Warehouse.scratch(spark, data_dir)
     bars, models = regimes.learn_regimes(warehouse.inputs.read("ohlcv_data"))
     warehouse.table("models/regimes", regimes.MODEL).overwrite(models)

@@ -21,6 +21,7 @@ WITH bars AS (
     SELECT table_name, 'impossible_bar', symbol, row_time FROM bars
     WHERE list_count([open, high, low, close, volume]) = 5 AND NOT (
         open BETWEEN low AND high AND close BETWEEN low AND high AND volume >= 0
-        AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume))
+        AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close)
+            AND isfinite(volume))
 )
 SELECT *, count(*) AS row_count FROM offences GROUP BY ALL

@@ -4,6 +4,7 @@ WITH stored AS (
     SELECT 'ohlcv_data', symbol, timestamp FROM ohlcv_data
 )
 SELECT table_name, row_time::DATE AS trade_date, count(*) AS row_count,
-       count(DISTINCT symbol) AS symbol_count, min(row_time) AS first_time, max(row_time) AS last_time
+       count(DISTINCT symbol) AS symbol_count, min(row_time) AS first_time,
+       max(row_time) AS last_time
 FROM stored
 GROUP BY ALL

@@ -1,6 +1,8 @@
 WITH quotes AS (
-    SELECT split_part(symbol, ':', 1) AS venue, substr(symbol, strpos(symbol, ':') + 1) AS instrument,
-           date_trunc('minute', event_time) AS timestamp, last(price ORDER BY event_time, seq) AS price
+    SELECT split_part(symbol, ':', 1) AS venue,
+           substr(symbol, strpos(symbol, ':') + 1) AS instrument,
+           date_trunc('minute', event_time) AS timestamp,
+           last(price ORDER BY event_time, seq) AS price
     FROM tick_data
     WHERE contains(symbol, ':') AND isfinite(price) AND price > 0
     GROUP BY ALL

@@ -2,7 +2,8 @@ WITH spans AS (
     SELECT symbol, price, event_time AS since, date_trunc('hour', event_time) AS own_hour,
            coalesce(lead(event_time) OVER (PARTITION BY symbol ORDER BY event_time, seq),
                     own_hour + INTERVAL 1 HOUR) AS until
-    FROM (SELECT DISTINCT * FROM tick_data WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0)
+    FROM (SELECT DISTINCT * FROM tick_data
+          WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0)
 ), hours AS (
     SELECT symbol, own_hour AS hour_start, count(*) AS tick_count FROM spans GROUP BY ALL
 ), held AS (

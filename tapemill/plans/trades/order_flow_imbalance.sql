@@ -1,9 +1,12 @@
 WITH moves AS (
     SELECT *, if(isfinite(volume) AND volume > 0, volume, 0) AS size,
-           nullif(sign(price - lag(price) OVER (PARTITION BY symbol ORDER BY event_time, seq)), 0) AS step
-    FROM (SELECT DISTINCT * FROM tick_data WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0)
+           nullif(sign(price - lag(price) OVER (PARTITION BY symbol ORDER BY event_time, seq)), 0)
+               AS step
+    FROM (SELECT DISTINCT * FROM tick_data
+          WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0)
 ), sided AS (
-    SELECT *, last_value(step IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY event_time, seq) AS side
+    SELECT *,
+           last_value(step IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY event_time, seq) AS side
     FROM moves
 )
 SELECT symbol, time_bucket(INTERVAL 5 MINUTE, event_time) AS slot_start,

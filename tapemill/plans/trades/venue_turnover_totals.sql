@@ -5,8 +5,10 @@ WITH trades AS (
     WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(volume) AND volume > 0
 ), totals AS (
     SELECT CASE grouping(trade_date, venue, symbol)
-               WHEN 0 THEN 'symbol' WHEN 1 THEN 'venue' WHEN 3 THEN 'date' ELSE 'total' END AS grain,
-           trade_date, venue, symbol, count(*) AS tick_count, count(DISTINCT symbol) AS symbol_count,
+               WHEN 0 THEN 'symbol' WHEN 1 THEN 'venue' WHEN 3
+                   THEN 'date' ELSE 'total' END AS grain,
+           trade_date, venue, symbol, count(*) AS tick_count,
+           count(DISTINCT symbol) AS symbol_count,
            sum(price * volume) AS turnover
     FROM trades
     GROUP BY ROLLUP (trade_date, venue, symbol)

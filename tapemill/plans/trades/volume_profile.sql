@@ -3,7 +3,8 @@ WITH trades AS (
     FROM tick_data
     WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(volume) AND volume > 0
 ), spanned AS (
-    SELECT *, min(price) OVER days AS low, max(price) OVER days AS high, sum(volume) OVER days AS whole
+    SELECT *, min(price) OVER days AS low, max(price) OVER days AS high,
+           sum(volume) OVER days AS whole
     FROM trades
     WINDOW days AS (PARTITION BY symbol, trade_date)
 )

@@ -133,8 +133,9 @@ class Database:
 
     def _read(self, table: _Relation) -> DataFrame:
         column = f'"{table.read_by}"'
+        bounds = f"SELECT min({column}), max({column}) FROM {table.name}"
         with self._transaction() as sql:
-            least, greatest = sql.first_row(f"SELECT min({column}), max({column}) FROM {table.name}")
+            least, greatest = sql.first_row(bounds)
         reader = self._spark.read.option("fetchsize", 10_000)
         if least is not None:
             reader = reader.options(

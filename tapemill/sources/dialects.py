@@ -1,4 +1,4 @@
-"""How PostgreSQL and Derby store the columns of ticks and bars, so that values survive unchanged."""
+"""How PostgreSQL and Derby store ticks and bars, so that values survive unchanged."""
 
 from typing import NamedTuple
 

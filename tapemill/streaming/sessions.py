@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.functions import named
-from tapemill.functions.times import DAY, MINUTE, micros, micros_between, shift, slot_number, utc_date
+from tapemill.functions.times import (
+    DAY,
+    MINUTE,
+    micros,
+    micros_between,
+    shift,
+    slot_number,
+    utc_date,
+)
 from tapemill.session import cached
 from tapemill.sources.table import Batch, Layout, Table
 from tapemill.streaming.runtime import start

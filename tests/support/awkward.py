@@ -131,7 +131,7 @@ def _ticks(random: Random) -> list[tuple]:
         volume = _or_odd(random, random.choice([0.25, 1.0, 3.5, 125.0, 900.0]), ODD_NUMBERS)
         time = _or_odd(random, time, [time - MINUTE, time - 6 * MINUTE, EPOCH + 1749 * SECOND])
         ticks.append((2**40 + 3 * number, _or_odd(random, symbol, [None]), price, time, volume))
-    exact_gaps = [NOW - 16 * MINUTE - MILLISECOND, NOW - 11 * MINUTE, NOW - 6 * MINUTE, NOW - MINUTE]
+    exact_gaps = [NOW - 16 * MINUTE - MILLISECOND, *(NOW - n * MINUTE for n in (11, 6, 1))]
     ticks += [(-n, "SPARSE:ZORUSD", 80.0, time, None) for n, time in enumerate(exact_gaps, 1)]
     ticks.append((1, "UNPRICED", None, NOW, 1.0))
     replayed = (2, SELECTED_SYMBOL, 80.0, NOW - 2 * MINUTE, 125.0)

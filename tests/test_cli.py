@@ -49,7 +49,8 @@ def test_landed_frames_reach_the_dashboard(spark, settings_file, tmp_path, awkwa
     run("query", "ohlcv_1m", "--data", str(tmp_path / "warehouse"), "--output", f"{tmp_path}/out")
 
     warehouse = Warehouse(spark, Settings.load(settings_file))
-    assert_rows(Panels(warehouse).summary().where("symbol = 'NEW'"), [("NEW", 81, "red", 4, 3, 1, 1)])
+    summary = Panels(warehouse).summary()
+    assert_rows(summary.where("symbol = 'NEW'"), [("NEW", 81, "red", 4, 3, 1, 1)])
     for bars in (warehouse.bars.read(), spark.read.parquet(f"{tmp_path}/out")):
         live = bars.where("year(timestamp) = 2026").drop("timestamp", "tick_count")
         assert_rows(live, [("NEW", 79, 83, 79, 81, 3)])

@@ -8,7 +8,7 @@ from tests.support import wire
 from tests.support.compare import assert_rows, records
 
 FRAMES = "SELECT frame_id, frame_text FROM feed_frames"
-JSON_TYPES = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
+JSON_TYPES = dict(zip('ntf"[{', ["null", "boolean", "boolean", "string", "array", "object"]))
 
 
 def test_frame_validation(data):
@@ -24,7 +24,7 @@ def test_feed_to_topic(data):
 
 def test_feed_schema_drift(data):
     sightings = defaultdict(list)
-    for frame_id, time, text in data.rows("SELECT frame_id, received_at, frame_text FROM feed_frames"):
+    for frame_id, time, text in data.rows("FROM feed_frames"):
         frame = {} if wire.judge(text)[0] == "not_object" else json.loads(text)
         elements = frame["data"] if isinstance(frame.get("data"), list) else []
         objects = [("frame", frame)] + [("trade", e) for e in elements if isinstance(e, dict)]
@@ -41,7 +41,7 @@ def test_feed_schema_drift(data):
 
 def test_topic_dump(data):
     payloads = data.rows("SELECT partition_id, record_offset, payload FROM topic_records")
-    envelopes = {(partition, offset): wire.decode(payload) for partition, offset, payload in payloads}
+    envelopes = {(partition, offset): wire.decode(sent) for partition, offset, sent in payloads}
     dump = data.run(ingest.topic_dump)
     assert_rows(
         dump.drop("envelope_json"),
@@ -52,7 +52,8 @@ def test_topic_dump(data):
     )
     for row in records(dump):
         dumped = row["envelope_json"] and json.loads(row["envelope_json"])
-        assert json.dumps(dumped) == json.dumps(envelopes[row["partition_id"], row["record_offset"]])
+        sent = envelopes[row["partition_id"], row["record_offset"]]
+        assert json.dumps(dumped) == json.dumps(sent)
 
 
 def test_approx_heavy_symbols(data):

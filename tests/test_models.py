@@ -15,7 +15,8 @@ from tests.support.compare import assert_rows, records
 
 PLAUSIBLE_BARS = """(
     FROM ohlcv_data
-    WHERE low > 0 AND isfinite(high) AND open BETWEEN low AND high AND close BETWEEN low AND high)"""
+    WHERE low > 0 AND isfinite(high)
+        AND open BETWEEN low AND high AND close BETWEEN low AND high)"""
 RETURNS = """(
     SELECT symbol, timestamp, ln(close / open) AS r FROM ohlcv_data
     WHERE isfinite(open) AND open > 0 AND isfinite(close) AND close > 0)"""
@@ -50,7 +51,8 @@ def test_direction_model_needs_both_outcomes(awkward):
 
 
 def test_range_forecasts_equal_least_squares(data):
-    series = data.series(f"SELECT symbol, timestamp, ln(high / low) FROM {PLAUSIBLE_BARS} ORDER BY 2")
+    series = data.series(f"""
+        SELECT symbol, timestamp, ln(high / low) FROM {PLAUSIBLE_BARS} ORDER BY timestamp""")
     fits = []
     for symbol, (times, ranges) in series.items():
         ends = range(20, len(ranges) + 1)
@@ -100,7 +102,8 @@ def test_factor_loadings_equal_the_leading_eigenvector(data):
     for row in data.run(market.market_factor_loadings).collect():
         minutes, returns = series.pop(row.symbol)
         assert row.venue == row.symbol.partition(":")[0]
-        venues[row.venue].append((row, np.bincount(minutes, returns, length) / np.hypot.reduce(returns)))
+        unit_vector = np.bincount(minutes, returns, length) / np.hypot.reduce(returns)
+        venues[row.venue].append((row, unit_vector))
     assert not series
     for members in venues.values():
         rows, vectors = zip(*members)
@@ -132,11 +135,12 @@ def test_behavior_clusters_are_tight(data):
 
 
 def test_equal_days_share_one_cluster(spark):
-    bars = spark.createDataFrame([(START, symbol, 1.0, 2.0, 1.0, 2.0, 1.0) for symbol in "ABC"], BAR)
-    days, centres = behavior.cluster_trading_days(bars)
+    bars = [(START, symbol, 1.0, 2.0, 1.0, 2.0, 1.0) for symbol in "ABC"]
+    days, centres = behavior.cluster_trading_days(spark.createDataFrame(bars, BAR))
     assert {day.cluster_id for day in days.collect()} == {0}
     found = {centre.feature: (centre.centre, centre.deviation) for centre in centres.collect()}
-    assert found == {"log_bars": (0, 0), "mean_range": (pytest.approx(np.log(2)), 0), "flat_share": (0, 0)}
+    doubling = pytest.approx(np.log(2))
+    assert found == {"log_bars": (0, 0), "mean_range": (doubling, 0), "flat_share": (0, 0)}
 
 
 def test_every_priced_bar_gets_a_regime(data):
@@ -166,12 +170,14 @@ def test_regimes_recover_hidden_states(spark):
 
 
 def test_every_traded_minute_gets_a_score(data):
-    scored = data.run(modelling.trading_anomaly_scores).where("score >= 0 AND score < double('inf')")
+    minutes = data.run(modelling.trading_anomaly_scores)
+    scored = minutes.where("score >= 0 AND score < double('inf')")
     data.assert_gives(
         scored.select("symbol", "timestamp", "tick_count"),
         """SELECT symbol, date_trunc('minute', event_time) AS timestamp,
                   count(DISTINCT seq) AS tick_count
-           FROM tick_data WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY ALL""",
+           FROM tick_data WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0
+           GROUP BY ALL""",
     )
 
 
@@ -188,5 +194,6 @@ def test_planted_anomalies_score_highest(spark):
             ticks.append((len(ticks), "A", price, time, size))
     minutes, _ = anomalies.score_minutes(spark.createDataFrame(ticks, TICK))
     ranked = sorted(records(minutes), key=lambda row: -row["score"])
-    assert {(row["timestamp"] - START) // MINUTE: row["main_feature"] for row in ranked[:3]} == planted
+    highest = {(row["timestamp"] - START) // MINUTE: row["main_feature"] for row in ranked[:3]}
+    assert highest == planted
     assert 3 <= sum(row["anomalous"] for row in ranked) <= 6

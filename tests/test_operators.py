@@ -68,7 +68,8 @@ def test_sliced_windows_equal_plain_ones(skewed, copies):
 
 
 def test_numbering_follows_the_order_of_any_text(skewed):
-    names = skewed.selectExpr("""nullif(elt(int(seq % 3) + 1, 'é', '"', '') || seq, '2') AS name""")
+    prefix = """elt(int(seq % 3) + 1, 'é', '"', '')"""
+    names = skewed.selectExpr(f"nullif({prefix} || seq, '2') AS name")
     expected = derive(names, place="bigint(row_number() OVER (ORDER BY name))")
     assert_same(numbered(names, ["name"], "place"), expected)
 
@@ -127,7 +128,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = spark.createDataFrame(links + [link[::-1] for link in links], ["node", "neighbor"])
     labels = connected_components(edges).collect()
     assert len(labels) == 61 + 41
-    assert sorted({(node[0], component[0]) for node, component in labels}) == [("c", "c"), ("s", "s")]
+    assert all(node[0] == component[0] for node, component in labels)
     assert len({component for _, component in labels}) == 2
 
 

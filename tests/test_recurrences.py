@@ -9,7 +9,8 @@ from tapemill.analytics import activity_bars
 from tapemill.plans import bars, indicators
 from tests.support.compare import assert_rows
 
-PLAUSIBLE = "low > 0 AND isfinite(high) AND open BETWEEN low AND high AND close BETWEEN low AND high"
+PLAUSIBLE = """
+    low > 0 AND isfinite(high) AND open BETWEEN low AND high AND close BETWEEN low AND high"""
 
 
 def exponential_average(values, span):
@@ -39,7 +40,8 @@ def walk_range_bars(data, ratio):
             finished = bool(high >= low * ratio)
             if finished or last == len(prices) - 1:
                 measures = (prices[first], high, low, price, volumes[first : last + 1].sum())
-                yield symbol, number, times[first], times[last], *measures, last + 1 - first, finished
+                count = last + 1 - first
+                yield symbol, number, times[first], times[last], *measures, count, finished
                 number, first, low, high = number + 1, last + 1, inf, -inf
 
 
