@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tapemill.functions import derive, double, named
 from tapemill.functions.market import if_positive, positive
 from tapemill.operators.bars import bar_prices, tick_prices
-from tapemill.operators.recurrence import BLOCK_ROWS, Recurrence, scan
+from tapemill.operators.recurrence import BLOCK_ROWS, TASK_ROWS, Recurrence, scan
 from tapemill.operators.series import running_sum, tick_series
 from tapemill.schemas import MEASURE_COLUMNS
 
@@ -29,8 +29,8 @@ def turnover_bars(ticks: DataFrame, bar_value: int = 50_000) -> DataFrame:
 
 def range_bars(ticks: DataFrame, ratio: float = 1.005, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """A bar closes with the tick that takes its high to `ratio` times its low."""
-    series = tick_series(ticks, positive("price")).derive(volume=if_positive("volume", "0"))
-    pieces = scan(series.sliced(), _RangeBars(ratio), block_rows)
+    series = tick_series(ticks, positive("price"), max_task_rows=TASK_ROWS).sliced()
+    pieces = scan(series.derive(volume=if_positive("volume", "0")), _RangeBars(ratio), block_rows)
     bars = pieces.groupBy("symbol", "bar_number").agg(
         *named(start_time="min(start_time)", end_time="max(end_time)", **bar_prices("slice")),
         *named(volume="sum(volume)", tick_count="sum(tick_count)"),

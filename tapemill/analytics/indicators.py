@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tapemill.functions import derive, double, named
 from tapemill.functions.market import PLAUSIBLE_BAR, finite, positive
 from tapemill.functions.times import DAY, HOUR, slot_number, slot_start, utc_date
-from tapemill.operators.recurrence import Recurrence, scan, smooth
+from tapemill.operators.recurrence import TASK_ROWS, Recurrence, scan, smooth
 from tapemill.operators.series import bar_series
 
 
@@ -50,12 +50,13 @@ def bollinger_bands(bars: DataFrame, length: int = 20, deviations: float = 2) ->
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Two exponential averages of the close, their difference, and the average of that."""
     weights = (2 / (span + 1) for span in (fast, slow, signal))
-    return scan(bar_series(bars, positive("close")).sliced(), _Macd(*weights)).drop("slice")
+    series = bar_series(bars, positive("close"), max_task_rows=TASK_ROWS)
+    return scan(series.sliced(), _Macd(*weights)).drop("slice")
 
 
 def rsi_and_true_range(bars: DataFrame, length: int = 14) -> DataFrame:
     """Wilder's relative strength index and average true range, from bar `length + 1` on."""
-    series = bar_series(bars, PLAUSIBLE_BAR)
+    series = bar_series(bars, PLAUSIBLE_BAR, max_task_rows=TASK_ROWS)
     # A slice sees enough earlier bars to tell the first `length` moves from all later ones.
     steps = series.rolling(
         before=length + 1,

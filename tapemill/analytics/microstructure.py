@@ -19,20 +19,14 @@ from tapemill.functions.times import (
 )
 from tapemill.operators.bars import PRICED_TICK
 from tapemill.operators.joins import last_tick_at
-from tapemill.operators.ranges import trailing_range
 from tapemill.operators.series import running_last, running_sum, tick_series
+from tapemill.operators.trailing import trailing_ranges
 from tapemill.session import materialize
 
 
 def rolling_volatility(ticks: DataFrame, lookback: timedelta = MINUTE) -> DataFrame:
     """At every tick, the count and price range of its symbol's ticks in the last `lookback`."""
-    trades = ticks.where(PRICED_TICK).select("seq", "symbol", "event_time", "price").distinct()
-    instants = trades.groupBy("symbol", "event_time").agg(
-        *named(tick_count="count(*)", low="min(price)", high="max(price)")
-    )
-    return trades.join(trailing_range(instants, lookback), ["event_time", "symbol"]).select(
-        "seq", "symbol", "event_time", "window_ticks", "volatility"
-    )
+    return trailing_ranges(ticks.where(PRICED_TICK), lookback)
 
 
 def running_vwap(ticks: DataFrame) -> DataFrame:

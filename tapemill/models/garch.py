@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tapemill.functions import derive, named
 from tapemill.operators.bars import bar_returns
 from tapemill.operators.joins import attach
-from tapemill.operators.recurrence import Recurrence, scan, smooth
+from tapemill.operators.recurrence import TASK_ROWS, Recurrence, scan
 from tapemill.operators.series import Series, Slices
 from tapemill.session import materialize
 
@@ -25,7 +25,8 @@ _ZOOM = 5
 
 def fit_garch(bars: DataFrame, min_moves: int = 50, refinements: int = 1) -> DataFrame:
     """alpha, beta, the loss and the next bar's volatility of each symbol that moves enough."""
-    series = Series.of(bar_returns(bars), ["symbol"], ["timestamp"]).sliced()
+    returns = bar_returns(bars)
+    series = Series.of(returns, ["symbol"], ["timestamp"], max_task_rows=TASK_ROWS).sliced()
     symbols = series.rows.groupBy("symbol").agg(
         *named(bar_count="count(*)", variance="avg(bar_return * bar_return)"),
         *named(moves="count_if(bar_return != 0)"),
@@ -95,7 +96,9 @@ class _LossGrid(Recurrence):
 
     @staticmethod
     def _memory(block: pa.Table, beta: float, start: float) -> np.ndarray:
-        """m before each bar of the block, and after its last."""
-        weight = 1 - beta
-        later = smooth(block["shock"].to_numpy() - 1, weight, start * weight) / weight
-        return np.concatenate([[start], later])
+        """m before each bar of the block and after its last. Each pass doubles the bars summed."""
+        memory = np.concatenate([[start], block["shock"].to_numpy() - 1])
+        for doubling in range(block.num_rows.bit_length()):
+            reach = 2**doubling
+            memory[reach:] += beta**reach * memory[:-reach]
+        return memory

@@ -87,9 +87,10 @@ def _examples(bars: DataFrame) -> DataFrame:
         before=longest,
         place=f"row_number() {series.over()}",
         **{name: f"avg(target) {series.over(-span, -1)}" for name, span in _SPANS.items()},
-        **{f"next_{name}": f"avg(target) {series.over(1 - span)}" for name, span in _SPANS.items()},
+        **{f"oldest_{name}": f"lag(target, {n}) {series.over()}" for name, n in _SPANS.items()},
     )
-    return measured.rows.where(f"place > {longest}")
+    moved_on = {f"next_{p}": f"{p} + (target - oldest_{p}) / {span}" for p, span in _SPANS.items()}
+    return derive(measured.rows.where(f"place > {longest}"), **moved_on)
 
 
 def _statistics_of(side: str) -> tuple[list[list[str]], list[str], list[str]]:

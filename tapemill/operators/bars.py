@@ -68,7 +68,7 @@ def archive_bars(ticks: DataFrame) -> DataFrame:
     """
     hours = Slots(HOUR)
     return (
-        hours.assign(derive(ticks, price=if_finite("price")))
+        hours.assign(derive(ticks, price=if_finite("price")), ranked="price IS NOT NULL")
         .groupBy("symbol", *named(hour_start="timestamp"))
         .agg(
             *named(tick_count="count(*)", **hours.prices(), volume="sum(volume)"),

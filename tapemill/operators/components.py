@@ -1,23 +1,36 @@
-"""Connected components by randomised contraction."""
+"""Connected components by repeated contraction."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapemill.functions import named
 from tapemill.session import materialize
 
+_EDGE = "node STRING, neighbor STRING"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the (node, neighbor) edges with some member of its `component`.
 
-    Every edge must be given in both directions. Each pass merges every node into the one of least
-    hash among itself and its neighbours. A fresh hash per pass shrinks even a long chain by a
-    constant factor, so the number of passes is logarithmic in the size of a component.
+    In each pass, tasks first turn what is connected within a batch of edges into stars. Every node
+    then merges into the one of least hash among itself and its neighbours. A fresh hash per pass
+    shrinks even a long chain by a constant factor, so the number of passes is logarithmic.
     """
     merges = []
     while not merges or not edges.isEmpty():
-        ranked = f"struct(xxhash64({{0}}, {len(merges)}) AS rank, {{0}} AS name)".format
-        least = f"min(least({ranked('node')}, {ranked('neighbor')})).name"
-        merged = materialize(edges.groupBy("node").agg(*named(component=least)))
+        ranks = named(
+            node_rank=f"xxhash64(node, {len(merges)})",
+            neighbor_rank=f"xxhash64(neighbor, {len(merges)})",
+        )
+        stars = edges.select("node", "neighbor", *ranks).mapInArrow(_stars, _EDGE)
+        merged = materialize(
+            stars.select("*", *ranks)
+            .groupBy("node")
+            .agg(*named(component="min_by(neighbor, neighbor_rank)"))
+        )
         merges.append(merged)
         edges = materialize(
             edges.join(merged, "node")
@@ -32,3 +45,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", "coalesce(root, component) AS component"
         )
     return labels
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a batch with the node of least rank that the batch connects it to."""
+    for edges in batches:
+        ends = pa.concat_arrays([edges["node"], edges["neighbor"]]).dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices] = np.concatenate([edges["node_rank"], edges["neighbor_rank"]])
+        nodes = ends.dictionary.take(by_rank := np.argsort(ranks))
+        links = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[links[0]] != root[links[1]]).any():
+            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "neighbor": nodes.take(root)})

@@ -57,10 +57,12 @@ class Cuts:
         order: Sequence[str] = (),
         usable: str = "true",
         lendable: str = "true",
+        max_task_rows: int = MAX_TASK_ROWS,
     ) -> "Cuts":
         """Count `rows` and, unless they are few, sample the keys and order of the usable ones."""
         keys, order, total = tuple(keys), tuple(order), rows.count()
-        task_rows = _task_rows(rows.sparkSession, total)
+        fewest = SLICES_PER_TASK * (total // MAX_SLICES + 1)
+        task_rows = max(rows_per_task(rows.sparkSession, total, max_task_rows), fewest)
         if total <= task_rows:
             return cls(keys, order, task_rows)
         slice_rows = task_rows // SLICES_PER_TASK
@@ -134,11 +136,11 @@ class Cuts:
         return rows
 
 
-def _task_rows(spark: SparkSession, total: int) -> int:
+def rows_per_task(spark: SparkSession, total: int, most: int) -> int:
+    """How many of `total` rows one group may hold before it has to be split."""
     share = total // spark.sparkContext.defaultParallelism
-    default = min(max(share, MIN_TASK_ROWS), MAX_TASK_ROWS)
-    wanted = int(spark.conf.get(TASK_ROWS_SETTING, str(default)))
-    return max(wanted, SLICES_PER_TASK * (total // MAX_SLICES + 1))
+    default = min(max(share, MIN_TASK_ROWS), most)
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(default)))
 
 
 def _long_series(sample: pa.Table, longer_than: int) -> pa.Table:

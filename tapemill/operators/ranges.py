@@ -7,68 +7,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions import derive, named
-from tapemill.functions.times import (
-    DAY,
-    HOUR,
-    MICROSECOND,
-    MINUTE,
-    SECOND,
-    micros,
-    round_down,
-    slot_number,
-)
-from tapemill.operators.bars import PRICED_TICK, bar_prices, build_bars
+from tapemill.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND, micros, round_down
+from tapemill.operators.bars import bar_prices
 from tapemill.operators.joins import attach
 from tapemill.operators.slots import Slots
 from tapemill.session import materialize
 
 # Widths of the summary cells; each divides the next.
 _CELL_WIDTHS = [micros(width) for width in (MICROSECOND, SECOND, MINUTE, HOUR, DAY)]
-_NO_BOUND = 2**62
 
+# Beyond any time, and on a midnight, so that an open end splits no cell.
+_NO_BOUND = 50_000_000 * micros(DAY)
 
-def trailing_range(instants: DataFrame, lookback: timedelta) -> DataFrame:
-    """Add `window_ticks` and `volatility` over (event_time - lookback, event_time].
+_TOTALS = {"volume": "sum(volume)", "tick_count": "count(*)", "last_time": "max(event_time)"}
 
-    `instants` has one row per symbol and event_time, with tick_count, low and high. Time is cut
-    into slots of one lookback, so each window is the head of its own slot plus the tail of the slot
-    before: two running aggregates, where a sliding frame would rescan the window for every row.
-    A task sees two slots of distinct instants at most, however many trades they hold.
-    """
-    placed = derive(
-        derive(instants, own="explode(array(true, false))"),
-        slot=f"{slot_number('event_time', lookback)} + if(own, 0, 1)",
-        place=f"2 * pmod(unix_micros(event_time), {micros(lookback)}) + int(own)",
-    )
-
-    over = "OVER (PARTITION BY slot, symbol ORDER BY place {} ROWS UNBOUNDED PRECEDING)"
 
-    def head(aggregate: str, column: str) -> str:
-        return f"{aggregate}(if(own, {column}, NULL)) {over.format('ASC')}"
+def summarize_ranges(ranges: DataFrame, ticks: DataFrame, *range_id: str) -> DataFrame:
+    """Tick count, open, high, low, close, volume and last_time for each row of `ranges`.
 
-    def tail(aggregate: str, column: str) -> str:
-        return f"{aggregate}(if(own, NULL, {column})) {over.format('DESC')}"
-
-    measured = derive(
-        placed,
-        window_ticks=f"{head('sum', 'tick_count')} + coalesce({tail('sum', 'tick_count')}, 0)",
-        volatility=f"""
-            greatest({head("max", "high")}, {tail("max", "high")})
-            - least({head("min", "low")}, {tail("min", "low")})""",
-    )
-    return measured.where("own").drop("own", "slot", "place")
-
-
-def summarize_ranges(ranges: DataFrame, ticks: DataFrame, range_id: str) -> DataFrame:
-    """Tick count, open, high, low, close and volume for each row of `ranges`.
-
-    A range covers one symbol's finite prices from range_from to range_to, both included; null is
-    no bound. Ticks are summarised in cells of an instant, a second, a minute, an hour and a day,
-    and each range is tiled with the widest cells that fit, so its cost does not grow with the
-    number of ticks in it.
+    A range covers one symbol from range_from to range_to, both included; null is no bound. Ticks
+    are summarised in cells of an instant, a second, a minute, an hour and a day, and each range is
+    tiled with the widest cells that fit, so its cost does not grow with the number of ticks in it.
     """
     spans = ranges.select(
-        range_id,
+        *range_id,
         "symbol",
         *named(
             first=f"coalesce(unix_micros(range_from), {-_NO_BOUND})",
@@ -86,19 +48,28 @@ def summarize_ranges(ranges: DataFrame, ticks: DataFrame, range_id: str) -> Data
         piece.parent = cell.parent AND piece.width = cell.width AND piece.symbol = cell.symbol
         AND cell.start >= piece.first AND cell.start + cell.width <= piece.stop""")
     tiles = _pieces(spans).alias("piece").join(cells.alias("cell"), fits, "left")
-    return tiles.groupBy(range_id).agg(
+    return tiles.groupBy(*range_id).agg(
         *named(tick_count="coalesce(sum(tick_count), 0)"),
-        *named(**bar_prices("start"), volume="sum(volume)"),
+        *named(**bar_prices("start"), volume="sum(volume)", last_time="max(last_time)"),
     )
 
 
 def _wide_cells(ticks: DataFrame) -> DataFrame:
     """Summaries of all minutes, hours and days."""
     widths = ", ".join(f"{micros(width)}L" for width in (MINUTE, HOUR, DAY))
+    minutes = Slots(MINUTE)
+    bars = (
+        minutes.assign(ticks)
+        .groupBy("symbol", "timestamp")
+        .agg(*named(**minutes.prices(), **_TOTALS))
+    )
     return (
-        derive(build_bars(ticks), width=f"explode(array({widths}))")
+        derive(bars, width=f"explode(array({widths}))")
         .groupBy("symbol", "width", *named(start=round_down("unix_micros(timestamp)", "width")))
-        .agg(*named(**bar_prices("timestamp"), volume="sum(volume)", tick_count="sum(tick_count)"))
+        .agg(
+            *named(**bar_prices("timestamp"), volume="sum(volume)"),
+            *named(tick_count="sum(tick_count)", last_time="max(last_time)"),
+        )
     )
 
 
@@ -111,14 +82,14 @@ def _narrow_cells(ticks: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("symbol", *named(minute=minute))
         .agg(*named(split_seconds=f"bit_or(shiftleft(1L, {second}))"))
     )
-    timed = derive(ticks.where(PRICED_TICK), moment="unix_micros(event_time)")
+    timed = derive(ticks, moment="unix_micros(event_time)")
     near_ends = attach(derive(timed, minute=minute), split_minutes, ["symbol", "minute"])
     seconds, whole = Slots(SECOND), f"{micros(SECOND)}L"
     widths = f"if(bit_get(split_seconds, {second}) = 1, array({whole}, 1L), array({whole}))"
     return (
         derive(seconds.assign(near_ends), width=f"explode({widths})")
         .groupBy("symbol", "width", *named(start=round_down("moment", "width")))
-        .agg(*named(**seconds.prices(), volume="sum(volume)", tick_count="count(*)"))
+        .agg(*named(**seconds.prices(), **_TOTALS))
     )
 
 
@@ -129,4 +100,5 @@ def _pieces(spans: DataFrame) -> DataFrame:
     ends = f"array_distinct(array({round_down('first', 'span')}, {round_down('stop', 'span')}))"
     pieces = spans.selectExpr("*", f"inline(array({widths}))")
     pieces = derive(pieces, parent=f"explode(if(span = 0, array(0L), {ends}))")
-    return pieces.where("span = 0 OR (parent < stop AND (parent < first OR parent + span > stop))")
+    covered = "least(stop, parent + span) - greatest(first, parent)"
+    return pieces.where(f"span = 0 OR {covered} BETWEEN width AND span - 1")

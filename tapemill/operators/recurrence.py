@@ -21,6 +21,9 @@ from tapemill.operators.series import Slices
 # The most rows that a task holds in NumPy arrays; longer slices are divided further.
 BLOCK_ROWS = 2**20
 
+# Cutting series from this length on spares that division.
+TASK_ROWS = BLOCK_ROWS // 2
+
 
 class Recurrence(ABC):
     """A computation over consecutive blocks of rows. The first block starts from `None`."""
@@ -43,10 +46,10 @@ class Recurrence(ABC):
 
 def scan(slices: Slices, recurrence: Recurrence, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Run `recurrence` along every series. The result has its keys, `slice` and `returns`."""
-    keys, order = [*slices.cuts.keys, "slice"], slices.cuts.order
+    keys, order = slices.keys, slices.cuts.order
     rows, chained = slices.rows, bool(slices.cuts.points)
     if 2 * slices.cuts.task_rows > block_rows:
-        over = f"OVER (PARTITION BY {', '.join(slices.keys)} ORDER BY {', '.join(order)})"
+        over = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
         block = f"(row_number() {over} - 1) div {block_rows}"
         rows, chained = derive(rows, slice=f"shiftleft(slice + 1, 32) + {block}"), True
     rows = rows.select(*dict.fromkeys([*keys, *order, *recurrence.reads]))
@@ -77,7 +80,7 @@ def smooth(values: np.ndarray, weight: float, start: float) -> np.ndarray:
 def _starting_states(
     rows: DataFrame, keys: list[str], order: tuple[str, ...], recurrence: Recurrence
 ) -> DataFrame:
-    series_keys = keys[:-1]
+    series_keys = [key for key in keys if key != "slice"]
     summary_schema = _keyed(rows, keys, "summary ARRAY<DOUBLE>")
     arrow_schema = to_arrow_schema(summary_schema)
 
@@ -98,7 +101,7 @@ def _starting_states(
             yield batch.select(keys).append_column("state", states)
 
     summaries = rows.groupBy(keys).applyInArrow(summarize, summary_schema)
-    in_order = summaries.repartition(*series_keys).sortWithinPartitions(keys)
+    in_order = summaries.repartition(*series_keys).sortWithinPartitions(*series_keys, "slice")
     return in_order.mapInArrow(chain, _keyed(rows, keys, "state ARRAY<DOUBLE>"))
 
 

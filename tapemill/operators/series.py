@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions import derive, named
-from tapemill.operators.cuts import Cuts
+from tapemill.operators.cuts import MAX_TASK_ROWS, Cuts
 
 
 class Running(NamedTuple):
@@ -52,11 +52,7 @@ class Slices:
 
     @property
     def rows(self) -> DataFrame:
-        if not self.has_copies:
-            return self.labelled
-        over = _over(self.keys, self.cuts.order)
-        repeats = " AND ".join(f"lag({column}) {over} <=> {column}" for column in self.cuts.order)
-        return derive(self.labelled, is_copy=repeats).where("NOT is_copy").drop("is_copy")
+        return self.with_lags()
 
     @property
     def keys(self) -> list[str]:
@@ -68,6 +64,18 @@ class Slices:
     def derive(self, **formulas: str) -> "Slices":
         return replace(self, labelled=derive(self.labelled, **formulas))
 
+    def with_lags(self, **columns: str) -> DataFrame:
+        """The rows with, under each keyword, the given column of the row before in their slice.
+
+        The first of several copies has the right predecessor, so one window also finds the others.
+        """
+        over = _over(self.keys, self.cuts.order)
+        lags = {name: f"lag({column}) {over}" for name, column in columns.items()}
+        if not self.has_copies:
+            return derive(self.labelled, **lags)
+        repeats = " AND ".join(f"lag({column}) {over} <=> {column}" for column in self.cuts.order)
+        return derive(self.labelled, **lags, is_copy=repeats).where("NOT is_copy").drop("is_copy")
+
     def running(self, inclusive: bool = True, **measures: Running) -> "Slices":
         """Add aggregates over all earlier rows of the series and, if inclusive, the row itself."""
         frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {_offset(0 if inclusive else -1)}"
@@ -114,12 +122,14 @@ class Series:
         order: Sequence[str],
         usable: str = "true",
         lendable: str = "true",
+        max_task_rows: int = MAX_TASK_ROWS,
     ) -> "Series":
         """The `usable` ones of `rows`, which are read several times and must stay the same.
 
         If windows look only at some of the rows around them, `lendable` says at which.
         """
-        return cls(rows.where(usable), Cuts.measure(rows, keys, order, usable, lendable))
+        cuts = Cuts.measure(rows, keys, order, usable, lendable, max_task_rows)
+        return cls(rows.where(usable), cuts)
 
     def over(self, start: int | None = None, end: int = 0) -> str:
         """The OVER clause for `rolling`, with an optional frame of row offsets."""
@@ -149,29 +159,42 @@ class Series:
 
     def rolling(self, before: int = 0, after: int = 0, **formulas: str) -> Slices:
         """Add window formulas that look at most `before` rows back and `after` rows ahead."""
-        padded = Slices(self.cuts.assign(self.source, before, after), self.cuts, self.has_copies)
-        own = derive(padded.rows, **formulas).where("NOT borrowed").drop("borrowed")
-        return Slices(own, self.cuts)
+        return self._trimmed(derive(self._padded(before, after).rows, **formulas))
 
     def previous(self, **columns: str) -> Slices:
         """Add, under each keyword, the given column of the row before."""
-        lags = {name: f"lag({column}) {self.over()}" for name, column in columns.items()}
-        return self.rolling(before=1, **lags)
+        return self._trimmed(self._padded(before=1).with_lags(**columns))
 
     def running(self, inclusive: bool = True, **measures: Running) -> Slices:
         """See `Slices.running`. The keys must not be null."""
         return self.sliced().running(inclusive, **measures)
 
+    def _padded(self, before: int = 0, after: int = 0) -> Slices:
+        return Slices(self.cuts.assign(self.source, before, after), self.cuts, self.has_copies)
+
+    def _trimmed(self, padded: DataFrame) -> Slices:
+        return Slices(padded.where("NOT borrowed").drop("borrowed"), self.cuts)
+
 
-def tick_series(ticks: DataFrame, usable: str, keys: Sequence[str] = ("symbol",)) -> Series:
+def tick_series(
+    ticks: DataFrame,
+    usable: str,
+    keys: Sequence[str] = ("symbol",),
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> Series:
     """Each symbol's usable trades in trade-time order, with replayed copies counted once."""
-    named_and_usable = f"symbol IS NOT NULL AND {usable}"
-    return Series.of(ticks, keys, ["event_time", "seq"], named_and_usable).distinct()
+    order, usable = ["event_time", "seq"], f"symbol IS NOT NULL AND {usable}"
+    return Series.of(ticks, keys, order, usable, max_task_rows=max_task_rows).distinct()
 
 
-def bar_series(bars: DataFrame, usable: str, keys: Sequence[str] = ("symbol",)) -> Series:
+def bar_series(
+    bars: DataFrame,
+    usable: str,
+    keys: Sequence[str] = ("symbol",),
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> Series:
     """Each symbol's usable bars in time order."""
-    return Series.of(bars, keys, ["timestamp"], usable)
+    return Series.of(bars, keys, ["timestamp"], usable, max_task_rows=max_task_rows)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

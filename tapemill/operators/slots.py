@@ -21,16 +21,16 @@ class Slots:
 
     width: timedelta = MINUTE
 
-    def assign(self, ticks: DataFrame) -> DataFrame:
-        """Add the slot's start as `timestamp`, and rank the ticks whose price is not null."""
+    def assign(self, ticks: DataFrame, ranked: str = "true") -> DataFrame:
+        """Add the slot's start as `timestamp`. Only `ranked` ticks can open or close a slot."""
         offset = f"pmod(unix_micros(event_time), {micros(self.width)})"
         fits = f"{offset} % 1000 = 0 AND shiftright(seq, {self._seq_bits}) = 0"
         packed = f"shiftleft({offset} div 1000, {self._seq_bits}) + seq"
         return derive(
             ticks,
             timestamp=slot_start("event_time", self.width),
-            short_rank=f"if(price IS NOT NULL AND {fits}, {packed}, NULL)",
-            long_rank=f"if(price IS NULL OR {fits}, NULL, {trade_rank(offset, 'seq')})",
+            short_rank=f"if(({ranked}) AND {fits}, {packed}, NULL)",
+            long_rank=f"if(NOT ({ranked}) OR {fits}, NULL, {trade_rank(offset, 'seq')})",
         )
 
     def prices(self) -> dict[str, str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tapemill.analytics.dashboard import candles, panel_summary
 from tapemill.schemas import BAR, column_types
+from tapemill.session import together
 from tapemill.sources.table import SymbolTable
 from tapemill.warehouse import Warehouse
 
@@ -29,10 +30,14 @@ class Panels:
         self._summary = warehouse.table("dashboard/summary", _SUMMARY)
 
     def refresh(self, ticks: DataFrame, bars: DataFrame, now: datetime | None = None) -> None:
-        """Replace the series and then the summary, as of `now` (default: the clock)."""
-        self._ticks.overwrite(ticks.where("symbol IS NOT NULL").select(*column_types(_TICK_SERIES)))
-        self._candles.overwrite(candles(bars))
-        self._summary.overwrite(panel_summary(ticks, bars, now))
+        """Replace the series and the summary, as of `now` (default: the clock)."""
+        tick_series = ticks.where("symbol IS NOT NULL").select(*column_types(_TICK_SERIES))
+        together(
+            ticks.sparkSession,
+            lambda: self._ticks.overwrite(tick_series),
+            lambda: self._candles.overwrite(candles(bars)),
+            lambda: self._summary.overwrite(panel_summary(ticks, bars, now)),
+        )
 
     def summary(self) -> DataFrame:
         return self._summary.read()

@@ -6,7 +6,7 @@ from tapemill import maintenance
 from tapemill.analytics.audits import account_for_trades
 from tapemill.operators.frames import check_frames, rejected_frames
 from tapemill.operators.trades import RECORD_POSITION, TRADE_COLUMNS
-from tapemill.session import materialize
+from tapemill.session import materialize, together
 from tapemill.sources.dump import read_dump, write_dump
 from tapemill.sources.replay import Replay
 from tapemill.streaming import ingest
@@ -40,8 +40,11 @@ def stream_tick_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ohlcv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, a day per batch, into a copy of the stored bars, and return that table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    warehouse.bars.append(warehouse.inputs.read("ohlcv_data"))
-    replay = Replay.by_day(warehouse.inputs.messages("topic_records"), "appended_at")
+    replay, _ = together(
+        spark,
+        lambda: Replay.by_day(warehouse.inputs.messages("topic_records"), "appended_at"),
+        lambda: warehouse.bars.append(warehouse.inputs.read("ohlcv_data")),
+    )
     with running(ingest.start_bar_upsert(warehouse, replay.stream())) as queries:
         replay.play(queries)
     return warehouse.bars.read()

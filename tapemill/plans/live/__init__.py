@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemill.session import together
 from tapemill.sources.replay import Replay
 from tapemill.streaming import candles, ingest, prices, requests, resends, sessions
 from tapemill.streaming.runtime import drain, running
@@ -77,8 +78,11 @@ def stream_request_next_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Hourly candles after the changelog has revised the minute bars beneath them."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    warehouse.bars.append(warehouse.inputs.read("ohlcv_data"))
-    replay = Replay.by_position(warehouse.inputs.read("bar_updates"), "update_id", batches)
+    replay, _ = together(
+        spark,
+        lambda: Replay.by_position(warehouse.inputs.read("bar_updates"), "update_id", batches),
+        lambda: warehouse.bars.append(warehouse.inputs.read("ohlcv_data")),
+    )
     with running(candles.start_hourly_rollup(warehouse, replay.stream())) as queries:
         replay.play(queries)
     return candles.hourly_table(warehouse).read()

@@ -1,10 +1,13 @@
-"""The session's shared scratch folder, and scoped changes to its settings and its cache."""
+"""How jobs use their session: its shared scratch folder, cache, cores and settings."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _MIN_TASK_BYTES = 2**19
@@ -16,6 +19,10 @@ _SHORT_LIVED_CACHE = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# For each overridden setting of a session, the overrides in force and then the caller's own value.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -62,6 +69,16 @@ def spread(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that none leaves cores idle; give their results.
+
+    If a step fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. Their lineage stays, so lost blocks are recomputed."""
@@ -78,14 +95,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and restore the caller's afterwards."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
+    with ExitStack() as stack:
+        for name, value in values.items():
+            stack.enter_context(_overridden(spark, name, value))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Blocks on several threads may overlap, so only the last one to end restores the setting."""
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, name), [spark.conf.get(name, None)])
+        values.insert(0, value)
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _overrides_lock:
+            values.remove(value)
+            if len(values) == 1:
+                del _overrides[spark, name]
+            if values[0] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, values[0])

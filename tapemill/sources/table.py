@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.times import DAY, as_utc, instant, utc_date
 from tapemill.schemas import column_types
-from tapemill.session import cached, configured
+from tapemill.session import cached
 from tapemill.sources.folder import Folder
-
-# Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+from tapemill.sources.parquet import write_parquet
 
 # Takes the stored rows of some partitions and the changes to them, and gives their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -202,8 +200,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         load = uuid.uuid4().hex
-        with configured(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.partitionBy(self.layout.name).parquet(self._folder / f"data/{load}")
+        write_parquet(rows, self._folder / f"data/{load}", self.layout.name)
         return load
 
     def _commit(
@@ -214,8 +211,11 @@ class Table:
         replaced: dict[str, list[str]] | None = None,
     ) -> None:
         """Put a written load to use instead of the `replaced` loads of some partitions."""
-        replaced, written = replaced or {}, self._partitions_of(load)
-        while (written or replaced or notes) and not self.holds(batch):
+        written = self._partitions_of(load)
+        if replaced is None and not (written or notes):
+            return
+        replaced = replaced or {}
+        while not self.holds(batch):
             current = self._current()
             if any(current.loads.get(p, []) != loads for p, loads in replaced.items()):
                 raise ConcurrentChange(self._folder.path)

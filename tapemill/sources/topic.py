@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapemill.schemas import RECORD
 from tapemill.settings import KafkaSettings
 from tapemill.sources.folder import Folder
+from tapemill.sources.parquet import write_parquet
 from tapemill.sources.table import Batch
 
 _KAFKA_RECORD = (
@@ -48,7 +49,7 @@ class FolderTopic:
         if self._folder.exists(target):
             return
         draft = f"drafts/{uuid.uuid4().hex}"
-        records.write.parquet(self._folder / draft)
+        write_parquet(records, self._folder / draft)
         if not self._folder.move(draft, target):
             raise OSError(f"could not publish {self._folder / target}")
 

@@ -1,5 +1,7 @@
 """Hourly candles that follow the revisions of the minute bars beneath them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,8 +9,8 @@ from tapemill.functions import derive, named
 from tapemill.functions.times import HOUR, slot_start
 from tapemill.operators.bars import latest_versions, roll_up
 from tapemill.schemas import BAR_KEY, MEASURE_COLUMNS, MEASURES
-from tapemill.session import cached
-from tapemill.sources.table import Batch, DatedTable
+from tapemill.session import cached, together
+from tapemill.sources.table import Batch, DatedTable, replacing
 from tapemill.streaming.runtime import start
 from tapemill.warehouse import Warehouse
 
@@ -31,16 +33,21 @@ def start_hourly_rollup(warehouse: Warehouse, updates: DataFrame) -> list[Stream
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         with cached(latest_versions(arrived)) as revised:
-            dates = list(minutes.upsert(revised, BAR_KEY, batch))
-            touched = revised.select("symbol", *named(hour_start=hour_start)).distinct()
-            current = derive(minutes.read(dates), hour_start=hour_start)
+            if not (dates := list(minutes.partition_counts(revised))):
+                return
+            upserted = partial(replacing(BAR_KEY), changes=revised)
+            touched = revised.select("symbol", *named(hour_start=hour_start))
+            current = derive(upserted(minutes.read(dates)), hour_start=hour_start)
             rebuilt = _candles(current.join(touched, _HOUR_KEY, "left_semi"))
 
-            def replace(stored: DataFrame) -> DataFrame:
+            def with_rebuilt(stored: DataFrame) -> DataFrame:
                 return stored.join(touched, _HOUR_KEY, "left_anti").unionByName(rebuilt)
 
-            if dates:
-                hours.rewrite(dates, replace, batch)
+            together(
+                warehouse.spark,
+                lambda: minutes.rewrite(dates, upserted, batch),
+                lambda: hours.rewrite(dates, with_rebuilt, batch),
+            )
 
     return [start(warehouse, "hourly_rollup", updates, write)]
 

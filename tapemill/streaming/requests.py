@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapemill.functions import derive, named
 from tapemill.functions.times import DAY, MINUTE, micros_between, shift, utc_date
 from tapemill.operators.joins import next_tick_after
+from tapemill.session import together
 from tapemill.sources.table import Batch, DatedTable, replacing
 from tapemill.streaming.runtime import start
 from tapemill.warehouse import Warehouse
@@ -68,8 +69,11 @@ def start_request_matching(
             new_ticks.unionByName(old_ticks).unionByName(answers.toDF(*_TICK)),
             patience,
         )
-        matches.merge(matched, replacing(["request_id"]), batch)
-        seen_ticks.append(new_ticks, batch)
+        together(
+            warehouse.spark,
+            lambda: matches.merge(matched, replacing(["request_id"]), batch),
+            lambda: seen_ticks.append(new_ticks, batch),
+        )
 
     priced = ticks.where("symbol IS NOT NULL AND price IS NOT NULL").select(_TICK)
     both = requests.select(_REQUEST).unionByName(priced, allowMissingColumns=True)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.functions import derive, named
 from tapemill.functions.times import MINUTE, micros, shift, slot_number
-from tapemill.session import cached
 from tapemill.sources.table import Batch, Table
 from tapemill.sources.topic import FolderTopic
 from tapemill.streaming.runtime import start
@@ -55,16 +54,15 @@ def start_resend_filter(
     topic, recent = clean_topic(warehouse), recent_payloads_table(warehouse)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived):
-            newest = arrived.selectExpr("max(unix_micros(appended_at))").first()[0]
-            if newest is None:
-                return
-            earlier = recent.read()
-            topic.append(without_resends(arrived, earlier, within), batch)
-            sightings = earlier.unionByName(arrived.select(earlier.columns)).where(
-                f"payload IS NOT NULL AND unix_micros(appended_at) >= {newest - micros(within)}"
-            )
-            latest = sightings.groupBy("payload").agg(*named(appended_at="max(appended_at)"))
-            recent.overwrite(latest, batch)
+        newest = arrived.selectExpr("max(unix_micros(appended_at))").first()[0]
+        if newest is None:
+            return
+        earlier = recent.read()
+        topic.append(without_resends(arrived, earlier, within), batch)
+        sightings = earlier.unionByName(arrived.select(earlier.columns)).where(
+            f"payload IS NOT NULL AND unix_micros(appended_at) >= {newest - micros(within)}"
+        )
+        latest = sightings.groupBy("payload").agg(*named(appended_at="max(appended_at)"))
+        recent.overwrite(latest, batch)
 
     return [start(warehouse, "resend_filter", records, write)]

@@ -18,12 +18,14 @@ _STATEFUL = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# On a mounted folder, Spark's default way to rename a checkpoint file starts a dozen processes.
+# On a mounted folder, Spark's default way to rename a checkpoint file starts a dozen processes,
+# and Hadoop keeps a checksum of every file already.
 _ON_MOUNTED_FOLDER = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 

@@ -3,10 +3,10 @@
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.functions.avro import SparkAvroWireFormat, WireFormat
-from tapemill.schemas import BAR, FRAME, RECORD, STORED_TICK
+from tapemill.schemas import BAR, FRAME, RECORD, STORED_TICK, TICK_COLUMNS
 from tapemill.session import scratch_folder
 from tapemill.settings import Settings
 from tapemill.sources.database import Database
@@ -43,6 +43,12 @@ class Warehouse:
         """The folders of any table that may be cleared away; its schema plays no part."""
         return self.table(name, schema="").unused_folders(grace)
 
+    def sql(self, query: str, **values: object) -> DataFrame:
+        """Run Spark SQL over `tick_data` and `ohlcv_data`, binding `values` to `:name` markers."""
+        self.ticks.read().select(*TICK_COLUMNS).createOrReplaceTempView("tick_data")
+        self.bars.read().createOrReplaceTempView("ohlcv_data")
+        return self.spark.sql(query, args=values)
+
     def frame_quarantine(self, job: str) -> DatedTable:
         """The frames that a job rejected."""
         return self.dated_table(f"quarantine/{job}", f"{FRAME}, outcome STRING", "received_at")

@@ -57,6 +57,9 @@ def test_landed_frames_reach_the_dashboard(spark, settings_file, tmp_path, awkwa
     [(last_seq,)] = awkward.rows("SELECT max(seq) FROM tick_data")
     appended = warehouse.ticks.read().where(f"seq > {last_seq}").select("seq", "price")
     assert_rows(appended, enumerate([79, 83, 81], start=last_seq + 1))
+    newest = "SELECT price FROM tick_data WHERE symbol = :symbol ORDER BY event_time DESC LIMIT 1"
+    run("sql", newest, "--symbol", "NEW", "--output", f"{tmp_path}/newest")
+    assert_rows(spark.read.parquet(f"{tmp_path}/newest"), [(81,)])
     rejected = warehouse.frame_quarantine("publisher").read().select("frame_text", "outcome")
     assert_rows(rejected, [("{oops", "not_object")])
     assert read_dump(spark, str(tmp_path / "dump")).where("trade_count = 1").count() == 3

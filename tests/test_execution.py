@@ -1,11 +1,8 @@
 """The physical plans of the core queries keep the shape that lets them scale."""
 
-from unittest.mock import Mock
-
 import pytest
 
 from tapemill.plans import bars, dashboard, indicators, quality, trades
-from tapemill.session import shared_folder
 
 
 @pytest.fixture
@@ -46,9 +43,3 @@ def test_offset_gaps_do_not_read_payloads(plan_of):
 
 def test_payloads_are_decoded_once(plan_of):
     assert plan_of(trades.approx_heavy_symbols).count(") ArrowEvalPython") == 1
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)

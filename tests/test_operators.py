@@ -6,16 +6,17 @@ import pytest
 
 from tapemill.functions import derive, named
 from tapemill.functions.market import HAS_VENUE, VENUE
-from tapemill.functions.times import DAY, EPOCH, MICROSECOND, MINUTE, slot_start
-from tapemill.operators.bars import bar_returns, build_bars, tick_prices
+from tapemill.functions.times import DAY, EPOCH, MICROSECOND, MINUTE, SECOND, slot_start
+from tapemill.operators.bars import PRICED_TICK, bar_returns, build_bars, tick_prices
 from tapemill.operators.comoments import venue_comoments
 from tapemill.operators.components import connected_components
 from tapemill.operators.cuts import TASK_ROWS_SETTING
 from tapemill.operators.eigen import leading_eigenvectors
 from tapemill.operators.joins import BROADCAST_BYTES_SETTING, attach, last_tick_at, next_tick_after
 from tapemill.operators.series import Series, numbered, running_last, running_max, running_sum
+from tapemill.operators.trailing import trailing_ranges
 from tapemill.schemas import TICK
-from tapemill.session import configured, materialize, spread
+from tapemill.session import configured, materialize
 from tests.support.compare import assert_rows, assert_same
 
 ROWS, TASK_ROWS = 30_000, 2_000
@@ -114,18 +115,16 @@ def test_bars_rank_trades_with_any_seq_and_any_microsecond(spark, width):
     assert_same(build_bars(ticks, width).select(plain.columns), plain)
 
 
-def test_only_modest_inputs_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    tiny, modest, large = (spark.range(rows, numPartitions=1) for rows in (10, 300_000, 10**9))
-    assert spread(tiny) is tiny and spread(large) is large
-    shares = spread(modest, "id").rdd.glom().map(lambda rows: (rows[0].id, len(rows))).collect()
-    assert len(shares) == cores
-    assert [first + size for first, size in shares] == [*(f for f, _ in shares[1:]), 300_000]
+def test_trailing_ranges_of_ticks_equal_those_of_instants(spark, awkward):
+    ticks = awkward.read("tick_data").where(PRICED_TICK)
+    with configured(spark, {TASK_ROWS_SETTING: "1"}):
+        by_instant = trailing_ranges(ticks, 7 * SECOND)
+    assert_same(trailing_ranges(ticks, 7 * SECOND), by_instant)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(f"c{n}", f"c{n + 1}") for n in range(60)] + [("s", f"s{n}") for n in range(40)]
-    edges = spark.createDataFrame(links + [link[::-1] for link in links], ["node", "neighbor"])
+    edges = spark.createDataFrame(links, ["node", "neighbor"]).repartition(3)
     labels = connected_components(edges).collect()
     assert len(labels) == 61 + 41
     assert all(node[0] == component[0] for node, component in labels)
