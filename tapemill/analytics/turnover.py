@@ -1,7 +1,6 @@
 """Where trading happens: across venues, and across price levels."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapemill.functions import derive, named
 from tapemill.functions.market import HAS_VENUE, INSTRUMENT, VENUE, positive

@@ -14,7 +14,7 @@ from tapemill.operators.joins import attach
 from tapemill.session import materialize
 
 TILE_SYMBOLS = 128
-TILE_MINUTES = 4096
+TILE_MINUTES = 1024
 
 _SUMS = ("shared_minutes", "both_moved", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 

@@ -1,6 +1,5 @@
 """Tick aggregates over many overlapping time ranges, without pairing ranges with their ticks."""
 
-from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame

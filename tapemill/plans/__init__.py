@@ -7,7 +7,8 @@ reads the datasets by name, and the trades inside their messages as `topic_trade
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
 from importlib import import_module
 from importlib.resources import files
 from pkgutil import iter_modules
@@ -16,6 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {
+    str: str,
+    int: int,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
+}
+
 
 def catalog() -> dict[str, Plan]:
     """Every run by its name."""
@@ -28,6 +36,21 @@ def catalog() -> dict[str, Plan]:
     }
 
 
+def options_of(plan: Plan) -> dict[str, type]:
+    """The optional parameters of a run, such as its symbol, with their types."""
+    parameters = inspect.signature(plan).parameters.values()
+    return {p.name: p.annotation for p in parameters if p.default is not p.empty}
+
+
+def parse_options(plan: Plan, assignments: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments for a run from `name=value` texts."""
+    known = options_of(plan)
+    texts = dict(assignment.split("=", 1) for assignment in assignments)
+    if unknown := texts.keys() - known.keys():
+        raise ValueError(f"{plan.__name__} takes {sorted(known)}, not {sorted(unknown)}")
+    return {name: _PARSERS[known[name]](text) for name, text in texts.items()}
+
+
 def plain_sql(plan: Plan) -> str | None:
     """The DuckDB query that states a run's result, if SQL can state it."""
     file = files(plan.__module__) / f"{plan.__name__}.sql"

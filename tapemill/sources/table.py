@@ -12,7 +12,7 @@ Nothing is deleted here; `Table.unused_folders` tells what may be cleared away.
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -27,6 +27,9 @@ from tapemill.session import cached
 from tapemill.sources.folder import Folder
 from tapemill.sources.parquet import write_parquet
 
+# This many tasks may share a busy partition even before it is large enough for Spark to split it.
+_SALTS = 4
+
 # Takes the stored rows of some partitions and the changes to them, and gives their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -39,15 +42,11 @@ class Batch(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """The folder name and SQL value that partition a table, and how a partition is compacted.
-
-    `writers` tasks may share a partition even while it is too small for Spark to split it.
-    """
+    """The folder name and SQL value that partition a table, and the row order in compact files."""
 
     name: str = "part"
     value: str = "'all'"
     sorted_by: tuple[str, ...] = ()
-    writers: int = 1
 
 
 UNPARTITIONED = Layout()
@@ -155,19 +154,21 @@ class Table:
 
         They are safe to remove while jobs run, as long as no read or write lasts that long.
         """
-        since, in_use = datetime.now(UTC) - grace, set()
+        since, in_use = datetime.now(UTC) - grace, defaultdict(set)
         for number in range(self._current().number, 0, -1):
-            loads = self._numbered(number).loads
-            in_use |= {(load, partition) for partition in loads for load in loads[partition]}
+            for partition, loads in self._numbered(number).loads.items():
+                for load in loads:
+                    in_use[load].add(partition)
             if self._folder.modified(f"manifests/{number}.json") <= since:
                 break
-        return [
-            self._folder / f"data/{load}/{name}"
-            for load in sorted(self._folder.children("data"))
-            if self._folder.modified(f"data/{load}") <= since
-            for partition, name in self._partitions_of(load).items()
-            if (load, partition) not in in_use
-        ]
+        unused = []
+        for load in sorted(self._folder.children("data")):
+            if load in in_use:
+                names = self._partitions_of(load)
+                unused += [f"data/{load}/{names[p]}" for p in names if p not in in_use[load]]
+            elif self._folder.modified(f"data/{load}") <= since:
+                unused.append(f"data/{load}")
+        return [self._folder / name for name in unused]
 
     def _merge_counting(self, changes: DataFrame, combine: Combine, batch: Batch | None) -> Counter:
         # Even a repeated batch is counted, since a stateful stream must be read to its end.
@@ -182,8 +183,9 @@ class Table:
             for partition in dict.fromkeys(partitions)
             for load in manifest.loads.get(partition, ())
         ]
-        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        return rows if paths else rows.limit(0)
+        if not paths:  # The limit tells the optimizer that there are no rows.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         """`rows` with their partition column, after a check against the declared schema."""
@@ -193,10 +195,10 @@ class Table:
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         """Rebalancing merges small partitions into one task and splits large ones over many."""
-        name, _, sorted_by, writers = self.layout
-        writer = F.pmod(F.xxhash64(name, *sorted_by), writers)
-        balanced = rows.withColumn("writer", writer).hint("rebalance", name, "writer")
-        return balanced.drop("writer").sortWithinPartitions(name, *sorted_by)
+        name, sorted_by = self.layout.name, self.layout.sorted_by
+        salt = F.pmod(F.xxhash64(*(sorted_by or rows.columns)), _SALTS)
+        balanced = rows.withColumn("salt", salt).hint("rebalance", name, "salt")
+        return balanced.drop("salt").sortWithinPartitions(name, *sorted_by)
 
     def _write(self, rows: DataFrame) -> str:
         load = uuid.uuid4().hex
@@ -266,8 +268,7 @@ class DatedTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
         by_symbol = ("symbol",) if "symbol" in column_types(schema) else ()
-        layout = Layout("date", utc_date(time), sorted_by=(*by_symbol, time), writers=4)
-        super().__init__(spark, path, schema, layout)
+        super().__init__(spark, path, schema, Layout("date", utc_date(time), (*by_symbol, time)))
         self.time = time
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

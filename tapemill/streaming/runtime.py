@@ -1,5 +1,6 @@
 """Starting and stopping micro-batch jobs."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from tapemill.sources.folder import Folder
 from tapemill.sources.table import Batch
 from tapemill.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # A job has one stateful operator at most. Saying so makes Spark judge lateness by each batch's own
 # watermark instead of the one before it, so no empty batch is needed to bring that up to date.
 _STATEFUL = {
@@ -81,6 +84,18 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
 
 def supervise(queries: Sequence[StreamingQuery]) -> None:
     """Keep the queries running until one ends; then stop the others and raise its error, if any."""
+    logged = [-1] * len(queries)
     with running(queries):
-        while not any(query.awaitTermination(timeout=1) for query in queries):
-            pass
+        while not any(query.awaitTermination(timeout=5) for query in queries):
+            logged = [log_progress(query, last) for query, last in zip(queries, logged)]
+
+
+def log_progress(query: StreamingQuery, after: int = -1) -> int:
+    """Log the recent batches after the given one, with what a watermark dropped; name the last."""
+    for batch in query.recentProgress:
+        if batch.batchId > after and batch.numInputRows:
+            after = batch.batchId
+            log.info("%s: batch %d took %d ms", query.name, batch.batchId, batch.batchDuration)
+            if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                log.warning("%s: dropped late trades for %d closed bars", query.name, dropped)
+    return after

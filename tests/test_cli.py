@@ -1,12 +1,14 @@
 """A deployment run from its settings file, from landed frames to the dashboard."""
 
 import json
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from tapemill.cli import main
 from tapemill.panels import Panels
+from tapemill.plans import dashboard, parse_options
 from tapemill.settings import Settings
 from tapemill.sources.dump import read_dump
 from tapemill.warehouse import Warehouse
@@ -65,6 +67,14 @@ def test_landed_frames_reach_the_dashboard(spark, settings_file, tmp_path, awkwa
     assert read_dump(spark, str(tmp_path / "dump")).where("trade_count = 1").count() == 3
 
 
+def test_query_options_are_parsed_by_their_types():
+    options = parse_options(dashboard.trailing_volatility, ["now=2026-01-01T09:30", "lookback=90"])
+    assert options == {"now": datetime(2026, 1, 1, 9, 30), "lookback": timedelta(seconds=90)}
+    assert parse_options(dashboard.price_series, ["symbol=A=B"]) == {"symbol": "A=B"}
+    with pytest.raises(ValueError, match="takes"):
+        parse_options(dashboard.price_series, ["symbl=A"])
+
+
 def test_the_example_settings_load_and_hide_the_password():
     settings = Settings.load(str(Path(__file__).parent.parent / "settings.example.json"))
     assert settings.kafka.topic == "trades"

@@ -12,7 +12,7 @@ from tapemill.operators.bars import build_bars
 from tapemill.schemas import RECORD, TICK
 from tapemill.sources.replay import Replay
 from tapemill.streaming import ingest
-from tapemill.streaming.runtime import drain, running
+from tapemill.streaming.runtime import log_progress, running, supervise
 from tapemill.warehouse import Warehouse
 from tests.support import wire
 from tests.support.compare import assert_rows
@@ -61,7 +61,7 @@ def topic(spark):
 @pytest.mark.parametrize(
     ("order", "first_bar"), [("arrival", (10, 15, 9, 15, 6)), ("trade_time", (9, 15, 9, 11, 6))]
 )
-def test_late_trades_revise_open_bars_only(warehouse, topic, order, first_bar):
+def test_late_trades_revise_open_bars_only(warehouse, topic, caplog, order, first_bar):
     warehouse = Warehouse(warehouse.spark, replace(warehouse.settings, bar_order=order))
     for batches in (3, 1):
         with running(ingest.start_bar_upsert(warehouse, topic.stream())) as queries:
@@ -69,6 +69,8 @@ def test_late_trades_revise_open_bars_only(warehouse, topic, order, first_bar):
     assert_rows(warehouse.bars.read(), [(at(0), "AAA", *first_bar), *OTHER_BARS])
     [state] = [state for batch in queries[0].recentProgress for state in batch.stateOperators]
     assert (state.numRowsTotal, state.numRowsDroppedByWatermark) == (1, 2)
+    assert log_progress(queries[0]) == 3
+    assert "dropped late trades for 2 closed bars" in caplog.text
 
 
 def test_dropped_trades_are_captured(warehouse, topic):
@@ -82,7 +84,7 @@ def test_dropped_trades_are_captured(warehouse, topic):
 def test_a_strict_job_stops_at_an_undecodable_record(warehouse, start):
     warehouse = Warehouse(warehouse.spark, replace(warehouse.settings, strict=True))
     with pytest.raises(StreamingQueryException, match="undecodable record"):
-        drain(start(warehouse, warehouse.inputs.stream("topic_records")))
+        supervise(start(warehouse, warehouse.inputs.stream("topic_records")))
     assert warehouse.ticks.partitions() == warehouse.bars.partitions() == []
 
 

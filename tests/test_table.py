@@ -1,5 +1,6 @@
 """Stored tables: partitioning, replay-safe changes and what a stop in mid-write leaves behind."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -108,6 +109,19 @@ def test_only_long_replaced_folders_are_reported_as_unused(table, rows):
     assert table.unused_folders(grace=timedelta(0)) == [replaced.removeprefix("file:")]
 
 
+def test_a_table_is_whole_without_its_unused_folders(table, rows, tmp_path):
+    with stopped_at_commit(str(tmp_path)):
+        table.append(rows(CHANGES))
+    table.append(rows([]))
+    table.upsert(rows(CHANGES), KEY)
+    for folder in table.unused_folders(grace=timedelta(0)):
+        assert Path(folder).is_relative_to(tmp_path)
+        shutil.rmtree(folder)
+    assert_rows(table.read(), CHANGED)
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
+    assert len(list(tmp_path.glob("data/*"))) == 2
+
+
 def test_one_symbol_is_read_from_one_bucket(spark, rows, tmp_path):
     symbols = ["", "A", "a", "A ", "../x", "O'KAY", "' OR 1 = 1 --"]
     table = SymbolTable(spark, str(tmp_path), SCHEMA, "timestamp", buckets=4)
