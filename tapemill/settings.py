@@ -39,6 +39,8 @@ class Settings:
     trigger_seconds: the least time between the starts of two micro-batches.
     state_partitions: parallelism of streaming state, fixed by the first checkpoint; by default
         the number of cores.
+    bar_partition_minutes: how much of the bar table an upsert rewrites at least; fixed by the
+        first bar stored.
     symbol_buckets: how many folders the dashboard's series are spread over.
     database: a relational database that receives ticks and bars as well.
     """
@@ -54,6 +56,7 @@ class Settings:
     watermark_seconds: int = 60
     trigger_seconds: int = 0
     state_partitions: int | None = None
+    bar_partition_minutes: int = 1440
     symbol_buckets: int = 16
     kafka: KafkaSettings | None = None
     database: DatabaseSettings | None = None

@@ -15,13 +15,13 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.functions.times import DAY, as_utc, instant, utc_date
+from tapemill.functions.times import DAY, as_utc, instant, micros, utc_date
 from tapemill.schemas import column_types
 from tapemill.session import cached
 from tapemill.sources.folder import Folder
@@ -61,6 +61,7 @@ class _Manifest:
     """The loads of each partition, the last batch of each writer, and the jobs' own notes."""
 
     number: int = 0
+    partitioned_by: str = ""
     loads: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
@@ -222,8 +223,11 @@ class Table:
             if any(current.loads.get(p, []) != loads for p, loads in replaced.items()):
                 raise ConcurrentChange(self._folder.path)
             kept = {p: loads for p, loads in current.loads.items() if p not in replaced}
+            if kept and current.partitioned_by != self.layout.value:
+                raise ValueError(f"{self._folder.path} is partitioned by {current.partitioned_by}")
             manifest = _Manifest(
                 number=current.number + 1,
+                partitioned_by=self.layout.value,
                 loads=kept | {p: [*kept.get(p, ()), load] for p in written},
                 batches=current.batches | ({batch.writer: batch.number} if batch else {}),
                 notes=current.notes | notes,
@@ -264,23 +268,33 @@ class Table:
 
 
 class DatedTable(Table):
-    """A table partitioned by the UTC date of a time column that is never null."""
+    """A table partitioned by the UTC date of a time column that is never null.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+    With a `span` below a day, each date is divided further, so that an upsert rewrites less.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, span: timedelta = DAY
+    ):
+        partition = utc_date(time)
+        if span < DAY:
+            part_of_day = f"pmod(unix_micros({time}), {micros(DAY)}) div {micros(span)}"
+            partition = f"concat({partition}, '_', {part_of_day})"
         by_symbol = ("symbol",) if "symbol" in column_types(schema) else ()
-        super().__init__(spark, path, schema, Layout("date", utc_date(time), (*by_symbol, time)))
+        super().__init__(spark, path, schema, Layout("date", partition, (*by_symbol, time)))
         self.time = time
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from `start` to `end`, both included, read from the dates they touch only."""
-        dates, bounds = self.partitions(), ["true"]
+        first, last, bounds = date.min, date.max, ["true"]
         if start is not None:
-            dates = [date for date in dates if date >= as_utc(start).date().isoformat()]
+            first = as_utc(start).date()
             bounds.append(f"{self.time} >= {instant(start)}")
         if end is not None:
-            dates = [date for date in dates if date <= as_utc(end).date().isoformat()]
+            last = as_utc(end).date()
             bounds.append(f"{self.time} <= {instant(end)}")
-        return self.read(dates).where(" AND ".join(bounds))
+        touched = [p for p in self.partitions() if str(first) <= p.partition("_")[0] <= str(last)]
+        return self.read(touched).where(" AND ".join(bounds))
 
 
 class SymbolTable(Table):

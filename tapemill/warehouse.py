@@ -63,7 +63,8 @@ class Warehouse:
 
     @cached_property
     def bars(self) -> DatedTable:
-        return self.dated_table("ohlcv_data", BAR, "timestamp")
+        span = timedelta(minutes=self.settings.bar_partition_minutes)
+        return DatedTable(self.spark, self.path("ohlcv_data"), BAR, "timestamp", span)
 
     @cached_property
     def inputs(self) -> Inputs:

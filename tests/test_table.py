@@ -97,6 +97,17 @@ def test_a_time_range_reads_only_its_dates(table):
     assert_rows(table.between(end=TUESDAY - HOUR), STORED[:1])
 
 
+def test_a_date_can_be_divided_but_not_afterwards(spark, reopen, rows, tmp_path):
+    hourly = DatedTable(spark, str(tmp_path), SCHEMA, "timestamp", span=HOUR)
+    earlier = (TUESDAY - HOUR, "A", 5.0)
+    hourly.append(rows([*STORED, earlier]))
+    assert hourly.upsert(rows(CHANGES), KEY) == {"2025-01-07_23": 1, "2025-01-08_23": 1}
+    assert_rows(hourly.between(TUESDAY - HOUR, TUESDAY), [earlier, STORED[2], CHANGES[0]])
+    with pytest.raises(ValueError, match="is partitioned by"):
+        reopen().upsert(rows(CHANGES), KEY)
+    assert_rows(reopen().read(), [*CHANGED, earlier])
+
+
 def test_undeclared_columns_are_refused(table, rows):
     with pytest.raises(TypeError, match="close"):
         table.append(rows(STORED).selectExpr("timestamp", "string(close)"))
