@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.functions import array_literal, derive
@@ -93,23 +93,27 @@ class Cuts:
         if not self.points:
             return derive(rows, slice="0L", borrowed="false")
         points = np.array(self.points)
-        margin_starts, margin_ends = self._moved(points, -before), self._moved(points, after)
-        bounds = np.unique([margin_starts, points, margin_ends])
+        edges = {
+            "earliest": self._moved(points, after),
+            "own": points,
+            "latest": self._moved(points, -before),
+        }
+        bounds = np.unique(list(edges.values()))
         bounds = bounds[(bounds >= 0) & (bounds < self.marks.num_rows)]
 
-        def slice_by(starts: np.ndarray) -> Column:
-            numbers = 1 + np.searchsorted(starts, [-1, *bounds], side="right")
-            number = F.get(array_literal(numbers.tolist(), "BIGINT"), "stretch")
-            return F.when(F.isnull("point"), 0).otherwise(number)
-
-        slices = {"own": points, "earliest": margin_ends, "latest": margin_starts}
-        located = self._locate(rows, bounds).withColumns(
-            {f"{name}_slice": slice_by(starts) for name, starts in slices.items()}
-        )
-        reached = f"if({self.lendable}, sequence(earliest_slice, latest_slice), array(own_slice))"
-        return derive(located, slice=f"explode({reached})").selectExpr(
-            *rows.columns, "slice", "slice != own_slice AS borrowed"
+        # The slices that rows go to: first for uncut series, then for each stretch between bounds.
+        slices = {
+            name: [0, *(1 + np.searchsorted(starts, [-1, *bounds], side="right"))]
+            for name, starts in edges.items()
+        }
+        slices_type = "STRUCT<earliest: BIGINT, own: BIGINT, latest: BIGINT>"
+        lookup = array_literal(pa.table(slices).to_pylist(), slices_type)
+        located = self._locate(rows, bounds).withColumn(
+            "slices", F.get(lookup, F.expr("stretch + int(point IS NOT NULL)"))
         )
+        lent = "sequence(slices.earliest, slices.latest)"
+        placed = derive(located, slice=f"explode(if({self.lendable}, {lent}, array(slices.own)))")
+        return placed.selectExpr(*rows.columns, "slice", "slice != slices.own AS borrowed")
 
     def _moved(self, points: np.ndarray, steps: int) -> np.ndarray:
         """Each point moved past `steps` lendable marks, or out of range if there are too few."""

@@ -43,6 +43,7 @@ def summarize_ranges(ranges: DataFrame, ticks: DataFrame, *range_id: str) -> Dat
         _wide_cells(ticks).unionByName(_narrow_cells(ticks, spans)),
         parent=f"CASE width {parents} ELSE 0 END",
     )
+    # A key has few cells, so Spark's skew join can split the pieces of a much-requested one.
     fits = F.expr("""
         piece.parent = cell.parent AND piece.width = cell.width AND piece.symbol = cell.symbol
         AND cell.start >= piece.first AND cell.start + cell.width <= piece.stop""")

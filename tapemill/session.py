@@ -10,6 +10,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Compressed input: the least that is worth a task, and the size from which Spark's splits will do.
 _MIN_TASK_BYTES = 2**19
 _SPLIT_BYTES = 2**24
 

@@ -34,8 +34,11 @@ class Settings:
     wire_schema: the Avro schema file of the topic's messages.
     spark_avro: encode and decode with the spark-avro package, which must then be loaded.
     strict: stop at an undecodable record instead of quarantining it.
+    tick_log: have the tick job also write a log that the tick monitors can follow.
     bar_order: whether live bars open and close by 'arrival' or by 'trade_time'.
     watermark_seconds: how long a live bar waits for late trades.
+    max_lead_seconds: leave out of live bars the trades dated further ahead of their arrival, which
+        would otherwise close every open bar.
     trigger_seconds: the least time between the starts of two micro-batches.
     state_partitions: parallelism of streaming state, fixed by the first checkpoint; by default
         the number of cores.
@@ -52,8 +55,10 @@ class Settings:
     wire_schema: str = ENVELOPE_SCHEMA_FILE
     spark_avro: bool = False
     strict: bool = False
+    tick_log: bool = False
     bar_order: str = "arrival"
     watermark_seconds: int = 60
+    max_lead_seconds: int | None = None
     trigger_seconds: int = 0
     state_partitions: int | None = None
     bar_partition_minutes: int = 1440

@@ -13,7 +13,7 @@ Nothing is deleted here; `Table.unused_folders` tells what may be cleared away.
 import json
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
@@ -77,7 +77,10 @@ def replacing(keys: Sequence[str]) -> Combine:
 
 
 class Table:
-    """A table with a declared schema. Columns that written rows lack are read as null."""
+    """A table with a declared schema. Columns that written rows lack are read as null.
+
+    Every change may name its `Batch`, and is skipped if the table holds that batch already.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout = UNPARTITIONED):
         self.spark = spark
@@ -284,6 +287,13 @@ class DatedTable(Table):
         super().__init__(spark, path, schema, Layout("date", partition, (*by_symbol, time)))
         self.time = time
 
+    @staticmethod
+    def date_of(partition: str) -> str:
+        return partition.partition("_")[0]
+
+    def on_dates(self, dates: Collection[str]) -> DataFrame:
+        return self.read(p for p in self.partitions() if self.date_of(p) in dates)
+
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from `start` to `end`, both included, read from the dates they touch only."""
         first, last, bounds = date.min, date.max, ["true"]
@@ -293,7 +303,7 @@ class DatedTable(Table):
         if end is not None:
             last = as_utc(end).date()
             bounds.append(f"{self.time} <= {instant(end)}")
-        touched = [p for p in self.partitions() if str(first) <= p.partition("_")[0] <= str(last)]
+        touched = [p for p in self.partitions() if str(first) <= self.date_of(p) <= str(last)]
         return self.read(touched).where(" AND ".join(bounds))
 
 

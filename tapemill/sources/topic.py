@@ -4,15 +4,14 @@ Both give records as (partition_id, record_offset, appended_at, payload) and tak
 (frame_id, received_at, payload).
 """
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tapemill.schemas import RECORD
 from tapemill.settings import KafkaSettings
-from tapemill.sources.folder import Folder
-from tapemill.sources.parquet import write_parquet
+from tapemill.sources.log import FolderLog
 from tapemill.sources.table import Batch
 
 _KAFKA_RECORD = (
@@ -23,39 +22,17 @@ _KAFKA_RECORD = (
 )
 
 
-class FolderTopic:
-    """A topic kept as files. Each batch becomes visible in one step, and only once."""
+class FolderTopic(FolderLog):
+    """A topic kept as files."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._folder.make("records")
-
-    def read(self) -> DataFrame:
-        return self._load(self._spark.read)
-
-    def stream(self) -> DataFrame:
-        """All records from the earliest on. Like lost offsets, expired files do not stop it."""
-        return self._load(self._spark.readStream.option("ignoreMissingFiles", True))
+        super().__init__(spark, path, RECORD)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Append unkeyed messages. The frame's id is the offset, so a replay changes nothing."""
         position = ["0L AS partition_id", "frame_id AS record_offset", "received_at AS appended_at"]
         self.append(messages.selectExpr(*position, "payload"), batch)
 
-    def append(self, records: DataFrame, batch: Batch) -> None:
-        """Append records that have their position already."""
-        target = f"records/{batch.writer}-{batch.number:012d}"
-        if self._folder.exists(target):
-            return
-        draft = f"drafts/{uuid.uuid4().hex}"
-        write_parquet(records, self._folder / draft)
-        if not self._folder.move(draft, target):
-            raise OSError(f"could not publish {self._folder / target}")
-
-    def _load(self, reader) -> DataFrame:
-        return reader.schema(RECORD).parquet(self._folder / "records", recursiveFileLookup=True)
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -77,7 +54,7 @@ class KafkaTopic:
         writer = messages.selectExpr("payload AS value").write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.kafka.servers).save(topic=self.kafka.topic)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         source = reader.format("kafka").option("kafka.bootstrap.servers", self.kafka.servers)
         records = source.load(
             subscribe=self.kafka.topic,

@@ -33,11 +33,12 @@ def start_hourly_rollup(warehouse: Warehouse, updates: DataFrame) -> list[Stream
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         with cached(latest_versions(arrived)) as revised:
-            if not (dates := list(minutes.partition_counts(revised))):
+            if not (partitions := list(minutes.partition_counts(revised))):
                 return
+            dates = sorted(set(map(minutes.date_of, partitions)))
             upserted = partial(replacing(BAR_KEY), changes=revised)
             touched = revised.select("symbol", *named(hour_start=hour_start))
-            current = derive(upserted(minutes.read(dates)), hour_start=hour_start)
+            current = derive(upserted(minutes.on_dates(dates)), hour_start=hour_start)
             rebuilt = _candles(current.join(touched, _HOUR_KEY, "left_semi"))
 
             def with_rebuilt(stored: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def start_hourly_rollup(warehouse: Warehouse, updates: DataFrame) -> list[Stream
 
             together(
                 warehouse.spark,
-                lambda: minutes.rewrite(dates, upserted, batch),
+                lambda: minutes.rewrite(partitions, upserted, batch),
                 lambda: hours.rewrite(dates, with_rebuilt, batch),
             )
 

@@ -6,11 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.functions.avro import SparkAvroWireFormat, WireFormat
-from tapemill.schemas import BAR, FRAME, RECORD, STORED_TICK, TICK_COLUMNS
+from tapemill.schemas import BAR, FRAME, RECORD, STORED_TICK, TICK, TICK_COLUMNS
 from tapemill.session import scratch_folder
 from tapemill.settings import Settings
 from tapemill.sources.database import Database
 from tapemill.sources.inputs import Inputs
+from tapemill.sources.log import FolderLog
 from tapemill.sources.table import UNPARTITIONED, DatedTable, Layout, Table
 from tapemill.sources.topic import FolderTopic, KafkaTopic
 
@@ -83,6 +84,13 @@ class Warehouse:
             return KafkaTopic(self.spark, self.settings.kafka)
         return FolderTopic(self.spark, self.path("topic"))
 
+    @cached_property
+    def tick_log(self) -> FolderLog | None:
+        """The live ticks as a stream for the monitors, if the settings ask for it."""
+        if not self.settings.tick_log:
+            return None
+        return FolderLog(self.spark, self.path("tick_log"), TICK)
+
     @cached_property
     def database(self) -> Database | None:
         """The relational database with its tables in place, if the settings name one."""

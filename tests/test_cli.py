@@ -11,6 +11,7 @@ from tapemill.panels import Panels
 from tapemill.plans import dashboard, parse_options
 from tapemill.settings import Settings
 from tapemill.sources.dump import read_dump
+from tapemill.streaming.prices import band_alerts_table
 from tapemill.warehouse import Warehouse
 from tests.support.compare import assert_rows
 
@@ -29,6 +30,7 @@ def settings_file(tmp_path, awkward):
         "inputs": awkward.path,
         "frame_lines": str(tmp_path / "landed"),
         "symbols": ["NEW"],
+        "tick_log": True,
     }
     (tmp_path / "settings.json").write_text(json.dumps(values))
     return str(tmp_path / "settings.json")
@@ -46,6 +48,7 @@ def test_landed_frames_reach_the_dashboard(spark, settings_file, tmp_path, awkwa
     for number, lines in enumerate(landings):
         (tmp_path / "landed" / f"{number}.txt").write_text("\n".join(lines))
         run("ingest", "--once")
+        run("band-alerts", "--once")
     run("dashboard", "--now", "2026-01-01T00:01")
     run("dump", "--output", str(tmp_path / "dump"))
     run("query", "ohlcv_1m", "--data", str(tmp_path / "warehouse"), "--output", f"{tmp_path}/out")
@@ -59,6 +62,8 @@ def test_landed_frames_reach_the_dashboard(spark, settings_file, tmp_path, awkwa
     [(last_seq,)] = awkward.rows("SELECT max(seq) FROM tick_data")
     appended = warehouse.ticks.read().where(f"seq > {last_seq}").select("seq", "price")
     assert_rows(appended, enumerate([79, 83, 81], start=last_seq + 1))
+    alerts = band_alerts_table(warehouse).read().select("previous_price", "price", "band")
+    assert_rows(alerts, [(79, 83, "red")])
     newest = "SELECT price FROM tick_data WHERE symbol = :symbol ORDER BY event_time DESC LIMIT 1"
     run("sql", newest, "--symbol", "NEW", "--output", f"{tmp_path}/newest")
     assert_rows(spark.read.parquet(f"{tmp_path}/newest"), [(81,)])

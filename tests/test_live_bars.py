@@ -54,7 +54,7 @@ def topic(spark):
     records = []
     for seq, symbol, price, time, volume in TAPE:
         trade = {"s": symbol, "p": price, "t": int(time.timestamp()) * 1000, "v": volume, "c": None}
-        records.append((0, seq, at(300), wire.encode({"type": "trade", "data": [trade]})))
+        records.append((0, seq, at(120), wire.encode({"type": "trade", "data": [trade]})))
     return Replay(spark.createDataFrame(records, RECORD), "record_offset div 10")
 
 
@@ -80,6 +80,14 @@ def test_dropped_trades_are_captured(warehouse, topic):
     assert_rows(late, [(40, at(180)), (41, at(180))])
 
 
+def test_trades_dated_too_far_ahead_can_be_kept_from_closing_bars(warehouse, topic):
+    warehouse = Warehouse(warehouse.spark, replace(warehouse.settings, max_lead_seconds=60))
+    with running(ingest.start_bar_upsert(warehouse, topic.stream())) as queries:
+        topic.play(queries)
+    revised = [(at(0), "AAA", 10, 99, 9, 99, 7), (at(120), "AAA", 98, 98, 98, 98, 1)]
+    assert_rows(warehouse.bars.read(), revised + OTHER_BARS[:2])
+
+
 @pytest.mark.parametrize("start", [ingest.start_tick_append, ingest.start_bar_upsert])
 def test_a_strict_job_stops_at_an_undecodable_record(warehouse, start):
     warehouse = Warehouse(warehouse.spark, replace(warehouse.settings, strict=True))

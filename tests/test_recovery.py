@@ -1,6 +1,7 @@
 """Every streaming job gives the same table when it is stopped halfway through a batch."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import pytest
 from pyspark.sql.streaming import StreamingQuery
@@ -138,7 +139,10 @@ def test_request_matching_whichever_stream_runs_ahead(warehouse, awkward, shuffl
     awkward.assert_result_of(matches, live.stream_request_next_tick)
 
 
-def test_hourly_rollup(warehouse, awkward):
+@pytest.mark.parametrize("minutes", [1440, 20])
+def test_hourly_rollup(warehouse, awkward, minutes):
+    settings = replace(warehouse.settings, bar_partition_minutes=minutes)
+    warehouse = Warehouse(warehouse.spark, settings)
     warehouse.bars.append(awkward.read("ohlcv_data"))
     replay = Replay(awkward.read("bar_updates"), "update_id div 1500")
     run_with_a_stop(warehouse, candles.start_hourly_rollup, replay)
