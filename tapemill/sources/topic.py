@@ -40,6 +40,7 @@ class KafkaTopic:
 
     spark: SparkSession
     kafka: KafkaSettings
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -51,11 +52,11 @@ class KafkaTopic:
         return self._load(reader)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
-        writer = messages.selectExpr("payload AS value").write.format("kafka")
+        writer = messages.selectExpr("payload AS value").write.format(self.connector).mode("append")
         writer.option("kafka.bootstrap.servers", self.kafka.servers).save(topic=self.kafka.topic)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        source = reader.format("kafka").option("kafka.bootstrap.servers", self.kafka.servers)
+        source = reader.format(self.connector).option("kafka.bootstrap.servers", self.kafka.servers)
         records = source.load(
             subscribe=self.kafka.topic,
             startingOffsets="earliest",
