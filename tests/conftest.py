@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -45,15 +46,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def stored(spark: SparkSession) -> Datasets:
-    return Datasets(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+def stored(spark: SparkSession) -> Iterator[Datasets]:
+    with closing(Datasets(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))) as datasets:
+        yield datasets
 
 
 @pytest.fixture(scope="session")
-def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Datasets:
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Datasets]:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_datasets(folder)
-    return Datasets(spark, str(folder))
+    with closing(Datasets(spark, str(folder))) as datasets:
+        yield datasets
 
 
 @pytest.fixture(params=["stored", "awkward"])

@@ -43,6 +43,10 @@ class Datasets:
     def assert_result_of(self, actual: DataFrame, plan: Plan, **tolerance: float) -> None:
         self.assert_gives(actual, plain_sql(plan), **tolerance)
 
+    def close(self) -> None:
+        if "_database" in vars(self):
+            vars(self).pop("_database").close()
+
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:
         """The datasets and, as `topic_trades` and `frame_trades`, the trades in their messages."""
