@@ -9,23 +9,33 @@ from pyspark.sql import DataFrame
 from tapemill.functions import named
 from tapemill.session import materialize
 
-_EDGE = "node STRING, neighbor STRING"
+# A task contracts about this many edges at a time, which bounds its memory.
+EDGES_AT_ONCE = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Label every node of the (node, neighbor) edges with some member of its `component`.
 
-    In each pass, tasks first turn what is connected within a batch of edges into stars. Every node
-    then merges into the one of least hash among itself and its neighbours. A fresh hash per pass
-    shrinks even a long chain by a constant factor, so the number of passes is logarithmic.
+    In each pass, tasks first turn what is connected within their share of the edges into stars.
+    Every node then merges into the one of least hash among itself and its neighbours. A fresh hash
+    per pass shrinks even a long chain by a constant factor, so the number of passes is logarithmic.
+    The edges are read twice, so they should be stored or materialized.
     """
-    merges = []
-    while not merges or not edges.isEmpty():
+    edges, merges = edges.select("node", "neighbor"), []
+    kind = edges.schema["node"].dataType.simpleString()
+    while (count := edges.count()) or not merges:
         ranks = named(
             node_rank=f"xxhash64(node, {len(merges)})",
             neighbor_rank=f"xxhash64(neighbor, {len(merges)})",
         )
-        stars = edges.select("node", "neighbor", *ranks).mapInArrow(_stars, _EDGE)
+        stars = (
+            edges.select("*", *ranks)
+            .coalesce(count // edges_at_once + 1)
+            .mapInArrow(
+                lambda batches: map(_stars, _gathered(batches, edges_at_once)),
+                f"node {kind}, neighbor {kind}",
+            )
+        )
         merged = materialize(
             stars.select("*", *ranks)
             .groupBy("node")
@@ -47,17 +57,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each position's least connected position, once `left` is linked with `right` pair by pair."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Link each node of a batch with the node of least rank that the batch connects it to."""
-    for edges in batches:
-        ends = pa.concat_arrays([edges["node"], edges["neighbor"]]).dictionary_encode()
-        ranks = np.empty(len(ends.dictionary), np.int64)
-        ranks[ends.indices] = np.concatenate([edges["node_rank"], edges["neighbor_rank"]])
-        nodes = ends.dictionary.take(by_rank := np.argsort(ranks))
-        links = np.argsort(by_rank)[ends.indices].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[links[0]] != root[links[1]]).any():
-            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "neighbor": nodes.take(root)})
+    ends = pa.concat_arrays([edges["node"], edges["neighbor"]]).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices] = np.concatenate([edges["node_rank"], edges["neighbor_rank"]])
+    nodes = ends.dictionary.take(by_rank := np.argsort(ranks))
+    root = unite(np.arange(len(nodes)), *np.argsort(by_rank)[ends.indices].reshape(2, -1))
+    return pa.record_batch({"node": nodes, "neighbor": nodes.take(root)})

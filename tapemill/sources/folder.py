@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def location(self) -> str:
+        """The path with its scheme and every parent."""
+        return self._files.makeQualified(self._at("")).toString()
+
     @property
     def is_mounted(self) -> bool:
         """Whether the folder is reached through the operating system, as a `file:` path."""

@@ -46,8 +46,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def stored(spark: SparkSession) -> Iterator[Datasets]:
-    with closing(Datasets(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))) as datasets:
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def stored(spark: SparkSession, test_data: Path) -> Iterator[Datasets]:
+    with closing(Datasets(spark, str(test_data / "sf0.01"))) as datasets:
         yield datasets
 
 
