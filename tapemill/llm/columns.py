@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapemill.llm.arrays import bounded
-
-WHITESPACE = r"\x20\x09-\x0D"
+from tapemill.llm.arrays import bounded, raw_bytes
 
 
 def text_of(column: str = "text") -> Column:
@@ -19,7 +18,22 @@ def text_of(column: str = "text") -> Column:
 
 def word_count(column: str = "text") -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.regexp_count(text_of(column), F.lit(f"[^{WHITESPACE}]+")).cast("long")
+
+    @F.arrow_udf("long")
+    def count_words(texts: pa.Array) -> pa.Array:
+        counts = [_word_counts(own["text"]) for own in bounded([pa.record_batch({"text": texts})])]
+        return pa.chunked_array(counts, pa.int64()).combine_chunks()
+
+    return count_words(text_of(column))
+
+
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    data, offsets = raw_bytes(texts)
+    data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    follows_gap = np.append(True, is_space)
+    follows_gap[offsets] = True
+    return np.diff(np.searchsorted(np.flatnonzero(follows_gap[:-1] & ~is_space), offsets))
 
 
 class Cargo:

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapemill.llm.balance import join_groups, shuffle_tasks
-from tapemill.llm.columns import WHITESPACE, Cargo
+from tapemill.llm.columns import Cargo
 from tapemill.session import materialize
 from tapemill.sources.folder import Folder
 
 _BUCKETS_FILE = "_buckets"
 
-# Every run of white space but a single blank, which needs no rewriting.
-_UNTIDY_SPACE = rf"[{WHITESPACE}](?:[{WHITESPACE}]+|(?<!\x20))"
+# Every run of ASCII white space but a single blank, which needs no rewriting.
+_SPACE = r"[\x20\x09-\x0D]"
+_UNTIDY_SPACE = rf"{_SPACE}(?:{_SPACE}+|(?<!\x20))"
 
 
 def text_digest(column: str = "text") -> Column:
