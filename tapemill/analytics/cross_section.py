@@ -84,7 +84,11 @@ def return_correlations(bars: DataFrame, min_minutes: int = 20) -> DataFrame:
         centred = f"sum_{side * 2} - sum_{side} * sum_{side} / shared_minutes"
         return f"if({centred} > {double(_CONSTANT)} * sum_{side * 2}, sqrt({centred}), NULL)"
 
-    sums = venue_comoments(_venue_returns(bars))
+    # Raw sums of returns that vary little around their mean would cancel.
+    returns = _venue_returns(bars)
+    means = materialize(returns.groupBy("symbol").agg(*named(mean="avg(bar_return)")))
+    centred = derive(attach(returns, means, ["symbol"]), bar_return="bar_return - mean")
+    sums = venue_comoments(centred.drop("mean"))
     pairs = sums.where(f"symbol_a != symbol_b AND shared_minutes >= {int(min_minutes)}")
     ratio = f"(sum_ab - sum_a * sum_b / shared_minutes) / {spread('a')} / {spread('b')}"
     return derive(pairs, ratio=ratio).selectExpr(

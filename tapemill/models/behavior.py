@@ -63,5 +63,5 @@ def _fit(points: DataFrame, kinds: int, seed: int) -> KMeansModel:
         model = trainer.setPredictionCol("cluster_id").fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == kinds or model.summary.trainingCost == 0:
-            break
-    return model
+            return model
+    raise ArithmeticError(f"k-means left a cluster empty under all {len(_SEEDINGS)} seedings")

@@ -1,11 +1,10 @@
 """Calm and turbulent regimes: a two-state hidden Markov model for each symbol.
 
-Each state draws returns around zero with its own variance. A symbol's trading days are independent
-sequences under one set of parameters, so each step of Baum-Welch runs the forward-backward pass on
-all days in parallel and sums their expected counts per symbol.
+Each state draws returns around zero with its own variance. A symbol's whole history is one chain,
+and Baum-Welch runs on it until the labels settle. However busy a symbol is, it has one bar a
+minute, so its history is bounded by the calendar and a task can fit a few symbols side by side.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapemill.functions import derive, named
-from tapemill.functions.market import positive
-from tapemill.functions.times import MINUTE, micros, micros_between, utc_date
-from tapemill.operators.joins import attach
-from tapemill.operators.series import bar_series, running_sum
+from tapemill.functions.market import if_positive, positive
+from tapemill.functions.times import MINUTE, micros
+from tapemill.operators.cuts import MIN_TASK_ROWS
 from tapemill.session import materialize
 
 MODEL = (
@@ -24,18 +22,23 @@ MODEL = (
     "calm_persistence DOUBLE, turbulent_persistence DOUBLE"
 )
 
+# A fit has converged when no bar's probability moves by more than this in a step.
+TOLERANCE = 1e-4
+MAX_STEPS = 20_000
+
+# Ten years of minutes. A longer history is refused, since it might not fit into a task.
+MAX_BARS = 5_300_000
+
 # Returns are measured in units of their symbol's typical move. They are clipped, so that one bad
 # print cannot claim a state, and variances have a floor, so that flat bars cannot either.
 _CLIP = 8.0
 _VARIANCE_FLOOR = 0.02
 
-# The starting point, whose transitions also act as a prior of this many bars in each state.
-_START = {"calm": "variance / 2", "turbulent": "2 * variance", "onset": "0.02D", "relief": "0.02D"}
+# The chance of a switch at the start, which also acts as a prior of this many bars in each state.
+_START_SWITCH = 0.02
 _PRIOR_BARS = 100
 
-_SEQUENCE_BARS = 1440
-_SEQUENCES_AT_ONCE = 1024
-_COUNTS = ("calm_bars", "turbulent_bars", "calm_squares", "turbulent_squares", "onsets", "reliefs")
+_PARAMETERS = [column.split()[0] for column in MODEL.split(", ")[1:]]
 
 
 class Regimes(NamedTuple):
@@ -43,138 +46,117 @@ class Regimes(NamedTuple):
     models: DataFrame
 
 
-def learn_regimes(bars: DataFrame, iterations: int = 6) -> Regimes:
-    """Label each bar that has a positive close, and report each symbol's fitted model."""
-    sequences = _sequences(bars)
-    overall = sequences.groupBy("symbol", "unit").agg(
-        *named(variance=f"greatest(sum(square_sum) / sum(size(squares)), {_VARIANCE_FLOOR}D)")
-    )
-    parameters = materialize(overall.select("symbol", "unit", *named(**_START)))
-    for _ in range(iterations):
-        parameters = materialize(_improve(sequences, parameters))
+def learn_regimes(
+    bars: DataFrame, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS
+) -> Regimes:
+    """Label each bar that has a positive close, and report each symbol's fitted model.
 
-    schema = "symbol STRING, times ARRAY<BIGINT>, chances ARRAY<DOUBLE>"
-    days = attach(sequences.drop("unit"), parameters, ["symbol"]).mapInArrow(_label, schema)
-    labelled = days.selectExpr("symbol", "inline(arrays_zip(times, chances))").selectExpr(
-        "symbol",
-        "timestamp_micros(times) AS timestamp",
-        "if(chances > 0.5, 'turbulent', 'calm') AS regime",
-        "chances AS turbulent_probability",
+    A fit that has not converged after `max_steps` is an error.
+    """
+    priced = bars.where(positive("close")).select(
+        "symbol", "close", *named(time="unix_micros(timestamp)", open=if_positive("open", "close"))
     )
-    models = parameters.select(
+    total, longest = priced.groupBy("symbol").count().selectExpr("sum(count)", "max(count)").first()
+    if total and longest > MAX_BARS:
+        raise ValueError(f"a symbol has {longest} bars; fit at most {MAX_BARS} at a time")
+    tiled = derive(priced, tile=f"pmod(xxhash64(symbol), {(total or 0) // MIN_TASK_ROWS + 1})")
+    tiles, schema = tiled.groupBy("tile"), f"{MODEL}, time BIGINT, chance DOUBLE"
+    fitted = materialize(tiles.applyInArrow(lambda t: _fit_tile(t, tolerance, max_steps), schema))
+    labelled = fitted.selectExpr(
         "symbol",
-        *named(calm_volatility="unit * sqrt(calm)", turbulent_volatility="unit * sqrt(turbulent)"),
-        *named(calm_persistence="1 - onset", turbulent_persistence="1 - relief"),
+        "timestamp_micros(time) AS timestamp",
+        "if(chance > 0.5, 'turbulent', 'calm') AS regime",
+        "chance AS turbulent_probability",
     )
-    return Regimes(labelled, models)
+    return Regimes(labelled, fitted.select("symbol", *_PARAMETERS).distinct())
+
+
+def _fit_tile(tile: pa.Table, tolerance: float, max_steps: int) -> pa.Table:
+    tile = tile.sort_by([("symbol", "ascending"), ("time", "ascending")])
+    symbol = tile["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
+    units, squares = _scaled_moves(tile, symbol)
+    overall = np.maximum(np.bincount(symbol, squares) / np.bincount(symbol), _VARIANCE_FLOOR)
+    variances = np.stack([overall / 2, 2 * overall])
+    switches = np.full_like(variances, _START_SWITCH)
+
+    chance, going = np.full(len(tile), np.inf), np.arange(len(tile))
+    for _ in range(max_steps):
+        fitted, own = np.unique(symbol[going], return_inverse=True)
+        states, switched = _smoothed(squares[going], own, variances[:, fitted], switches[:, fitted])
+        variances[:, fitted], switches[:, fitted] = _improved(squares[going], own, states, switched)
+        unsettled = np.bincount(own, np.abs(states[1] - chance[going]) > tolerance) > 0
+        chance[going] = states[1]
+        if not len(going := going[unsettled[own]]):
+            parameters = np.concatenate([units * np.sqrt(variances), 1 - switches])[:, symbol]
+            columns = [tile["symbol"], *parameters, tile["time"], chance.clip(0, 1)]
+            return pa.table(columns, ["symbol", *_PARAMETERS, "time", "chance"])
+    raise ArithmeticError(f"the regimes did not converge in {max_steps} steps")
+
+
+def _scaled_moves(tile: pa.Table, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's typical move in a minute, and each bar's squared move in those units."""
+    is_first = np.diff(symbol, prepend=-1) != 0
+    closes, opens = (np.log(tile[name].to_numpy()) for name in ("close", "open"))
+    minutes = np.where(is_first, 1, np.diff(tile["time"].to_numpy(), prepend=0) / micros(MINUTE))
+    starts = np.where(is_first, opens, np.roll(closes, 1))
+    moves = np.abs(closes - starts) / np.sqrt(np.maximum(minutes, 1))
 
-
-def _sequences(bars: DataFrame) -> DataFrame:
-    """One row per symbol and day, of 1,440 bars at most, with times and scaled squared returns."""
-    dated = derive(bars, date=utc_date("timestamp"))
-    steps = bar_series(dated, positive("close"), ["symbol", "date"]).previous(
-        previous_close="close", previous_time="timestamp"
-    )
-    start = f"coalesce(previous_close, if({positive('open')}, open, close))"
-    minutes = f"greatest({micros_between('previous_time', 'timestamp')} / {micros(MINUTE)}, 1)"
-    moves = derive(
-        steps.running(place=running_sum("1L")).rows,
-        move=f"abs(ln(close) - ln({start})) / sqrt({minutes})",
-    )
-    packed = materialize(
-        moves.groupBy("symbol", "date", *named(part=f"(place - 1) div {_SEQUENCE_BARS}")).agg(
-            *named(bars="sort_array(collect_list(struct(unix_micros(timestamp) AS time, move)))"),
-            *named(log_sum="sum(ln(move))", moved="count_if(move > 0)"),
-        )
-    )
     # The typical move is the geometric mean of the non-zero ones, which outliers hardly shift.
-    typical = "coalesce(exp(try_divide(sum(log_sum), sum(moved))), 0)"
-    units = materialize(packed.groupBy("symbol").agg(*named(unit=typical)))
-    scaled = f"transform(bars.move, move -> if(move = 0, 0, pow(least(move / unit, {_CLIP}), 2)))"
-    sequences = attach(packed, units, ["symbol"]).select(
-        "symbol", "unit", *named(times="bars.time", squares=scaled)
-    )
-    return materialize(derive(sequences, square_sum="aggregate(squares, 0D, (sum, x) -> sum + x)"))
-
-
-def _improve(sequences: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One step of expectation-maximisation. The turbulent variance stays twice the calm or more."""
-    schema = ", ".join(["symbol STRING", *(f"{name} DOUBLE" for name in ("unit", *_COUNTS))])
-    days = attach(sequences.select("symbol", "squares"), parameters, ["symbol"])
-
-    def variance(state: str) -> str:
-        return f"greatest(try_divide(sum({state}_squares), sum({state}_bars)), {_VARIANCE_FLOOR}D)"
-
-    def rate(switch: str, state: str) -> str:
-        prior = f"{_PRIOR_BARS} * {_START[switch]}"
-        return f"(sum({switch}s) + {prior}) / (sum({state}_bars) + {_PRIOR_BARS})"
-
-    return (
-        days.mapInArrow(_expected_counts, schema)
-        .groupBy("symbol", "unit")
-        .agg(
-            *named(
-                calm=variance("calm"),
-                turbulent=f"greatest({variance('turbulent')}, 2 * {variance('calm')})",
-                onset=rate("onset", "calm"),
-                relief=rate("relief", "turbulent"),
-            )
-        )
-    )
-
-
-def _expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for days in _in_portions(batches):
-        squares, present, turbulent, onsets = _forward_backward(days)
-        calm = present - turbulent
-        # Every visit to the turbulent state that is not under way at either end is left again.
-        final = turbulent[present.sum(axis=0) - 1, np.arange(days.num_rows)]
-        reliefs = np.maximum(onsets + turbulent[0] - final, 0)
-        sums = [part.sum(axis=0) for part in (calm, turbulent, calm * squares, turbulent * squares)]
-        counts = dict(zip(_COUNTS, [*sums, onsets, reliefs]))
-        yield pa.record_batch({"symbol": days["symbol"], "unit": days["unit"]} | counts)
-
+    moved = np.bincount(symbol, moves > 0)
+    logs = np.bincount(symbol, np.log(np.where(moves > 0, moves, 1)))
+    units = np.exp(logs / np.maximum(moved, 1))
+    return units * (moved > 0), np.minimum(moves / units[symbol], _CLIP) ** 2
 
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for days in _in_portions(batches):
-        _, present, turbulent, _ = _forward_backward(days)
-        offsets = np.concatenate([[0], present.sum(axis=0).cumsum()]).astype(np.int32)
-        chances = pa.ListArray.from_arrays(offsets, turbulent.T[present.T])
-        yield days.select(["symbol", "times"]).append_column("chances", chances)
 
+def _smoothed(
+    squares: np.ndarray, symbol: np.ndarray, variances: np.ndarray, switches: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each state and bar, the chance of being in it, and of having just left it.
 
-def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _SEQUENCES_AT_ONCE):
-            yield batch.slice(start, _SEQUENCES_AT_ONCE)
-
-
-def _forward_backward(days: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Smooth many days at once, as the columns of bar-by-day matrices.
-
-    Returns the squared returns, which cells hold a bar, the probability that each bar is turbulent,
-    and each day's expected number of switches from calm to turbulent.
+    The symbols form one chain that forgets its state at each symbol's first bar.
     """
-    calm, turbulent, onset, relief = (days[name].to_numpy() for name in _START)
-    lengths = days["squares"].value_lengths().to_numpy()
-    present = np.arange(lengths.max())[:, None] < lengths
-    squares = np.zeros(present.shape)
-    squares.T[present.T] = days["squares"].flatten().to_numpy()
-    # How much likelier each return is when turbulent. Cells past a day's end favour neither state.
+    (calm, turbulent), (onset, relief) = variances[:, symbol], switches[:, symbol]
+    is_first = np.diff(symbol, prepend=-1) != 0
+    onset, relief = (np.where(is_first, rate / (onset + relief), rate) for rate in (onset, relief))
     evidence = (squares * (1 / calm - 1 / turbulent) + np.log(calm / turbulent)) / 2
-    likelihood = np.exp(np.minimum(evidence, 30) * present)
-
-    predicted, chance = np.empty((2, *present.shape))
-    expected = onset / (onset + relief)
-    for bar, ratio in enumerate(likelihood):
-        predicted[bar] = expected
-        chance[bar] = expected * ratio / (expected * ratio + 1 - expected)
-        expected = onset + chance[bar] * (1 - onset - relief)
-
-    onsets = np.zeros(days.num_rows)
-    for bar in reversed(range(1, len(present))):
-        surprise = chance[bar] / predicted[bar]
-        calm_surprise = (1 - chance[bar]) / (1 - predicted[bar])
-        onsets += present[bar] * (1 - chance[bar - 1]) * onset * surprise
-        chance[bar - 1] *= (1 - relief) * surprise + relief * calm_surprise
-    return squares, present, np.clip(chance, 0, 1) * present, onsets
+    ratio = np.exp(np.minimum(evidence, 30))
+    steps = np.array([[1 - onset, onset * ratio], [relief, (1 - relief) * ratio]])
+
+    before, after = np.ones((2, 2, len(squares)))
+    before[:, 1:] = _running_products(steps[..., :-1]).sum(axis=0)
+    after[:, :-1] = _running_products(steps.swapaxes(0, 1)[..., :0:-1]).sum(axis=0)[:, ::-1]
+    joint = before[:, None] * steps * after
+    joint /= joint.sum(axis=(0, 1))
+    return joint.sum(axis=0), np.stack([joint[0, 1], joint[1, 0]]) * ~is_first
+
+
+def _improved(
+    squares: np.ndarray, symbol: np.ndarray, states: np.ndarray, switched: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest variances, the turbulent at least twice the calm, and the switch rates."""
+    bars, sums, exits = (
+        np.stack([np.bincount(symbol, of_state) for of_state in weights])
+        for weights in (states, states * squares, switched)
+    )
+    calm, turbulent = sums / np.maximum(bars, np.finfo(float).tiny)
+    tied = (sums[0] + sums[1] / 2) / bars.sum(axis=0)
+    calm = np.maximum(np.where(turbulent < 2 * calm, tied, calm), _VARIANCE_FLOOR)
+    rates = (exits + _PRIOR_BARS * _START_SWITCH) / (bars + _PRIOR_BARS)
+    return np.stack([calm, np.maximum(turbulent, 2 * calm)]), rates
+
+
+def _running_products(matrices: np.ndarray) -> np.ndarray:
+    """The product, up to a factor, of all 2 by 2 matrices up to each place on the last axis."""
+    count = matrices.shape[-1]
+    if count < 2:
+        return matrices
+    pairs = _running_products(_product(matrices[..., :-1:2], matrices[..., 1::2]))
+    products = matrices.copy()
+    products[..., 1::2] = pairs
+    products[..., 2::2] = _product(pairs[..., : (count - 1) // 2], matrices[..., 2::2])
+    return products
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    product = left[:, :1] * right[0] + left[:, 1:] * right[1]
+    return product / product.sum(axis=(0, 1))

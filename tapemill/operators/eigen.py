@@ -77,5 +77,5 @@ def _power_iteration(entries: DataFrame) -> DataFrame:
         )
         vector = derive(attach(product, venues, ["venue"]), symbol="target", loading="new / length")
         if venues.where(f"1 - alignment > {_RESIDUAL**2}").isEmpty():
-            break
-    return vector.select("venue", "symbol", "loading", "eigenvalue", "symbols")
+            return vector.select("venue", "symbol", "loading", "eigenvalue", "symbols")
+    raise ArithmeticError(f"power iteration did not converge in {_MAX_STEPS} steps")

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from tapemill.analytics.cross_section import return_correlations
 from tapemill.functions.times import MINUTE, SECOND
 from tapemill.models import anomalies, behavior, direction, regimes
 from tapemill.plans import market, modelling
@@ -169,6 +170,25 @@ def test_regimes_recover_hidden_states(spark):
         assert min(model.calm_persistence, model.turbulent_persistence) > 0.97
 
 
+def test_regimes_that_do_not_converge_are_an_error(awkward):
+    with pytest.raises(Exception, match="did not converge in 2 steps"):
+        regimes.learn_regimes(awkward.read("ohlcv_data"), max_steps=2)
+
+
+def test_returns_that_hardly_vary_are_correlated_exactly(spark):
+    noise = np.random.default_rng(1).normal(size=(2, 60))
+    closes = np.exp(0.01 + 1e-9 * np.stack([noise[0], noise[0] + noise[1]]))
+    rows = [
+        (START + n * MINUTE, symbol, 1.0, 2.0, 1.0, close, 1.0)
+        for symbol, own in zip(("V:A", "V:B"), closes.tolist())
+        for n, close in enumerate(own)
+    ]
+    bars = spark.createDataFrame(rows, BAR)
+    returns = np.array(bars.selectExpr("ln(close / open)").collect()).reshape(2, -1)
+    [pair] = return_correlations(bars).collect()
+    assert pair.correlation == pytest.approx(np.corrcoef(returns)[0, 1], abs=1e-9)
+
+
 def test_every_traded_minute_gets_a_score(data):
     minutes = data.run(modelling.trading_anomaly_scores)
     scored = minutes.where("score >= 0 AND score < double('inf')")
