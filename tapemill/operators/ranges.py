@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapemill.functions import derive, named
 from tapemill.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND, micros, round_down
 from tapemill.operators.bars import bar_prices
+from tapemill.operators.cuts import MAX_TASK_ROWS, SLICES_PER_TASK, rows_per_task
 from tapemill.operators.joins import attach
 from tapemill.operators.slots import Slots
 from tapemill.session import materialize
@@ -39,15 +40,27 @@ def summarize_ranges(ranges: DataFrame, ticks: DataFrame, *range_id: str) -> Dat
     parents = " ".join(
         f"WHEN {width} THEN {round_down('start', span)}" for width, span in pairwise(_CELL_WIDTHS)
     )
+    # All ranges of a symbol meet in its few day and hour cells, so those are copied to as many
+    # salts as its share of the ranges calls for.
+    share = rows_per_task(ranges.sparkSession, ranges.count(), MAX_TASK_ROWS) // SLICES_PER_TASK + 1
+    asked = materialize(spans.groupBy("symbol").agg(*named(salts=f"ceil(count(*) / {share})")))
+    salts = f"if(width >= {micros(HOUR)}, coalesce(salts, 1), 1)"
     cells = derive(
-        _wide_cells(ticks).unionByName(_narrow_cells(ticks, spans)),
+        _wide_cells(attach(ticks, asked, ["symbol"])).unionByName(
+            _narrow_cells(ticks, spans), allowMissingColumns=True
+        ),
         parent=f"CASE width {parents} ELSE 0 END",
+        salt=f"explode(sequence(0, {salts} - 1))",
+    )
+    pieces = derive(
+        _pieces(attach(spans, asked, ["symbol"], "left")),
+        salt=f"pmod(xxhash64({', '.join(range_id)}), {salts})",
     )
-    # A key has few cells, so Spark's skew join can split the pieces of a much-requested one.
     fits = F.expr("""
         piece.parent = cell.parent AND piece.width = cell.width AND piece.symbol = cell.symbol
+        AND piece.salt = cell.salt
         AND cell.start >= piece.first AND cell.start + cell.width <= piece.stop""")
-    tiles = _pieces(spans).alias("piece").join(cells.alias("cell"), fits, "left")
+    tiles = pieces.alias("piece").join(cells.alias("cell"), fits, "left")
     return tiles.groupBy(*range_id).agg(
         *named(tick_count="coalesce(sum(tick_count), 0)"),
         *named(**bar_prices("start"), volume="sum(volume)", last_time="max(last_time)"),
@@ -57,15 +70,15 @@ def summarize_ranges(ranges: DataFrame, ticks: DataFrame, *range_id: str) -> Dat
 def _wide_cells(ticks: DataFrame) -> DataFrame:
     """Summaries of all minutes, hours and days."""
     widths = ", ".join(f"{micros(width)}L" for width in (MINUTE, HOUR, DAY))
-    minutes = Slots(MINUTE)
+    minutes, start = Slots(MINUTE), round_down("unix_micros(timestamp)", "width")
     bars = (
         minutes.assign(ticks)
-        .groupBy("symbol", "timestamp")
+        .groupBy("symbol", "salts", "timestamp")
         .agg(*named(**minutes.prices(), **_TOTALS))
     )
     return (
         derive(bars, width=f"explode(array({widths}))")
-        .groupBy("symbol", "width", *named(start=round_down("unix_micros(timestamp)", "width")))
+        .groupBy("symbol", "salts", "width", *named(start=start))
         .agg(
             *named(**bar_prices("timestamp"), volume="sum(volume)"),
             *named(tick_count="sum(tick_count)", last_time="max(last_time)"),

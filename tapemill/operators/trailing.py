@@ -13,41 +13,58 @@ from pyspark.sql import DataFrame
 from tapemill.functions import derive, named
 from tapemill.functions.times import micros, shift, slot_number
 from tapemill.operators.cuts import MIN_TASK_ROWS, rows_per_task
+from tapemill.operators.joins import attach
 from tapemill.operators.recurrence import TASK_ROWS
+from tapemill.session import materialize
 
 # A block also gets the last window of the block before it, so longer blocks copy fewer rows.
 _WINDOWS_PER_BLOCK = 10
 
+_BLOCK = ["symbol", "block"]
+
 
 def trailing_ranges(ticks: DataFrame, lookback: timedelta) -> DataFrame:
     """Each trade once, with `window_ticks` and `volatility` over (time - lookback, time].
 
-    If some block has too many ticks for one task, the windows are computed over one summary per
-    instant instead, of which a block holds a bounded number, and joined back.
+    A block that has too many ticks for one task is reduced to one summary per instant, of which it
+    holds a bounded number, and their windows are joined back. Other blocks need no join.
     """
+    width = _WINDOWS_PER_BLOCK * lookback
     ticks = ticks.select("seq", "symbol", "event_time", "price")
-    block = slot_number("event_time", _WINDOWS_PER_BLOCK * lookback)
-    sizes = ticks.groupBy("symbol", *named(block=block)).count()
+    ticks = derive(ticks, block=slot_number("event_time", width))
+    sizes = materialize(ticks.groupBy(_BLOCK).count())
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    tiles = total // MIN_TASK_ROWS + 1
-    if largest <= rows_per_task(ticks.sparkSession, total, TASK_ROWS):
-        single = derive(ticks, tick_count="1L", low="price", high="price").drop("price")
-        return _windows(single, lookback, tiles)
-    trades = ticks.distinct()
-    instants = trades.groupBy("symbol", "event_time").agg(
+    tiles, limit = total // MIN_TASK_ROWS + 1, rows_per_task(ticks.sparkSession, total, TASK_ROWS)
+    single = derive(ticks, tick_count="1L", low="price", high="price").drop("price")
+    if largest <= limit:
+        return _windows(_placed(single, lookback), lookback, tiles)
+
+    crowded = materialize(sizes.where(f"count > {limit}"))
+    trades = materialize(attach(ticks, crowded, _BLOCK, "left_semi").distinct())
+    instants = trades.groupBy(*_BLOCK, "event_time").agg(
         *named(seq="min(seq)", tick_count="count(*)", low="min(price)", high="max(price)")
     )
-    windows = _windows(instants, lookback, tiles)
-    return trades.join(windows.drop("seq"), ["event_time", "symbol"]).select(windows.columns)
+    placed = _placed(attach(single, crowded, _BLOCK, "left_anti").unionByName(instants), lookback)
+    of_ticks, of_instants = (
+        _windows(attach(placed, crowded, _BLOCK, how), lookback, tiles)
+        for how in ("left_anti", "left_semi")
+    )
+    joined_back = attach(trades, materialize(of_instants.drop("seq")), ["event_time", "symbol"])
+    return of_ticks.unionByName(joined_back.select(of_ticks.columns))
+
+
+def _placed(rows: DataFrame, lookback: timedelta) -> DataFrame:
+    """Each row in its own block and, `borrowed`, in the next if windows there reach back to it."""
+    last = slot_number(shift("event_time", lookback), _WINDOWS_PER_BLOCK * lookback)
+    blocks = f"posexplode(sequence(block, {last})) AS (borrowed, block)"
+    return rows.selectExpr(*rows.drop("block").columns, blocks)
 
 
-def _windows(rows: DataFrame, lookback: timedelta, tiles: int) -> DataFrame:
-    width, reach = _WINDOWS_PER_BLOCK * lookback, micros(lookback)
-    own, last = slot_number("event_time", width), slot_number(shift("event_time", lookback), width)
-    placed = rows.selectExpr("*", f"posexplode(sequence({own}, {last})) AS (borrowed, block)")
+def _windows(placed: DataFrame, lookback: timedelta, tiles: int) -> DataFrame:
     schema = (
         "seq BIGINT, symbol STRING, event_time TIMESTAMP, window_ticks BIGINT, volatility DOUBLE"
     )
+    reach = micros(lookback)
     tiled = derive(placed, tile=f"pmod(xxhash64(symbol, block), {tiles})").groupBy("tile")
     return tiled.applyInArrow(lambda tile: _sweep(tile, reach), schema)
 

@@ -125,7 +125,7 @@ def test_trailing_ranges_of_ticks_equal_those_of_instants(spark, awkward):
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(f"c{n}", f"c{n + 1}") for n in range(60)] + [("s", f"s{n}") for n in range(40)]
     edges = spark.createDataFrame(links, ["node", "neighbor"]).repartition(3)
-    labels = connected_components(edges).collect()
+    labels = connected_components(edges, edges_at_once=20).collect()
     assert len(labels) == 61 + 41
     assert all(node[0] == component[0] for node, component in labels)
     assert len({component for _, component in labels}) == 2
