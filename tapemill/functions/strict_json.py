@@ -5,6 +5,7 @@ missing key for a null one; `parse_json` accepts trailing text and refuses repea
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable
 from typing import Any
@@ -27,6 +28,9 @@ _JSON_TYPES = {
     dict: "object",
 }
 
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.?)*+"?|[^"\[\]{}]++|.', re.DOTALL)
+_ENVELOPE_DEPTH = 4
+
 
 def verdict(text: Column) -> Column:
     """A frame's outcome, its trade counts and, if it is accepted, its envelope."""
@@ -55,11 +59,35 @@ def _for_each_text(text: Column, inspect: Callable[[Any], Any], result: str) ->
 
 def _parse(text: str) -> Any:
     try:
-        return json.loads(text, parse_int=_integer, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        try:
+            return _loads(text)
+        except RecursionError:
+            return _loads(_shallow(text))
+    except ValueError:
         return None
 
 
+def _loads(text: str) -> Any:
+    return json.loads(text, parse_int=_integer, parse_constant=_refuse)
+
+
+def _shallow(text: str) -> str:
+    """Check and then empty, innermost first, the containers deeper than a trade's codes."""
+    levels = [[]]
+    for token in _TOKEN.findall(text):
+        if token in "[{":
+            levels.append([])
+        levels[-1].append(token)
+        if token in "]}" and len(levels) > 1:
+            container = "".join(levels.pop())
+            if len(levels) > _ENVELOPE_DEPTH:
+                container = json.dumps(type(_loads(container))())
+            levels[-1].append(container)
+    if len(levels) > 1:
+        raise ValueError("a container is not closed")
+    return "".join(levels[0])
+
+
 def _integer(digits: str) -> int | float:
     """An int only if it fits 64 signed bits; otherwise the nearest double."""
     fits = len(digits) <= 20 and -(2**63) <= int(digits) < 2**63

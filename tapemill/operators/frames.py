@@ -1,6 +1,6 @@
 """Validation of raw JSON feed frames, for batches and streams alike.
 
-Nearly all frames come in the feed's usual spelling. A pattern proves those valid and `from_json`
+Nearly all frames hold just the envelope's own keys. A pattern proves those valid and `from_json`
 parses them in the JVM. Only the text of the others is handed to the strict Python reader.
 """
 
@@ -12,13 +12,26 @@ from pyspark.sql import functions as F
 from tapemill.functions import named, strict_json
 from tapemill.schemas import ENVELOPE
 
-# The usual spelling: sorted keys, no blanks, no escapes. All repetition is possessive, so
-# matching takes linear time and no stack, even for a frame of thousands of trades.
-_TEXT = r'"[^"\\\x00-\x1f]*+"'
-_NUMBER = r"(?!-0[,}])-?+(?:0|[1-9]\d{0,17}+)(?:\.\d{1,30}+)?+(?:[eE][+-]?+\d{1,3}+)?+"
+# All repetition is possessive, so matching takes linear time and no stack, even for a frame of
+# thousands of trades.
+_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4})*+"'
+_NUMBER = r"(?!-0[^.eE])-?+(?:0|[1-9]\d{0,17}+)(?:\.\d{1,30}+)?+(?:[eE][+-]?+\d{1,3}+)?+"
+_TIME = r"[1-9]\d{0,17}+"
+
+# The feed's own spelling: all keys, sorted, and no blanks.
 _CODES = rf"(?:null|\[(?:{_TEXT}(?:,{_TEXT})*+)?+\])"
-_TRADE = rf'\{{"c":{_CODES},"p":{_NUMBER},"s":{_TEXT},"t":[1-9]\d{{0,17}}+,"v":{_NUMBER}\}}'
-_USUAL_FRAME = rf'\A\{{(?:"data":\[(?:{_TRADE}(?:,{_TRADE})*+)?+\],)?+"type":{_TEXT}\}}\z'
+_TRADE = rf'\{{"c":{_CODES},"p":{_NUMBER},"s":{_TEXT},"t":{_TIME},"v":{_NUMBER}\}}'
+_TERSE_FRAME = rf'\A\{{(?:"data":\[(?:{_TRADE}(?:,{_TRADE})*+)?+\],)?+"type":{_TEXT}\}}\z'
+
+# Any key order, with or without `c`. A blank here stands for any white space.
+_ANY_CODES = rf"(?:null|\[ (?:{_TEXT} (?:, {_TEXT} )*+)?+\])"
+_FIELD = rf'(?:"s" : {_TEXT}|"[pv]" : {_NUMBER}|"t" : {_TIME}|"c" : {_ANY_CODES}) '
+_HAS_KEYS = "".join(rf'(?=(?:(?!"{key}"){_FIELD}, )*+"{key}")' for key in "sptv")
+_ANY_TRADE = rf"\{{ {_HAS_KEYS}{_FIELD}(?:, {_FIELD})*+\}} "
+_DATA = rf'"data" : \[ (?:{_ANY_TRADE}(?:, {_ANY_TRADE})*+)?+\] '
+_TYPE = rf'"type" : {_TEXT} '
+_ANY_FRAME = rf"\A \{{ (?:{_DATA}, {_TYPE}|{_TYPE}(?:, {_DATA})?+)\}} \z"
+USUAL_FRAME = _TERSE_FRAME + "|" + _ANY_FRAME.replace(" ", r"[ \t\n\r]*+")
 
 _UNUSUAL_TEXT = "if(usual IS NULL, frame_text, NULL)"
 
@@ -30,7 +43,8 @@ def check_frames(frames: DataFrame) -> DataFrame:
     'bad_envelope', 'bad_trade' and 'accepted'. One bad trade rejects its whole frame. Only
     rejected frames keep their frame_text.
     """
-    parsed = _parse_usual(frames).withColumn("strict", strict_json.verdict(F.expr(_UNUSUAL_TEXT)))
+    parsed = _parse_usual(frames, USUAL_FRAME)
+    parsed = parsed.withColumn("strict", strict_json.verdict(F.expr(_UNUSUAL_TEXT)))
     return parsed.select(
         "frame_id",
         "received_at",
@@ -64,13 +78,15 @@ def rejected_frames(checked: DataFrame) -> DataFrame:
 def frame_fields(frames: DataFrame) -> DataFrame:
     """One row per frame, scope ('frame' or 'trade'), key and JSON type, with its occurrences."""
     fields = F.coalesce(strict_json.field_counts(F.expr(_UNUSUAL_TEXT)), _usual_field_counts())
-    return _parse_usual(frames).select("received_at", F.inline(fields)).where("occurrences > 0")
+    # A parsed envelope does not tell an absent `c` from a null one, so only terse frames will do.
+    parsed = _parse_usual(frames, _TERSE_FRAME)
+    return parsed.select("received_at", F.inline(fields)).where("occurrences > 0")
 
 
-def _parse_usual(frames: DataFrame) -> DataFrame:
-    """Add `usual`, the envelope of a frame in the usual spelling and null for any other."""
+def _parse_usual(frames: DataFrame, spelling: str) -> DataFrame:
+    """Add `usual`, the envelope of a frame in the given spelling and null for any other."""
     text = F.col("frame_text")
-    return frames.withColumn("usual", F.when(text.rlike(_USUAL_FRAME), F.from_json(text, ENVELOPE)))
+    return frames.withColumn("usual", F.when(text.rlike(spelling), F.from_json(text, ENVELOPE)))
 
 
 def _usual_field_counts() -> Column:
