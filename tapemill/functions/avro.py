@@ -4,7 +4,7 @@ import json
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
 from pyspark.sql.pandas.types import from_arrow_type
@@ -52,3 +52,8 @@ class SparkAvroWireFormat(WireFormat):
         envelope = from_avro(payload, self.schema_text, {"mode": "PERMISSIVE"})
         error = F.when(envelope["type"].isNull(), "undecodable")
         return F.struct(envelope.alias("envelope"), error.alias("error"))
+
+
+def has_spark_avro(spark: SparkSession) -> bool:
+    loader = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    return loader.getResource("org/apache/spark/sql/avro/AvroDataToCatalyst.class") is not None

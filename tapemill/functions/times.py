@@ -24,6 +24,12 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({micros(as_utc(moment) - EPOCH)}L)"
 
 
+def during(time: str, start: datetime | None, end: datetime | None) -> str:
+    """`time` lies from `start` to `end`, both included; a missing bound is no bound."""
+    bounds = [f"{time} {sign} {instant(at)}" for sign, at in ((">=", start), ("<=", end)) if at]
+    return " AND ".join(bounds) or "true"
+
+
 def shift(time: str, span: timedelta) -> str:
     return f"timestamp_micros(unix_micros({time}) + {micros(span)}L)"
 

@@ -119,9 +119,9 @@ def bar_returns(bars: DataFrame) -> DataFrame:
     return priced.selectExpr("symbol", "timestamp", "ln(close / open) AS bar_return")
 
 
-def latest_versions(updates: DataFrame) -> DataFrame:
+def latest_versions(updates: DataFrame, *keep: str) -> DataFrame:
     """The bar that each key ends up with: its update with the greatest update_id, nulls and all."""
-    newest = {measure: f"max_by({measure}, update_id)" for measure in MEASURES}
+    newest = {measure: f"max_by({measure}, update_id)" for measure in (*MEASURES, *keep)}
     return updates.where(HAS_BAR_KEY).groupBy(*BAR_KEY).agg(*named(**newest))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tapemill.analytics.dashboard import candles, panel_summary
 from tapemill.schemas import BAR, column_types
 from tapemill.session import together
-from tapemill.sources.table import SymbolTable
+from tapemill.sources.dated import SymbolTable
 from tapemill.warehouse import Warehouse
 
 _TICK_SERIES = "symbol STRING, event_time TIMESTAMP, price DOUBLE, volume DOUBLE"

@@ -21,6 +21,8 @@ _PARSERS = {
     str: str,
     int: int,
     datetime: datetime.fromisoformat,
+    str | None: str,
+    datetime | None: lambda text: datetime.fromisoformat(text) if text else None,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
 }
 

@@ -5,8 +5,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.analytics import dashboard
+from tapemill.analytics.database_panels import DatabasePanels
 from tapemill.functions.times import MINUTE
+from tapemill.maintenance import load_database
 from tapemill.panels import Panels
+from tapemill.plans.storage import VISIBLE_FROM, VISIBLE_TO
+from tapemill.session import materialize
+from tapemill.sources.database import session_database
 from tapemill.sources.inputs import Inputs
 from tapemill.warehouse import Warehouse
 
@@ -23,31 +28,69 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -
     return panels.summary()
 
 
-def last_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest price of every symbol, with its colour band."""
-    return dashboard.last_prices(Inputs(spark, data_dir).read("tick_data"))
+def last_price(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+    """The newest price of one or every symbol, with its colour band."""
+    ticks = Inputs(spark, data_dir).read("tick_data")
+    return dashboard.last_prices(ticks if symbol is None else ticks.where(ticks.symbol == symbol))
 
 
 def trailing_volatility(
     spark: SparkSession, data_dir: str, now: datetime = NOW, lookback: timedelta = MINUTE
 ) -> DataFrame:
     """All symbols ranked by their price range over the last minute."""
-    return dashboard.trailing_volatility(Inputs(spark, data_dir).read("tick_data"), now, lookback)
+    recent = Inputs(spark, data_dir).between("tick_data", now - lookback)
+    return dashboard.trailing_volatility(recent, now, lookback)
 
 
-def price_series(spark: SparkSession, data_dir: str, symbol: str = SELECTED_SYMBOL) -> DataFrame:
-    """Every tick price of the selected symbol."""
-    return dashboard.price_series(Inputs(spark, data_dir).read("tick_data"), symbol)
+def price_series(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = SELECTED_SYMBOL,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Every tick price of the selected symbol, optionally within a range."""
+    visible = Inputs(spark, data_dir).between("tick_data", start, end)
+    return dashboard.price_series(visible, symbol)
 
 
-def volume_series(spark: SparkSession, data_dir: str, symbol: str = SELECTED_SYMBOL) -> DataFrame:
-    """The volume of every tick of the selected symbol."""
-    return dashboard.volume_series(Inputs(spark, data_dir).read("tick_data"), symbol)
+def volume_series(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = SELECTED_SYMBOL,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The volume of every tick of the selected symbol, optionally within a range."""
+    visible = Inputs(spark, data_dir).between("tick_data", start, end)
+    return dashboard.volume_series(visible, symbol)
 
 
-def candle_series(spark: SparkSession, data_dir: str, symbol: str = SELECTED_SYMBOL) -> DataFrame:
-    """Every stored bar of the selected symbol, marked up or down."""
-    return dashboard.candle_series(Inputs(spark, data_dir).read("ohlcv_data"), symbol)
+def candle_series(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = SELECTED_SYMBOL,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Every stored bar of the selected symbol, marked up or down, optionally within a range."""
+    visible = Inputs(spark, data_dir).between("ohlcv_data", start, end)
+    return dashboard.candle_series(visible, symbol)
+
+
+def database_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = SELECTED_SYMBOL,
+    now: datetime = NOW,
+    start: datetime | None = VISIBLE_FROM,
+    end: datetime | None = VISIBLE_TO,
+) -> DataFrame:
+    """Load ticks and bars into a relational database, and answer all six panels from it."""
+    with session_database(spark) as address:
+        warehouse = Warehouse.scratch(spark, data_dir, database=address)
+        load_database(warehouse.database, *map(warehouse.inputs.read, ("tick_data", "ohlcv_data")))
+        return materialize(DatabasePanels(warehouse.database, symbol, now, start, end).all_panels())
 
 
 def symbol_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill import maintenance
-from tapemill.analytics.audits import account_for_trades
+from tapemill.analytics.audits import account_for_trades, minutes_with_bars
 from tapemill.operators.frames import check_frames, rejected_frames
 from tapemill.operators.trades import RECORD_POSITION, TRADE_COLUMNS
-from tapemill.session import materialize, together
+from tapemill.session import materialize
+from tapemill.sources.database import session_database
 from tapemill.sources.dump import read_dump, write_dump
-from tapemill.sources.replay import Replay
-from tapemill.streaming import ingest
-from tapemill.streaming.runtime import drain, running
+from tapemill.streaming import follow, ingest
+from tapemill.streaming.backlog import play_backlog
 from tapemill.warehouse import Warehouse
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid feed frames as Avro, and read the messages back from the topic."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    drain(ingest.start_publisher(warehouse, warehouse.inputs.stream("feed_frames")))
+    play_backlog(warehouse, ingest.start_publisher, "feed_frames")
     messages = warehouse.topic.read()
     return messages.selectExpr("record_offset AS frame_id", "lower(hex(payload)) AS payload_hex")
 
@@ -27,38 +27,47 @@ def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     folder = warehouse.path("topic_dump")
     write_dump(warehouse.inputs.messages("topic_records"), folder, warehouse.wire)
-    return read_dump(spark, folder).drop("error")
+    return read_dump(spark, folder).drop("error", "appended_at")
 
 
 def stream_tick_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic's trades into an empty tick table, and return that table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    drain(ingest.start_tick_append(warehouse, warehouse.inputs.stream("topic_records")))
+    play_backlog(warehouse, ingest.start_tick_append, "topic_records")
     return warehouse.ticks.read().select(*RECORD_POSITION, *TRADE_COLUMNS)
 
 
 def stream_ohlcv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, a day per batch, into a copy of the stored bars, and return that table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    replay, _ = together(
-        spark,
-        lambda: Replay.by_day(warehouse.inputs.messages("topic_records"), "appended_at"),
-        lambda: warehouse.bars.append(warehouse.inputs.read("ohlcv_data")),
-    )
-    with running(ingest.start_bar_upsert(warehouse, replay.stream())) as queries:
-        replay.play(queries)
+    warehouse.bars.append(warehouse.inputs.read("ohlcv_data"))
+    play_backlog(warehouse, ingest.start_bar_upsert, "topic_records")
     return warehouse.bars.read()
 
 
 def feed_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run frames over the topic into both tables, a day per batch, and account for the trades."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    replay = Replay.by_day(warehouse.inputs.read("feed_frames"), "received_at")
-    with running(ingest.start_all(warehouse, replay.stream())) as queries:
-        replay.play(queries)
+    play_backlog(warehouse, ingest.start_all, "feed_frames")
     return account_for_trades(warehouse.ticks.read(), warehouse.bars.read())
 
 
+def stream_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic, a day per batch, into both relational tables, and compare their minutes."""
+    with session_database(spark) as address:
+        warehouse = Warehouse.scratch(spark, data_dir, database=address)
+        play_backlog(warehouse, ingest.start_readers, "topic_records")
+        database = warehouse.database
+        return materialize(minutes_with_bars(database.read_ticks(), database.read_bars()))
+
+
+def stream_topic_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the topic into a JSON dump, and account for the offsets consumed in each hour."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    play_backlog(warehouse, follow.start_topic_dump, "topic_records")
+    return follow.consumed_offsets(follow.followed_records(warehouse))
+
+
 def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say why each feed frame is accepted, skipped or rejected, and quarantine the rejected."""
     warehouse = Warehouse.scratch(spark, data_dir)

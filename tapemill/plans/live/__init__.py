@@ -2,29 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.session import together
-from tapemill.sources.replay import Replay
+from tapemill.settings import BACKLOG_BATCH_ROWS
 from tapemill.streaming import candles, ingest, prices, requests, resends, sessions
-from tapemill.streaming.runtime import drain, running
+from tapemill.streaming.backlog import play_backlog
 from tapemill.warehouse import Warehouse
 
 
 def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the bar job's watermark drops when the topic comes a day per batch."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    replay = Replay.by_day(warehouse.inputs.read("topic_records"), "appended_at")
-    with running(ingest.start_late_trades(warehouse, replay.stream())) as queries:
-        replay.play(queries)
+    play_backlog(warehouse, ingest.start_late_trades, "topic_records")
     return ingest.late_trades_table(warehouse).read()
 
 
-def stream_dedup_records(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_dedup_records(
+    spark: SparkSession, data_dir: str, batch_rows: int = BACKLOG_BATCH_ROWS
+) -> DataFrame:
     """The topic without the messages that the producer sent again within a minute."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    records = warehouse.inputs.read("topic_records")
-    replay = Replay.by_position(records, "unix_micros(appended_at)", batches)
-    with running(resends.start_resend_filter(warehouse, replay.stream())) as queries:
-        replay.play(queries)
+    warehouse = Warehouse.scratch(spark, data_dir, backlog_batch_rows=batch_rows)
+    play_backlog(warehouse, resends.start_resend_filter, "topic_records")
     kept = resends.clean_topic(warehouse).read()
     return kept.selectExpr("* EXCEPT (payload)", "bigint(length(payload)) AS payload_bytes")
 
@@ -32,57 +28,53 @@ def stream_dedup_records(spark: SparkSession, data_dir: str, batches: int = 2) -
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live quote board: one current row per symbol."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    drain(prices.start_quote_board(warehouse, warehouse.inputs.stream("topic_records")))
+    play_backlog(warehouse, prices.start_quote_board, "topic_records")
     return prices.quote_board(warehouse).read()
 
 
 def stream_sliding_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute volatility in windows that advance every 15 seconds."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    drain(prices.start_sliding_volatility(warehouse, warehouse.inputs.stream("tick_data")))
+    play_backlog(warehouse, prices.start_sliding_volatility, "tick_data")
     return prices.volatility_windows_table(warehouse).read().drop("low", "high")
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's spells of trading without a pause of over five minutes."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    drain(sessions.start_trading_sessions(warehouse, warehouse.inputs.stream("tick_data")))
+    play_backlog(warehouse, sessions.start_trading_sessions, "tick_data")
     return sessions.sessions_table(warehouse).read()
 
 
-def stream_band_alerts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_band_alerts(
+    spark: SparkSession, data_dir: str, batch_rows: int = BACKLOG_BATCH_ROWS
+) -> DataFrame:
     """An alert for every tick that takes its symbol across the dashboard's colour threshold."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    replay = Replay.by_position(warehouse.inputs.read("tick_data"), "seq", batches)
-    with running(prices.start_band_alerts(warehouse, replay.stream())) as queries:
-        replay.play(queries)
+    warehouse = Warehouse.scratch(spark, data_dir, backlog_batch_rows=batch_rows)
+    play_backlog(warehouse, prices.start_band_alerts, "tick_data")
     return prices.band_alerts_table(warehouse).read()
 
 
 def stream_limit_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live trades five percent or more away from their symbol's last stored close."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    records, bars = warehouse.inputs.stream("topic_records"), warehouse.inputs.read("ohlcv_data")
-    drain(prices.start_limit_moves(warehouse, records, bars))
+    bars = warehouse.inputs.read("ohlcv_data")
+    play_backlog(warehouse, prices.start_limit_moves, "topic_records", bars=bars)
     return prices.limit_moves_table(warehouse).read()
 
 
 def stream_request_next_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard request with the first fresh price that followed it within a minute."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    stream = warehouse.inputs.stream
-    drain(requests.start_request_matching(warehouse, stream("panel_requests"), stream("tick_data")))
+    play_backlog(warehouse, requests.start_request_matching, "panel_requests", "tick_data")
     return requests.matches_table(warehouse).read().drop("symbol", "requested_at")
 
 
-def stream_hourly_rollup(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_hourly_rollup(
+    spark: SparkSession, data_dir: str, batch_rows: int = BACKLOG_BATCH_ROWS
+) -> DataFrame:
     """Hourly candles after the changelog has revised the minute bars beneath them."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    replay, _ = together(
-        spark,
-        lambda: Replay.by_position(warehouse.inputs.read("bar_updates"), "update_id", batches),
-        lambda: warehouse.bars.append(warehouse.inputs.read("ohlcv_data")),
-    )
-    with running(candles.start_hourly_rollup(warehouse, replay.stream())) as queries:
-        replay.play(queries)
+    warehouse = Warehouse.scratch(spark, data_dir, backlog_batch_rows=batch_rows)
+    warehouse.bars.append(warehouse.inputs.read("ohlcv_data"))
+    play_backlog(warehouse, candles.start_hourly_rollup, "bar_updates")
     return candles.hourly_table(warehouse).read()

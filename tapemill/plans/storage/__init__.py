@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill import maintenance
+from tapemill import maintenance, outages
 from tapemill.analytics.audits import bar_origins
+from tapemill.closing import Closing
 from tapemill.functions import derive
 from tapemill.functions.times import utc_date
 from tapemill.schemas import TICK_COLUMNS
@@ -81,6 +82,22 @@ def database_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(maintenance.database_summary(database))
 
 
+def end_of_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish clean ticks and daily candles, and account for every stored row."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    closing = Closing(warehouse)
+    closing.close(warehouse.inputs.read("tick_data"))
+    return closing.candles.read()
+
+
+def outage_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed frames into the tick table, and return the bars with their tick counts."""
+    warehouse = _with_ticks(spark, data_dir)
+    warehouse.bars.append(warehouse.inputs.read("ohlcv_data"))
+    outages.recover_frames(warehouse, warehouse.inputs.messages("feed_frames"))
+    return outages.bars_with_tick_counts(warehouse.bars.read(), warehouse.ticks.read())
+
+
 def _with_ticks(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark, data_dir)
     warehouse.ticks.append(warehouse.inputs.read("tick_data"))

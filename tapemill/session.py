@@ -54,8 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *order: str) -> DataFrame:
-    """Share out a modest input over the cores ahead of costly work per row, in `order` if given.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a modest input over the cores ahead of costly work per row.
 
     A few compressed files make a few tasks, however long their rows take. Large inputs, and
     those of many files, have splits enough and are not shuffled.
@@ -63,10 +63,8 @@ def spread(rows: DataFrame, *order: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     tasks = min(size // _MIN_TASK_BYTES, cores)
-    if tasks < 2 or size > cores * _SPLIT_BYTES or (not order and len(rows.inputFiles()) >= tasks):
+    if tasks < 2 or size > cores * _SPLIT_BYTES or len(rows.inputFiles()) >= tasks:
         return rows
-    if order:
-        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return rows.repartition(tasks)
 
 

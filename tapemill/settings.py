@@ -6,6 +6,8 @@ from pathlib import Path
 
 from tapemill.functions.avro import ENVELOPE_SCHEMA_FILE
 
+BACKLOG_BATCH_ROWS = 10**9
+
 
 @dataclass(frozen=True)
 class DatabaseSettings:
@@ -13,6 +15,7 @@ class DatabaseSettings:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    transaction_rows: int = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -32,17 +35,18 @@ class Settings:
     frame_lines: folder in which a feed client lands frames as text; replaces the frame dataset.
     symbols: publish only the trades of these symbols; all if left out.
     wire_schema: the Avro schema file of the topic's messages.
-    spark_avro: encode and decode with the spark-avro package, which must then be loaded.
+    spark_avro: whether the spark-avro package encodes and decodes; by default, if it is loaded.
     strict: stop at an undecodable record instead of quarantining it.
     tick_log: have the tick job also write a log that the tick monitors can follow.
     bar_order: whether live bars open and close by 'arrival' or by 'trade_time'.
     watermark_seconds: how long a live bar waits for late trades.
     max_lead_seconds: leave out of live bars the trades dated further ahead of their arrival, which
-        would otherwise close every open bar.
+        would otherwise close every open bar. The late-trades job collects them.
     trigger_seconds: the least time between the starts of two micro-batches.
     state_partitions: parallelism of streaming state, fixed by the first checkpoint; by default
-        the number of cores.
-    bar_partition_minutes: how much of the bar table an upsert rewrites at least; fixed by the
+        `spark.sql.shuffle.partitions`.
+    backlog_batch_rows: about how many rows of a backlog make a batch. No result depends on it.
+    bar_partition_minutes: how much of the bar table a repair rewrites at least; fixed by the
         first bar stored.
     symbol_buckets: how many folders the dashboard's series are spread over.
     database: a relational database that receives ticks and bars as well.
@@ -53,7 +57,7 @@ class Settings:
     frame_lines: str | None = None
     symbols: list[str] | None = None
     wire_schema: str = ENVELOPE_SCHEMA_FILE
-    spark_avro: bool = False
+    spark_avro: bool | None = None
     strict: bool = False
     tick_log: bool = False
     bar_order: str = "arrival"
@@ -61,6 +65,7 @@ class Settings:
     max_lead_seconds: int | None = None
     trigger_seconds: int = 0
     state_partitions: int | None = None
+    backlog_batch_rows: int = BACKLOG_BATCH_ROWS
     bar_partition_minutes: int = 1440
     symbol_buckets: int = 16
     kafka: KafkaSettings | None = None

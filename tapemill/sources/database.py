@@ -6,14 +6,18 @@ records the batch in a ledger, so a batch is applied wholly or not at all, and n
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, suppress
+from datetime import datetime
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapemill.schemas import BAR, BAR_KEY, TICK
+from tapemill.functions import derive, named
+from tapemill.functions.times import as_utc, during
+from tapemill.schemas import BAR, BAR_KEY, column_types
 from tapemill.session import is_single_process
 from tapemill.settings import DatabaseSettings
 from tapemill.sources.dialects import Derby, dialect_of
@@ -24,21 +28,26 @@ log = logging.getLogger(__name__)
 
 
 class _Relation(NamedTuple):
-    """A table with its required columns, its unique key and the column that splits a read."""
+    """A table with its time column and its unique key, all of which are required."""
 
     name: str
     schema: str
-    required: tuple[str, ...]
-    key: tuple[str, ...]
-    read_by: str
+    time: str
+    key: tuple[str, ...] = ()
 
 
-_TICKS = _Relation("tick_data", TICK, required=("event_time",), key=(), read_by="seq")
-_BARS = _Relation("ohlcv_data", BAR, required=BAR_KEY, key=BAR_KEY, read_by="timestamp")
+_TICKS = _Relation(
+    "tick_data", "symbol STRING, price DOUBLE, event_time TIMESTAMP, volume DOUBLE", "event_time"
+)
+_BARS = _Relation("ohlcv_data", BAR, "timestamp", BAR_KEY)
+
+# Symbols are compared along with their lengths, since a database may ignore trailing blanks.
+_SAME_BAR = """t."timestamp" = s."timestamp" AND t."symbol" = s."symbol"
+    AND LENGTH(t."symbol") = LENGTH(s."symbol")"""
 
 _LEDGER = "applied_batches"
 _LEDGER_COLUMNS = (
-    "target VARCHAR(64), writer VARCHAR(256), batch_number BIGINT, "
+    "target VARCHAR(64), writer VARCHAR(256), batch_number BIGINT, row_total BIGINT, "
     "PRIMARY KEY (target, writer, batch_number)"
 )
 _STAGING_ATTEMPTS = 3
@@ -50,6 +59,7 @@ class Database:
     def __init__(self, spark: SparkSession, settings: DatabaseSettings):
         self._spark = spark
         self._settings = settings
+        self.transaction_rows = settings.transaction_rows
         self._dialect = dialect_of(settings.url)
         credentials = {"user": settings.user, "password": settings.password}
         self._login = {name: value for name, value in credentials.items() if value is not None}
@@ -57,41 +67,74 @@ class Database:
 
     def create_tables(self) -> None:
         """Create whichever tables are missing. Times are required, and bar keys are unique."""
-        definitions = {_LEDGER: _LEDGER_COLUMNS}
-        for table in (_TICKS, _BARS):
-            definitions[table.name] = self._definition(table.schema, table.required, table.key)
         with self._transaction() as sql:
-            for name, definition in definitions.items():
-                if not sql.has_table(name):
-                    sql.execute(f"CREATE TABLE {name} ({definition})")
+            if not sql.has_table(_LEDGER):
+                sql.execute(f"CREATE TABLE {_LEDGER} ({_LEDGER_COLUMNS})")
+            if not sql.has_table(_TICKS.name):
+                sql.execute(f"CREATE TABLE {_TICKS.name} ({self._definition(_TICKS)})")
+                sql.execute(f'CREATE INDEX ticks_by_time ON {_TICKS.name} ("{_TICKS.time}")')
+            if not sql.has_table(_BARS.name):
+                sql.execute(f"CREATE TABLE {_BARS.name} ({self._definition(_BARS)})")
 
     def append_ticks(self, ticks: DataFrame, batch: Batch) -> int:
         """Append all rows, equal ones too. Returns their number, or 0 for a repeated batch."""
-        return self._load(_TICKS, ticks, batch)
+        return self._load(_TICKS, ticks, batch, _insertion(_TICKS))
 
-    def insert_bars(self, bars: DataFrame, batch: Batch) -> int:
-        """Like `upsert_bars`, but faster, and a key that is stored already is an error."""
-        return self._load(_BARS._replace(key=()), bars, batch)
+    def insert_bars(self, bars: DataFrame, batch: Batch | None = None) -> int:
+        """Like `upsert_bars`, but a bar that is stored already stays as it is."""
+        return self._load(_BARS, bars, batch, _insertion(_BARS))
 
-    def upsert_bars(self, bars: DataFrame, batch: Batch) -> int:
+    def upsert_bars(self, bars: DataFrame, batch: Batch | None = None) -> int:
         """Insert or replace bars by key. Returns their number, or 0 for a repeated batch."""
-        return self._load(_BARS, bars, batch)
-
-    def read_ticks(self) -> DataFrame:
-        return self._read(_TICKS)
-
-    def read_bars(self) -> DataFrame:
-        return self._read(_BARS)
+        names = column_types(_BARS.schema)
+        measures = ", ".join(f'"{name}" = s."{name}"' for name in names if name not in _BARS.key)
+        update = f"""MERGE INTO {_BARS.name} t USING {{staging}} s ON {_SAME_BAR}
+                     WHEN MATCHED THEN UPDATE SET {measures}"""
+        return self._load(_BARS, bars, batch, update, _insertion(_BARS))
+
+    def ticks_taken(self, writer: str) -> tuple[int | None, int]:
+        """The last batch number under which a writer has appended ticks, and how many in all."""
+        totals = f"""SELECT max(batch_number), sum(row_total) FROM {_LEDGER}
+                     WHERE target = ? AND writer = ?"""
+        with self._transaction() as sql:
+            last, rows = sql.first_row(totals, _TICKS.name, writer)
+        return (None, 0) if last is None else (int(last), int(rows))
+
+    def read_ticks(
+        self, symbol: str | None = None, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The ticks of one or all symbols from `start` to `end`; the database picks them."""
+        return self._read(_TICKS, symbol, start, end)
+
+    def read_bars(
+        self, symbol: str | None = None, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        return self._read(_BARS, symbol, start, end)
+
+    def bar_symbols(self) -> DataFrame:
+        distinct = f'(SELECT DISTINCT "symbol", LENGTH("symbol") AS n FROM {_BARS.name}) AS symbols'
+        symbols = self._spark.read.jdbc(self._settings.url, distinct, properties=self._login)
+        return symbols.select("symbol")
+
+    def last_tick_time(self, symbol: str) -> datetime | None:
+        text = f"CAST(? AS {self._dialect.sql_types['string']})"
+        newest = f"""SELECT max("{_TICKS.time}") FROM {_TICKS.name}
+                     WHERE "symbol" = {text} AND LENGTH("symbol") = LENGTH({text})"""
+        with self._transaction() as sql:
+            return sql.instant(newest, symbol, symbol)
 
-    def _load(self, table: _Relation, rows: DataFrame, batch: Batch) -> int:
-        entry = (table.name, batch.writer, batch.number)
+    def _load(self, table: _Relation, rows: DataFrame, batch: Batch | None, *moves: str) -> int:
+        entry = batch and (table.name, batch.writer, batch.number)
+        applied = f"{_LEDGER} WHERE target = ? AND writer = ? AND batch_number = ?"
         with self._transaction() as sql:
-            if sql.count(f"{_LEDGER} WHERE target = ? AND writer = ? AND batch_number = ?", *entry):
+            if entry and sql.count(applied, *entry):
                 return 0
         if expected := rows.count():
             with self._staged(table, rows, expected) as staging, self._transaction() as sql:
-                sql.execute(f"INSERT INTO {_LEDGER} VALUES (?, ?, ?)", *entry)
-                sql.execute(self._move_statement(table, staging))
+                if entry:
+                    sql.execute(f"INSERT INTO {_LEDGER} VALUES (?, ?, ?, ?)", *entry, expected)
+                for move in moves:
+                    sql.execute(move.format(staging=staging))
         return expected
 
     @contextmanager
@@ -101,12 +144,16 @@ class Database:
         A task that is lost just after its commit runs again and stages its rows twice. The count
         shows that, and the rows are staged afresh.
         """
-        writer = self._dialect.store(rows, table.schema).write.mode("append")
+        # Spark cannot bind a null text for Derby, so a flag carries it through the staging table.
+        stored = _with_numbers(rows, table, self._dialect.stored_number)
+        flagged = derive(stored, symbol="coalesce(symbol, '')", unnamed="int(symbol IS NULL)")
+        definition = f'{self._definition(table._replace(time="", key=()))}, "unnamed" INT'
+        writer = flagged.write.mode("append")
         writer = writer.options(numPartitions=self._settings.connections, batchsize=10_000)
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex}"
             with self._transaction() as sql:
-                sql.execute(f"CREATE TABLE {staging} ({self._definition(table.schema)})")
+                sql.execute(f"CREATE TABLE {staging} ({definition})")
             try:
                 writer.jdbc(self._settings.url, staging, properties=self._login)
                 with self._transaction() as sql:
@@ -120,42 +167,36 @@ class Database:
                     sql.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"could not stage exactly {expected} rows for {table.name}")
 
-    def _move_statement(self, table: _Relation, staging: str) -> str:
-        names = [column.name for column in self._dialect.columns(table.schema)]
-        if not table.key:
-            return f"INSERT INTO {table.name} ({_listed(names)}) SELECT * FROM {staging}"
-        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in table.key)
-        measures = ", ".join(f'"{name}" = s."{name}"' for name in names if name not in table.key)
-        return f"""
-            MERGE INTO {table.name} t USING {staging} s ON {same_key}
-            WHEN MATCHED THEN UPDATE SET {measures}
-            WHEN NOT MATCHED THEN INSERT ({_listed(names)}) VALUES ({_listed(names, "s.")})"""
-
-    def _read(self, table: _Relation) -> DataFrame:
-        column = f'"{table.read_by}"'
-        bounds = f"SELECT min({column}), max({column}) FROM {table.name}"
+    def _read(
+        self, table: _Relation, symbol: str | None, start: datetime | None, end: datetime | None
+    ) -> DataFrame:
         with self._transaction() as sql:
-            least, greatest = sql.first_row(bounds)
+            first = start or sql.instant(f'SELECT min("{table.time}") FROM {table.name}')
+            last = end or sql.instant(f'SELECT max("{table.time}") FROM {table.name}')
         reader = self._spark.read.option("fetchsize", 10_000)
-        if least is not None:
+        if first and last and as_utc(first) < as_utc(last):
             reader = reader.options(
-                partitionColumn=column,
-                lowerBound=least,
-                upperBound=greatest,
+                partitionColumn=table.time,
+                lowerBound=as_utc(first).isoformat(),
+                upperBound=as_utc(last).isoformat(),
                 numPartitions=self._settings.connections,
             )
         stored = reader.jdbc(self._settings.url, table.name, properties=self._login)
-        return self._dialect.restore(stored, table.schema)
-
-    def _definition(
-        self, schema: str, required: tuple[str, ...] = (), key: tuple[str, ...] = ()
-    ) -> str:
+        rows = stored.where(during(table.time, start, end))
+        if symbol is not None:
+            # The range goes to the database, whose idea of equal texts may be wider than ours.
+            exactly = F.col("symbol").cast("binary") == F.lit(symbol.encode())
+            rows = rows.where(F.col("symbol").between(symbol, symbol) & exactly)
+        return _with_numbers(rows, table, self._dialect.restored_number)
+
+    def _definition(self, table: _Relation) -> str:
+        required = (table.time, *table.key)
         parts = [
-            f'"{column.name}" {column.sql_type}{" NOT NULL" if column.name in required else ""}'
-            for column in self._dialect.columns(schema)
+            f'"{name}" {self._dialect.sql_types[kind]}{" NOT NULL" if name in required else ""}'
+            for name, kind in column_types(table.schema).items()
         ]
-        if key:
-            parts.append(f"UNIQUE ({_listed(key)})")
+        if table.key:
+            parts.append(self._dialect.unique(_listed(table.key)))
         return ", ".join(parts)
 
     def _transaction(self) -> AbstractContextManager[Transaction]:
@@ -185,5 +226,23 @@ def session_database(spark: SparkSession) -> Iterator[DatabaseSettings]:
             connect(spark, f"{url};drop=true", login)
 
 
-def _listed(names: list[str] | tuple[str, ...], prefix: str = "") -> str:
-    return ", ".join(f'{prefix}"{name}"' for name in names)
+def _with_numbers(rows: DataFrame, table: _Relation, convert: Callable[[str], str]) -> DataFrame:
+    types = column_types(table.schema).items()
+    return rows.select(*named(**{c: convert(c) if kind == "double" else c for c, kind in types}))
+
+
+def _insertion(table: _Relation) -> str:
+    names = column_types(table.schema)
+    rows = f"SELECT {_staged_values(names)} FROM {{staging}} s"
+    if table.key:
+        rows += f" WHERE NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {_SAME_BAR})"
+    return f"INSERT INTO {table.name} ({_listed(names)}) {rows}"
+
+
+def _staged_values(names: Iterable[str]) -> str:
+    symbol = 'CASE WHEN s."unnamed" = 0 THEN s."symbol" END'
+    return ", ".join(symbol if name == "symbol" else f's."{name}"' for name in names)
+
+
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)

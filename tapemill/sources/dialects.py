@@ -1,90 +1,64 @@
 """How PostgreSQL and Derby store ticks and bars, so that values survive unchanged."""
 
-from typing import NamedTuple
+import math
+import sys
 
-from pyspark.sql import DataFrame
-
-from tapemill.functions import named
-from tapemill.functions.market import finite, if_finite
-from tapemill.schemas import column_types
-
-
-class StoredColumn(NamedTuple):
-    """A column of a database table, and the Spark SQL that gives its value."""
-
-    name: str
-    sql_type: str
-    value: str
+from tapemill.functions import double
 
 
 class Dialect:
-    """A database that stores every value as it is."""
+    """A database that stores every value as it is and compares texts exactly."""
 
     jdbc_class: str
     sql_types: dict[str, str]
 
-    def columns(self, schema: str) -> list[StoredColumn]:
-        """The database's columns for a Spark schema."""
-        return [c for name, kind in column_types(schema).items() for c in self._stored(name, kind)]
-
-    def store(self, rows: DataFrame, schema: str) -> DataFrame:
-        return rows.select(*named(**{column.name: column.value for column in self.columns(schema)}))
-
-    def restore(self, stored: DataFrame, schema: str) -> DataFrame:
-        values = {name: self._restored(name, kind) for name, kind in column_types(schema).items()}
-        return stored.select(*named(**values))
+    def unique(self, columns: str) -> str:
+        """The part of a table's definition that makes some columns, symbol among them, its key."""
+        return f"UNIQUE ({columns})"
 
-    def _stored(self, name: str, kind: str) -> list[StoredColumn]:
-        return [StoredColumn(name, self.sql_types[kind], name)]
+    def stored_number(self, column: str) -> str:
+        return column
 
-    def _restored(self, name: str, kind: str) -> str:
-        return name
+    def restored_number(self, column: str) -> str:
+        return column
 
 
 class PostgreSQL(Dialect):
     jdbc_class = "org.postgresql.Driver"
-    sql_types = {
-        "bigint": "BIGINT",
-        "double": "DOUBLE PRECISION",
-        "string": "TEXT",
-        "timestamp": "TIMESTAMPTZ",
-    }
+    sql_types = {"double": "DOUBLE PRECISION", "string": "TEXT", "timestamp": "TIMESTAMPTZ"}
 
 
 class Derby(Dialect):
-    """Derby ignores trailing blanks when it compares, has no time zones and refuses NaN.
+    """Derby ignores trailing blanks when it compares, and refuses numbers that are not finite.
 
-    So texts get an end mark, times are Unix microseconds, and numbers that are not finite go into
-    a text column of their own.
+    So a key includes the symbol's length, and the three outermost doubles stand for those numbers.
+    Times are stored by the JVM's wall clock, which should therefore be UTC.
     """
 
     jdbc_class = "org.apache.derby.jdbc.EmbeddedDriver"
-    sql_types = {
-        "bigint": "BIGINT",
-        "double": "DOUBLE",
-        "string": "VARCHAR(32672)",
-        "timestamp": "BIGINT",
-    }
-
-    def _stored(self, name: str, kind: str) -> list[StoredColumn]:
-        values = {
-            "double": if_finite(name),
-            "string": f"coalesce(concat({name}, '|'), '')",
-            "timestamp": f"unix_micros({name})",
-        }
-        columns = [StoredColumn(name, self.sql_types[kind], values.get(kind, name))]
-        if kind == "double":
-            spelled = f"if(NOT {finite(name)}, string({name}), '')"
-            columns.append(StoredColumn(f"{name}_text", "VARCHAR(9)", spelled))
-        return columns
-
-    def _restored(self, name: str, kind: str) -> str:
-        values = {
-            "double": f"coalesce({name}, double(nullif({name}_text, '')))",
-            "string": f"if({name} = '', NULL, left({name}, length({name}) - 1))",
-            "timestamp": f"timestamp_micros({name})",
-        }
-        return values.get(kind, name)
+    sql_types = {"double": "DOUBLE", "string": "VARCHAR(32672)", "timestamp": "TIMESTAMP"}
+
+    _STAND_INS = (
+        (math.nan, sys.float_info.max),
+        (math.inf, math.nextafter(sys.float_info.max, 0)),
+        (-math.inf, -sys.float_info.max),
+    )
+
+    def unique(self, columns: str) -> str:
+        length = '"symbol_length" INT NOT NULL GENERATED ALWAYS AS (LENGTH("symbol"))'
+        return f'{length}, UNIQUE ({columns}, "symbol_length")'
+
+    def stored_number(self, column: str) -> str:
+        cases = " ".join(
+            f"WHEN {double(real)} THEN {double(stored)} "
+            f"WHEN {double(stored)} THEN raise_error('Derby cannot store {stored}')"
+            for real, stored in self._STAND_INS
+        )
+        return f"CASE {column} {cases} ELSE {column} END"
+
+    def restored_number(self, column: str) -> str:
+        cases = (f"WHEN {double(stored)} THEN {double(real)}" for real, stored in self._STAND_INS)
+        return f"CASE {column} {' '.join(cases)} ELSE {column} END"
 
 
 def dialect_of(url: str) -> Dialect:

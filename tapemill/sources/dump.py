@@ -19,7 +19,8 @@ def write_dump(records: DataFrame, folder: str, wire: WireFormat | None = None)
     )
     summary = """
         to_json(struct(partition_id, record_offset, error, envelope.type AS message_type,
-                       array_size(envelope.data) AS trade_count))"""
+                       array_size(envelope.data) AS trade_count, appended_at),
+                map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSX'))"""
     decoded = decode_records(records, wire).withColumn("text", envelope)
     lines = decoded.select(
         *named(
@@ -34,9 +35,9 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """One row per dumped record, with its envelope's JSON text or its error."""
     fields = (
         "partition_id BIGINT, record_offset BIGINT, error STRING, message_type STRING, "
-        "trade_count BIGINT"
+        "trade_count BIGINT, appended_at STRING"
     )
-    halves = spark.read.text(folder).select(
+    halves = spark.read.text(folder, recursiveFileLookup=True).select(
         *named(
             summary=f"from_json(substring_index(value, '{_LAST_KEY}', 1) || '}}', '{fields}')",
             rest=f"substring_index(value, '{_LAST_KEY}', -1)",
@@ -50,4 +51,5 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
         "summary.trade_count",
         "if(summary.error IS NULL, left(rest, length(rest) - 1), NULL) AS envelope_json",
         "summary.error",
+        "timestamp(summary.appended_at) AS appended_at",
     )

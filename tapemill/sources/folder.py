@@ -1,12 +1,16 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read."""
 
+import os
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# File systems whose rename is atomic and refuses to replace a file.
+_EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs")
+
 
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it, and nothing is ever deleted."""
+    """A folder on a Hadoop file system. Names are relative to it, and no content is deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -21,11 +25,6 @@ class Folder:
         """The path with its scheme and every parent."""
         return self._files.makeQualified(self._at("")).toString()
 
-    @property
-    def is_mounted(self) -> bool:
-        """Whether the folder is reached through the operating system, as a `file:` path."""
-        return self._files.getUri().getScheme() == "file"
-
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -44,8 +43,24 @@ class Folder:
         self._files.mkdirs(self._at(name))
 
     def move(self, name: str, target: str) -> bool:
-        """Rename in one step, unless the target exists; tell whether it happened."""
-        return not self.exists(target) and self._files.rename(self._at(name), self._at(target))
+        """Rename in one step, unless the target exists; tell whether it happened.
+
+        Of several writers that move a file to one target, exactly one succeeds. A file system that
+        cannot promise that is refused.
+        """
+        place = self._files.resolvePath(self._at("")).toUri()
+        if place.getScheme() not in ("file", *_EXCLUSIVE_RENAME):
+            raise OSError(f"{self.path} is on a file system that cannot rename atomically")
+        try:
+            if place.getScheme() == "file":
+                _move_mounted(f"{place.getPath()}/{name}", f"{place.getPath()}/{target}")
+            elif self.exists(target) or not self._files.rename(self._at(name), self._at(target)):
+                raise OSError(f"could not move {self / name} to {self / target}")
+        except OSError:
+            if self.exists(target):
+                return False
+            raise
+        return True
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -64,3 +79,12 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_class(self / name)
+
+
+def _move_mounted(draft: str, target: str) -> None:
+    """A POSIX rename refuses to replace a filled folder, but for a file only a link does."""
+    if os.path.isdir(draft):
+        os.rename(draft, target)
+    else:
+        os.link(draft, target)
+        os.unlink(draft)

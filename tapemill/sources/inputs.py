@@ -1,16 +1,18 @@
 """The input datasets, read in one go or as streams."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.schemas import DATASETS, TABLE_TIMES
+from tapemill.functions.times import during
+from tapemill.schemas import DATASETS, TABLE_TIMES, TICK
 from tapemill.session import spread
+from tapemill.sources.dated import DatedTable, bar_table
 from tapemill.sources.folder import Folder
-from tapemill.sources.table import DatedTable
 
-# A backlog is worked off in micro-batches of about this size for every core.
-_BATCH_BYTES_PER_CORE = 2**29
+# A frame's id is its file's number times this, plus its line.
+MAX_FRAMES_PER_FILE = 10**6
 
 
 @dataclass(frozen=True)
@@ -24,35 +26,51 @@ class Inputs:
     path: str
 
     def read(self, name: str) -> DataFrame:
-        folder = Folder(self.spark, self.path)
-        if name in TABLE_TIMES and folder.exists(f"{name}/manifests"):
-            return DatedTable(self.spark, folder / name, DATASETS[name], TABLE_TIMES[name]).read()
-        return self.spark.read.schema(DATASETS[name]).parquet(folder / f"{name}.parquet")
+        if table := self._live_table(name):
+            return table.read()
+        return self.spark.read.schema(DATASETS[name]).parquet(f"{self.path}/{name}.parquet")
+
+    def between(self, name: str, start: datetime | None, end: datetime | None = None) -> DataFrame:
+        """The ticks or bars from `start` to `end`. A warehouse opens no other dates for them."""
+        if table := self._live_table(name):
+            return table.between(start, end)
+        return self.read(name).where(during(TABLE_TIMES[name], start, end))
 
     def messages(self, name: str) -> DataFrame:
         """Frames or records that are about to be decoded, which takes all cores."""
         return spread(self.read(name))
 
     def stream(self, name: str) -> DataFrame:
-        """The dataset's present files and, if it is a folder, those that land in it later."""
+        """The dataset's present files as one batch and then, in a folder, those that land later."""
         folder, entry = Folder(self.spark, self.path), f"{name}.parquet"
         # A file stream takes a folder or a pattern, but not the path of a single file.
         pattern = f"{{{entry}}}" if folder.is_file(entry) else entry
-        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        return reader.schema(DATASETS[name]).parquet(folder / pattern)
+        return self.spark.readStream.schema(DATASETS[name]).parquet(folder / pattern)
+
+    def _live_table(self, name: str) -> DatedTable | None:
+        folder = Folder(self.spark, self.path)
+        if name not in TABLE_TIMES or not folder.exists(f"{name}/manifests"):
+            return None
+        if name == "ohlcv_data":
+            return bar_table(self.spark, folder / name)
+        return DatedTable(self.spark, folder / name, TICK, TABLE_TIMES[name])
 
 
 def stream_frame_lines(spark: SparkSession, path: str) -> DataFrame:
     """Feed frames from the short text files that a feed client lands, one frame per line.
 
-    A frame's id comes from its file and line, so it is the same on every replay, and its arrival
-    time is that of its file.
+    The digits in the files' names must rise from file to file, like a counter or Unix milliseconds.
+    They and the line make a frame's id, which therefore follows arrival and is the same on every
+    replay. A frame's arrival time is that of its file.
     """
     files = spark.readStream.text(path, wholetext=True)
     lines = files.selectExpr("_metadata AS file", r"posexplode(split(value, '\r?\n'))")
+    number = "try_cast(regexp_replace(file.file_name, '[^0-9]', '') AS BIGINT)"
+    first_id = f"try_multiply({number}, {MAX_FRAMES_PER_FILE})"
+    frame_id = f"{first_id} + if(pos < {MAX_FRAMES_PER_FILE}, pos, NULL)"
+    refusal = "raise_error(file.file_name || ' has no usable number, or too many lines')"
     return lines.where("col != ''").selectExpr(
-        "shiftrightunsigned(xxhash64(file.file_name), 2) + pos AS frame_id",
+        f"coalesce({frame_id}, {refusal}) AS frame_id",
         "file.file_modification_time AS received_at",
         "col AS frame_text",
     )

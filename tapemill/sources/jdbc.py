@@ -5,6 +5,7 @@ Only statements pass through these connections. Rows travel between the executor
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +26,14 @@ class Transaction:
             found.next()
             return [found.getString(n + 1) for n in range(found.getMetaData().getColumnCount())]
 
+    def instant(self, sql: str, *values: str | int) -> datetime | None:
+        """The value of a query that gives one time."""
+        with self._statement(sql, values) as statement:
+            found = statement.executeQuery()
+            found.next()
+            time = found.getTimestamp(1)
+            return None if time is None else datetime.fromisoformat(time.toInstant().toString())
+
     def count(self, rows: str, *values: str | int) -> int:
         """The size of a table, which may be followed by a WHERE clause."""
         return int(self.first_row(f"SELECT count(*) FROM {rows}", *values)[0])

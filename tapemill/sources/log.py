@@ -1,6 +1,7 @@
 """A growing folder of Parquet files that streaming jobs can follow."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -10,14 +11,30 @@ from tapemill.sources.parquet import write_parquet
 from tapemill.sources.table import Batch
 
 
+class BatchFolders:
+    """One folder per batch under `path`. Each becomes visible in one step, and only once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._folder.make("records")
+        self.path = self._folder / "records"
+
+    def add(self, batch: Batch, write: Callable[[str], None]) -> None:
+        """Let `write` fill a new folder, unless the batch is there already."""
+        target = f"records/{batch.writer}-{batch.number:012d}"
+        if not self._folder.exists(target):
+            draft = f"drafts/{uuid.uuid4().hex}"
+            write(self._folder / draft)
+            self._folder.move(draft, target)
+
+
 class FolderLog:
-    """Each appended batch becomes visible in one step, and only once."""
+    """Rows that are appended a whole batch at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._schema = schema
-        self._folder = Folder(spark, path)
-        self._folder.make("records")
+        self._batches = BatchFolders(spark, path)
 
     def read(self) -> DataFrame:
         return self._load(self._spark.read)
@@ -27,14 +44,7 @@ class FolderLog:
         return self._load(self._spark.readStream.option("ignoreMissingFiles", True))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        target = f"records/{batch.writer}-{batch.number:012d}"
-        if self._folder.exists(target):
-            return
-        draft = f"drafts/{uuid.uuid4().hex}"
-        write_parquet(rows, self._folder / draft)
-        if not self._folder.move(draft, target):
-            raise OSError(f"could not publish {self._folder / target}")
+        self._batches.add(batch, lambda folder: write_parquet(rows, folder))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        records = self._folder / "records"
-        return reader.schema(self._schema).parquet(records, recursiveFileLookup=True)
+        return reader.schema(self._schema).parquet(self._batches.path, recursiveFileLookup=True)

@@ -10,25 +10,36 @@ lists the folders now in use:
 Nothing is deleted here; `Table.unused_folders` tells what may be cleared away.
 """
 
-import json
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import UTC, date, datetime, timedelta
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.functions.times import DAY, as_utc, instant, micros, utc_date
+from tapemill.functions import named
+from tapemill.functions.times import DAY
 from tapemill.schemas import column_types
 from tapemill.session import cached
 from tapemill.sources.folder import Folder
+from tapemill.sources.manifests import Manifest, Manifests
 from tapemill.sources.parquet import write_parquet
 
 # This many tasks may share a busy partition even before it is large enough for Spark to split it.
-_SALTS = 4
+WRITE_SALTS_SETTING = "spark.tapemill.writeSalts"
+WRITE_SALTS = 4
+
+# This many appended loads of one level merge into a load of the next. So both a partition's folders
+# and the times that a row is written grow with the logarithm of its batches.
+LOADS_PER_LEVEL = 8
+
+Loads = Mapping[str, Sequence[str]]
 
 # Takes the stored rows of some partitions and the changes to them, and gives their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -57,14 +68,23 @@ class ConcurrentChange(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    """The loads of each partition, the last batch of each writer, and the jobs' own notes."""
+class Fold:
+    """How a table combines the revisions of a key when it is read.
+
+    `measures` aggregate their columns; any other column takes its latest value. Keys whose folded
+    row is not `visible` count as deleted.
+    """
+
+    keys: Sequence[str]
+    measures: Mapping[str, str] = field(default_factory=dict)
+    visible: str = "true"
 
-    number: int = 0
-    partitioned_by: str = ""
-    loads: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, int] = field(default_factory=dict)
+    def __call__(self, revisions: Sequence[DataFrame]) -> DataFrame:
+        columns = revisions[0].columns
+        latest = {name: f"max_by({name}, revision)" for name in columns if name not in self.keys}
+        ordered = (rows.withColumn("revision", F.lit(n)) for n, rows in enumerate(revisions))
+        by_key = reduce(DataFrame.union, ordered).groupBy(*self.keys)
+        return by_key.agg(*named(**latest | self.measures)).select(columns)
 
 
 def replacing(keys: Sequence[str]) -> Combine:
@@ -82,20 +102,27 @@ class Table:
     Every change may name its `Batch`, and is skipped if the table holds that batch already.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout = UNPARTITIONED):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        layout: Layout = UNPARTITIONED,
+        fold: Fold | None = None,
+    ):
         self.spark = spark
         self.schema = schema
         self.layout = layout
+        self.fold = fold
         self._folder = Folder(spark, path)
-        self._manifest = _Manifest()
+        self._manifests = Manifests(self._folder)
 
     def create(self) -> None:
         """Create the empty table unless it exists."""
-        if self._current().number == 0:
-            self._publish(_Manifest(number=1))
+        self._manifests.commit(lambda current: None if current.number else current)
 
     def partitions(self) -> list[str]:
-        return sorted(self._current().loads)
+        return sorted(self._manifests.current().loads)
 
     def partition_counts(self, rows: DataFrame) -> Counter:
         """How many of `rows` fall into each partition."""
@@ -104,21 +131,24 @@ class Table:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch, or a later one of its writer, has been applied."""
-        return batch is not None and self._current().batches.get(batch.writer, -1) >= batch.number
+        batches = self._manifests.current().batches
+        return batch is not None and batches.get(batch.writer, -1) >= batch.number
 
     def note(self, name: str) -> int | None:
         """A number that `append` or `rewrite` stored in the same step as their rows."""
-        return self._current().notes.get(name)
+        return self._manifests.current().notes.get(name)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now. Given `partitions`, no other folder is even listed."""
-        manifest = self._current()
-        return self._read(manifest, manifest.loads if partitions is None else partitions)
+        return self._read(self._loads(partitions)).where(self.fold.visible if self.fold else "true")
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: int | None) -> None:
         """Add rows without a shuffle."""
-        if not self.holds(batch):
-            self._commit(self._write(self._labelled(rows)), batch, notes)
+        self._add(self._labelled(rows), batch, notes)
+
+    def revise(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add at most one row per key to a table with a `fold`, and write no stored row again."""
+        self._add(self._compacted(self._labelled(rows)), batch, {})
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows."""
@@ -134,10 +164,9 @@ class Table:
         """Replace some partitions with a transform of their rows, in compact, sorted files."""
         if self.holds(batch):
             return
-        base = self._current()
-        compact = self._compacted(self._labelled(transform(self._read(base, partitions))))
-        replaced = {partition: base.loads.get(partition, []) for partition in partitions}
-        self._commit(self._write(compact), batch, notes, replaced)
+        base = self._loads(partitions)
+        compact = self._compacted(self._labelled(transform(self._read(base))))
+        self._commit(self._write(compact), batch, notes, replaced=base)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """Rewrite only the partitions that `changes` fall into, as `combine(stored, changes)`."""
@@ -158,22 +187,23 @@ class Table:
 
         They are safe to remove while jobs run, as long as no read or write lasts that long.
         """
-        since, in_use = datetime.now(UTC) - grace, defaultdict(set)
-        for number in range(self._current().number, 0, -1):
-            for partition, loads in self._numbered(number).loads.items():
-                for load in loads:
-                    in_use[load].add(partition)
-            if self._folder.modified(f"manifests/{number}.json") <= since:
-                break
+        since = datetime.now(UTC) - grace
+        in_force, _ = self._manifests.split_at(since)
+        in_use = {(load, p) for m in in_force for p, loads in m.loads.items() for load in loads}
         unused = []
         for load in sorted(self._folder.children("data")):
-            if load in in_use:
-                names = self._partitions_of(load)
-                unused += [f"data/{load}/{names[p]}" for p in names if p not in in_use[load]]
+            names = self._partitions_of(load)
+            if any((load, p) in in_use for p in names):
+                unused += [f"data/{load}/{names[p]}" for p in names if (load, p) not in in_use]
             elif self._folder.modified(f"data/{load}") <= since:
                 unused.append(f"data/{load}")
         return [self._folder / name for name in unused]
 
+    def unused_manifests(self, grace: timedelta = DAY) -> list[str]:
+        """Likewise, the files of superseded manifests, oldest first, and of abandoned drafts."""
+        _, files = self._manifests.split_at(datetime.now(UTC) - grace)
+        return [self._folder / file for file in files]
+
     def _merge_counting(self, changes: DataFrame, combine: Combine, batch: Batch | None) -> Counter:
         # Even a repeated batch is counted, since a stateful stream must be read to its end.
         with cached(changes):
@@ -181,13 +211,43 @@ class Table:
                 self.rewrite(list(counts), lambda stored: combine(stored, changes), batch)
         return counts
 
-    def _read(self, manifest: _Manifest, partitions: Iterable[str]) -> DataFrame:
-        paths = [
-            self._folder / f"data/{load}/{self.layout.name}={partition}"
-            for partition in dict.fromkeys(partitions)
-            for load in manifest.loads.get(partition, ())
-        ]
-        if not paths:  # The limit tells the optimizer that there are no rows.
+    def _add(self, rows: DataFrame, batch: Batch | None, notes: dict[str, int | None]) -> None:
+        if self.holds(batch):
+            return
+        load = self._write(rows)
+        if (written := self._partitions_of(load)) or notes:
+            self._commit(load, batch, notes)
+        for partition in written:
+            with suppress(ConcurrentChange):
+                self._merge_newest_loads(partition)
+
+    def _merge_newest_loads(self, partition: str) -> None:
+        level = 0
+        while True:
+            loads = self._loads([partition])[partition]
+            older = [load for load in loads if _level(load) > level]
+            if len(newest := loads[len(older) :]) < LOADS_PER_LEVEL:
+                return
+            level += 1
+            merged = self._compacted(self._labelled(self._read({partition: newest})))
+            self._commit(self._write(merged, level), None, {}, {partition: loads}, len(older))
+
+    def _loads(self, partitions: Iterable[str] | None) -> Loads:
+        loads = self._manifests.current().loads
+        return loads if partitions is None else {p: loads.get(p, []) for p in partitions}
+
+    def _read(self, loads: Loads) -> DataFrame:
+        """Only partitions with revisions are folded; all others are a plain scan."""
+        folders = [[self._path(load, p) for load in own] for p, own in loads.items()]
+        revised = [own for own in folders if self.fold and len(own) > 1]
+        plain = self._scan(path for own in folders if own not in revised for path in own)
+        if not revised:
+            return plain
+        return plain.union(self.fold([self._scan(layer) for layer in zip_longest(*revised)]))
+
+    def _scan(self, paths: Iterable[str | None]) -> DataFrame:
+        if not (paths := list(filter(None, paths))):
+            # The limit tells the optimizer that there are no rows.
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
@@ -200,12 +260,13 @@ class Table:
     def _compacted(self, rows: DataFrame) -> DataFrame:
         """Rebalancing merges small partitions into one task and splits large ones over many."""
         name, sorted_by = self.layout.name, self.layout.sorted_by
-        salt = F.pmod(F.xxhash64(*(sorted_by or rows.columns)), _SALTS)
+        salts = int(self.spark.conf.get(WRITE_SALTS_SETTING, str(WRITE_SALTS)))
+        salt = F.pmod(F.xxhash64(*(sorted_by or rows.columns)), salts)
         balanced = rows.withColumn("salt", salt).hint("rebalance", name, "salt")
         return balanced.drop("salt").sortWithinPartitions(name, *sorted_by)
 
-    def _write(self, rows: DataFrame) -> str:
-        load = uuid.uuid4().hex
+    def _write(self, rows: DataFrame, level: int = 0) -> str:
+        load = f"{uuid.uuid4().hex}-{level}"
         write_parquet(rows, self._folder / f"data/{load}", self.layout.name)
         return load
 
@@ -214,109 +275,39 @@ class Table:
         load: str,
         batch: Batch | None,
         notes: dict[str, int | None],
-        replaced: dict[str, list[str]] | None = None,
+        replaced: Loads | None = None,
+        spared: int = 0,
     ) -> None:
-        """Put a written load to use instead of the `replaced` loads of some partitions."""
-        written = self._partitions_of(load)
-        if replaced is None and not (written or notes):
-            return
-        replaced = replaced or {}
-        while not self.holds(batch):
-            current = self._current()
+        """Put a written load to use instead of the `replaced` ones, but for the oldest `spared`."""
+        written, replaced = self._partitions_of(load), replaced or {}
+
+        def change(current: Manifest) -> Manifest | None:
+            if self.holds(batch):
+                return None
             if any(current.loads.get(p, []) != loads for p, loads in replaced.items()):
                 raise ConcurrentChange(self._folder.path)
-            kept = {p: loads for p, loads in current.loads.items() if p not in replaced}
+            kept = current.loads | {p: loads[:spared] for p, loads in replaced.items()}
+            kept = {p: loads for p, loads in kept.items() if loads}
             if kept and current.partitioned_by != self.layout.value:
                 raise ValueError(f"{self._folder.path} is partitioned by {current.partitioned_by}")
-            manifest = _Manifest(
-                number=current.number + 1,
+            return replace(
+                current,
                 partitioned_by=self.layout.value,
                 loads=kept | {p: [*kept.get(p, ()), load] for p in written},
                 batches=current.batches | ({batch.writer: batch.number} if batch else {}),
                 notes=current.notes | notes,
             )
-            if self._publish(manifest):
-                return
 
-    def _publish(self, manifest: _Manifest) -> bool:
-        """False if another writer has taken the manifest's number first."""
-        draft, target = f"manifests/{uuid.uuid4().hex}.draft", f"manifests/{manifest.number}.json"
-        self._folder.write_text(draft, json.dumps(asdict(manifest)))
-        if self._folder.move(draft, target):
-            self._manifest = manifest
-            return True
-        if not self._folder.exists(target):
-            raise OSError(f"could not publish {self._folder / target}")
-        return False
-
-    def _current(self) -> _Manifest:
-        """The newest manifest, found by probing ahead in growing steps instead of listing all."""
-        number, step = self._manifest.number, 1
-        while step:
-            if self._folder.exists(f"manifests/{number + step}.json"):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != self._manifest.number:
-            self._manifest = self._numbered(number)
-        return self._manifest
-
-    def _numbered(self, number: int) -> _Manifest:
-        return _Manifest(**json.loads(self._folder.read_text(f"manifests/{number}.json")))
+        self._manifests.commit(change)
 
     def _partitions_of(self, load: str) -> dict[str, str]:
         """The partitions that a load wrote, each with the name of its folder."""
         children = sorted(self._folder.children(f"data/{load}"))
         return {name.partition("=")[2]: name for name in children if "=" in name}
 
+    def _path(self, load: str, partition: str) -> str:
+        return self._folder / f"data/{load}/{self.layout.name}={partition}"
 
-class DatedTable(Table):
-    """A table partitioned by the UTC date of a time column that is never null.
-
-    With a `span` below a day, each date is divided further, so that an upsert rewrites less.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, time: str, span: timedelta = DAY
-    ):
-        partition = utc_date(time)
-        if span < DAY:
-            part_of_day = f"pmod(unix_micros({time}), {micros(DAY)}) div {micros(span)}"
-            partition = f"concat({partition}, '_', {part_of_day})"
-        by_symbol = ("symbol",) if "symbol" in column_types(schema) else ()
-        super().__init__(spark, path, schema, Layout("date", partition, (*by_symbol, time)))
-        self.time = time
-
-    @staticmethod
-    def date_of(partition: str) -> str:
-        return partition.partition("_")[0]
-
-    def on_dates(self, dates: Collection[str]) -> DataFrame:
-        return self.read(p for p in self.partitions() if self.date_of(p) in dates)
-
-    def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The rows from `start` to `end`, both included, read from the dates they touch only."""
-        first, last, bounds = date.min, date.max, ["true"]
-        if start is not None:
-            first = as_utc(start).date()
-            bounds.append(f"{self.time} >= {instant(start)}")
-        if end is not None:
-            last = as_utc(end).date()
-            bounds.append(f"{self.time} <= {instant(end)}")
-        touched = [p for p in self.partitions() if str(first) <= self.date_of(p) <= str(last)]
-        return self.read(touched).where(" AND ".join(bounds))
-
-
-class SymbolTable(Table):
-    """A table from which one symbol can be read alone.
-
-    Symbols can be any text, so folders are named by a hash bucket and sorted by symbol within.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, buckets: int):
-        layout = Layout("bucket", f"pmod(xxhash64(symbol), {int(buckets)})", ("symbol", time))
-        super().__init__(spark, path, schema, layout)
 
-    def of_symbol(self, symbol: str) -> DataFrame:
-        wanted = self.spark.range(1).select(F.lit(symbol).alias("symbol"))
-        return self.read(self.partition_counts(wanted)).where(F.col("symbol") == symbol)
+def _level(load: str) -> int:
+    return int(load.partition("-")[2] or 0)

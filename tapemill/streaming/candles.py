@@ -1,58 +1,63 @@
 """Hourly candles that follow the revisions of the minute bars beneath them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapemill.functions import derive, named
-from tapemill.functions.times import HOUR, slot_start
+from tapemill.functions import named
+from tapemill.functions.times import HOUR, micros, slot_start
 from tapemill.operators.bars import latest_versions, roll_up
 from tapemill.schemas import BAR_KEY, MEASURE_COLUMNS, MEASURES
-from tapemill.session import cached, together
-from tapemill.sources.table import Batch, DatedTable, replacing
+from tapemill.session import cached
+from tapemill.sources.dated import DatedTable
+from tapemill.sources.table import Batch, Fold
 from tapemill.streaming.runtime import start
 from tapemill.warehouse import Warehouse
 
 _HOUR_KEY = ["symbol", "hour_start"]
+_HOUR_START = slot_start("timestamp", HOUR)
 
 
 def hourly_table(warehouse: Warehouse) -> DatedTable:
     schema = f"symbol STRING, hour_start TIMESTAMP, {MEASURE_COLUMNS}, bar_count BIGINT"
-    return warehouse.dated_table("hourly_candles", schema, "hour_start")
+    fold = Fold(_HOUR_KEY, visible="bar_count IS NOT NULL")
+    return warehouse.dated_table("hourly_candles", schema, "hour_start", fold)
 
 
 def start_hourly_rollup(warehouse: Warehouse, updates: DataFrame) -> list[StreamingQuery]:
-    """Apply bar updates, in update_id order, to the bar table and rebuild the hours they touch.
+    """Apply bar updates to the bar table and rebuild the hours they touch.
 
-    A revision can lower a high or void a bar, so hours are recomputed rather than adjusted.
+    Each key's applied update_id is kept, so the greatest wins in whatever order updates come. A
+    revision can lower a high or void a bar, so hours are recomputed rather than adjusted.
     """
     minutes, hours = warehouse.bars, hourly_table(warehouse)
+    schema = "timestamp TIMESTAMP, symbol STRING, applied_id BIGINT"
+    applied = warehouse.dated_table("state/applied_updates", schema, "timestamp", Fold(BAR_KEY))
     hours.overwrite(_candles(minutes.read()), Batch("start", 0))
-    hour_start = slot_start("timestamp", HOUR)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        with cached(latest_versions(arrived)) as revised:
-            if not (partitions := list(minutes.partition_counts(revised))):
+        with cached(latest_versions(arrived, "update_id")) as offered:
+            if applied.holds(batch) or not (dates := applied.partition_counts(offered)):
                 return
-            dates = sorted(set(map(minutes.date_of, partitions)))
-            upserted = partial(replacing(BAR_KEY), changes=revised)
-            touched = revised.select("symbol", *named(hour_start=hour_start))
-            current = derive(upserted(minutes.on_dates(dates)), hour_start=hour_start)
-            rebuilt = _candles(current.join(touched, _HOUR_KEY, "left_semi"))
-
-            def with_rebuilt(stored: DataFrame) -> DataFrame:
-                return stored.join(touched, _HOUR_KEY, "left_anti").unionByName(rebuilt)
+            in_reach = _hours_of(offered)
+            compared = offered.join(applied.read(dates).where(in_reach), list(BAR_KEY), "left")
+            newer = compared.where("applied_id IS NULL OR update_id > applied_id")
+            warehouse.revise_bars(newer.select(*BAR_KEY, *MEASURES), batch)
 
-            together(
-                warehouse.spark,
-                lambda: minutes.rewrite(partitions, upserted, batch),
-                lambda: hours.rewrite(dates, with_rebuilt, batch),
-            )
+            touched = newer.select("symbol", *named(hour_start=_HOUR_START)).distinct()
+            rebuilt = _candles(minutes.on_dates(dates).where(in_reach))
+            hours.revise(touched.join(rebuilt, _HOUR_KEY, "left"), batch)
+            applied.revise(newer.select(*BAR_KEY, *named(applied_id="update_id")), batch)
 
     return [start(warehouse, "hourly_rollup", updates, write)]
 
 
+def _hours_of(bars: DataFrame) -> str:
+    """SQL for the times from the first to the last hour of `bars`, so that scans skip others."""
+    hour = f"unix_micros({_HOUR_START})"
+    first, last = bars.selectExpr(f"min({hour})", f"max({hour}) + {micros(HOUR) - 1}").first()
+    return f"timestamp BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
+
+
 def _candles(bars: DataFrame) -> DataFrame:
     hourly = roll_up(bars, [60])
     return hourly.selectExpr("symbol", "timestamp AS hour_start", *MEASURES, "bar_count")

@@ -1,8 +1,7 @@
 """Live price monitors: the quote board, sliding volatility, band alerts and limit moves.
 
 Every trade counts here, however late, so no watermark could ever clear windowed state. Monitors
-whose results grow with time therefore keep them in their table and merge each batch into the dates
-it touches.
+whose results grow with time therefore keep them in their table, and add each batch's share to it.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,12 +17,23 @@ from tapemill.operators.bars import PRICED_TICK
 from tapemill.operators.joins import attach
 from tapemill.operators.series import Series
 from tapemill.operators.trades import ARRIVAL, record_trades
-from tapemill.session import spread
-from tapemill.sources.table import Batch, DatedTable, Layout, Table
+from tapemill.session import spread, together
+from tapemill.sources.dated import DatedTable
+from tapemill.sources.table import Batch, Fold, Layout, Table
 from tapemill.streaming.ingest import decode
-from tapemill.streaming.runtime import start
+from tapemill.streaming.runtime import OutOfOrder, start
 from tapemill.warehouse import Warehouse
 
+_WINDOW_FOLD = Fold(
+    keys=("symbol", "window_start"),
+    measures={
+        "tick_count": "sum(tick_count)",
+        "low": "min(low)",
+        "high": "max(high)",
+        "volatility": "max(high) - min(low)",
+    },
+)
+
 
 def quote_board(warehouse: Warehouse) -> Table:
     schema = (
@@ -61,7 +71,7 @@ def volatility_windows_table(warehouse: Warehouse) -> DatedTable:
         "symbol STRING, window_start TIMESTAMP, tick_count BIGINT, low DOUBLE, high DOUBLE, "
         "volatility DOUBLE"
     )
-    return warehouse.dated_table("volatility_windows", schema, "window_start")
+    return warehouse.dated_table("volatility_windows", schema, "window_start", _WINDOW_FOLD)
 
 
 def start_sliding_volatility(
@@ -71,13 +81,6 @@ def start_sliding_volatility(
     if width % step:
         raise ValueError("the window width must be a multiple of the step")
     table = volatility_windows_table(warehouse)
-    fold = _folding(
-        ["symbol", "window_start"],
-        tick_count="sum(tick_count)",
-        low="min(low)",
-        high="max(high)",
-        volatility="max(high) - min(low)",
-    )
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         # Ticks are summarised per step first, so only summaries are copied into their windows.
@@ -86,7 +89,8 @@ def start_sliding_volatility(
         )
         starts = ", ".join(shift("step_start", -back * step) for back in range(width // step))
         windows = derive(steps, window_start=f"explode(array({starts}))")
-        table.merge(windows, fold, batch)
+        shares = windows.groupBy(*_WINDOW_FOLD.keys).agg(*named(**_WINDOW_FOLD.measures))
+        table.revise(shares, batch)
 
     return [start(warehouse, "sliding_volatility", ticks.where(PRICED_TICK), write)]
 
@@ -105,22 +109,31 @@ def start_band_alerts(
     """Raise an alert whenever a price crosses the threshold. Batches must come in `seq` order.
 
     Per-key streaming state would pass all of a symbol's ticks through one task. Each batch is
-    sliced instead, and only every symbol's last tick is kept for the next one.
+    sliced instead, and only every symbol's last tick is kept for the next one. A bit per trade
+    tells replayed copies, which are skipped, from ticks out of order, which stop the job.
     """
     alerts = band_alerts_table(warehouse)
     last_ticks = warehouse.table("state/last_ticks", "symbol STRING, seq BIGINT, price DOUBLE")
+    seen = warehouse.table(
+        "state/seen_ticks", "word BIGINT, bits BIGINT", Layout("span", "word >> 24", ("word",))
+    )
     fold = _folding(["symbol"], seq="max(seq)", price="max_by(price, seq)")
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         known = last_ticks.read()
         if (last_seq := known.selectExpr("max(seq)").first()[0]) is not None:
-            arrived = arrived.where(f"seq > {last_seq}")  # Anything older is a replayed copy.
+            _require_copies(arrived.where(f"seq <= {last_seq}"), seen)
+            arrived = arrived.where(f"seq > {last_seq}")
         # A known tick leads its symbol's series, so it raises nothing itself.
         continued = arrived.unionByName(known, allowMissingColumns=True)
         series = Series.of(continued, ["symbol"], ["seq"]).distinct()
         steps = derive(series.previous(previous_price="price").rows, band=band("price", threshold))
         crossings = steps.where(f"band != {band('previous_price', threshold)}")
-        alerts.append(crossings.drop("slice"), batch)
+        together(
+            warehouse.spark,
+            lambda: alerts.append(crossings.drop("slice"), batch),
+            lambda: seen.append(_seq_bits(arrived), batch),
+        )
         last_ticks.overwrite(fold(known, arrived), batch)
 
     priced = ticks.where(PRICED_TICK).select("seq", "symbol", "event_time", "price")
@@ -178,6 +191,23 @@ def start_limit_moves(
     return [start(warehouse, "limit_moves", records, write)]
 
 
+def _seq_bits(ticks: DataFrame) -> DataFrame:
+    """The ticks' values of `seq` as a bit set, in words of 64 bits."""
+    bits = "bit_or(shiftleft(1L, int(seq & 63)))"
+    return ticks.groupBy(*named(word="seq >> 6")).agg(*named(bits=bits))
+
+
+def _require_copies(older: DataFrame, seen: Table) -> None:
+    words = _seq_bits(older)
+    if not (spans := seen.partition_counts(words)):
+        return
+    stored = seen.read(spans).join(words.select("word"), "word")
+    stored = stored.groupBy("word").agg(*named(seen="bit_or(bits)"))
+    unseen = "coalesce(sum(bit_count(bits & ~coalesce(seen, 0))), 0)"
+    if count := words.join(stored, "word", "left").selectExpr(unseen).first()[0]:
+        raise OutOfOrder(f"{count} ticks came after ticks with a greater seq")
+
+
 def _folding(keys: Sequence[str], **measures: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """Combines stored aggregates with those of a batch by aggregating both again."""
 

@@ -13,7 +13,8 @@ from tapemill.functions import derive, named
 from tapemill.functions.times import DAY, MINUTE, micros_between, shift, utc_date
 from tapemill.operators.joins import next_tick_after
 from tapemill.session import together
-from tapemill.sources.table import Batch, DatedTable, replacing
+from tapemill.sources.dated import DatedTable
+from tapemill.sources.table import Batch, Fold
 from tapemill.streaming.runtime import start
 from tapemill.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def matches_table(warehouse: Warehouse) -> DatedTable:
         "request_id BIGINT, symbol STRING, requested_at TIMESTAMP, tick_seq BIGINT, "
         "tick_time TIMESTAMP, price DOUBLE, wait_ms BIGINT"
     )
-    return warehouse.dated_table("request_matches", schema, "requested_at")
+    return warehouse.dated_table("request_matches", schema, "requested_at", Fold(_REQUEST))
 
 
 def match_requests(requests: DataFrame, ticks: DataFrame, patience: timedelta) -> DataFrame:
@@ -71,7 +72,7 @@ def start_request_matching(
         )
         together(
             warehouse.spark,
-            lambda: matches.merge(matched, replacing(["request_id"]), batch),
+            lambda: matches.revise(matched, batch),
             lambda: seen_ticks.append(new_ticks, batch),
         )
 

@@ -1,5 +1,6 @@
 """Dropping messages that the producer sent again shortly after."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,13 @@ from tapemill.functions import derive, named
 from tapemill.functions.times import MINUTE, micros, shift, slot_number
 from tapemill.sources.table import Batch, Table
 from tapemill.sources.topic import FolderTopic
-from tapemill.streaming.runtime import start
+from tapemill.streaming.runtime import OutOfOrder, start
 from tapemill.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_NEWEST = "newest_micros"
+
 
 def clean_topic(warehouse: Warehouse) -> FolderTopic:
     return FolderTopic(warehouse.spark, warehouse.path("clean_topic"))
@@ -50,19 +55,32 @@ def without_resends(records: DataFrame, earlier: DataFrame, within: timedelta) -
 def start_resend_filter(
     warehouse: Warehouse, records: DataFrame, within: timedelta = MINUTE
 ) -> list[StreamingQuery]:
-    """Copy all but resends to the clean topic. Batches must come in order of appended_at."""
+    """Copy all but resends to the clean topic. Batches must come in order of appended_at.
+
+    A record that is older than an earlier batch may be kept although it is a resend, or dropped in
+    favour of its resend. Such records are reported, and under the `strict` setting stop the job.
+    """
     topic, recent = clean_topic(warehouse), recent_payloads_table(warehouse)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        newest = arrived.selectExpr("max(unix_micros(appended_at))").first()[0]
-        if newest is None:
+        front = "NULL" if recent.note(_NEWEST) is None else recent.note(_NEWEST)
+        time = "unix_micros(appended_at)"
+        newest, behind = arrived.selectExpr(
+            f"greatest(max({time}), {front})", f"count_if({time} < {front})"
+        ).first()
+        if newest is None or recent.holds(batch):
             return
+        if behind:
+            breach = f"{behind} records of batch {batch.number} are older than an earlier batch"
+            if warehouse.settings.strict:
+                raise OutOfOrder(breach)
+            log.warning(breach)
         earlier = recent.read()
         topic.append(without_resends(arrived, earlier, within), batch)
         sightings = earlier.unionByName(arrived.select(earlier.columns)).where(
             f"payload IS NOT NULL AND unix_micros(appended_at) >= {newest - micros(within)}"
         )
         latest = sightings.groupBy("payload").agg(*named(appended_at="max(appended_at)"))
-        recent.overwrite(latest, batch)
+        recent.rewrite(recent.partitions(), lambda _: latest, batch, **{_NEWEST: newest})
 
     return [start(warehouse, "resend_filter", records, write)]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.session import configured
-from tapemill.sources.folder import Folder
 from tapemill.sources.table import Batch
 from tapemill.warehouse import Warehouse
 
@@ -21,15 +20,9 @@ _STATEFUL = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# On a mounted folder, Spark's default way to rename a checkpoint file starts a dozen processes,
-# and Hadoop keeps a checksum of every file already.
-_ON_MOUNTED_FOLDER = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+
+class OutOfOrder(ValueError):
+    """A job that depends on the order of its input got rows that belong to an earlier batch."""
 
 
 def start(
@@ -50,10 +43,9 @@ def start(
     def write_batch(rows: DataFrame, number: int) -> None:
         write(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    options = dict(_ON_MOUNTED_FOLDER) if Folder(spark, checkpoint).is_mounted else {}
-    if stateful:
-        partitions = settings.state_partitions or spark.sparkContext.defaultParallelism
-        options |= _STATEFUL | {"spark.sql.shuffle.partitions": str(partitions)}
+    options = dict(_STATEFUL) if stateful else {}
+    if stateful and settings.state_partitions:
+        options["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     with configured(stream.sparkSession, options):
         return (
             stream.writeStream.queryName(f"{job} in {settings.warehouse}")

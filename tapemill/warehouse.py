@@ -1,18 +1,20 @@
 """One deployment's inputs, topic, tables and database, opened from its settings."""
 
-from datetime import timedelta
+from collections import Counter
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.functions.avro import SparkAvroWireFormat, WireFormat
-from tapemill.schemas import BAR, FRAME, RECORD, STORED_TICK, TICK, TICK_COLUMNS
-from tapemill.session import scratch_folder
+from tapemill.functions.avro import SparkAvroWireFormat, WireFormat, has_spark_avro
+from tapemill.schemas import BAR_KEY, FRAME, RECORD, STORED_TICK, TICK, TICK_COLUMNS
+from tapemill.session import cached, scratch_folder
 from tapemill.settings import Settings
 from tapemill.sources.database import Database
+from tapemill.sources.dated import DatedTable, bar_table
 from tapemill.sources.inputs import Inputs
 from tapemill.sources.log import FolderLog
-from tapemill.sources.table import UNPARTITIONED, DatedTable, Layout, Table
+from tapemill.sources.table import UNPARTITIONED, Batch, Fold, Layout, Table
 from tapemill.sources.topic import FolderTopic, KafkaTopic
 
 # The note of the tick table that holds the first arrival position not yet given out.
@@ -37,19 +39,54 @@ class Warehouse:
     def table(self, name: str, schema: str, layout: Layout = UNPARTITIONED) -> Table:
         return Table(self.spark, self.path(name), schema, layout)
 
-    def dated_table(self, name: str, schema: str, time: str) -> DatedTable:
-        return DatedTable(self.spark, self.path(name), schema, time)
-
-    def unused_folders(self, name: str, grace: timedelta) -> list[str]:
-        """The folders of any table that may be cleared away; its schema plays no part."""
-        return self.table(name, schema="").unused_folders(grace)
-
-    def sql(self, query: str, **values: object) -> DataFrame:
-        """Run Spark SQL over `tick_data` and `ohlcv_data`, binding `values` to `:name` markers."""
-        self.ticks.read().select(*TICK_COLUMNS).createOrReplaceTempView("tick_data")
-        self.bars.read().createOrReplaceTempView("ohlcv_data")
+    def dated_table(
+        self, name: str, schema: str, time: str, fold: Fold | None = None
+    ) -> DatedTable:
+        return DatedTable(self.spark, self.path(name), schema, time, fold=fold)
+
+    def unused_paths(self, name: str, grace: timedelta) -> list[str]:
+        """The folders and files of any table that may be cleared away; its schema plays no part."""
+        table = self.table(name, schema="")
+        return table.unused_folders(grace) + table.unused_manifests(grace)
+
+    def sql(
+        self,
+        query: str,
+        start: datetime | None = None,
+        end: datetime | None = None,
+        **values: object,
+    ) -> DataFrame:
+        """Run Spark SQL over `tick_data` and `ohlcv_data`, binding `values` to `:name` markers.
+
+        The query sees the rows from `start` to `end`, and no other dates are opened.
+        """
+        self.ticks.between(start, end).select(*TICK_COLUMNS).createOrReplaceTempView("tick_data")
+        self.bars.between(start, end).createOrReplaceTempView("ohlcv_data")
         return self.spark.sql(query, args=values)
 
+    def next_seq(self) -> int:
+        """The first arrival position after those of all stored ticks."""
+        if (noted := self.ticks.note(NEXT_SEQ)) is not None or not self.ticks.partitions():
+            return noted or 0
+        return self.ticks.read().selectExpr("max(seq) + 1").first()[0]
+
+    def upsert_bars(self, bars: DataFrame) -> Counter:
+        """Correct bars in the database, if any, and the table; count them by partition."""
+        with cached(bars):
+            if self.database:
+                self.database.upsert_bars(bars)
+            return self.bars.upsert(bars, BAR_KEY)
+
+    def revise_bars(self, bars: DataFrame, batch: Batch) -> int:
+        """Like `upsert_bars` for a live batch, at the cost of its own rows; count them."""
+        with cached(bars):
+            # Even a repeated batch is counted, since a stateful stream must be read to its end.
+            if count := bars.count():
+                if self.database:
+                    self.database.upsert_bars(bars, batch)
+                self.bars.revise(bars, batch)
+        return count
+
     def frame_quarantine(self, job: str) -> DatedTable:
         """The frames that a job rejected."""
         return self.dated_table(f"quarantine/{job}", f"{FRAME}, outcome STRING", "received_at")
@@ -65,7 +102,7 @@ class Warehouse:
     @cached_property
     def bars(self) -> DatedTable:
         span = timedelta(minutes=self.settings.bar_partition_minutes)
-        return DatedTable(self.spark, self.path("ohlcv_data"), BAR, "timestamp", span)
+        return bar_table(self.spark, self.path("ohlcv_data"), span)
 
     @cached_property
     def inputs(self) -> Inputs:
@@ -75,8 +112,9 @@ class Warehouse:
 
     @cached_property
     def wire(self) -> WireFormat:
-        wire_format = SparkAvroWireFormat if self.settings.spark_avro else WireFormat
-        return wire_format(self.settings.wire_schema)
+        wanted = self.settings.spark_avro
+        in_jvm = has_spark_avro(self.spark) if wanted is None else wanted
+        return (SparkAvroWireFormat if in_jvm else WireFormat)(self.settings.wire_schema)
 
     @cached_property
     def topic(self) -> FolderTopic | KafkaTopic:

@@ -17,6 +17,15 @@ from tests.support.datasets import Datasets
 # Makes small data take the paths of large data: series are cut, and no lookup counts as small.
 AS_IF_LARGE = {TASK_ROWS_SETTING: "100", BROADCAST_BYTES_SETTING: "0"}
 
+# Without Hadoop's native library, Spark's default starts processes for every checkpoint file.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -24,6 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     java_options = [
         f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "-Duser.timezone=UTC",
         # Jobs this short end before the optimizing compiler could pay for itself.
         "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
@@ -36,6 +46,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_CHECKPOINTS)
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", " ".join(java_options))
         .getOrCreate()

@@ -9,6 +9,12 @@ import pyarrow as pa
 
 LAST_MILLISECOND = 253_402_300_799_999
 
+# The position of every trade on the topic, with its number in order of arrival.
+ARRIVAL_RANKS = """
+    SELECT partition_id, record_offset, trade_index, row_number() OVER arrival - 1 AS seq
+    FROM topic_trades WHERE event_time IS NOT NULL
+    WINDOW arrival AS (ORDER BY appended_at, partition_id, record_offset, trade_index)"""
+
 
 def judge(text: str) -> tuple[str, int | None, int | None]:
     """A frame's outcome, its number of trades and how many of them are bad."""

@@ -1,6 +1,7 @@
 """A deployment run from its settings file, from landed frames to the dashboard."""
 
 import json
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -72,6 +73,20 @@ def test_landed_frames_reach_the_dashboard(spark, settings_file, tmp_path, awkwa
     assert read_dump(spark, str(tmp_path / "dump")).where("trade_count = 1").count() == 3
 
 
+def test_files_that_land_at_once_arrive_in_the_order_of_their_numbers(
+    spark, settings_file, tmp_path
+):
+    for price in range(1, 7):
+        landed = tmp_path / "landed" / f"frames-{price + 6}.txt"
+        landed.write_text(frame("NEW", price, 1))
+        os.utime(landed, (1_767_225_660, 1_767_225_660))
+    main(["--settings", settings_file, "ingest", "--once"])
+    warehouse = Warehouse(spark, Settings.load(settings_file))
+    assert_rows(warehouse.bars.read().select("open", "close"), [(1, 6)])
+    by_offset = warehouse.ticks.read().orderBy("record_offset").collect()
+    assert [tick.price for tick in by_offset] == [1, 2, 3, 4, 5, 6]
+
+
 def test_query_options_are_parsed_by_their_types():
     options = parse_options(dashboard.trailing_volatility, ["now=2026-01-01T09:30", "lookback=90"])
     assert options == {"now": datetime(2026, 1, 1, 9, 30), "lookback": timedelta(seconds=90)}

@@ -7,13 +7,21 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from tapemill import maintenance, outages
+from tapemill.analytics import dashboard
+from tapemill.analytics.database_panels import DatabasePanels
+from tapemill.functions.times import HOUR
+from tapemill.plans.dashboard import NOW
 from tapemill.schemas import TICK_COLUMNS
 from tapemill.sources.database import Database, session_database
+from tapemill.sources.dialects import Derby
+from tapemill.sources.jdbc import transaction
 from tapemill.sources.table import Batch
 from tapemill.streaming import ingest
 from tapemill.streaming.runtime import drain
 from tapemill.warehouse import Warehouse
-from tests.support.compare import assert_same
+from tests.support.awkward import SYMBOLS
+from tests.support.compare import assert_rows, assert_same
 from tests.support.faults import stopped_at_commit
 
 FIRST, SECOND = Batch("test", 0), Batch("test", 1)
@@ -33,7 +41,7 @@ def database(spark, address):
 
 
 def test_ticks_survive_unchanged_and_a_retried_batch_is_ignored(database, awkward):
-    ticks = awkward.read("tick_data")
+    ticks = awkward.read("tick_data").drop("seq")
     assert database.append_ticks(ticks, FIRST) == ticks.count()
     database.create_tables()
     assert database.append_ticks(ticks, FIRST) == 0
@@ -49,7 +57,7 @@ def test_tasks_that_ran_twice_do_not_double_ticks(database, awkward):
 
     with patch.object(DataFrameWriter, "jdbc", repeat):
         database.append_ticks(ticks, FIRST)
-    assert_same(database.read_ticks(), ticks)
+    assert_same(database.read_ticks(), ticks.drop("seq"))
 
 
 def test_a_failed_upsert_is_rolled_back_and_can_be_retried(database, awkward):
@@ -79,6 +87,48 @@ def test_live_jobs_keep_the_database_in_step_across_a_stop(warehouse, address):
         drain(ingest.start_tick_append(warehouse, records))
     for start in (ingest.start_tick_append, ingest.start_bar_upsert):
         drain(start(warehouse, records))
-    assert_same(warehouse.database.read_ticks(), warehouse.ticks.read().select(*TICK_COLUMNS))
+    assert_same(warehouse.database.read_ticks(), warehouse.ticks.read().select(*TICK_COLUMNS[1:]))
     assert_same(warehouse.database.read_bars(), warehouse.bars.read())
     assert not warehouse.bars.read().isEmpty()
+
+
+def test_a_tick_table_of_four_columns_that_another_job_made_is_used(spark, address, awkward):
+    with transaction(spark, address.url, {"driver": Derby.jdbc_class}) as sql:
+        sql.execute("""CREATE TABLE tick_data ("event_time" TIMESTAMP NOT NULL,
+                       "symbol" VARCHAR(99), "volume" DOUBLE, "price" DOUBLE)""")
+        sql.execute("INSERT INTO tick_data VALUES ('2025-06-12 16:00:00', 'THEIRS', 2, 7.5)")
+    database, ticks = Database(spark, address), awkward.read("tick_data")
+    database.create_tables()
+    database.append_ticks(ticks, FIRST)
+    assert_rows(DatabasePanels(database, "THEIRS").last_price(), [("THEIRS", 7.5, NOW, 2)])
+    for symbol in [*SYMBOLS[:2], SYMBOLS[6], "", "' OR 1 = 1 --"]:
+        prices = DatabasePanels(database, symbol, start=NOW - HOUR).prices()
+        expected = dashboard.price_series(ticks, symbol, NOW - HOUR)
+        assert_same(prices.select(expected.columns), expected)
+    scan = prices._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    assert "*GreaterThanOrEqual(event_time" in pushed and "*LessThanOrEqual(symbol" in pushed
+
+
+def test_a_second_sync_loads_exactly_what_is_new(spark, address, awkward):
+    database = Database(spark, replace(address, transaction_rows=700))
+    database.create_tables()
+    ticks, bars = awkward.read("tick_data"), awkward.read("ohlcv_data")
+    early = ticks.where(f"seq < {2**40 + 300}")
+    maintenance.load_database(database, early, bars.where("open > 80"))
+    maintenance.load_database(database, ticks, bars)
+    with pytest.raises(maintenance.ConstraintViolation, match="but now has"):
+        maintenance.load_database(database, ticks.union(ticks), bars)
+    assert_same(database.read_ticks(), ticks.drop("seq"))
+    assert_same(database.read_bars(), bars)
+
+
+def test_recoveries_and_repairs_reach_the_database(warehouse, address):
+    warehouse = Warehouse(warehouse.spark, replace(warehouse.settings, database=address))
+    frames = warehouse.inputs.read("feed_frames")
+    with stopped_at_commit(warehouse.path("tick_data")):
+        outages.recover_frames(warehouse, frames.where("frame_id < 500"))
+    outages.recover_frames(warehouse, frames)
+    assert_same(warehouse.database.read_ticks(), warehouse.ticks.read().select(*TICK_COLUMNS[1:]))
+    maintenance.repair_bars(warehouse, warehouse.ticks.read())
+    assert_same(warehouse.database.read_bars(), warehouse.bars.read())

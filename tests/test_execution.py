@@ -1,8 +1,12 @@
 """The physical plans of the core queries keep the shape that lets them scale."""
 
+from pathlib import Path
+
 import pytest
 
+from tapemill.functions.times import HOUR
 from tapemill.plans import bars, dashboard, indicators, quality, trades
+from tests.support.compare import assert_same
 
 
 @pytest.fixture
@@ -43,3 +47,19 @@ def test_offset_gaps_do_not_read_payloads(plan_of):
 
 def test_payloads_are_decoded_once(plan_of):
     assert plan_of(trades.approx_heavy_symbols).count(") ArrowEvalPython") == 1
+
+
+def test_time_bounded_panels_open_only_their_dates(spark, warehouse, awkward):
+    warehouse.ticks.append(awkward.read("tick_data"))
+    folder = warehouse.settings.warehouse
+    for file in Path(folder).rglob("*.parquet"):
+        if file.parent.name != "date=2025-06-12":
+            file.write_text("corrupted for the test")
+    awkward.assert_result_of(
+        dashboard.trailing_volatility(spark, folder), dashboard.trailing_volatility
+    )
+    visible = {"start": dashboard.NOW - HOUR, "end": dashboard.NOW}
+    expected = dashboard.price_series(spark, awkward.path, **visible)
+    assert_same(dashboard.price_series(spark, folder, **visible), expected)
+    assert 0 < expected.count() < awkward.run(dashboard.price_series).count()
+    assert dashboard.last_price(spark, awkward.path, symbol="PLAIN").count() == 1

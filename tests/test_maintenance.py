@@ -2,8 +2,9 @@
 
 import pytest
 
-from tapemill import maintenance
+from tapemill import maintenance, outages
 from tapemill.analytics import dashboard
+from tapemill.closing import Closing
 from tapemill.functions.times import MINUTE
 from tapemill.panels import Panels
 from tapemill.plans import storage
@@ -36,6 +37,40 @@ def test_history_is_loaded_once_even_across_a_stop(warehouse, ticks, bars):
     assert_same(warehouse.bars.read(), bars)
 
 
+def test_a_second_load_adds_exactly_what_is_new_or_is_refused(warehouse, ticks, bars):
+    early = ticks.where(f"seq < {2**40 + 300}")
+    maintenance.load_history(warehouse, early, bars.where("open > 80"))
+    maintenance.load_history(warehouse, ticks, bars)
+    with pytest.raises(maintenance.ConstraintViolation, match="but now has"):
+        maintenance.load_history(warehouse, ticks.union(early), bars)
+    assert_same(warehouse.ticks.read().select(*TICK_COLUMNS), ticks)
+    assert_same(warehouse.bars.read(), bars)
+
+
+def test_closing_a_date_again_replaces_it_alone(warehouse, awkward, ticks):
+    closing, again = Closing(warehouse), ["2025-06-12"]
+    warehouse.ticks.append(ticks)
+    closing.close(ticks)
+    others = set(closing.clean_ticks.partitions()) - set(again)
+    untouched = closing.clean_ticks.read(others).inputFiles()
+    closing.close(warehouse.ticks.read(again), again)
+    assert sorted(closing.clean_ticks.read(others).inputFiles()) == sorted(untouched)
+    awkward.assert_result_of(closing.candles.read(), storage.end_of_day_close)
+    published = closing.clean_ticks.read().union(closing.quarantine.read().drop("reason"))
+    assert_same(published, ticks.distinct())
+
+
+def test_a_recovery_may_stop_go_on_with_more_frames_and_run_again(warehouse, awkward, ticks, bars):
+    maintenance.load_history(warehouse, ticks, bars)
+    frames = awkward.read("feed_frames")
+    with stopped_at_commit(warehouse.path("ohlcv_data")):
+        outages.recover_frames(warehouse, frames.where("frame_id < 1620"))
+    assert outages.recover_frames(warehouse, frames) > 0
+    assert outages.recover_frames(warehouse, frames) == 0
+    recovered = outages.bars_with_tick_counts(warehouse.bars.read(), warehouse.ticks.read())
+    awkward.assert_result_of(recovered, storage.outage_backfill)
+
+
 def test_history_with_a_null_time_or_a_repeated_key_is_refused(warehouse, ticks, bars):
     def with_untimed_row(rows, time):
         return rows.unionByName(rows.limit(1).drop(time), allowMissingColumns=True)

@@ -3,7 +3,9 @@
 import json
 from collections import Counter, defaultdict
 
+from tapemill.operators.frames import USUAL_FRAME, check_frames
 from tapemill.plans import ingest, quality, trades
+from tapemill.schemas import FRAME
 from tests.support import wire
 from tests.support.compare import assert_rows, records
 
@@ -16,6 +18,37 @@ def test_frame_validation(data):
     assert_rows(data.run(ingest.frame_validation), verdicts)
 
 
+def test_frames_of_any_key_order_and_spacing_are_parsed_in_the_jvm(spark):
+    trades = ['{"s": "V:A", "p": 80.5, "t": 1750084052977, "v": 3, "c": null}']
+    trades += ['{ "v":1, "t":2,\t"s":"\\u00e9\\n", "p":3 }', '{"s":"A","p":1,"v":1,"c":[]}']
+    pattern = spark._jvm.java.util.regex.Pattern.compile(USUAL_FRAME)
+    frames = [f'{{"type": "trade", "data": [{trade}]}}' for trade in trades]
+    assert [pattern.matcher(frame).find() for frame in frames] == [True, True, False]
+
+
+def test_a_frame_is_judged_however_deeply_it_nests(spark):
+    cores = ['"]"', "oops", "["]
+    frames = [f'{{"type":"t","data":[],"x":{"[" * 50_000}{core}{"]" * 50_000}}}' for core in cores]
+    checked = check_frames(spark.createDataFrame([(0, None, text) for text in frames], FRAME))
+    assert [row.outcome for row in checked.collect()] == ["accepted", "not_object", "not_object"]
+
+
+def test_stream_topic_follow(data):
+    hours = defaultdict(list)
+    for partition, offset, time, payload in data.rows("FROM topic_records"):
+        hour = time.replace(minute=0, second=0, microsecond=0)
+        hours[partition, hour].append((offset, wire.decode(payload)))
+    expected = []
+    for key, consumed in hours.items():
+        offsets, sent = zip(*consumed)
+        dumped = [trade for envelope in filter(None, sent) for trade in envelope["data"]]
+        counts = len(sent) - sent.count(None), sent.count(None), len(dumped)
+        codes = sum(len(trade["c"] or []) for trade in dumped)
+        greatest = max((trade["t"] for trade in dumped), default=None)
+        expected.append((*key, min(offsets), max(offsets), *counts, codes, greatest))
+    assert_rows(data.run(ingest.stream_topic_follow), expected)
+
+
 def test_feed_to_topic(data):
     envelopes = [(frame_id, wire.parse(text)) for frame_id, text in data.rows(FRAMES)]
     messages = [(frame_id, wire.encode(sent).hex()) for frame_id, sent in envelopes if sent]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapemill.plans import ingest as ingest_plans
 from tapemill.plans import live
 from tapemill.sources.replay import Replay
-from tapemill.streaming import candles, ingest, prices, requests, resends, sessions
+from tapemill.streaming import candles, follow, ingest, prices, requests, resends, sessions
 from tapemill.streaming.runtime import drain, running
 from tapemill.warehouse import Warehouse
 from tests.support import wire
@@ -66,7 +66,7 @@ def test_tick_append(warehouse, awkward, daily_records):
     position = ["partition_id", "record_offset", "trade_index"]
     trades = ticks.select(*position, "symbol", "price", "event_time", "volume")
     awkward.assert_result_of(trades, ingest_plans.stream_tick_append)
-    assert_rows(ticks.select("seq"), [(seq,) for seq in range(ticks.count())])
+    awkward.assert_gives(ticks.select(*position, "seq"), wire.ARRIVAL_RANKS)
     broken = [row for row in awkward.rows("FROM topic_records") if not wire.decode(row[3])]
     assert_rows(warehouse.record_quarantine("ticks").read().drop("error"), broken)
 
@@ -79,6 +79,14 @@ def test_bar_upsert(warehouse, awkward, daily_records):
     assert_rows(warehouse.record_quarantine("bars").read().drop("error"), broken)
 
 
+def test_topic_dump(warehouse, awkward, shuffled_records):
+    run_with_a_stop(warehouse, follow.start_topic_dump, shuffled_records)
+    columns = ["partition_id", "record_offset", "appended_at", "error IS NULL"]
+    records = awkward.rows("FROM topic_records")
+    expected = [(*record[:3], bool(wire.decode(record[3]))) for record in records]
+    assert_rows(follow.followed_records(warehouse).selectExpr(*columns), expected)
+
+
 def test_late_trades(warehouse, awkward, daily_records):
     run_with_a_stop(warehouse, ingest.start_late_trades, daily_records)
     awkward.assert_result_of(ingest.late_trades_table(warehouse).read(), live.stream_late_trades)

@@ -34,6 +34,6 @@ def test_steps_run_side_by_side_and_an_error_gets_through(spark):
 def test_only_modest_inputs_are_spread(spark):
     tiny, modest, large = (spark.range(rows, numPartitions=1) for rows in (10, 300_000, 10**9))
     assert spread(tiny) is tiny and spread(large) is large
-    shared = spread(modest, "id").selectExpr("id", "spark_partition_id() AS task").toArrow()
-    assert shared["id"].to_pylist() == list(range(300_000))
+    shared = spread(modest).selectExpr("id", "spark_partition_id() AS task").toArrow()
+    assert sorted(shared["id"].to_pylist()) == list(range(300_000))
     assert len(shared["task"].unique()) == spark.sparkContext.defaultParallelism

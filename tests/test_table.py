@@ -1,13 +1,19 @@
 """Stored tables: partitioning, replay-safe changes and what a stop in mid-write leaves behind."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapemill.functions.times import DAY, HOUR
-from tapemill.sources.table import Batch, ConcurrentChange, DatedTable, SymbolTable
+from tapemill.sources.dated import DatedTable, SymbolTable
+from tapemill.sources.folder import Folder
+from tapemill.sources.manifests import Manifests
+from tapemill.sources.table import Batch, ConcurrentChange, Fold
 from tests.support.compare import assert_rows
 from tests.support.faults import stopped_at_commit
 
@@ -141,3 +147,49 @@ def test_one_symbol_is_read_from_one_bucket(spark, rows, tmp_path):
         found = table.of_symbol(symbol)
         assert_rows(found, [(MONDAY, symbol, 1.0)])
         assert len({Path(file).parent for file in found.inputFiles()}) == 1
+
+
+def test_racing_writers_lose_no_commit(spark, tmp_path):
+    def commit_many(writer: str) -> None:
+        manifests = Manifests(Folder(spark, str(tmp_path)))
+        for number in range(60):
+            note = {f"{writer}{number}": number}
+            manifests.commit(lambda old, note=note: replace(old, notes=old.notes | note))
+
+    with ThreadPoolExecutor(2) as threads:
+        list(threads.map(commit_many, "ab"))
+    final = Manifests(Folder(spark, str(tmp_path))).current()
+    assert final.number == len(final.notes) == 120
+
+
+def test_a_table_is_whole_without_its_unused_manifests(table, reopen, rows, tmp_path):
+    for _ in range(2):
+        reopen().upsert(rows(CHANGES), KEY)
+    superseded = reopen().unused_manifests(grace=timedelta(0))
+    assert superseded == [f"{tmp_path}/manifests/{number}.json" for number in (1, 2)]
+    for file in superseded:
+        Path(file).unlink()
+    for opened in (table, reopen()):
+        assert_rows(opened.read(), CHANGED)
+
+
+def test_a_revision_writes_its_own_rows_however_full_the_day(spark, rows, tmp_path):
+    table = DatedTable(spark, str(tmp_path), SCHEMA, "timestamp", fold=Fold(KEY))
+    crowd = [(TUESDAY, str(number), 0.0) for number in range(2000)]
+    table.append(rows(STORED + crowd))
+    before = set(tmp_path.rglob("*.parquet"))
+    table.revise(rows(CHANGES))
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == len(CHANGES)
+    assert_rows(table.read(), CHANGED + crowd)
+
+
+@pytest.mark.parametrize("fold", [None, Fold(KEY)])
+def test_folders_in_use_stay_few_over_many_batches(spark, rows, tmp_path, monkeypatch, fold):
+    monkeypatch.setattr("tapemill.sources.table.LOADS_PER_LEVEL", 2)
+    table = DatedTable(spark, str(tmp_path), SCHEMA, "timestamp", fold=fold)
+    batches = [(MONDAY, "AB"[number % 2], float(number)) for number in range(10)]
+    for row in batches:
+        table.append(rows([row]))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert_rows(table.read(), batches[-2:] if fold else batches)
