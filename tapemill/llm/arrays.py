@@ -33,6 +33,10 @@ def bounded(
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
 
+    # Workers are reused, and their allocators would hold on to the peak of every earlier task.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""

@@ -4,12 +4,24 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapemill.llm.arrays import bounded, raw_bytes
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless it says otherwise.
+
+    Spark's default batch of texts is ten times that, and both processes hold several copies of it
+    outside the heap. Plans run after they are returned, so the setting has to stay in force.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
 
 def text_of(column: str = "text") -> Column:
     """A text as the operators see it: null is empty, and invalid UTF-8 becomes U+FFFD."""

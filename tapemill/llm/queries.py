@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.functions import named
-from tapemill.llm.columns import word_count
+from tapemill.llm.columns import prefer_small_batches, word_count
 from tapemill.llm.embedding_dedup import embedding_classes
 from tapemill.llm.exact_dedup import DigestIndex, text_digest
 from tapemill.llm.jaccard_join import jaccard_join
@@ -137,6 +137,7 @@ def tokenized(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
