@@ -8,6 +8,7 @@ no rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemill.llm.columns import prefer_small_batches
 from tapemill.llm.exact_dedup import DigestIndex
 from tapemill.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tapemill.llm.language import drop_rejected, train_languages
@@ -21,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Only the text decides: a row without a `lang` or an id may stay, and repeated rows fare alike.
     """
+    prefer_small_batches(spark)
     return drop_rejected(spread(docs), train_languages(docs))
 
 
@@ -37,6 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words are one class. Rows without an id stay; rows that share one fare alike.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, jaccard_join(docs))
 
 
@@ -45,11 +48,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null source is the last source, a null text has no words, and repeated rows count one by one.
     """
+    prefer_small_batches(spark)
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens, round_trip) for every row, repeats too; a null text has no ids."""
+    prefer_small_batches(spark)
     return tokenized(docs, piece_model())
 
 
