@@ -27,8 +27,8 @@ def recover_frames(warehouse: Warehouse, frames: DataFrame) -> int:
     """Append the frames' trades that are not stored yet, rebuild their bars, and count the former.
 
     Bars are rebuilt for all the frames' trades, stored before or not, so a rerun finishes a run
-    that stopped halfway and otherwise changes nothing. Recovered ticks are numbered after the stored
-    ones, so the tick job must be stopped meanwhile.
+    that stopped halfway and otherwise changes nothing. Recovered ticks are numbered after the
+    stored ones, so the tick job must be stopped meanwhile.
     """
     with cached(check_frames(frames)) as checked:
         quarantine = warehouse.frame_quarantine(_WRITER)
