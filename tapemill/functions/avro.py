@@ -36,7 +36,7 @@ class WireFormat:
 
         @F.arrow_udf(from_arrow_type(read_datums(schema, []).type))
         def decode_avro(payloads: pa.Array) -> pa.Array:
-            return read_datums(schema, payloads.to_numpy(zero_copy_only=False))
+            return read_datums(schema, payloads)
 
         # Marked so that the optimizer does not copy the call into the filters that follow it.
         return decode_avro.asNondeterministic()(payload)

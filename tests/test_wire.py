@@ -1,5 +1,6 @@
 """The Avro wire format. All messages, the corrupt ones too, are made up for these tests."""
 
+import cProfile
 import json
 from pathlib import Path
 
@@ -92,6 +93,29 @@ def test_damage_never_spreads_to_other_payloads(damages):
     assert repr(read(payloads)) == repr([wire.decode(payload) for payload in payloads])
 
 
+@pytest.mark.parametrize("sized_blocks", [False, True])
+def test_long_arrays_are_read_beside_short_and_damaged_ones(sized_blocks):
+    codes = [None, [], ["1", "é"], None, ["@"] * 40, None, None]
+    data = [FIELDS | {"s": "A" * (n % 90), "t": n**5, "c": codes[n % 7]} for n in range(300)]
+    long, short = (wire.encode({"type": "t", "data": d}, sized_blocks) for d in (data, data[:3]))
+    payloads = [long, short, long + b"\x02" * 5000]
+    for place in range(50, len(long), 1999):
+        payloads += [long[:place], long[:place] + b"\xff" + long[place + 1 :], short]
+    assert repr(read(payloads)) == repr([wire.decode(payload) for payload in payloads])
+    assert repr(read(pa.array(payloads)[2:5])) == repr(read(payloads)[2:5])
+
+
+def test_python_steps_do_not_grow_with_the_trades():
+    def calls(payloads: int, trades: int) -> int:
+        batch = write([{"type": "trade", "data": [FIELDS | {"c": ["1"]}] * trades}]) * payloads
+        with cProfile.Profile() as profile:
+            read_datums(SCHEMA, batch)
+        return sum(entry.callcount for entry in profile.getstats())
+
+    assert calls(payloads=10_000, trades=3) < 2 * calls(payloads=100, trades=3)
+    assert calls(payloads=1, trades=500) < 2 * calls(payloads=1, trades=20)
+
+
 def test_the_avro_library_reads_what_is_written(spark):
     envelope = {"type": "é", "data": [FIELDS | {"t": -(2**63), "c": c} for c in (None, ["", "x"])]}
     avro = spark._jvm.org.apache.avro
