@@ -1,4 +1,4 @@
-"""The tables behind the dashboard, rebuilt by each refresh and read one symbol at a time."""
+"""The tables behind the dashboard, kept current by refreshes and read one symbol at a time."""
 
 from datetime import datetime
 
@@ -30,12 +30,15 @@ class Panels:
         self._summary = warehouse.table("dashboard/summary", _SUMMARY)
 
     def refresh(self, ticks: DataFrame, bars: DataFrame, now: datetime | None = None) -> None:
-        """Replace the series and the summary, as of `now` (default: the clock)."""
+        """Replace the series and the summary, as of `now` (default: the clock).
+
+        Of the series, only the dates and symbol buckets that have changed are written again.
+        """
         tick_series = ticks.where("symbol IS NOT NULL").select(*column_types(_TICK_SERIES))
         together(
             ticks.sparkSession,
-            lambda: self._ticks.overwrite(tick_series),
-            lambda: self._candles.overwrite(candles(bars)),
+            lambda: self._ticks.mirror(tick_series),
+            lambda: self._candles.mirror(candles(bars)),
             lambda: self._summary.overwrite(panel_summary(ticks, bars, now)),
         )
 

@@ -1,12 +1,16 @@
 """Tables that are partitioned by date or by symbol."""
 
+import json
+import math
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.functions import named
 from tapemill.functions.times import DAY, as_utc, during, micros, utc_date
+from tapemill.operators.cuts import MAX_TASK_ROWS, rows_per_task
 from tapemill.schemas import BAR, BAR_KEY, column_types
 from tapemill.sources.table import Fold, Layout, Table
 
@@ -50,18 +54,59 @@ class DatedTable(Table):
 
 
 class SymbolTable(Table):
-    """A table from which one symbol can be read alone.
+    """A copy of some rows from which one symbol can be read alone.
 
-    Symbols can be any text, so folders are named by a hash bucket and sorted by symbol within.
+    Symbols can be any text, so folders are named by a date and a hash bucket, and sorted by symbol
+    within.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str, buckets: int):
-        layout = Layout("bucket", f"pmod(xxhash64(symbol), {int(buckets)})", ("symbol", time))
+        self._bucket = f"pmod(xxhash64(symbol), {int(buckets)})"
+        layout = Layout("part", f"concat({utc_date(time)}, '_', {self._bucket})", ("symbol", time))
         super().__init__(spark, path, schema, layout)
+        self.time = time
 
     def of_symbol(self, symbol: str) -> DataFrame:
         wanted = self.spark.range(1).select(F.lit(symbol).alias("symbol"))
-        return self.read(self.partition_counts(wanted)).where(F.col("symbol") == symbol)
+        [bucket] = wanted.selectExpr(self._bucket).first()
+        own = [p for p in self.partitions() if p.endswith(f"_{bucket}")]
+        return self.read(own).where(F.col("symbol") == symbol)
+
+    def mirror(self, rows: DataFrame) -> None:
+        """Make the table hold exactly `rows`, and write only the partitions in which it differs.
+
+        Each partition's digest is kept as a note, so unchanged history is scanned but not shuffled.
+        """
+        partition, stored = F.expr(self.layout.value), self._manifests.current()
+        measured = rows.groupBy(partition.alias("name")).agg(
+            self._digest(rows).alias("digest"),
+            *named(size="count(*)", since=f"unix_micros(min({self.time}))"),
+        )
+        parts = measured.collect()
+        changed = [part for part in parts if stored.notes.get(part.name) != part.digest]
+        digests = dict.fromkeys(stored.loads.keys() - {part.name for part in parts})
+        digests |= {part.name: part.digest for part in changed}
+        if not digests:
+            return
+        if len(changed) < len(parts):
+            # Unlike the partition's name, the bound on time reaches the scan.
+            since = F.timestamp_micros(F.lit(min((part.since for part in changed), default=0)))
+            rows = rows.where((F.col(self.time) >= since) & partition.isin(list(digests)))
+        salts = self._salts({part.name: part.size for part in changed})
+        self.rewrite(list(digests), lambda _: rows, salts=salts, **digests)
+
+    def _digest(self, rows: DataFrame) -> Column:
+        """Depends on repeats but not on order. Spark's hash skips nulls, so they are flagged."""
+        flags = (F.isnull(name) for name in rows.columns)
+        row_hash = F.xxhash64(F.lit(self.layout.value), *rows.columns, *flags)
+        return F.xxhash64(F.sum(row_hash.cast("decimal(20, 0)")))
+
+    def _salts(self, sizes: dict[str, int]) -> Column:
+        """One for each task's share of the rows that a partition holds."""
+        share = rows_per_task(self.spark, sum(sizes.values()), MAX_TASK_ROWS)
+        busy = {name: math.ceil(size / share) for name, size in sizes.items() if size > share}
+        by_name = F.from_json(F.lit(json.dumps(busy)), "MAP<STRING, INT>")
+        return F.coalesce(by_name[F.expr(self.layout.value)], F.lit(1))
 
 
 def bar_table(spark: SparkSession, path: str, span: timedelta = DAY) -> DatedTable:

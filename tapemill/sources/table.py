@@ -20,7 +20,7 @@ from functools import reduce
 from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.functions import named
@@ -159,13 +159,17 @@ class Table:
         partitions: Sequence[str],
         transform: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        salts: Column | None = None,
         **notes: int | None,
     ) -> None:
-        """Replace some partitions with a transform of their rows, in compact, sorted files."""
+        """Replace some partitions with a transform of their rows, in compact, sorted files.
+
+        A caller who knows the partitions' sizes says in `salts` how many tasks share each.
+        """
         if self.holds(batch):
             return
         base = self._loads(partitions)
-        compact = self._compacted(self._labelled(transform(self._read(base))))
+        compact = self._compacted(self._labelled(transform(self._read(base))), salts)
         self._commit(self._write(compact), batch, notes, replaced=base)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
@@ -257,10 +261,11 @@ class Table:
             raise TypeError(f"{self._folder.path} has no columns {sorted(undeclared)}")
         return rows.selectExpr("*", f"{self.layout.value} AS {self.layout.name}")
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
+    def _compacted(self, rows: DataFrame, salts: Column | None = None) -> DataFrame:
         """Rebalancing merges small partitions into one task and splits large ones over many."""
         name, sorted_by = self.layout.name, self.layout.sorted_by
-        salts = int(self.spark.conf.get(WRITE_SALTS_SETTING, str(WRITE_SALTS)))
+        if salts is None:
+            salts = F.lit(int(self.spark.conf.get(WRITE_SALTS_SETTING, str(WRITE_SALTS))))
         salt = F.pmod(F.xxhash64(*(sorted_by or rows.columns)), salts)
         balanced = rows.withColumn("salt", salt).hint("rebalance", name, "salt")
         return balanced.drop("salt").sortWithinPartitions(name, *sorted_by)

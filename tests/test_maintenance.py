@@ -1,5 +1,7 @@
 """The batch jobs refuse bad loads, and give the same tables when they are stopped or repeated."""
 
+from pathlib import Path
+
 import pytest
 
 from tapemill import maintenance, outages
@@ -157,3 +159,25 @@ def test_a_dashboard_refresh_replaces_the_one_before(warehouse, awkward, ticks,
     assert_same(panels.volumes(quoted), dashboard.volume_series(ticks, quoted))
     assert_same(panels.candles(quoted), dashboard.candle_series(bars, quoted))
     assert panels.prices(quoted).count() > 0
+
+
+def test_a_dashboard_refresh_writes_only_what_changed(spark, warehouse, ticks, bars):
+    panels, folder = Panels(warehouse), Path(warehouse.path("dashboard"))
+
+    def written(current) -> list[str]:
+        before = set(folder.glob("*/data/*/part=*_*"))
+        panels.refresh(current, bars, NOW)
+        assert_same(panels.prices("PLAIN"), dashboard.price_series(current, "PLAIN"))
+        added = set(folder.glob("*/data/*/part=*_*")) - before
+        return [path.name.partition("_")[0] for path in added]
+
+    def with_tick(**measures):
+        tick = {"seq": -1, "symbol": "PLAIN", "event_time": NOW} | measures
+        return ticks.union(spark.createDataFrame([tick], ticks.schema))
+
+    assert len(set(written(ticks))) > 1
+    assert written(ticks.repartition(2)) == []
+    assert written(with_tick(volume=1.0)) == ["part=2025-06-12"]
+    assert written(with_tick(price=1.0)) == ["part=2025-06-12"]
+    assert written(ticks.limit(0)) == []
+    assert len(set(written(ticks))) > 1
