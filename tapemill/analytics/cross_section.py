@@ -9,7 +9,7 @@ from tapemill.functions.times import utc_date
 from tapemill.operators.bars import bar_returns
 from tapemill.operators.comoments import venue_comoments
 from tapemill.operators.components import connected_components
-from tapemill.operators.eigen import leading_eigenvectors
+from tapemill.operators.eigen import leading_factors
 from tapemill.operators.joins import attach
 from tapemill.operators.series import Series, bar_series, running_sum
 from tapemill.session import materialize
@@ -123,15 +123,7 @@ def correlation_clusters(
 
 def factor_loadings(bars: DataFrame, min_moves: int = 20) -> DataFrame:
     """Each symbol's loading on the dominant common factor of its venue's unit return vectors."""
-    sums = materialize(venue_comoments(_venue_returns(bars)))
-    lengths = sums.where(f"symbol_a = symbol_b AND both_moved >= {int(min_moves)}")
-    for side in "ab":
-        length = lengths.selectExpr(f"symbol_{side}", f"sqrt(sum_aa) AS length_{side}")
-        sums = attach(sums, length, [f"symbol_{side}"])
-    cosines = sums.selectExpr(
-        "venue", "symbol_a", "symbol_b", "sum_ab / length_a / length_b AS weight"
-    )
-    return leading_eigenvectors(materialize(cosines)).selectExpr(
+    return leading_factors(_venue_returns(bars), min_moves).selectExpr(
         "venue", "symbol", "loading", "eigenvalue / symbols AS explained_share"
     )
 

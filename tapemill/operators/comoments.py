@@ -16,7 +16,7 @@ from tapemill.session import materialize
 TILE_SYMBOLS = 128
 TILE_MINUTES = 1024
 
-_SUMS = ("shared_minutes", "both_moved", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+_SUMS = ("shared_minutes", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 
 
 def venue_comoments(
@@ -25,7 +25,6 @@ def venue_comoments(
     """Sums over the minutes that two symbols of a venue share, for symbol_a <= symbol_b.
 
     `returns` has venue, symbol, timestamp and bar_return, once per symbol and timestamp.
-    `both_moved` counts the shared minutes in which neither return is zero.
     """
     tiling = returns.groupBy("venue").agg(
         *named(
@@ -61,7 +60,6 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
     present, values = np.zeros((2, len(minutes), len(symbols)))
     present[row, column] = 1.0
     values[row, column] = tile["bar_return"].to_numpy()
-    moved = (values != 0).astype(float)
 
     shared = present.T @ present
     wanted = np.triu(shared > 0)
@@ -71,7 +69,7 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
         wanted &= band[:, None] != band
     a, b = np.nonzero(wanted)
     totals, squares = values.T @ present, (values**2).T @ present
-    sums = (shared, moved.T @ moved, totals, totals.T, squares, squares.T, values.T @ values)
+    sums = (shared, totals, totals.T, squares, squares.T, values.T @ values)
     names = {
         "venue": pa.repeat(tile["venue"][0], len(a)),
         "symbol_a": symbols.take(a),

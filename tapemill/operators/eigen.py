@@ -1,4 +1,4 @@
-"""The leading eigenvector of one symmetric, positive semi-definite matrix per venue."""
+"""The dominant common factor of each venue's returns: their cosines' leading eigenvector."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tapemill.functions import derive, named
+from tapemill.operators.comoments import venue_comoments
 from tapemill.operators.joins import attach
 from tapemill.session import materialize
 
@@ -18,22 +19,32 @@ _RESIDUAL = 5e-6
 _MAX_STEPS = 2000
 
 
-def leading_eigenvectors(entries: DataFrame, dense_symbols: int = DENSE_SYMBOLS) -> DataFrame:
+def leading_factors(
+    returns: DataFrame, min_moves: int = 1, dense_symbols: int = DENSE_SYMBOLS
+) -> DataFrame:
     """Each symbol's `loading`, with its venue's `eigenvalue` and number of `symbols`.
 
-    `entries` is materialized and holds venue, symbol_a <= symbol_b and weight, with a full
-    diagonal. Loadings have length 1 and a sum that is not negative. A venue of up to
-    `dense_symbols` symbols is solved within a task, a wider one by distributed power iteration.
+    `returns` has venue, symbol, timestamp and bar_return, once per symbol and timestamp. Those of
+    each symbol that moved at least `min_moves` times are scaled to length 1. Loadings have length 1
+    and a sum that is not negative. A venue of up to `dense_symbols` symbols is solved from its
+    matrix, and a wider one by power iteration on the returns themselves, without pairing symbols.
     """
-    diagonal = entries.where("symbol_a = symbol_b")
-    sizes = materialize(diagonal.groupBy("venue").agg(*named(symbols="count(*)")))
-    sized = attach(entries, sizes, ["venue"])
+    sums = named(length="sqrt(sum(pow(bar_return, 2)))", moves="count_if(bar_return != 0)")
+    moving = returns.groupBy("venue", "symbol").agg(*sums).where(f"moves >= {max(min_moves, 1)}")
+    moving = materialize(moving.drop("moves"))
+    sizes = materialize(moving.groupBy("venue").agg(*named(symbols="count(*)")))
+    units = derive(
+        attach(attach(returns, moving.drop("venue"), ["symbol"]), sizes, ["venue"]),
+        bar_return="bar_return / length",
+    )
     wide = f"symbols > {dense_symbols}"
+    cosines = venue_comoments(units.where(f"NOT {wide}").select(returns.columns))
     schema = "venue STRING, symbol STRING, loading DOUBLE, eigenvalue DOUBLE, symbols BIGINT"
-    solved = sized.where(f"NOT {wide}").groupBy("venue").applyInArrow(_decompose, schema)
+    entries = cosines.selectExpr("venue", "symbol_a", "symbol_b", "sum_ab AS weight")
+    solved = entries.groupBy("venue").applyInArrow(_decompose, schema)
     if sizes.where(wide).isEmpty():
         return solved
-    return solved.unionByName(_power_iteration(sized.where(wide)))
+    return solved.unionByName(_power_iteration(units.where(wide).select(returns.columns)))
 
 
 def _decompose(entries: pa.Table) -> pa.Table:
@@ -54,16 +65,18 @@ def _decompose(entries: pa.Table) -> pa.Table:
     )
 
 
-def _power_iteration(entries: DataFrame) -> DataFrame:
-    upper = entries.select("venue", "symbol_a", "symbol_b", "weight")
-    lower = entries.where("symbol_a != symbol_b").select("venue", "symbol_b", "symbol_a", "weight")
-    matrix = materialize(upper.union(lower).toDF("venue", "target", "symbol", "weight"))
-    vector = matrix.where("target = symbol").selectExpr("symbol", "sin(hash(symbol)) AS loading")
+def _power_iteration(units: DataFrame) -> DataFrame:
+    """Each step sums the symbols into one factor per minute, and projects them back onto it."""
+    units = materialize(units)
+    vector = materialize(derive(units.select("symbol").distinct(), loading="sin(hash(symbol))"))
     for _ in range(_MAX_STEPS):
+        weighted = attach(units, vector.select("symbol", "loading"), ["symbol"])
+        by_minute = weighted.groupBy("venue", "timestamp")
+        factors = materialize(by_minute.agg(*named(factor="sum(bar_return * loading)")))
         product = materialize(
-            attach(matrix, vector.select("symbol", "loading"), ["symbol"])
-            .groupBy("venue", "target")
-            .agg(*named(new="sum(weight * loading)", old="sum(if(target = symbol, loading, 0))"))
+            attach(weighted, factors, ["venue", "timestamp"])
+            .groupBy("venue", "symbol")
+            .agg(*named(new="sum(bar_return * factor)", old="first(loading)"))
         )
         venues = materialize(
             product.groupBy("venue").agg(
@@ -75,7 +88,7 @@ def _power_iteration(entries: DataFrame) -> DataFrame:
                 )
             )
         )
-        vector = derive(attach(product, venues, ["venue"]), symbol="target", loading="new / length")
+        vector = derive(attach(product, venues, ["venue"]), loading="new / length")
         if venues.where(f"1 - alignment > {_RESIDUAL**2}").isEmpty():
             return vector.select("venue", "symbol", "loading", "eigenvalue", "symbols")
     raise ArithmeticError(f"power iteration did not converge in {_MAX_STEPS} steps")

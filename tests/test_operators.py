@@ -7,11 +7,11 @@ import pytest
 from tapemill.functions import derive, named
 from tapemill.functions.market import HAS_VENUE, VENUE
 from tapemill.functions.times import DAY, EPOCH, MICROSECOND, MINUTE, SECOND, slot_start
+from tapemill.operators import eigen
 from tapemill.operators.bars import PRICED_TICK, bar_returns, build_bars, tick_prices
 from tapemill.operators.comoments import venue_comoments
 from tapemill.operators.components import connected_components
 from tapemill.operators.cuts import TASK_ROWS_SETTING
-from tapemill.operators.eigen import leading_eigenvectors
 from tapemill.operators.joins import BROADCAST_BYTES_SETTING, attach, last_tick_at, next_tick_after
 from tapemill.operators.series import Series, numbered, running_last, running_max, running_sum
 from tapemill.operators.trailing import trailing_ranges
@@ -136,15 +136,23 @@ def test_comoments_do_not_depend_on_tiles(awkward):
     assert_same(venue_comoments(returns, tile_symbols=2, tile_minutes=50), venue_comoments(returns))
 
 
-def test_wide_venues_get_the_same_eigenvector(spark):
+def test_wide_venues_get_the_same_factor_without_pairing_symbols(spark, monkeypatch):
+    paired = []
+
+    def recorded(returns):
+        paired.append(returns.count())
+        return venue_comoments(returns)
+
+    monkeypatch.setattr(eigen, "venue_comoments", recorded)
+    # One common move and one of each symbol's own give cosines of 0.9 or -0.9.
     signs = {"a": 1, "b": 1, "c": -1, "d": 1}
-    weights = [
-        ("V", a, b, 1.0 if a == b else 0.9 * signs[a] * signs[b])
-        for a in signs
-        for b in signs
-        if a <= b
-    ]
-    entries = spark.createDataFrame(weights, ["venue", "symbol_a", "symbol_b", "weight"])
+    moves = [("V", symbol, 0, 3.0 * sign) for symbol, sign in signs.items()]
+    moves += [("V", symbol, minute, 1.0) for minute, symbol in enumerate(signs, 1)]
+    returns = spark.createDataFrame(moves, ["venue", "symbol", "minute", "bar_return"]).selectExpr(
+        "venue", "symbol", "timestamp_seconds(60 * minute) AS timestamp", "bar_return"
+    )
     expected = [("V", symbol, sign / 2, 3.7, 4) for symbol, sign in signs.items()]
     for dense_symbols in (3, 4):
-        assert_rows(leading_eigenvectors(materialize(entries), dense_symbols), expected, rtol=1e-5)
+        factors = eigen.leading_factors(materialize(returns), dense_symbols=dense_symbols)
+        assert_rows(factors, expected, rtol=1e-5)
+    assert paired == [0, len(moves)]
