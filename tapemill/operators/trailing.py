@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tapemill.functions import derive, named
 from tapemill.functions.times import micros, shift, slot_number
-from tapemill.operators.cuts import MIN_TASK_ROWS, rows_per_task
+from tapemill.operators.cuts import MIN_TASK_ROWS, SLICES_PER_TASK, rows_per_task
 from tapemill.operators.joins import attach
 from tapemill.operators.recurrence import TASK_ROWS
 from tapemill.session import materialize
@@ -34,7 +34,8 @@ def trailing_ranges(ticks: DataFrame, lookback: timedelta) -> DataFrame:
     ticks = derive(ticks, block=slot_number("event_time", width))
     sizes = materialize(ticks.groupBy(_BLOCK).count())
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    tiles, limit = total // MIN_TASK_ROWS + 1, rows_per_task(ticks.sparkSession, total, TASK_ROWS)
+    limit = rows_per_task(ticks.sparkSession, total, TASK_ROWS)
+    tiles = total // min(limit // SLICES_PER_TASK + 1, MIN_TASK_ROWS) + 1
     single = derive(ticks, tick_count="1L", low="price", high="price").drop("price")
     if largest <= limit:
         return _windows(_placed(single, lookback), lookback, tiles)
