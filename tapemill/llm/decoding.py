@@ -5,6 +5,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from bisect import bisect_right
@@ -36,12 +37,13 @@ MAY_BE_ENCODED = "|".join(
     ]
 )
 
-# Besides written escapes: full-width ASCII, invisible characters, the zero bytes of UTF-16, and
-# the line breaks of wrapped base64.
+# Besides written escapes: a form's blanks around an escaped `=` or `:`, full-width ASCII, invisible
+# characters, the zero bytes of UTF-16, and the line breaks of wrapped base64.
 _ESCAPE = re.compile(
     "|".join(
         [
             _WRITTEN_ESCAPE,
+            r"\+(?<=%3[ADad]\+)\+*|\+(?<!\+\+)\+*+(?=%3[ADad])",
             r"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]",
             *_INVISIBLE,
             r"\x00(?<=[ -~]\x00)(?=[ -~]\x00)",
@@ -56,17 +58,19 @@ _BASE64 = re.compile(
 )
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
 
-# The leading bytes of each compressed format.
+# The leading bytes of each compressed format; for ZIP, the fixed header of a deflated entry.
 _COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)"
-    rb"|(?P<xz>\xfd7zXZ\x00)"
+    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zip>PK\x03\x04(?s:.{4}\x08\x00.{20}))"
 )
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": lambda: lzma.LZMADecompressor(memlimit=2**27),
+    "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
 }
+_CHUNK_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -115,7 +119,7 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
 
     data = _ESCAPE.sub(replace, layer.data)
     if replaced and data:
-        kinds = {"url" if layer.data[start] == ord("%") else "unicode" for _, start, _ in replaced}
+        kinds = {"url" if layer.data[start] in b"%+" else "unicode" for _, start, _ in replaced}
         encoding = "+".join(sorted(kinds))
         yield Layer(data, encoding, layer, lambda a, b: (origin(a)[0], origin(b - 1)[1]))
 
@@ -123,6 +127,8 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
 def _meaning(escape: str) -> bytes:
     if escape[0] == "&":
         return html.unescape(escape).encode()
+    if escape[0] == "+":
+        return b" " * len(escape)
     if escape[0] not in "%\\":
         is_wide = "\uff01" <= escape <= "\uff5e"
         return unicodedata.normalize("NFKC", escape).encode() if is_wide else b""
@@ -147,13 +153,30 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
 
 
 def _decompressed(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """Every compressed stream, also a cut-off one. Any part of it maps to the whole stream."""
+    """Every compressed stream, up to any cut or damage. Any part of it maps to the whole stream."""
     for magic in _COMPRESSED.finditer(layer.data):
-        reader = _DECOMPRESSORS[magic.lastgroup]()
+        kind, first = magic.lastgroup, magic.start()
+        if kind == "zip":  # The header ends with the lengths of the name and extras that follow it.
+            first = magic.end() + sum(struct.unpack("<HH", magic[0][-4:]))
+        data, unused = _inflated(kind, memoryview(layer.data)[first:], max_bytes)
+        span = magic.start(), len(layer.data) - unused
+        if data:
+            yield Layer(data, kind, layer, lambda start, end, span=span: span)
+
+
+def _inflated(
+    kind: str, stream: memoryview, max_bytes: int, damaged: int | None = None
+) -> tuple[bytes, int]:
+    """What a stream holds, and how many bytes follow its end, if that was reached.
+
+    A call that meets damage returns nothing, so that chunk is read again one byte at a time.
+    """
+    reader, plain, at = _DECOMPRESSORS[kind](), bytearray(), 0
+    while at < len(stream) and len(plain) < max_bytes and not reader.eof:
+        chunk = stream[at : at + (_CHUNK_BYTES if damaged is None or at < damaged else 1)]
         try:
-            data = reader.decompress(memoryview(layer.data)[magic.start() :], max_bytes)
+            plain += reader.decompress(chunk, max_bytes - len(plain))
         except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        span = magic.start(), len(layer.data) - len(reader.unused_data)
-        if data:
-            yield Layer(data, magic.lastgroup, layer, lambda start, end, span=span: span)
+            return _inflated(kind, stream, max_bytes, at) if damaged is None else (bytes(plain), 0)
+        at += len(chunk)
+    return bytes(plain), len(stream) - at + len(reader.unused_data) if reader.eof else 0

@@ -2,10 +2,12 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import lzma
 import re
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 from hypothesis import given
@@ -21,8 +23,18 @@ from tests.llm.samples import frame, plan_of, with_extras
 SECRET = 'password = "Hunter2+Hunter2"'
 ACCESS_KEY = "AKIA" + "TESTONLY" * 2
 
+
+def zipped(text):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as entries:
+        for name, content in {"readme.txt": "nothing here", "app/settings.ini": text}.items():
+            entries.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    return base64.b64encode(archive.getvalue()).decode()
+
+
 WRAPPERS = {
     "url": lambda text: quote(text, safe=""),
+    "form": quote_plus,
     "backslash": lambda text: "".join(f"\\u{ord(character):04x}" for character in text),
     "entity": lambda text: "".join(f"&#{ord(character)};" for character in text),
     "wide": lambda text: text.translate({code: code + 0xFEE0 for code in range(0x21, 0x7F)}),
@@ -33,6 +45,7 @@ WRAPPERS = {
     "zlib": lambda text: base64.urlsafe_b64encode(zlib.compress(text.encode())).decode(),
     "bzip2": lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
     "xz": lambda text: base64.b64encode(lzma.compress(text.encode(), preset=0)).decode(),
+    "zip": zipped,
 }
 
 
@@ -102,6 +115,20 @@ def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     assert [found.encodings for found in find_secrets(ACCESS_KEY[::-1])] == [["reversed"]]
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+def test_a_wrong_checksum_hides_no_secret(compress):
+    # The stream's trailer is corrupted for the test.
+    stream = bytearray(compress(f"{list(range(2000))} {SECRET}".encode()))
+    stream[-3] ^= 0xFF
+    assert [found.kind for found in find_secrets(base64.b64encode(stream).decode())] == ["assign"]
+
+
+def test_the_blanks_of_a_form_are_not_part_of_a_secret():
+    text = "q=" + quote_plus("token  = abc+def, secret: ghijkl")
+    secrets = [text[found.start : found.end] for found in find_secrets(text)]
+    assert secrets == ["abc%2Bdef", "ghijkl"]
+
+
 def test_a_decompression_bomb_is_reported():
     [found] = find_secrets(WRAPPERS["bzip2"](" " * 10**6), decoded_bytes=1000)
     assert (found.kind, found.start, found.encodings) == ("opaque", 0, ["base64", "bzip2"])
