@@ -8,7 +8,7 @@ it is much further from it than that language's own texts of the same length are
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapemill.functions import derive
 from tapemill.llm.arrays import bounded, letters, lists_of, offsets_of, owners
 from tapemill.llm.columns import Cargo, text_of
 from tapemill.session import materialize
@@ -145,20 +146,34 @@ def ngram_counts(texts: Sequence[str], feature_bits: int) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, max_texts: int, seed: int) -> DataFrame:
-    """At most `max_texts` distinct texts per language. Most others are dropped at the scan."""
-    sizes = materialize(examples.groupBy("lang").count())
-    if sizes.count() > MAX_LANGUAGES:
+    """Each language's `max_texts` distinct texts of least hash. Most others go at the scan.
+
+    A language whose rows are mostly copies or lack letters comes up short, and is drawn again at a
+    higher rate.
+    """
+    sizes = examples.groupBy("lang").count()
+    rates = materialize(sizes.select("lang", (2 * max_texts / F.col("count")).alias("rate")))
+    if rates.count() > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} different languages")
-    drawn = (
-        examples.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**53)))
-        .join(F.broadcast(sizes), "lang")
-        .where(F.col("draw") / 2**53 * F.col("count") < 2 * max_texts)
-        .where(F.col("text").rlike(r"\p{L}"))
-        .groupBy("lang", "draw")
-        .agg(F.min("text").alias("text"))
-    )
+    lots = examples.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**53)))
+    rates, passes = derive(rates, covered="0D", held="0L"), []
+    while not passes or not rates.isEmpty():
+        drawn = materialize(
+            lots.join(F.broadcast(rates), "lang")
+            .where(f"draw / {2**53} >= covered AND draw / {2**53} < rate")
+            .where(F.col("text").rlike(r"\p{L}"))
+            .groupBy("lang", "draw")
+            .agg(F.min("text").alias("text"))
+        )
+        passes.append(drawn)
+        found = rates.join(drawn.groupBy("lang").count(), "lang", "left")
+        found = derive(found, held="held + coalesce(count, 0)")
+        short = found.where(f"held < {max_texts:d} AND rate < 1")
+        higher = f"rate * {2 * max_texts:d} / (held + 1) AS rate"
+        rates = materialize(short.selectExpr("lang", higher, "rate AS covered", "held"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return drawn.withColumn("rank", rank).where(F.col("rank") <= max_texts)
+    ranked = reduce(DataFrame.union, passes).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= max_texts)
 
 
 def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -54,6 +54,15 @@ def test_odd_rows_get_defined_results(spark, model):
     assert drop_rejected(docs, model).collect() == docs.collect()[3:]
 
 
+def test_a_language_of_many_copies_is_still_learned(spark):
+    rng = random.Random(2)
+    rows = [(n, prose(rng, 40, lang), lang) for n, lang in enumerate(["aa"] * 30 + ["bb"] * 3)]
+    crowded = [*rows, *[rows[-1], (99, "404", "aa")] * 3000]
+    plain, copied = (train_languages(frame(spark, own, DOCUMENT), 5) for own in (rows, crowded))
+    assert set(copied.languages) == {"aa", "bb"}
+    assert (copied.centroids == plain.centroids).all()
+
+
 def test_without_examples_no_language_is_known(spark):
     empty = frame(spark, [], DOCUMENT)
     model = train_languages(empty)
