@@ -48,7 +48,11 @@ def assign_shards(
     return cargo.unload(slotted, "size", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` into a new folder: one file per shard, in slot order."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, part_slots: int = 250_000) -> None:
+    """Write the result of `assign_shards` into a new folder, with a subfolder for each shard.
+
+    A shard of up to `part_slots` rows is one file. A larger one is shared among tasks in parts of
+    that many. Read in the order of their names, a shard's files give its rows in slot order.
+    """
+    parts = sharded.repartitionByRange("shard", F.expr(f"slot DIV {part_slots:d}"))
+    parts.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

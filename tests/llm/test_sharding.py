@@ -66,6 +66,15 @@ def test_each_shard_is_one_file_in_slot_order(spark, tmp_path):
     assert all(own == list(range(len(own))) for own in slots)
 
 
+def test_a_large_shard_is_written_by_several_tasks(spark, tmp_path):
+    docs = frame(spark, [(n, "word") for n in range(600)])
+    with configured(spark, WIDE_SHUFFLE):
+        write_shards(assign_shards(docs, 1), str(tmp_path / "shards"), part_slots=20)
+    files = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in files]
+    assert sum(slots, []) == list(range(600)) and max(map(len, slots)) <= 100
+
+
 def test_prefix_sums_split_a_hot_leading_key(spark):
     rng = random.Random(0)
     rows = [("hot" if n % 2 else f"é{n}", n, rng.randrange(9)) for n in range(4000)]
