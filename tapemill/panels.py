@@ -21,18 +21,18 @@ class Panels:
     """The stored summary and the price, volume and candle series of one warehouse."""
 
     def __init__(self, warehouse: Warehouse):
-        def series(name: str, schema: str, time: str) -> SymbolTable:
+        def series(name: str, schema: str, time: str, monthly: bool = False) -> SymbolTable:
             path, buckets = warehouse.path(f"dashboard/{name}"), warehouse.settings.symbol_buckets
-            return SymbolTable(warehouse.spark, path, schema, time, buckets)
+            return SymbolTable(warehouse.spark, path, schema, time, buckets, monthly)
 
         self._ticks = series("ticks", _TICK_SERIES, "event_time")
-        self._candles = series("candles", f"{BAR}, direction STRING", "timestamp")
+        self._candles = series("candles", f"{BAR}, direction STRING", "timestamp", monthly=True)
         self._summary = warehouse.table("dashboard/summary", _SUMMARY)
 
     def refresh(self, ticks: DataFrame, bars: DataFrame, now: datetime | None = None) -> None:
         """Replace the series and the summary, as of `now` (default: the clock).
 
-        Of the series, only the dates and symbol buckets that have changed are written again.
+        Of the series, only the periods and symbol buckets that have changed are written again.
         """
         tick_series = ticks.where("symbol IS NOT NULL").select(*column_types(_TICK_SERIES))
         together(

@@ -56,13 +56,22 @@ class DatedTable(Table):
 class SymbolTable(Table):
     """A copy of some rows from which one symbol can be read alone.
 
-    Symbols can be any text, so folders are named by a date and a hash bucket, and sorted by symbol
-    within.
+    Symbols can be any text, so folders are named by a period and a hash bucket, and sorted by
+    symbol within. A period is a UTC date, or a month for rows that are too sparse to fill dates.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, buckets: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        time: str,
+        buckets: int,
+        monthly: bool = False,
+    ):
+        period = f"trunc({utc_date(time)}, 'month')" if monthly else utc_date(time)
         self._bucket = f"pmod(xxhash64(symbol), {int(buckets)})"
-        layout = Layout("part", f"concat({utc_date(time)}, '_', {self._bucket})", ("symbol", time))
+        layout = Layout("part", f"concat({period}, '_', {self._bucket})", ("symbol", time))
         super().__init__(spark, path, schema, layout)
         self.time = time
 
