@@ -4,6 +4,8 @@ A sample of bounded size only places the cuts. Every row is kept, and no result
 the cuts fall.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tapemill.functions import array_literal, derive
 
+log = logging.getLogger(__name__)
+
 # A series is cut if it holds more than one core's share of all rows, within these bounds.
 TASK_ROWS_SETTING = "spark.tapemill.taskRows"
 MIN_TASK_ROWS = 25_000
@@ -22,9 +26,10 @@ MAX_TASK_ROWS = 20_000_000
 # Slices are hashed to tasks, so several small ones per task balance better than one large one.
 SLICES_PER_TASK = 4
 
-# Together these bound the sample at about a million narrow rows, whatever the size of the data.
-MAX_SLICES = 2**15
+# The sample has at most this many narrow rows. Where slices are many, each gets fewer of them.
+MAX_SAMPLE_ROWS = 2**22
 SAMPLES_PER_SLICE = 32
+MIN_SAMPLES_PER_SLICE = 4
 
 
 @dataclass(frozen=True)
@@ -61,12 +66,11 @@ class Cuts:
     ) -> "Cuts":
         """Count `rows` and, unless they are few, sample the keys and order of the usable ones."""
         keys, order, total = tuple(keys), tuple(order), rows.count()
-        fewest = SLICES_PER_TASK * (total // MAX_SLICES + 1)
-        task_rows = max(rows_per_task(rows.sparkSession, total, max_task_rows), fewest)
+        wanted = rows_per_task(rows.sparkSession, total, max_task_rows)
+        slice_rows, stride = slicing(total, wanted)
+        task_rows = max(wanted, SLICES_PER_TASK * slice_rows)
         if total <= task_rows:
             return cls(keys, order, task_rows)
-        slice_rows = task_rows // SLICES_PER_TASK
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.sample(stride / slice_rows, seed=0).where(usable)
         sample = sample.selectExpr(*_coordinates(rows, keys, order), f"{lendable} AS lendable")
         marks = _long_series(sample.toArrow(), longer_than=stride * SLICES_PER_TASK)
@@ -147,6 +151,20 @@ def rows_per_task(spark: SparkSession, total: int, most: int) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(default)))
 
 
+def slicing(total: int, task_rows: int) -> tuple[int, int]:
+    """How many of `total` rows a slice holds, and how many of those are sampled.
+
+    Only if even the thinnest sample would outgrow its bound are slices longer than `task_rows` asks
+    for, with a warning. Under the default limit that takes five trillion rows.
+    """
+    wanted = max(task_rows // SLICES_PER_TASK, 1)
+    slice_rows = max(wanted, math.ceil(total * MIN_SAMPLES_PER_SLICE / MAX_SAMPLE_ROWS))
+    if slice_rows > wanted:
+        log.warning("%d rows are cut into slices of %d instead of %d", total, slice_rows, wanted)
+    affordable = MAX_SAMPLE_ROWS * slice_rows // max(total, 1)
+    return slice_rows, min(SAMPLES_PER_SLICE, slice_rows, affordable)
+
+
 def _long_series(sample: pa.Table, longer_than: int) -> pa.Table:
     """The distinct rows, sorted and counted, of the series with that many rows in the sample."""
     _, series, lengths = np.unique(sample["series"], return_inverse=True, return_counts=True)

@@ -3,9 +3,11 @@
 import pytest
 
 from tapemill.functions.times import MINUTE
+from tapemill.operators import cuts
 from tapemill.operators.cuts import TASK_ROWS_SETTING
 from tapemill.operators.joins import BROADCAST_BYTES_SETTING, last_tick_at
 from tapemill.operators.ranges import summarize_ranges
+from tapemill.operators.series import numbered
 from tapemill.operators.trailing import trailing_ranges
 from tapemill.schemas import TICK
 from tapemill.session import configured
@@ -76,3 +78,22 @@ def test_as_of_joins(assert_balanced, ticks, requests):
 def test_dashboard_series(assert_balanced, spark, tmp_path, ticks):
     table = SymbolTable(spark, str(tmp_path / "series"), TICK, "event_time", buckets=64)
     assert_balanced(lambda: table.mirror(ticks))
+
+
+@pytest.mark.parametrize("total", [0, 10**9, 2 * 10**11, 25 * 10**11, 5 * 10**12, 10**14])
+def test_the_task_limit_holds_for_trillions_of_rows_or_is_reported(caplog, total):
+    slice_rows, samples = cuts.slicing(total, cuts.MAX_TASK_ROWS)
+    assert samples >= cuts.MIN_SAMPLES_PER_SLICE
+    assert total * samples / slice_rows <= cuts.MAX_SAMPLE_ROWS
+    exceeded = slice_rows * cuts.SLICES_PER_TASK > cuts.MAX_TASK_ROWS
+    assert exceeded == (total > 5 * 10**12) == ("instead of" in caplog.text)
+
+
+def test_the_thinnest_sample_still_balances(assert_balanced, monkeypatch, ticks):
+    monkeypatch.setattr(cuts, "MAX_SAMPLE_ROWS", 500)
+    assert cuts.slicing(ROWS, 400) == (100, cuts.MIN_SAMPLES_PER_SLICE)
+
+    def rank() -> None:
+        assert numbered(ticks, ["seq"], "rank").where("rank = seq + 1").count() == ROWS
+
+    assert_balanced(rank)
