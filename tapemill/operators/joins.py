@@ -19,14 +19,19 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     The lookup is measured first. If it is small it is broadcast. Otherwise only its rows for the
     busiest keys are, whose number is bounded, and all other keys meet in an ordinary shuffle.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     busy = F.expr(Cuts.measure(rows, on).is_cut)
     in_place = rows.where(busy).join(F.broadcast(lookup.where(busy)), list(on), how)
     return in_place.unionByName(rows.where(~busy).join(lookup.hint("merge"), list(on), how))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure flat, stored or materialized `rows` against the session's broadcast limit."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return _size_in_bytes(rows) <= limit
+
+
 def last_tick_at(probes: DataFrame, ticks: DataFrame, time: str, probe_id: str) -> DataFrame:
     """Add `tick`, the symbol's last tick at or before each probe's `time`, however old.
 
