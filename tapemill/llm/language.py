@@ -26,8 +26,6 @@ UNDETERMINED = "und"
 # A label column with more values than this holds something other than languages.
 MAX_LANGUAGES = 1000
 
-_MAX_KMEANS_STEPS = 100
-
 # Vectors are dense, so the number of texts in a slice is bounded along with their length.
 _slices = partial(bounded, limit=2**18, max_rows=256)
 
@@ -186,7 +184,10 @@ def _normalized(vectors: np.ndarray) -> np.ndarray:
 
 
 def _cluster(table: pa.Table, idf: np.ndarray, count: int, seed: int) -> pa.Table:
-    """Spherical k-means on the texts of one language. Clusters that run empty are dropped."""
+    """Spherical k-means on the texts of one language, until a step brings them no closer.
+
+    Clusters that run empty are dropped.
+    """
     counts = np.zeros((len(table), len(idf)), np.float32)
     features = table["features"].combine_chunks()
     cells = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
@@ -194,13 +195,13 @@ def _cluster(table: pa.Table, idf: np.ndarray, count: int, seed: int) -> pa.Tabl
     vectors = _unit_vectors(counts, idf)
 
     nearest = np.random.default_rng(seed).permutation(len(vectors)) % count
-    for _ in range(_MAX_KMEANS_STEPS):
+    before, closeness = -np.inf, 0.0
+    while closeness > before:
         membership = np.unique(nearest)[:, None] == nearest
         centroids = _normalized(membership.astype(np.float32) @ vectors)
         cosines = vectors @ centroids.T
-        previous, nearest = nearest, cosines.argmax(axis=1)
-        if (nearest == previous).all():
-            break
+        nearest = cosines.argmax(axis=1)
+        before, closeness = closeness, cosines.max(axis=1).sum(dtype=np.float64)
     scatter = np.median((cosines.max(axis=1) ** -2 - 1) * counts.sum(axis=1) / 3)
     return pa.table(
         {
