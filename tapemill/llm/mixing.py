@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapemill.functions import array_literal, derive, named
 from tapemill.llm.balance import fair_share, prefix_sums
 from tapemill.llm.columns import Cargo, word_count
+from tapemill.operators.joins import fits_broadcast
 from tapemill.session import materialize
 
 # The part of a budget, in tokens, that is left to the knapsack.
@@ -48,7 +49,7 @@ def plan_mix(
     through, except those named like a result.
     """
     cargo = _measured(docs, size, seed)
-    planned = _planned(cargo.rows, weights, share, max_epochs, seed)
+    planned = _select(cargo.rows, _quotas(cargo.rows, weights, share, max_epochs, seed))
     return cargo.unload(planned, "size", "source_size", "target", "copies")
 
 
@@ -60,9 +61,22 @@ def mix_sources(
     max_epochs: int = 3,
     seed: int = 0,
 ) -> DataFrame:
-    """The mixed corpus: every row, with just its own columns, as often as `plan_mix` says."""
+    """The mixed corpus: every row, with just its own columns, as often as `plan_mix` says.
+
+    The choice is made on sizes and draws alone. It comes down to one cutoff for each source and
+    size, which is applied where the texts lie. Texts are shuffled, with the same result, only if
+    the cutoffs are too many to broadcast or one of them falls between two repeats of a row.
+    """
     cargo = _measured(docs, size, seed)
-    planned = _planned(cargo.rows, weights, share, max_epochs, seed)
+    lots = materialize(cargo.rows.select("source", "size", "draw", "tie"))
+    quotas = _quotas(lots, weights, share, max_epochs, seed)
+    if fits_broadcast(quotas) and (cutoffs := _cutoffs(lots, quotas)).where("tied").isEmpty():
+        planned = derive(
+            cargo.rows.join(F.broadcast(cutoffs), ["source", "size"]),
+            copies="epochs + if(struct(draw, tie) <= last_chosen, 1, 0)",
+        )
+    else:
+        planned = _select(cargo.rows, quotas)
     return cargo.unload(derive(planned, copy="explode(array_repeat(0, int(copies)))"))
 
 
@@ -131,9 +145,10 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
-def _planned(
+def _quotas(
     rows: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int
 ) -> DataFrame:
+    """For each source and size, the whole `epochs` and the `quota` of rows taken once more."""
     if share < 0 or max_epochs < 1:
         raise ValueError("share may not be negative, and max_epochs must be at least 1")
     lengths = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("documents")))
@@ -156,7 +171,7 @@ def _planned(
             " epochs BIGINT, quota BIGINT",
         )
     )
-    return _select(rows, materialize(quotas))
+    return materialize(quotas)
 
 
 def _targets(lengths: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -209,3 +224,13 @@ def _select(rows: DataFrame, quotas: DataFrame) -> DataFrame:
     chosen = F.col("ahead") + rank <= F.col("quota")
     joined = in_cells.join(cell_quotas.hint("shuffle_hash"), [*keys, "cell"])
     return joined.withColumn("copies", F.col("epochs") + chosen.cast("long"))
+
+
+def _cutoffs(lots: DataFrame, quotas: DataFrame) -> DataFrame:
+    """For each source and size, the `last_chosen` draw, and whether the next one is `tied`."""
+    edges = named(
+        last_chosen="max(struct(draw, tie)) FILTER (WHERE copies > epochs)",
+        first_left="min(struct(draw, tie)) FILTER (WHERE copies = epochs)",
+    )
+    by_size = _select(lots, quotas).groupBy("source", "size", "epochs").agg(*edges)
+    return materialize(derive(by_size, tied="last_chosen = first_left").drop("first_left"))

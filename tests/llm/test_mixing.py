@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from tapemill.llm.mixing import cycled_weights, fit_budget, mix_sources, plan_mix
 from tapemill.llm.queries import source_mix
-from tapemill.session import configured
+from tapemill.operators.joins import BROADCAST_BYTES_SETTING
+from tapemill.session import configured, materialize
 from tests.llm.samples import WIDE_SHUFFLE, frame, largest_share, with_extras
 
 DOCUMENT = "doc_id LONG, text STRING, source STRING"
@@ -97,6 +98,24 @@ def test_the_mix_depends_on_the_seed_alone(spark):
     assert sorted(mix_sources(docs, weights, share=0.5, seed=1).collect()) != rows
 
 
+@pytest.mark.parametrize(
+    ("repeats", "settings", "shuffled"),
+    [(1, {}, False), (1, {BROADCAST_BYTES_SETTING: "0"}, True), (7, {}, True)],
+)
+def test_texts_stay_in_place_where_cutoffs_state_the_plan(spark, repeats, settings, shuffled):
+    rows = [(n, "w " * (n % 11), [None, "a", "b", "b"][n % 4]) for n in range(500)]
+    docs = frame(spark, [*rows, (None, "no id", "a"), (500, None, "b")] * repeats, DOCUMENT)
+    docs = materialize(with_extras(docs, "epochs tied last_chosen"))
+    weights = cycled_weights(docs, (1, 2, 3))
+    planned = Counter()
+    for row in plan_mix(docs, weights).collect():
+        planned[row.doc_id] += row.copies
+    with configured(spark, settings):
+        mixed = mix_sources(docs, weights)
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+    assert ("hashpartitioning" in mixed._jdf.queryExecution().simpleString()) == shuffled
+
+
 def test_one_length_of_one_source_is_spread(spark):
     rows = [(n, "hot text" if n % 2 else "w " * (n % 50), "ab"[n % 2]) for n in range(4000)]
     docs, weights = frame(spark, rows, DOCUMENT), frame(spark, [("a", 25.0), ("b", 1.0)], WEIGHT)
