@@ -11,7 +11,7 @@ from tapemill.operators.bars import bar_prices
 from tapemill.operators.cuts import MAX_TASK_ROWS, SLICES_PER_TASK, rows_per_task
 from tapemill.operators.joins import attach
 from tapemill.operators.slots import Slots
-from tapemill.session import materialize
+from tapemill.session import materialize, together
 
 # Widths of the summary cells; each divides the next.
 _CELL_WIDTHS = [micros(width) for width in (MICROSECOND, SECOND, MINUTE, HOUR, DAY)]
@@ -40,15 +40,13 @@ def summarize_ranges(ranges: DataFrame, ticks: DataFrame, *range_id: str) -> Dat
     parents = " ".join(
         f"WHEN {width} THEN {round_down('start', span)}" for width, span in pairwise(_CELL_WIDTHS)
     )
-    # All ranges of a symbol meet in its few day and hour cells, so those are copied to as many
-    # salts as its share of the ranges calls for.
-    share = rows_per_task(ranges.sparkSession, ranges.count(), MAX_TASK_ROWS) // SLICES_PER_TASK + 1
-    asked = materialize(spans.groupBy("symbol").agg(*named(salts=f"ceil(count(*) / {share})")))
+    asked, narrow = together(
+        ranges.sparkSession, lambda: _asked_symbols(spans), lambda: _narrow_cells(ticks, spans)
+    )
+    # All ranges of a symbol meet in its few day and hour cells, so those are copied to its salts.
     salts = f"if(width >= {micros(HOUR)}, coalesce(salts, 1), 1)"
     cells = derive(
-        _wide_cells(attach(ticks, asked, ["symbol"])).unionByName(
-            _narrow_cells(ticks, spans), allowMissingColumns=True
-        ),
+        _wide_cells(attach(ticks, asked, ["symbol"])).unionByName(narrow, allowMissingColumns=True),
         parent=f"CASE width {parents} ELSE 0 END",
         salt=f"explode(sequence(0, {salts} - 1))",
     )
@@ -67,6 +65,12 @@ def summarize_ranges(ranges: DataFrame, ticks: DataFrame, *range_id: str) -> Dat
     )
 
 
+def _asked_symbols(spans: DataFrame) -> DataFrame:
+    """The symbols of the spans, each with as many `salts` as its share of them calls for."""
+    share = rows_per_task(spans.sparkSession, spans.count(), MAX_TASK_ROWS) // SLICES_PER_TASK + 1
+    return materialize(spans.groupBy("symbol").agg(*named(salts=f"ceil(count(*) / {share})")))
+
+
 def _wide_cells(ticks: DataFrame) -> DataFrame:
     """Summaries of all minutes, hours and days."""
     widths = ", ".join(f"{micros(width)}L" for width in (MINUTE, HOUR, DAY))
