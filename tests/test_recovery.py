@@ -47,6 +47,16 @@ def shuffled_ticks(awkward):
     return Replay(awkward.read("tick_data"), "pmod(hash(seq), 3)")
 
 
+@pytest.mark.parametrize("batches", [1, 8, 37])
+def test_a_backlog_is_cut_into_consecutive_ranges(spark, tmp_path, batches):
+    Replay.by_position(spark.range(-5000, 5000, 3), "id", batches, str(tmp_path))
+    rows = spark.read.parquet(str(tmp_path / "waiting")).orderBy("id").collect()
+    numbers = [row.batch for row in rows]
+    assert [row.id for row in rows] == list(range(-5000, 5000, 3)) and numbers == sorted(numbers)
+    sizes = [numbers.count(batch) for batch in range(batches)]
+    assert sizes == pytest.approx([len(rows) / batches] * batches, rel=0.05)
+
+
 def test_publisher(warehouse, awkward):
     replay = Replay.by_position(awkward.read("feed_frames"), "frame_id", 3)
     run_with_a_stop(warehouse, ingest.start_publisher, replay)
