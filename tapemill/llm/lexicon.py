@@ -6,16 +6,19 @@ inherits what is known about its beginning, and departs from it only on signific
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions import derive, named
 from tapemill.llm.arrays import HASH_BASE, letters, owners, probe, text_hashes
+from tapemill.session import cached
 
 # Scores are whole numbers of this many to the nat.
 UNITS_PER_NAT = 1024
@@ -75,8 +78,26 @@ class Lexicon:
         return Tokens(starts - offsets[text], ends - offsets[text], scores, token_offsets)
 
 
-def learn_lexicon(labelled: DataFrame, folds: int, max_stems: int) -> Lexicon:
-    """Learn from rows (text, toxic, fold), considering the `max_stems` most used stems."""
+def learn_lexicon(labelled: DataFrame, folds: int) -> Lexicon:
+    """Learn from rows (text, toxic, fold), testing every stem that has more than one use.
+
+    Each task tests a range of the sorted stems, and only what the lexicon needs is collected.
+    """
+    with cached(_stem_uses(labelled, folds).orderBy("stem")) as uses:
+        ranges = uses.groupBy(F.spark_partition_id()).agg(F.min("stem"), F.count("*")).collect()
+        if not ranges:
+            return _estimate(pa.table(dict.fromkeys(uses.columns, [0]) | {"stem": [""]}), 0.0)
+
+        # The more stems are tested, the more evidence each needs to stand out from chance.
+        least_gain = math.log(sum(size for _, _, size in ranges))
+        beginnings = {stem for _, first, _ in ranges for stem in _beginnings(first)}
+        shared = uses.where(F.col("stem").isin("", *beginnings)).toArrow()
+        needed = uses.mapInArrow(lambda batches: _telling(batches, shared, least_gain), uses.schema)
+        return _estimate(needed.distinct().toArrow().sort_by("stem"), least_gain)
+
+
+def _stem_uses(labelled: DataFrame, folds: int) -> DataFrame:
+    """Each repeated stem, with its clean and its toxic uses in each fold, in thousandths."""
     words = F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")), "")
     cells = {f"uses_{cell}": cell for cell in range(2 * folds)}
 
@@ -92,52 +113,90 @@ def learn_lexicon(labelled: DataFrame, folds: int, max_stems: int) -> Lexicon:
     )
     sums = {name: f"sum(if(cell = {cell}, weight, 0))" for name, cell in cells.items()}
 
-    # A stem is used no more often than its beginning, so the most used ones include theirs.
-    table = (
+    # A stem is used no more often than its beginning, so the repeated ones include theirs.
+    return (
         derive(by_word, stem="explode(transform(sequence(0, length(word)), n -> left(word, n)))")
         .groupBy("stem")
-        .agg(F.sum("weight").alias("uses"), *named(**sums))
-        .where("uses > 1000 OR stem = ''")
-        .orderBy(F.desc("uses"), "stem")
-        .limit(max_stems)
-        .toArrow()
+        .agg(*named(**sums))
+        .where(f"{' + '.join(cells)} > 1000 OR stem = ''")
     )
-    if not len(table):
-        return _estimate([""], np.zeros((1, folds, 2)))
-    counts = np.column_stack([table[name].to_numpy() for name in cells]) / 1000
-    return _estimate(table["stem"].to_pylist(), counts.reshape(-1, folds, 2))
-
-
-def _estimate(stems: list[str], counts: np.ndarray) -> Lexicon:
-    """Estimate from the clean and toxic uses of each stem in each fold; the empty stem is first."""
-    whole = counts.sum(axis=1, keepdims=True)
-    clean, toxic = np.moveaxis(np.concatenate([whole - counts, whole], axis=1).clip(min=0), 2, 0)
-    places = {stem: place for place, stem in enumerate(stems)}
-    parent = np.array([places[stem[:-1]] for stem in stems])
-    lengths = np.array([len(stem) for stem in stems])
-    levels = [np.flatnonzero(lengths == length) for length in range(1, MAX_STEM_LETTERS + 1)]
-
-    share = np.empty_like(toxic)
-    share[0] = (toxic[0] + 1) / (toxic[0] + clean[0] + 2)
-    for level in levels:
-        prior = share[parent[level]]
-        own = (toxic[level] + PRIOR_USES * prior) / (toxic[level] + clean[level] + PRIOR_USES)
-        own = own.clip(1e-9, 1 - 1e-9)
-        gain = toxic[level] * np.log(own / prior) + clean[level] * np.log((1 - own) / (1 - prior))
-        share[level] = np.where(gain > math.log(len(stems)), own, prior)
-    log_odds = np.log(share / (1 - share) * (1 - share[0]) / share[0])
-    log_odds[log_odds < MIN_LOG_ODDS] = 0
+
+
+def _telling(
+    batches: Iterator[pa.RecordBatch], shared: pa.Table, least_gain: float
+) -> Iterator[pa.RecordBatch]:
+    """The telling stems of a sorted range, and their beginnings, which may come more than once.
+
+    Any beginning that sorts before a batch is also a beginning of the batch's first stem. Those are
+    `shared` for the first batch, and handed on from each batch to the next.
+    """
+    table = shared
+    for batch in batches:
+        beginnings = pa.array(_beginnings(batch["stem"][0].as_py()), batch["stem"].type)
+        earlier = table.filter(pc.is_in(table["stem"], beginnings)).cast(batch.schema)
+        table = pa.Table.from_batches([*earlier.to_batches(), batch])
+        tree = _Tree.of(table)
+        yield from table.filter(tree.needed(tree.log_odds(least_gain))).to_batches()
+
+
+def _beginnings(stem: str) -> list[str]:
+    return [stem[:length] for length in range(len(stem))]
+
+
+class _Tree(NamedTuple):
+    """Stems with all their beginnings, the empty one first, and their uses for each score."""
+
+    parent: np.ndarray
+    levels: list[np.ndarray]
+    clean: np.ndarray
+    toxic: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "_Tree":
+        stems = table["stem"].to_pylist()
+        counts = np.column_stack([uses.to_numpy() for uses in table.columns[1:]]) / 1000
+        counts = counts.reshape(len(stems), -1, 2)
+        whole = counts.sum(axis=1, keepdims=True)
+        uses = np.concatenate([whole - counts, whole], axis=1).clip(min=0)
+        places = {stem: place for place, stem in enumerate(stems)}
+        parent = np.array([places[stem[:-1]] for stem in stems])
+        lengths = np.array([len(stem) for stem in stems])
+        levels = [np.flatnonzero(lengths == length) for length in range(1, MAX_STEM_LETTERS + 1)]
+        return cls(parent, levels, *np.moveaxis(uses, 2, 0))
+
+    def log_odds(self, least_gain: float) -> np.ndarray:
+        """A stem departs from its beginning if that gains more than `least_gain` nats."""
+        share = np.empty_like(self.toxic)
+        share[0] = (self.toxic[0] + 1) / (self.toxic[0] + self.clean[0] + 2)
+        for level in self.levels:
+            prior, clean, toxic = share[self.parent[level]], self.clean[level], self.toxic[level]
+            own = ((toxic + PRIOR_USES * prior) / (toxic + clean + PRIOR_USES)).clip(1e-9, 1 - 1e-9)
+            gain = toxic * np.log(own / prior) + clean * np.log((1 - own) / (1 - prior))
+            share[level] = np.where(gain > least_gain, own, prior)
+        log_odds = np.log(share / (1 - share) * (1 - share[0]) / share[0])
+        log_odds[log_odds < MIN_LOG_ODDS] = 0
+        return log_odds
+
+    def needed(self, log_odds: np.ndarray) -> np.ndarray:
+        """Which stems score unlike their beginning, or lead to one that does."""
+        needed = (log_odds != log_odds[self.parent]).any(axis=1)
+        needed[0] = True
+        for level in reversed(self.levels):
+            needed[self.parent[level[needed[level]]]] = True
+        return needed
+
+
+def _estimate(table: pa.Table, least_gain: float) -> Lexicon:
+    """Score the telling stems and their beginnings; any other stem scores like one of these."""
+    tree = _Tree.of(table)
+    log_odds = tree.log_odds(least_gain)
 
     # As likelihood ratios, the scores must average 1 over clean words. That sets the drift.
-    ending_here = clean.copy()
-    np.subtract.at(ending_here, parent[1:], clean[1:])
-    excess = (ending_here.clip(min=0) * np.expm1(log_odds)).sum(axis=0) / (clean[0] + 1)
+    ending_here = tree.clean.copy()
+    np.subtract.at(ending_here, tree.parent[1:], tree.clean[1:])
+    excess = (ending_here.clip(min=0) * np.expm1(log_odds)).sum(axis=0) / (tree.clean[0] + 1)
     scores = np.rint((log_odds - np.maximum(np.log1p(excess), MIN_DRIFT)) * UNITS_PER_NAT)
 
-    needed = (log_odds != log_odds[parent]).any(axis=1) | (lengths == 0)
-    for level in reversed(levels):
-        needed[parent[level[needed[level]]]] = True
-    kept = np.flatnonzero(needed)
-    keys = text_hashes([stems[place] for place in kept])
-    kept = kept[np.argsort(keys)]
-    return Lexicon(np.sort(keys), [stems[place] for place in kept], scores[kept].astype(np.int64))
+    keys = text_hashes(stems := table["stem"].to_pylist())
+    order = np.argsort(keys)
+    return Lexicon(keys[order], [stems[place] for place in order], scores[order].astype(np.int64))

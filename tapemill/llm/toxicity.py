@@ -52,12 +52,12 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000, max_stems: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000
 ) -> ToxicityModel:
     """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks 0 or 1.
 
     At most `max_labelled` labelled documents are used, chosen by a hash of their id, and the
-    lexicon is drawn from their `max_stems` most used stems. Labels with a null id or mark are
+    lexicon is drawn from all stems that they use more than once. Labels with a null id or mark are
     ignored, and a document that is labelled both ways is toxic. Without examples of both kinds the
     model finds no passages and gives every text the same score, below 0.5 unless all were toxic.
     """
@@ -68,7 +68,7 @@ def train_toxicity(
 
     # Copies share a fold, so that none is scored by a lexicon that has seen its text.
     labelled = derive(labelled.drop("doc_id"), fold=f"pmod(xxhash64(text), {FOLDS})")
-    lexicon = learn_lexicon(labelled, FOLDS, max_stems)
+    lexicon = learn_lexicon(labelled, FOLDS)
     unseen = Cargo(labelled, ["toxic"], text=F.col("text"), fold=F.col("fold")).annotated(
         _SCANNED, lambda batch: _scan(lexicon, batch["text"], batch["fold"].to_numpy())
     )

@@ -1,6 +1,7 @@
 import random
 import zlib
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +13,8 @@ from tapemill.llm.arrays import offsets_of
 from tapemill.llm.queries import toxicity_scores
 from tapemill.llm.segments import maximal_segments
 from tapemill.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.samples import frame, plan_of, prose, with_extras
+from tapemill.session import configured
+from tests.llm.samples import WIDE_SHUFFLE, frame, plan_of, prose, with_extras
 
 LABEL = "doc_id LONG, toxic INT"
 
@@ -57,6 +59,12 @@ def model(spark):
     return train_toxicity(with_extras(docs, "toxic fold"), with_extras(labels, "text"))
 
 
+def trained_on(spark, examples):
+    docs = frame(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(examples)])
+    labels = [(doc_id, int(toxic)) for doc_id, (_, toxic) in enumerate(examples)]
+    return train_toxicity(docs, frame(spark, labels, LABEL))
+
+
 def test_held_out_documents_are_told_apart(spark, corpus_dir, documents):
     rows = toxicity_scores(spark, corpus_dir).collect()
     labels = pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()
@@ -80,6 +88,31 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_a_rare_insult_is_learned_among_many_commoner_stems(spark):
+    rng = random.Random(2)
+    common = ["".join(rng.choices(ascii_lowercase, k=11)) for _ in range(12_000)]
+    assert len({word[:length] for word in common for length in range(12)}) > 100_000
+    texts = [" ".join(["vexwire", *common[first::120]]) for first in range(120)]
+    examples = [(f"{text} {copy}", False) for text in texts for copy in range(10)]
+    model = trained_on(spark, examples + [(f"{text} vexwit", True) for text in texts[:8]])
+    text = f"{texts[50]} vexwit {texts[51]}"
+    toxic, clean = sorted(score_toxicity(frame(spark, [(1, text), (2, texts[9])]), model).collect())
+    assert clean.score < 0.5 < toxic.score
+    assert [text[found.start : found.end] for found in toxic.passages] == ["vexwit"]
+    assert len(model.lexicon.stems) < 100
+
+
+def test_the_lexicon_does_not_depend_on_how_its_stems_are_shared_out(spark):
+    rng = random.Random(3)
+    endings = [[prose(rng, 1) + rng.choice(INSULTS), "", ""][n % 3] for n in range(900)]
+    examples = [(f"{prose(rng, 5 if ending else 40)} {ending}", bool(ending)) for ending in endings]
+    whole = trained_on(spark, examples).lexicon
+    with configured(spark, WIDE_SHUFFLE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        shared_out = trained_on(spark, examples).lexicon
+    assert len(whole.stems) > 1 and shared_out.stems == whole.stems
+    assert np.array_equal(shared_out.scores, whole.scores)
+
+
 def test_odd_rows_get_defined_scores(spark, model):
     rows = [(1, None), (2, ""), (3, "12 !?"), *[(None, "vexwit ta grublet")] * 2]
     docs = with_extras(frame(spark, rows), "score words segments passages")
