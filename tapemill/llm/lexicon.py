@@ -3,6 +3,9 @@
 A stem is the beginning of a word, or a whole word followed by a blank. The prior of each stem's
 share of toxic uses is centred on the share of the stem one letter shorter. So a rare or unseen word
 inherits what is known about its beginning, and departs from it only on significant evidence.
+
+A run of letters that is longer than any stem, or in a script without blanks, may hold a term at any
+place. It is cut into overlapping n-grams, one from each letter, and each of them counts as a word.
 """
 
 import math
@@ -13,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions import derive, named
-from tapemill.llm.arrays import HASH_BASE, letters, owners, probe, text_hashes
+from tapemill.llm.arrays import HASH_BASE, letters, owners, probe, runs, text_hashes
 from tapemill.session import cached
 
 # Scores are whole numbers of this many to the nat.
@@ -25,6 +28,19 @@ UNITS_PER_NAT = 1024
 
 MAX_STEM_LETTERS = 12
 
+# The code points of scripts that put no blanks between words, in order and with exclusive ends.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0F00),  # Thai, Lao
+    (0x1000, 0x10A0),  # Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1B80),  # Tai Le to Balinese
+    (0x3000, 0xA4D0),  # Kana, Han, Yi
+    (0xA980, 0xAAE0),  # Javanese to Tai Viet
+    (0xF900, 0xFB00),  # Han variants
+    (0xFF66, 0xFFA0),  # Half-width kana
+    (0x20000, 0x40000),  # Rare Han
+)
+
 # The weight of the prior, in uses of a stem.
 PRIOR_USES = 2.0
 
@@ -62,19 +78,24 @@ class Lexicon:
     def tokens(self, texts: Sequence[str], columns: np.ndarray | int = -1) -> Tokens:
         """Score every word by its longest known stem, in each text's column of the scores."""
         codes, offsets = letters(texts)
-        starts, ends = np.flatnonzero(np.diff(codes != 0, prepend=False)).reshape(-1, 2).T
+        starts, ends = _word_spans(codes)
         token_offsets = np.searchsorted(starts, offsets)
         text = owners(token_offsets)
 
         going, hashes = np.arange(len(starts)), np.ones(len(starts), np.uint64)
-        stem = np.full(len(starts), self.stems.index(""))
+        stem, stem_ends = np.full(len(starts), self.stems.index("")), starts.copy()
         for place in range(MAX_STEM_LETTERS):
             letter = np.maximum(codes.take(starts[going] + place, mode="clip"), ord(" "))
             hashes = hashes * HASH_BASE + letter
             found, known = probe(self.keys, hashes)
             going, hashes = going[found], hashes[found]
             stem[going] = known
+            stem_ends[going] += 1
         scores = self.scores[stem, np.broadcast_to(columns, len(texts))[text]]
+
+        # Toxic stems that overlap are the same evidence, so each gets only its share of a score.
+        toxic = np.flatnonzero(scores > 0)
+        scores[toxic] //= _overlaps(starts[toxic], stem_ends[toxic])
         return Tokens(starts - offsets[text], ends - offsets[text], scores, token_offsets)
 
 
@@ -96,9 +117,44 @@ def learn_lexicon(labelled: DataFrame, folds: int) -> Lexicon:
         return _estimate(needed.distinct().toArrow().sort_by("stem"), least_gain)
 
 
+def _word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word or n-gram starts and ends. Runs are cut exactly as in `_distinct_words`."""
+    starts, ends = np.flatnonzero(np.diff(codes != 0, prepend=False)).reshape(-1, 2).T
+    bounds = np.ravel(UNSPACED_SCRIPTS)
+    high = np.flatnonzero(codes >= bounds[0])
+    unspaced = high[np.searchsorted(bounds, codes[high], "right") % 2 == 1]
+    is_cut = ends - starts > MAX_STEM_LETTERS
+    is_cut[np.searchsorted(ends, unspaced, "right")] = True
+    counts = np.where(is_cut, ends - starts, 1)
+    starts = runs(starts, counts)
+    return starts, np.minimum(np.repeat(ends, counts), starts + MAX_STEM_LETTERS)
+
+
+def _overlaps(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many spans each one overlaps, itself included. The starts are sorted."""
+    return np.searchsorted(starts, ends) - np.searchsorted(np.sort(ends), starts, "right")
+
+
+def _distinct_words(text: str) -> Column:
+    """The longest stem of each of a text's words and n-grams, without repeats."""
+    unspaced = "".join(rf"\x{{{first:x}}}-\x{{{end - 1:x}}}" for first, end in UNSPACED_SCRIPTS)
+
+    # One pass of a pattern; taking substrings would walk a long run again for each of its letters.
+    n_gram = F.lit(f"(?=(.{{1,{MAX_STEM_LETTERS}}}))[^ ]")
+
+    def stems(run: Column) -> Column:
+        ended = F.concat(run, F.lit(" "))
+        is_cut = (F.length(run) > MAX_STEM_LETTERS) | run.rlike(f"[{unspaced}]")
+        whole = F.array(F.left(ended, F.lit(MAX_STEM_LETTERS)))
+        return F.when(is_cut, F.regexp_extract_all(ended, n_gram, 1)).otherwise(whole)
+
+    found = F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+")), "")
+    return F.array_distinct(F.flatten(F.transform(found, stems)))
+
+
 def _stem_uses(labelled: DataFrame, folds: int) -> DataFrame:
     """Each repeated stem, with its clean and its toxic uses in each fold, in thousandths."""
-    words = F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")), "")
+    words = _distinct_words("text")
     cells = {f"uses_{cell}": cell for cell in range(2 * folds)}
 
     # Weights are whole thousandths, so their sums do not depend on the order of the rows.
@@ -106,18 +162,14 @@ def _stem_uses(labelled: DataFrame, folds: int) -> DataFrame:
         labelled.select(*named(cell="2 * fold + int(toxic)"), words.alias("words")),
         weight=f"greatest(1000L * {FULL_WEIGHT_WORDS} DIV greatest(size(words), 1), 1)",
     ).select("cell", *named(weight="least(weight, 1000)", word="explode_outer(words)"))
-    by_word = (
-        uses.where("word IS NOT NULL")
-        .groupBy("cell", *named(word=f"left(word || ' ', {MAX_STEM_LETTERS})"))
-        .agg(F.sum("weight").alias("weight"))
-    )
     sums = {name: f"sum(if(cell = {cell}, weight, 0))" for name, cell in cells.items()}
+    by_word = uses.where("word IS NOT NULL").groupBy("word").agg(*named(**sums))
 
     # A stem is used no more often than its beginning, so the repeated ones include theirs.
     return (
         derive(by_word, stem="explode(transform(sequence(0, length(word)), n -> left(word, n)))")
         .groupBy("stem")
-        .agg(*named(**sums))
+        .agg(*(F.sum(name).alias(name) for name in cells))
         .where(f"{' + '.join(cells)} > 1000 OR stem = ''")
     )
 

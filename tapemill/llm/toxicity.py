@@ -83,7 +83,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
 
     `score` is the probability that the text is toxic. `passages` lists, in order, every passage
     (start, end, log_odds, e_value) whose E-value is at most `max_e_value`; positions count code
-    points, and the end is exclusive.
+    points, and the end is exclusive. In a run of letters that is read as n-grams, a passage ends
+    with its last n-gram, so it may take in some letters after the term.
 
     Null, empty and wordless texts have no passages and get the lowest score. Long texts are scanned
     whole. Repeated rows and null ids are scored like any other, since only the text counts. No rows

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tapemill.llm.arrays import offsets_of
+from tapemill.llm.arrays import offsets_of, text_hashes
+from tapemill.llm.lexicon import Lexicon
 from tapemill.llm.queries import toxicity_scores
 from tapemill.llm.segments import maximal_segments
 from tapemill.llm.toxicity import score_toxicity, train_toxicity
@@ -113,6 +114,44 @@ def test_the_lexicon_does_not_depend_on_how_its_stems_are_shared_out(spark):
     assert np.array_equal(shared_out.scores, whole.scores)
 
 
+@pytest.mark.parametrize(
+    "alphabet, insult, before, after",
+    [
+        ("takimoranusehy", "vexwit", 20, 0),
+        ("takimoranusehy", "vexwit", 7, 0),
+        ("山川日月水火木金土𠀋", "鼠𠮷瓜", 25, 25),
+        ("山川日月水火木金土𠀋", "鼠𠮷瓜", 4, 2),
+        ("กขคงจชดตนบ", "ฬุฮฒ", 5, 3),
+    ],
+    ids=["long compound", "shortest cut run", "long clause", "short clause", "with marks"],
+)
+def test_an_insult_is_found_inside_a_run_of_letters(spark, alphabet, insult, before, after):
+    # The clauses and their insults are made up for the test.
+    rng = random.Random(4)
+
+    def text_with(term):
+        sides = [["".join(rng.choices(alphabet, k=n)) for n in (before, after)] for _ in range(5)]
+        return ", ".join(middle.join(pair) for middle, pair in zip(["", "", term, "", ""], sides))
+
+    model = trained_on(spark, [(text_with(term), bool(term)) for term in [insult, *[""] * 9] * 30])
+    text = text_with(insult)
+    scored = score_toxicity(frame(spark, [(1, text), (2, text_with(""))]), model)
+    toxic, clean = sorted(scored.collect())
+    assert clean.passages == [] and clean.score < 0.5 < toxic.score
+    [passage] = [text[found.start : found.end] for found in toxic.passages]
+    assert insult in passage and "," not in passage
+
+
+def test_overlapping_n_grams_count_an_insult_once():
+    telling = ["vexwit", "exwit", "xwit"]
+    stems = {term[:length] for term in telling for length in range(7)}
+    stems = sorted(stems, key=lambda stem: text_hashes([stem])[0])
+    scores = np.array([[3000 if stem in telling else -10] for stem in stems])
+    lexicon = Lexicon(text_hashes(stems), stems, scores)
+    for text in ["vexwit vexwit", "takimoranusevexwit", "vexwit" * 3]:
+        assert lexicon.tokens([text]).scores.clip(min=0).sum() == 3000 * text.count("vexwit")
+
+
 def test_odd_rows_get_defined_scores(spark, model):
     rows = [(1, None), (2, ""), (3, "12 !?"), *[(None, "vexwit ta grublet")] * 2]
     docs = with_extras(frame(spark, rows), "score words segments passages")
