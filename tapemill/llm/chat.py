@@ -7,11 +7,13 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.llm.arrays import binaries_of, bounded, lists_of, offsets_of, owners, raw_bytes, runs
 from tapemill.llm.columns import text_of
+from tapemill.operators.joins import fits_broadcast
+from tapemill.session import materialize
 
 # The markers that open and close a turn of each role.
 FRAMES = {
@@ -95,30 +97,21 @@ def format_chats(
     """Rows (conv_id, part, n_turns, formatted, loss_spans) from (conv_id, turn, role, text).
 
     `loss_spans` lists the (start, end) of every trained text in `formatted`, in code points with
-    the end exclusive. A conversation is one row unless it is very long: each stretch of
-    `part_turns` turn numbers is shuffled on its own, and no row holds more than `part_turns` turns.
-    Every row is a complete string, and `part` puts a conversation's rows in order.
-
-    Turns are ordered by `turn`, then by role and text, nulls last; rows without a number end the
-    first stretch. Repeated rows stay. A null text or role is empty, and rows without a `conv_id`
-    form one conversation. Long texts are copied whole. No rows give no rows. Other columns are
-    ignored.
+    the end exclusive. A conversation of up to `part_turns` turns is one row, however they are
+    numbered, and a longer one is cut after every `part_turns` turns. To tell them apart, the call
+    counts the turns at once. Every row is a complete string, and `part` numbers a conversation's
+    rows from 0.
+
+    Turns are ordered by `turn`, then by role and text, nulls last. Repeated rows stay. A null text
+    or role is empty, and rows without a `conv_id` form one conversation. Long texts are copied
+    whole. No rows give no rows. Other columns are ignored.
     """
     template = template or ChatTemplate()
-    stretch = F.coalesce(F.expr(f"turn DIV {part_turns:d}"), F.lit(0))
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy(*order)) - 1
-    placed = turns.select("conv_id", "turn", "role", "text", stretch.alias("stretch")).select(
-        "conv_id",
-        "stretch",
-        place.alias("place"),
-        text_of("role").alias("role"),
-        text_of().alias("text"),
-    )
+    turn = F.struct("place", text_of("role").alias("role"), text_of().alias("text"))
     parts = (
-        placed.groupBy("conv_id", "stretch", F.expr(f"place DIV {part_turns:d}").alias("piece"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
-        .select("conv_id", F.struct("stretch", "piece").alias("part"), "turns")
+        _placed(turns.select("conv_id", "turn", "role", "text"), part_turns)
+        .groupBy("conv_id", F.expr(f"place DIV {part_turns:d}").alias("part"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +122,40 @@ def format_chats(
     return parts.mapInArrow(render, f"{parts.drop('turns').schema.toDDL()}, {_FORMATTED}")
 
 
+def _placed(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's `place` in its conversation.
+
+    A long conversation is sorted in stretches of turn numbers, so that many tasks share its texts.
+    Each stretch counts on from the turns before it.
+    """
+    sizes = turns.groupBy(F.col("conv_id").alias("owner")).count()
+    long = materialize(sizes.where(F.col("count") > part_turns).select("owner"))
+    if long.isEmpty():
+        return turns.withColumn("place", _place_within("conv_id"))
+
+    long, is_owned = _lookup(long), F.col("conv_id").eqNullSafe(F.col("owner"))
+    short = turns.join(long, is_owned, "left_anti").withColumn("place", _place_within("conv_id"))
+    stretch = F.expr(f"turn DIV {part_turns:d}")
+    stretched = turns.join(long, is_owned, "left_semi").withColumn("stretch", stretch)
+
+    so_far = Window.partitionBy("owner").orderBy(F.asc_nulls_last("number"))
+    counts = stretched.groupBy("conv_id", "stretch").count().toDF("owner", "number", "size")
+    starts = counts.withColumn("start", F.sum("size").over(so_far) - F.col("size"))
+    in_stretch = is_owned & F.col("stretch").eqNullSafe(F.col("number"))
+    started = stretched.join(_lookup(materialize(starts)), in_stretch)
+    place = F.col("start") + _place_within("conv_id", "stretch")
+    return short.unionByName(started.select(*turns.columns, place.alias("place")))
+
+
+def _place_within(*keys: str) -> Column:
+    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+
+
+def _lookup(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def _text_bytes(batch: pa.RecordBatch) -> np.ndarray:
     sizes = pc.binary_length(batch["turns"].flatten().field("text")).to_numpy()
     return np.diff(offsets_of(sizes + 16)[offsets_of(batch["turns"].value_lengths().to_numpy())])
