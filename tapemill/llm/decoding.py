@@ -11,6 +11,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 Span = tuple[int, int]
 
@@ -52,6 +53,12 @@ _ESCAPE = re.compile(
     ).encode()
 )
 
+# A form's `=` or `:` may be disguised: full-width, or with invisible characters beside it.
+_SIGN = "|".join(map(quote, "=:＝："))
+_FORM_SIGN = re.compile(f"(?i){_SIGN}".encode())
+_FORM_GAP = re.compile(rf"(?i)(?:\+|{_SIGN}|{'|'.join(map(quote, _INVISIBLE))})++".encode())
+_PLAIN_GAP = re.compile(rb"(?:\+|%3[ADad])++")
+
 # Sixteen digits hold the shortest secret. A run that reads like one long word is left alone.
 _BASE64 = re.compile(
     f"(?<!{_BASE64_DIGIT})(?={_BASE64_DIGIT}{{16}}).[a-z]*+{_BASE64_DIGIT}+".encode()
@@ -94,12 +101,26 @@ class Layer:
 
 def unwrapped(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """All that one step of decoding makes of a layer. Decompression stops after `max_bytes`."""
-    yield from _unescaped(layer)
+    for reading in _readings(layer.data):
+        yield from _unescaped(layer, reading)
     yield from _from_base64(layer)
     yield from _decompressed(layer, max_bytes)
 
 
-def _unescaped(layer: Layer) -> Iterator[Layer]:
+def _readings(data: bytes) -> Iterator[bytes]:
+    """A `+` around a disguised sign may be a plus or a blank, so the data is read both ways."""
+
+    def as_blanks(gap: re.Match) -> bytes:
+        is_disguised = _FORM_SIGN.search(gap[0]) and not _PLAIN_GAP.fullmatch(gap[0])
+        return gap[0].replace(b"+", b" ") if is_disguised else gap[0]
+
+    yield data
+    if b"+" in data and _FORM_SIGN.search(data):
+        if (form := _FORM_GAP.sub(as_blanks, data)) != data:
+            yield form
+
+
+def _unescaped(layer: Layer, reading: bytes) -> Iterator[Layer]:
     """The whole layer with one level of escapes replaced, so that a secret keeps its context."""
     starts, replaced, shrunk = [], [], 0
 
@@ -117,7 +138,7 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
         beyond = position - plain_end
         return (start, end) if beyond < 0 else (end + beyond, end + beyond + 1)
 
-    data = _ESCAPE.sub(replace, layer.data)
+    data = _ESCAPE.sub(replace, reading)
     if replaced and data:
         kinds = {"url" if layer.data[start] in b"%+" else "unicode" for _, start, _ in replaced}
         encoding = "+".join(sorted(kinds))

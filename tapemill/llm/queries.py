@@ -44,7 +44,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of the plain ones."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of the plain ones.
+
+    A span is the whole match of its rule, so that of an assignment starts at the name.
+    """
     docs = spread(_table(spark, data_dir, "documents").select("doc_id", "text"))
     plain = "filter(findings, found -> size(found.encodings) = 0)"
     listed = "array_join(transform({}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
@@ -52,7 +55,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         f"n_{kind}": f"bigint(size(filter({plain}, found -> found.kind = '{kind}')))"
         for kind, _, _ in RULES
     }
-    return scan_secrets(docs, keep=["doc_id"]).select(
+    return scan_secrets(docs, keep=["doc_id"], whole_matches=True).select(
         "doc_id",
         *named(
             **counts,

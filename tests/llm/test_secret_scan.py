@@ -49,11 +49,11 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, length in [*rules, ("hex", "[0-9a-f]+", 0, 24)]
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -65,12 +65,29 @@ def test_the_corpus_equals_plain_matching(spark, corpus_dir, documents):
     rows = secret_spans(spark, corpus_dir).collect()
     assert len(rows) == len(documents) and any(row.spans for row in rows)
     for row in rows:
-        spans = plain_spans(documents[row.doc_id]["text"])
+        spans = plain_spans(documents[row.doc_id]["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert list(row[1:]) == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0]
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    plain = {
+        f"é🙂 {SECRET}": "assign:3:30",
+        f"API_KEY': '{'ab' * 12}' {ACCESS_KEY}": "assign:0:35,hex:11:35,access:37:57",
+        "password = short, token=longer%20": "assign:18:30",
+        "token%3Dabcdef": "",
+        None: "",
+    }
+    encoded = {"token%3Dabcdef": "assign:0:14"}
+    frame(spark, enumerate(plain)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [row[1:4] for row in rows] == [(1, 0, 0), (1, 1, 1), (1, 0, 0), (0, 0, 0), (0, 0, 0)]
+    assert [row.spans for row in rows] == list((plain | encoded).values())
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in plain.values()]
+    assert [row.base_sha256 for row in rows] == digests
+
+
 FRAGMENTS = ["token", "ApiKey", "ſecret", "=", " ", '"', "é🙂", "0123456789ab", "%3D", ACCESS_KEY]
 
 
@@ -79,6 +96,12 @@ def test_decoding_never_disturbs_plain_findings(text):
     assert [found[:3] for found in find_secrets(text) if not found.encodings] == plain_spans(text)
 
 
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
+def test_decoding_never_disturbs_whole_matches(text):
+    plain = [found[:3] for found in find_secrets(text, whole_matches=True) if not found.encodings]
+    assert plain == plain_spans(text, whole_matches=True)
+
+
 @given(st.lists(st.sampled_from(list(WRAPPERS)), min_size=1, max_size=3))
 def test_a_secret_is_found_beneath_any_layers(layers):
     hidden = SECRET
@@ -129,6 +152,22 @@ def test_the_blanks_of_a_form_are_not_part_of_a_secret():
     assert secrets == ["abc%2Bdef", "ghijkl"]
 
 
+@pytest.mark.parametrize("sign", "=:")
+@pytest.mark.parametrize("disguise", ["wide", "invisible"])
+def test_the_blanks_of_a_form_are_read_around_a_disguised_sign(disguise, sign):
+    wrap = WRAPPERS[disguise]
+    text = quote_plus(wrap(f"token  {sign}  abc+def"))
+    secrets = [text[found.start : found.end] for found in find_secrets(text)]
+    assert secrets == [quote_plus(wrap("abc+def"))]
+
+
+@pytest.mark.parametrize("secret", ["abc​+​def", "abc+＝def"])
+def test_a_plus_inside_a_disguised_secret_stays_part_of_it(secret):
+    value = quote(secret, safe="+")
+    text = f"token+%3d+{value}"
+    assert [text[found.start : found.end] for found in find_secrets(text)] == [value]
+
+
 def test_a_decompression_bomb_is_reported():
     [found] = find_secrets(WRAPPERS["bzip2"](" " * 10**6), decoded_bytes=1000)
     assert (found.kind, found.start, found.encodings) == ("opaque", 0, ["base64", "bzip2"])
