@@ -1,5 +1,6 @@
 """The relational tables, in an embedded database."""
 
+import tempfile
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -40,6 +41,50 @@ def database(spark, address):
     return database
 
 
+@pytest.fixture
+def row_locks(spark, address):
+    """For each staging table, the row locks of a writer that has put 100 rows into it."""
+    write, held = DataFrameWriter.jdbc, []
+
+    def probe(writer, url, staging, **options):
+        with transaction(spark, address.url, {"driver": Derby.jdbc_class}) as sql:
+            sql.execute(f'INSERT INTO {staging} ("unnamed") VALUES {", ".join(["0"] * 100)}')
+            locks = "SYSCS_DIAG.LOCK_TABLE WHERE type = 'ROW' AND tablename = ?"
+            held.append(sql.count(locks, staging.upper()))
+            sql.execute(f"DELETE FROM {staging}")
+        write(writer, url, staging, **options)
+
+    with patch.object(DataFrameWriter, "jdbc", probe):
+        yield held
+
+
+def numbered_ticks(spark, count):
+    columns = ["'A' AS symbol", "double(id) AS price", "timestamp_seconds(id) AS event_time"]
+    return spark.range(count, numPartitions=3).selectExpr(*columns, "1D AS volume")
+
+
+def test_the_embedded_database_is_on_disk_until_its_block_ends(spark, tmp_path, monkeypatch):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.glob("**/seg0/*.dat"))
+
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    with pytest.raises(InterruptedError), session_database(spark) as address:
+        database = Database(spark, address)
+        database.create_tables()
+        empty = stored_bytes()
+        database.append_ticks(numbered_ticks(spark, 30_000), FIRST)
+        assert stored_bytes() - empty > 30_000 * 24
+        raise InterruptedError
+    assert not any(tmp_path.iterdir())
+
+
+def test_parallel_writers_stage_ticks_without_a_lock_per_row(spark, database, row_locks):
+    ticks = numbered_ticks(spark, 45_000)
+    database.append_ticks(ticks, FIRST)
+    assert row_locks == [0]
+    assert_same(database.read_ticks(), ticks)
+
+
 def test_ticks_survive_unchanged_and_a_retried_batch_is_ignored(database, awkward):
     ticks = awkward.read("tick_data").drop("seq")
     assert database.append_ticks(ticks, FIRST) == ticks.count()
