@@ -85,6 +85,17 @@ def test_parallel_writers_stage_ticks_without_a_lock_per_row(spark, database, ro
     assert_same(database.read_ticks(), ticks)
 
 
+def test_parallel_writers_stage_bars_without_a_lock_per_row(spark, database, row_locks):
+    prices = [f"price AS {name}" for name in ("open", "high", "low", "close")]
+    ticks = numbered_ticks(spark, 12_000)
+    bars = ticks.selectExpr("event_time AS timestamp", "symbol", *prices, "volume")
+    database.insert_bars(bars.where("open % 2 = 0"))
+    revised = bars.withColumn("close", -bars.open - 1)
+    database.upsert_bars(revised, FIRST)
+    assert row_locks == [0, 0]
+    assert_same(database.read_bars(), revised)
+
+
 def test_ticks_survive_unchanged_and_a_retried_batch_is_ignored(database, awkward):
     ticks = awkward.read("tick_data").drop("seq")
     assert database.append_ticks(ticks, FIRST) == ticks.count()
