end_of_day_close: stop shuffling trades after their copies are counted

Symptom: The nightly close wrote and read 504 MB of shuffle for 0.06 GB of ticks.
Evidence: Once copies were counted, all trades were shuffled twice more: 142 MB to meet 1,543 bad prints, which Spark then broadcast anyway, and 145 MB to rebalance rows that were evenly spread already.
Fix: Count the bad prints before the join, so that Spark plans it from their real size and still shuffles when they are many, and let each task write its own clean ticks unless the files would be tiny.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1650 -> 1394 s, shuffle 5.32 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8509 -> 4400 s, shuffle 33.66 -> 14.05 GB, spill 0.72 -> 0.75 GB, read 9.46 -> 9.46 GB, longest task 127 -> 48 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2047 -> 1378 s, shuffle 5.19 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.70 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,5 +1,6 @@
 """The nightly close: clean ticks, a quarantine, and daily candles that account for every row."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,11 +11,14 @@ from tapemill.functions import derive, named
 from tapemill.functions.market import TRADE_TIME_ORDER, if_finite, positive
 from tapemill.functions.times import utc_date
 from tapemill.operators.bars import tick_prices
+from tapemill.operators.cuts import MIN_TASK_ROWS
 from tapemill.schemas import MEASURE_COLUMNS, TICK, TICK_COLUMNS
-from tapemill.session import materialize, together
+from tapemill.session import cached, materialize, together
 from tapemill.sources.table import Layout, Table
 from tapemill.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _DAY_KEY = ("symbol", "trade_date")
 _CANDLE = (
     "symbol STRING, trade_date DATE, copy_count BIGINT, unusable_count BIGINT, "
@@ -39,17 +43,23 @@ class Closing:
 
         `ticks` must hold whole dates. Candles are written last, so a date that has them is done.
         """
-        judged = materialize(judge_ticks(ticks))
-        dates = sorted({*dates, *self.candles.partition_counts(judged)})
-
-        def publish(table: Table, rows: DataFrame) -> None:
-            table.rewrite(dates, lambda _: rows)
+        judged = judge_ticks(ticks)
+        counts = self.candles.partition_counts(judged)
+        dates = sorted({*dates, *counts})
+        # Each task holds an even share of every date, and writes it unless the files would be tiny.
+        tiny_files = counts.total() < MIN_TASK_ROWS * len(counts) * judged.rdd.getNumPartitions()
+
+        def publish(table: Table, rows: DataFrame, gather: bool = True) -> None:
+            if gather:
+                table.rewrite(dates, lambda _: rows)
+            else:
+                table.replace_unshuffled(dates, rows)
 
         clean = judged.where("reason IS NULL").select(*TICK_COLUMNS)
         refused = judged.where("reason IS NOT NULL").select(*TICK_COLUMNS, "reason")
         together(
             ticks.sparkSession,
-            partial(publish, self.clean_ticks, clean),
+            partial(publish, self.clean_ticks, clean, gather=tiny_files),
             partial(publish, self.quarantine, refused),
         )
         publish(self.candles, daily_candles(judged))
@@ -59,14 +69,18 @@ def judge_ticks(ticks: DataFrame) -> DataFrame:
     """Each trade once, with its `trade_date`, its number of `copies` and a `reason` unless clean.
 
     A trade is 'unusable' without a symbol or a finite positive price. It is a 'bad_print' if it is
-    far from the median of the usable trades around it on its date.
+    far from the median of the usable trades around it on its date. The result is materialized.
     """
     dated = derive(ticks.select(*TICK_COLUMNS), trade_date=utc_date("event_time"))
     trades = dated.groupBy(dated.columns).agg(*named(copies="count(*)"))
     outliers = bad_prints(dated, keys=_DAY_KEY, usable=positive("price"))
-    marked = trades.join(outliers.selectExpr("seq", "'bad_print' AS reason"), "seq", "left")
     usable = f"symbol IS NOT NULL AND {positive('price')}"
-    return derive(marked, reason=f"if({usable}, reason, 'unusable')")
+    reason = f"if({usable}, if(bad_seq IS NULL, NULL, 'bad_print'), 'unusable')"
+    with cached(outliers.selectExpr("seq AS bad_seq")) as bad:
+        # Unless Spark knows their size when it plans the join, it shuffles all trades to meet them.
+        log.info("found %d bad prints", bad.count())
+        marked = trades.join(bad, trades.seq == bad.bad_seq, "left")
+        return materialize(derive(marked, reason=reason).drop("bad_seq"))
 
 
 def daily_candles(judged: DataFrame) -> DataFrame:

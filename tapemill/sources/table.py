@@ -172,6 +172,12 @@ class Table:
         compact = self._compacted(self._labelled(transform(self._read(base))), salts)
         self._commit(self._write(compact), batch, notes, replaced=base)
 
+    def replace_unshuffled(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Replace some partitions with evenly spread rows: a sorted file per task and partition."""
+        base, layout = self._loads(partitions), self.layout
+        in_order = self._labelled(rows).sortWithinPartitions(layout.name, *layout.sorted_by)
+        self._commit(self._write(in_order), None, {}, replaced=base)
+
     def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """Rewrite only the partitions that `changes` fall into, as `combine(stored, changes)`."""
         if self.partitions():

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tapemill.closing import Closing
 from tapemill.functions.times import MINUTE
 from tapemill.operators import cuts
 from tapemill.operators.cuts import TASK_ROWS_SETTING
@@ -80,6 +81,10 @@ def test_dashboard_series(assert_balanced, spark, tmp_path, ticks):
     assert_balanced(lambda: table.mirror(ticks))
 
 
+def test_the_nightly_close(assert_balanced, warehouse, ticks):
+    assert_balanced(lambda: Closing(warehouse).close(ticks))
+
+
 @pytest.mark.parametrize("total", [0, 10**9, 2 * 10**11, 25 * 10**11, 5 * 10**12, 10**14])
 def test_the_task_limit_holds_for_trillions_of_rows_or_is_reported(caplog, total):
     slice_rows, samples = cuts.slicing(total, cuts.MAX_TASK_ROWS)
