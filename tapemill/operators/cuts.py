@@ -63,9 +63,13 @@ class Cuts:
         usable: str = "true",
         lendable: str = "true",
         max_task_rows: int = MAX_TASK_ROWS,
+        total: int | None = None,
     ) -> "Cuts":
-        """Count `rows` and, unless they are few, sample the keys and order of the usable ones."""
-        keys, order, total = tuple(keys), tuple(order), rows.count()
+        """Count `rows` and, unless they are few, sample the keys and order of the usable ones.
+
+        A caller who has counted them already gives their `total`.
+        """
+        keys, order, total = tuple(keys), tuple(order), rows.count() if total is None else total
         wanted = rows_per_task(rows.sparkSession, total, max_task_rows)
         slice_rows, stride = slicing(total, wanted)
         task_rows = max(wanted, SLICES_PER_TASK * slice_rows)

@@ -123,12 +123,14 @@ class Series:
         usable: str = "true",
         lendable: str = "true",
         max_task_rows: int = MAX_TASK_ROWS,
+        total: int | None = None,
     ) -> "Series":
         """The `usable` ones of `rows`, which are read several times and must stay the same.
 
-        If windows look only at some of the rows around them, `lendable` says at which.
+        If windows look only at some of the rows around them, `lendable` says at which. The `total`
+        number of `rows`, if it is known, saves a pass over them.
         """
-        cuts = Cuts.measure(rows, keys, order, usable, lendable, max_task_rows)
+        cuts = Cuts.measure(rows, keys, order, usable, lendable, max_task_rows, total)
         return cls(rows.where(usable), cuts)
 
     def over(self, start: int | None = None, end: int = 0) -> str:
@@ -197,9 +199,15 @@ def bar_series(
     return Series.of(bars, keys, ["timestamp"], usable, max_task_rows=max_task_rows)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending `order`, without sorting them in one task."""
-    return Series.of(rows, [], order).running(**{name: running_sum("1L")}).rows.drop("slice")
+def numbered(
+    rows: DataFrame, order: Sequence[str], name: str, total: int | None = None
+) -> DataFrame:
+    """Number all rows from 1 in ascending `order`, without sorting them in one task.
+
+    They are counted first unless their `total` is given.
+    """
+    series = Series.of(rows, [], order, total=total)
+    return series.running(**{name: running_sum("1L")}).rows.drop("slice")
 
 
 def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:

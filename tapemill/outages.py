@@ -36,7 +36,7 @@ def recover_frames(warehouse: Warehouse, frames: DataFrame) -> int:
         accepted = accepted_frames(checked, warehouse.settings.symbols)
         trades = materialize(unnest_trades(accepted, "frame_id"))
     dates = warehouse.ticks.partition_counts(trades)
-    missing = materialize(missing_trades(trades, warehouse.ticks.read(dates)))
+    missing = materialize(missing_trades(trades, warehouse.ticks.read(dates), dates.total()))
     if count := missing.count():
         _append(warehouse, missing, count)
 
@@ -47,10 +47,13 @@ def recover_frames(warehouse: Warehouse, frames: DataFrame) -> int:
     return count
 
 
-def missing_trades(trades: DataFrame, stored: DataFrame) -> DataFrame:
-    """Ticks have no key, so of the trades that look like n stored ticks the first n are skipped."""
+def missing_trades(trades: DataFrame, stored: DataFrame, total: int | None = None) -> DataFrame:
+    """Ticks have no key, so of the trades that look like n stored ticks the first n are skipped.
+
+    `total` is the number of `trades`, if it is known.
+    """
     alike = stored.groupBy(_LIKENESS).agg(*named(stored="sum(coalesce(copies, 1))"))
-    series = Series.of(trades, _LIKENESS, ["frame_id", "trade_index"])
+    series = Series.of(trades, _LIKENESS, ["frame_id", "trade_index"], total=total)
     turns = series.running(turn=running_sum("1L")).rows
     compared = attach(turns, materialize(alike), _LIKENESS, "left")
     return compared.where("turn > coalesce(stored, 0)").select(trades.columns)
@@ -64,7 +67,7 @@ def bars_with_tick_counts(bars: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def _append(warehouse: Warehouse, trades: DataFrame, count: int) -> None:
     first = warehouse.next_seq()
-    ranked = numbered(trades, ["frame_id", "trade_index"], "rank")
+    ranked = numbered(trades, ["frame_id", "trade_index"], "rank", count)
     ticks = derive(ranked, seq=f"rank + {first - 1}L").select(*TICK_COLUMNS)
     if database := warehouse.database:
         sent, _ = database.ticks_taken(_WRITER)

@@ -20,13 +20,14 @@ from functools import reduce
 from itertools import zip_longest
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.functions import named
 from tapemill.functions.times import DAY
 from tapemill.schemas import column_types
-from tapemill.session import cached
+from tapemill.session import cached, configured
 from tapemill.sources.folder import Folder
 from tapemill.sources.manifests import Manifest, Manifests
 from tapemill.sources.parquet import write_parquet
@@ -39,6 +40,13 @@ WRITE_SALTS = 4
 # and the times that a row is written grow with the logarithm of its batches.
 LOADS_PER_LEVEL = 8
 
+# Only Spark's newer Parquet source can answer an aggregate from the statistics in file footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.files.ignoreCorruptFiles": "false",
+}
+
 Loads = Mapping[str, Sequence[str]]
 
 # Takes the stored rows of some partitions and the changes to them, and gives their new rows.
@@ -142,6 +150,16 @@ class Table:
         """The table as it is now. Given `partitions`, no other folder is even listed."""
         return self._read(self._loads(partitions)).where(self.fold.visible if self.fold else "true")
 
+    def greatest(self, column: str) -> int | None:
+        """The maximum of a whole-number column. Rows are read only if some footer lacks it."""
+        try:
+            with configured(self.spark, _FROM_FOOTERS):
+                return self.read().agg(F.max(column)).first()[0]
+        except Py4JJavaError as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+        return self.read().agg(F.max(column)).first()[0]
+
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: int | None) -> None:
         """Add rows without a shuffle."""
         self._add(self._labelled(rows), batch, notes)

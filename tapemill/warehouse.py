@@ -68,7 +68,8 @@ class Warehouse:
         """The first arrival position after those of all stored ticks."""
         if (noted := self.ticks.note(NEXT_SEQ)) is not None or not self.ticks.partitions():
             return noted or 0
-        return self.ticks.read().selectExpr("max(seq) + 1").first()[0]
+        last = self.ticks.greatest("seq")
+        return None if last is None else last + 1
 
     def upsert_bars(self, bars: DataFrame) -> Counter:
         """Correct bars in the database, if any, and the table; count them by partition."""

@@ -9,6 +9,18 @@ from pyspark.sql import SparkSession
 
 def shuffled_rows(spark: SparkSession, folder: Path, work) -> list[list[int]]:
     """For each stage that `work()` runs, how many rows each of its tasks read from shuffles."""
+    stages = task_metrics(spark, folder, work)
+    return [[task["Shuffle Read Metrics"]["Total Records Read"] for task in s] for s in stages]
+
+
+def scanned_rows(spark: SparkSession, folder: Path, work) -> list[int]:
+    """For each stage that `work()` runs, how many rows it read from files, or cached batches."""
+    stages = task_metrics(spark, folder, work)
+    return [sum(task["Input Metrics"]["Records Read"] for task in stage) for stage in stages]
+
+
+def task_metrics(spark: SparkSession, folder: Path, work) -> list[list[dict]]:
+    """For each stage that `work()` runs, the metrics of each of its tasks."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -29,5 +41,5 @@ def shuffled_rows(spark: SparkSession, folder: Path, work) -> list[list[int]]:
     stages = defaultdict(list)
     for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
         if metrics := event.get("Task Metrics"):
-            stages[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+            stages[event["Stage ID"]].append(metrics)
     return list(stages.values())
